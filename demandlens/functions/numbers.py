@@ -46,7 +46,7 @@ def floor_at_zero(value: Column) -> Column:
 
 def settled(value: Column | str) -> Column:
     """The value without floating-point noise, so that one on a threshold falls predictably."""
-    return F.round(value, COMPARED_DECIMALS)
+    return F.bround(value, COMPARED_DECIMALS)
 
 
 def total(value: Column | str) -> Column:

@@ -20,13 +20,10 @@ def list_values(text: Column | str) -> Column:
     return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
-def value_at_level(level: Column | str, levels: Sequence[str]) -> Column:
-    """A row's value in the column that ``level`` names, or null if that is none of ``levels``."""
-    level = column(level)
-    value = F.when(level == levels[0], F.col(levels[0]))
-    for name in levels[1:]:
-        value = value.when(level == name, F.col(name))
-    return value
+def value_at_level(level_column: str, levels: Sequence[str]) -> Column:
+    """A row's value at the level that one of its columns names; null if that is not in ``levels``."""
+    cases = " ".join(f"WHEN '{level}' THEN {level}" for level in levels)
+    return F.expr(f"CASE {level_column} {cases} END")
 
 
 def scope_label(text: Column | str, max_length: int, values: int) -> Column:

@@ -32,10 +32,12 @@ def seasonal_profiles(extracts: DataFrame, run_date: date) -> DataFrame:
         F.sum("actual").alias("all_orders"),
         F.array(*orders).alias("orders"),
     )
+    # Without floating-point noise, items of the same shape have exactly the same profile.
+    shares = F.transform("orders", lambda month: F.round(month / F.col("all_orders"), 12))
     return series.where(F.col("selling_months") >= MIN_SELLING_MONTHS).select(
         *_SERIES,
         F.array_position("orders", F.array_max("orders")).cast("int").alias("peak_month"),
-        F.transform("orders", lambda month: month / F.col("all_orders")).alias("profile"),
+        shares.alias("profile"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import total
 from demandlens.functions.scores import abs_error
-from demandlens.operators.joins import Lookup, lookup_join
+from demandlens.operators.joins import Lookup, lookup_join, salted_join
 from demandlens.operators.portfolios import Portfolios
 from demandlens.sources.workspace import materialize
 
@@ -32,7 +32,7 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
 
     dataset, *levels = portfolios.series_key
     known = extracts.unpivot(dataset, levels, "level", "listed_value")
-    # Reduce both sides together to one row per value, so that neither join meets a frequent key.
+    # Each distinct value is judged once, however many rows hold it or subscriptions list it.
     values = (
         listed.select(*value_key, F.lit(False).alias("in_data"))
         .union(known.withColumn("in_data", F.lit(True)))
@@ -44,9 +44,8 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
     suggestion = F.min("listed_value").alias("suggestion")
     suggestions = values.where("in_data").groupBy(*spelling).agg(suggestion)
     unmatched = values.where("NOT in_data").join(suggestions, spelling, "left")
-    return listed.join(unmatched, value_key).select(
-        "portfolio_id", "side", "listed_value", "suggestion"
-    )
+    verdicts = salted_join(listed, unmatched.select(*value_key, "suggestion"), value_key)
+    return verdicts.select("portfolio_id", "side", "listed_value", "suggestion")
 
 
 def uncovered_demand(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:

@@ -16,7 +16,7 @@ from demandlens.functions.scores import bias_direction
 from demandlens.operators.brands import BRAND_KEY, with_growth
 from demandlens.operators.items import RUN_KEY
 from demandlens.operators.periods import pivot_periods, with_month_offset
-from demandlens.operators.ranking import keep_ranked_keys, top_k
+from demandlens.operators.ranking import keep_ranked_keys, top_k, with_running_total
 from demandlens.settings import FIDELITY_MONTHS, LAST_MONTH, Settings
 
 
@@ -122,19 +122,20 @@ def error_contributor_items(leads: DataFrame, settings: Settings) -> DataFrame:
 def fidelity_items(fidelity: DataFrame, run_date: date, settings: Settings) -> DataFrame:
     """The least stable forward forecasts: one row per item and description, one column a month."""
     item = ["portfolio_id", "item"]
-    item_totals = fidelity.groupBy(*item).agg(F.sum("fidelity").alias("moved"))
-    unstable = top_k(item_totals, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
-
     months = {f"m{offset}": offset for offset in FIDELITY_MONTHS.offsets()}
-    rows = with_month_offset(keep_ranked_keys(fidelity, unstable, item), run_date)
-    wide = pivot_periods(rows, [*item, "level7"], "month_offset", "fidelity", months)
-    moved = row_total(months)
-    order = Window.partitionBy("portfolio_id").orderBy(
-        F.desc(moved), "item", F.asc_nulls_last("level7")
-    )
-    return wide.where(moved > settings.fidelity_min_total).select(
-        "portfolio_id", F.row_number().over(order).alias("rank"), "item", "level7", *months
-    )
+    dated = with_month_offset(fidelity, run_date)
+    rows = pivot_periods(dated, [*item, "level7"], "month_offset", "fidelity", months)
+    rows = rows.withColumn("moved", row_total(months))
+
+    items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"))
+    unstable = top_k(items, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
+    shown = keep_ranked_keys(rows.where(F.col("moved") > settings.fidelity_min_total), unstable, item)
+
+    # At a coarse report level, a few items can have any number of descriptions.
+    order = [F.desc("moved"), "item", F.asc_nulls_last("level7")]
+    counted = with_running_total(shown, ["portfolio_id"], order, F.lit(1))
+    rank = (F.col("total_before") + 1).cast("int").alias("rank")
+    return counted.select("portfolio_id", rank, "item", "level7", *months)
 
 
 def _biased_items(leads: DataFrame, direction: str, settings: Settings) -> DataFrame:

@@ -76,20 +76,30 @@ def lookup_join(
     If the table is too large to broadcast, only the keys that are frequent in ``count_keys_in``
     are spread. Give it the cheapest DataFrame that has the rows' keys, or leave it out to spread
     every key, which also works for streams.
+    """
+    if lookup.small:
+        return _join(rows, F.broadcast(lookup.table), keys, how, match_nulls)
+    lanes = DEFAULT_LANES if count_keys_in is None else hot_key_lanes(count_keys_in, keys)
+    return salted_join(rows, lookup.table, keys, how, lanes, match_nulls)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    lanes: Column | int = DEFAULT_LANES,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A shuffled join in which each key is spread over ``lanes`` tasks.
 
     A row's lane follows from its input partition. That separates even exact copies of a row,
     and a retried task makes the same choice, which a random salt would not.
     """
-    if lookup.small:
-        table = F.broadcast(lookup.table)
-    else:
-        lanes = F.lit(DEFAULT_LANES) if count_keys_in is None else hot_key_lanes(count_keys_in, keys)
-        rows = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
-        table = lookup.table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        keys = [*keys, "_lane"]
-    if match_nulls:
-        return null_safe_join(rows, table, keys, how).drop("_lane")
-    return rows.join(table, list(keys), how).drop("_lane")
+    lanes = F.lit(lanes)
+    rows = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
+    table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _join(rows, table, [*keys, "_lane"], how, match_nulls).drop("_lane")
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -99,16 +109,17 @@ def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
+def hot_key_lanes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column:
     """An expression that gives each key as many lanes as its share of the rows calls for.
 
     A key is hot if it would fill more than half an average task, so there are fewer hot keys than
-    twice the number of tasks, however large the input is.
+    twice the number of tasks, however large the input is. Each row stands for ``weight`` rows.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    rows_per_lane = max(rows.count() / (2 * tasks), 1)
+    size = F.sum(F.lit(weight)).alias("size")
+    rows_per_lane = max((rows.agg(size).first().size or 0) / (2 * tasks), 1)
     key_hash = F.xxhash64(*keys)
-    hot_keys = rows.groupBy(key_hash).count().where(F.col("count") > rows_per_lane)
+    hot_keys = rows.groupBy(key_hash).agg(size).where(F.col("size") > rows_per_lane)
 
     # Powers of two keep the expression short: one set lookup for each size.
     by_size = defaultdict(list)
@@ -123,11 +134,18 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str]) -> Column:
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row its group's aggregates, as a window would, without gathering any group."""
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    groups = Lookup(rows.groupBy(*keys).agg(*columns), small=False)
-    return lookup_join(rows, groups, keys, match_nulls=True)
+    return salted_join(rows, rows.groupBy(*keys).agg(*columns), keys, match_nulls=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+) -> DataFrame:
+    if match_nulls:
+        return null_safe_join(rows, table, keys, how)
+    return rows.join(table, list(keys), how)

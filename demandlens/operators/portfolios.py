@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import totals
 from demandlens.functions.text import value_at_level
-from demandlens.operators.joins import Lookup, fits_broadcast, lookup_join, row_bytes
+from demandlens.operators.joins import (
+    Lookup,
+    fits_broadcast,
+    hot_key_lanes,
+    lookup_join,
+    row_bytes,
+    salted_join,
+)
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.schemas import LOCATION_LEVELS, PRODUCT_LEVELS, QUANTITIES, REVIEWED_MEASURES
 from demandlens.settings import Settings
@@ -20,7 +27,6 @@ from demandlens.sources.workspace import materialize
 
 BASE_KEY = ("portfolio_id", "franchise", "item", "level7", "brand", "month")
 
-_SCOPE = ("dataset", "location_level", "location_values", "product_level", "product_values")
 _LISTED_KEY = ("dataset", "product_level", "product_value")
 
 
@@ -85,22 +91,25 @@ class Portfolios:
 
     def assign(self, extracts: DataFrame) -> DataFrame:
         """One row per portfolio and extract row in its scope, with its ``item``, in its units."""
-        pairs = self.match(extracts) if self.small else self._match_by_series(extracts)
+        pairs = self._match(extracts) if self.small else self._match_by_series(extracts)
         columns = {"item": self.item(), **convert_uom(F.col("converts"))}
         if "brand_level" in self.carried:
             columns["brand"] = value_at_level("brand_level", ("level5", "level6"))
         return pairs.withColumns(columns)
 
-    def match(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    def match(self, series: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Pair rows with their portfolios directly; meant for rows already reduced to series.
 
         With ``keep_unmatched`` every row comes back at least once, and ``in_scope`` tells the
         true pairs from the rest.
         """
-        offers = (part for level in self.product_levels for part in (F.lit(level), F.col(level)))
-        offered = rows.select(
-            "*",
-            F.stack(F.lit(len(self.product_levels)), *offers).alias(*_LISTED_KEY[1:]),
+        # A shuffled join reads its input more than once, to find the hot keys.
+        return self._match(series if self.small else materialize(series, "series"), keep_unmatched)
+
+    def _match(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        offers = ", ".join(f"'{level}', {level}" for level in self.product_levels)
+        offered = rows.selectExpr(
+            "*", f"stack({len(self.product_levels)}, {offers}) AS (product_level, product_value)"
         )
         listed = Lookup(_listed_products(self.subscriptions, self.carried), self.small)
         how = "left" if keep_unmatched else "inner"
@@ -109,17 +118,19 @@ class Portfolios:
         location = value_at_level("location_level", self.location_levels)
         in_scope = F.array_contains("location_values", location)
         if keep_unmatched:
-            flag = F.coalesce(in_scope, F.lit(False)).alias("in_scope")
-            return pairs.select(*rows.columns, *self.carried, flag)
-        return pairs.where(in_scope).select(*rows.columns, *self.carried)
+            pairs = pairs.withColumn("in_scope", F.coalesce(in_scope, F.lit(False)))
+        else:
+            pairs = pairs.where(in_scope)
+        return pairs.drop("location_level", "location_values", "product_level", "product_value")
 
     def _match_by_series(self, extracts: DataFrame) -> DataFrame:
         """Match the distinct series first, so that wide rows are shuffled once, not per level."""
         key = F.struct(*self.series_key).alias("_series")
-        series = materialize(extracts.select(*self.series_key).distinct(), "series")
-        matches = Lookup(self.match(series).select(key, *self.carried), small=False)
+        series = materialize(self.by_series(extracts).count(), "series")
+        lanes = hot_key_lanes(series.select(key, "count"), ["_series"], weight=F.col("count"))
+        routes = self._match(series).select(key, *self.carried)
         keyed = extracts.select(key, *(c for c in extracts.columns if c not in self.series_key))
-        pairs = lookup_join(keyed, matches, ["_series"], count_keys_in=keyed)
+        pairs = salted_join(keyed, routes, ["_series"], lanes=lanes)
         return pairs.select("_series.*", "*").drop("_series")
 
 
@@ -172,5 +183,5 @@ def shared_value(name: str) -> Column:
 
 
 def _listed_products(subscriptions: DataFrame, carried: tuple[str, ...]) -> DataFrame:
-    *scope, values = _SCOPE
-    return subscriptions.select(*carried, *scope, F.explode(values).alias("product_value"))
+    scope = ("dataset", "location_level", "location_values", "product_level")
+    return subscriptions.selectExpr(*carried, *scope, "explode(product_values) AS product_value")

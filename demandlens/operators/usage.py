@@ -45,9 +45,7 @@ def session_pieces(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     Events within such a stretch always share a session. So a report has at most 48 pieces for a
     day, however much of the traffic it draws.
     """
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    microseconds = F.timestamp_diff("MICROSECOND", epoch, F.col("ts"))
-    stretch = microseconds - F.pmod(microseconds, gap // timedelta(microseconds=1))
+    stretch = F.window("ts", f"{gap // timedelta(microseconds=1)} microseconds")
     titled = events.where(F.col("title").isNotNull())
     pieces = titled.groupBy("title", stretch.alias("stretch")).agg(
         F.min("ts").alias("session_start"),

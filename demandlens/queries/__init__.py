@@ -4,3 +4,30 @@ Every query is a function of ``(spark, folder)`` that returns a DataFrame. Those
 the calendar also take a ``run_date``. Queries that run a job or a stream write to a new folder in
 the shared working storage and return what was written.
 """
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from demandlens.queries import (
+    diagnostics,
+    extracts,
+    history,
+    lists,
+    portfolios,
+    reports,
+    scores,
+    streams,
+    usage,
+)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by its name."""
+    modules = (extracts, portfolios, scores, lists, reports, history, diagnostics, usage, streams)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
+    }

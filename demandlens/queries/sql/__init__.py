@@ -1,14 +1,18 @@
 """What the queries return for the default run date, stated independently in DuckDB's SQL.
 
 The tests compare each query with its statement. A file is one ``SELECT`` over the input tables
-and over other files, which its first line names after ``-- uses:``.
+and over other files, which it names after ``-- uses:``. It may also embed a whole statement as
+``${name}``, or as ``${name -2}`` to run it two months earlier.
 """
 
 import re
+from datetime import date
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib import resources
 
+from demandlens.functions.months import month_start
+
 
 @cache
 def names() -> frozenset[str]:
@@ -25,7 +29,17 @@ def statement(name: str) -> str:
         uses[current] = _uses(current)
         pending += [used for used in uses[current] if used not in uses]
     parts = (f"{part} AS (\n{_text(part)})" for part in TopologicalSorter(uses).static_order())
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    whole = "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+) ?(-\d+)?\}", _embedded, whole)
+
+
+def _embedded(placeholder: re.Match) -> str:
+    name, months = placeholder.groups(default="0")
+    return re.sub(
+        r"(?<=DATE ')\d{4}-\d\d-01",
+        lambda month: str(month_start(date.fromisoformat(month[0]), int(months))),
+        statement(name),
+    )
 
 
 @cache

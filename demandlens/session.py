@@ -17,8 +17,8 @@ _JVM_OPTIONS = (
 
 
 def cluster_session() -> SparkSession:
-    """The session that ``spark-submit`` configured. The library needs no settings of its own."""
-    return SparkSession.builder.appName(APP_NAME).getOrCreate()
+    """The session that ``spark-submit`` configured, without the web UI."""
+    return SparkSession.builder.appName(APP_NAME).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def local_session(

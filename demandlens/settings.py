@@ -1,5 +1,6 @@
 """The periods and thresholds that define a forecast review."""
 
+import tomllib
 from dataclasses import dataclass
 
 from demandlens.functions.months import Span
@@ -52,5 +53,11 @@ class Settings:
     label_max_length: int = 55
     label_values: int = 4
 
+    @classmethod
+    def from_file(cls, path: str) -> "Settings":
+        """The defaults, changed by the keys of a TOML file."""
+        with open(path, "rb") as file:
+            return cls(**tomllib.load(file))
+
 
 DEFAULTS = Settings()

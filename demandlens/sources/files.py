@@ -20,19 +20,19 @@ class Location:
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         return system.exists(path)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted relative paths below this folder that match a glob pattern."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern).resolve()
         depth = pattern.count("/") + 1
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        system, path = self._resolve()
+        system, path = self.resolve()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -42,7 +42,7 @@ class Location:
     def publish_text(self, text: str) -> None:
         """Create a new file so that readers see either all of it or none of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
-        system, path = draft._resolve()
+        system, path = draft.resolve()
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -52,13 +52,14 @@ class Location:
 
     def publish_as(self, target: "Location") -> None:
         """Give a finished file the name under which readers expect it. That name must be free."""
-        system, path = self._resolve()
-        _, new_path = target._resolve()
+        system, path = self.resolve()
+        _, new_path = target.resolve()
         system.mkdirs(new_path.getParent())
         if system.exists(new_path) or not system.rename(path, new_path):
             raise FileExistsError(target.path)
 
-    def _resolve(self):
+    def resolve(self) -> tuple:
+        """Hadoop's file system and path objects for this location."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path

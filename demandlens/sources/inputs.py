@@ -20,6 +20,17 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return spark.read.schema(declared).parquet(path)
 
 
+def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Read subscription sheets that were saved as CSV files, whose header names the columns."""
+    declared = schemas.SUBSCRIPTIONS
+    cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    typed = cells.select(
+        [cells[f.name].try_cast(f.dataType).alias(f.name) for f in declared if f.name in cells.columns]
+    )
+    schemas.check_schema(typed.schema, declared, path)
+    return typed
+
+
 class _Input:
     """A table of ``Inputs`` that is opened on first use."""
 

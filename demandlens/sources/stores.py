@@ -11,7 +11,9 @@ from demandlens.schemas import EXTRACT_COLUMNS
 from demandlens.sources.files import Location
 from demandlens.sources.table import Selector, Table, every_partition
 
-DEFAULT_DOCUMENT_BUCKETS = 16
+# Documents per bucket, as long as that does not make too many folders.
+BUCKET_SIZE = 32
+MAX_BUCKETS = 4096
 
 
 def monthly_table(spark: SparkSession, path: str, dated_by: str = "month") -> Table:
@@ -61,25 +63,38 @@ class ExtractStore(Table):
         return self.read(self.datasets_named_in(naming))
 
 
-class DocumentStore(Table):
+class DocumentStore:
     """Report documents as JSON lines, in buckets by portfolio so that one is quick to find.
 
-    The number of buckets is fixed by the first write.
+    The first write chooses the number of buckets to suit the number of portfolios.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_DOCUMENT_BUCKETS):
-        self._buckets = Table(spark, path).marks.get("buckets", buckets)
-        super().__init__(spark, path, {"bucket": F.pmod("portfolio_id", self._buckets)}, "json")
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
 
-    def publish(self, documents: DataFrame, served: Lookup) -> None:
-        """Replace the documents of the served portfolios."""
-        buckets = self.partitions_of(served.table).__contains__ if self.exists else every_partition
-        replace_portfolios(self, documents, served, buckets, buckets=self._buckets)
+    def read(self) -> DataFrame:
+        """All documents, with their ``portfolio_id``."""
+        return self._table(self._buckets()).read()
 
     def document(self, portfolio_id: int) -> DataFrame:
         """One portfolio's document, read from its bucket alone."""
-        bucket = (str(portfolio_id % self._buckets),)
-        return self.read(bucket.__eq__).where(F.col("portfolio_id") == portfolio_id)
+        buckets = self._buckets() or 1
+        own_bucket = self._table(buckets).read(lambda part: int(part[0]) == portfolio_id % buckets)
+        return own_bucket.where(F.col("portfolio_id") == portfolio_id)
+
+    def publish(self, documents: DataFrame, served: Lookup) -> None:
+        """Replace the documents of the served portfolios."""
+        buckets = self._buckets() or min(served.table.count() // BUCKET_SIZE + 1, MAX_BUCKETS)
+        table = self._table(buckets)
+        touched = table.partitions_of(served.table).__contains__ if table.exists else every_partition
+        replace_portfolios(table, documents, served, touched, buckets=buckets)
+
+    def _buckets(self) -> int | None:
+        return Table(self.spark, self.path).marks.get("buckets")
+
+    def _table(self, buckets: int | None) -> Table:
+        return Table(self.spark, self.path, {"bucket": F.pmod("portfolio_id", F.lit(buckets))}, "json")
 
 
 class ReviewFolder:

@@ -112,12 +112,14 @@ class Table:
 
     def replace(
         self, rows: DataFrame, also: Selector = no_partition, marks: Mapping | None = None
-    ) -> None:
-        """Replace the partitions that the rows fall in, and empty those selected by ``also``."""
+    ) -> set[Partition]:
+        """Replace the partitions that the rows fall in, and return them. Empty those in ``also``."""
         written = self._write(rows)
-        replaced = {_partition_of(folder) for folder in written}.union(filter(also, self.partitions))
+        filled = {_partition_of(folder) for folder in written}
+        replaced = filled.union(filter(also, self.partitions))
         kept = [folder for folder in self._commit.folders if _partition_of(folder) not in replaced]
         self._publish([*kept, *written], rows.schema, marks)
+        return filled
 
     def overwrite(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Make the rows the table's whole content."""

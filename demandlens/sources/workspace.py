@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlens.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. Only a local session may leave that folder unset."""
@@ -17,21 +24,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file://{_local_folder().name}"
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/{_unique(purpose)}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once and continue from the written copy.
 
     This cuts lineage like ``checkpoint()``, but later readers can still skip columns, and the
-    optimizer learns the true size.
+    optimizer learns the true size. Like a checkpoint, the copy stays in the shared folder, unless
+    it is made within ``scratch_space``.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    spark, scratch = rows.sparkSession, _scratch.get()
+    path = f"{scratch}/{_unique(purpose)}" if scratch else new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather what the block materializes in a new folder, and remove that folder afterwards."""
+    own_folder = Location(spark, new_folder(spark, "scratch"))
+    token = _scratch.set(own_folder.path)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        system, path = own_folder.resolve()
+        system.delete(path, True)
+
+
+def _unique(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """One temporary folder for the life of the process."""
