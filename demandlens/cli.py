@@ -3,13 +3,16 @@
 import argparse
 import inspect
 import logging
+import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from demandlens import schemas
+from demandlens.operators.extracts import conform
 from demandlens.operators.portfolios import Portfolios
 from demandlens.operators.warehouse import standard_range
 from demandlens.plans import history, loads, refresh
@@ -18,9 +21,9 @@ from demandlens.plans.report import Publication
 from demandlens.queries import catalog
 from demandlens.session import cluster_session, local_session
 from demandlens.settings import DEFAULTS, Settings
+from demandlens.sources import database
 from demandlens.sources.csv_extracts import read_csv_lines
-from demandlens.sources.database import Connection, Slices, read_warehouse
-from demandlens.sources.inputs import Inputs, read_subscription_sheets
+from demandlens.sources.inputs import Inputs, read_extract_files, read_subscription_sheets
 from demandlens.sources.stores import ExtractStore, monthly_table
 from demandlens.sources.table import Table
 from demandlens.streaming import demand, usage
@@ -39,11 +42,28 @@ _OPTIONS = {
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--portfolios": {"type": int, "nargs": "+", "metavar": "ID", "help": "serve only these"},
     "--sheets": {"nargs": "+", "metavar": "NAME", "help": "serve only these subscription sheets"},
-    "--files": {"required": True, "help": "CSV file, folder or glob pattern"},
-    "--connection": {"required": True, "type": Connection.from_file, "metavar": "FILE.ini"},
-    "--slices": {"type": int, "default": 16, "help": "parallel reads (default: %(default)s)"},
+    "--files": {"required": True, "help": "file, folder or glob pattern"},
+    "--names": {
+        "type": lambda path: tomllib.loads(Path(path).read_text(encoding="utf-8")),
+        "default": {},
+        "metavar": "FILE.toml",
+        "help": "the files' own name for each column that differs, e.g. actual = 'Orders'",
+    },
+    "--connection": {
+        "required": True,
+        "type": database.Connection.from_file,
+        "metavar": "FILE.ini",
+    },
+    "--slices": {
+        "type": int,
+        "default": database.DEFAULT_SLICES,
+        "help": "parallel reads (default: %(default)s)",
+    },
     "--inbox": {"required": True, "help": "folder to which Parquet files are delivered"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; else catch up and stop"},
+    "--every": {
+        "metavar": "INTERVAL",
+        "help": "keep running, e.g. '1 minute'; else catch up and stop",
+    },
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet in place of showing it"},
 }
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -85,10 +105,21 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
 
 @_command("pull", "--connection", "--output", "--run-date", "--slices")
 def _pull(spark: SparkSession, args: Namespace) -> None:
-    """Copy the facts of the standard range from a SQL database to a new Parquet folder."""
+    """Copy the dimensions and the standard range of facts from a SQL database to a new folder."""
     days = standard_range(args.run_date)
-    slices = Slices("sales_date", *days, args.slices)
-    read_warehouse(spark, args.connection, *days, slices).write.parquet(args.output)
+    slices = database.Slices("sales_date", *days, args.slices)
+    tables = {"warehouse_facts": database.read_warehouse(spark, args.connection, *days, slices)}
+    for name in database.DIMENSIONS:
+        tables[name] = database.read_dimension(spark, args.connection, name, args.slices)
+    for name, rows in tables.items():
+        rows.write.parquet(Inputs(spark, args.output).path(name))
+
+
+@_command("import-extracts", "--files", "--names", "--output")
+def _import_extracts(spark: SparkSession, args: Namespace) -> None:
+    """Put extracts kept as <dataset>.parquet into the extract store, replacing those datasets."""
+    extracts = conform(read_extract_files(spark, args.files, args.names))
+    ExtractStore(spark, args.output).write_datasets(extracts)
 
 
 @_command("refresh", "--tables", "--output", "--run-date")
@@ -174,9 +205,10 @@ def _stream_totals(spark: SparkSession, args: Namespace) -> None:
 def _stream_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep the table of biased items current from arriving warehouse facts."""
     facts = read_inbox(spark, args.inbox, schemas.WAREHOUSE_FACTS)
-    numbers = demand.catalog_numbers(Inputs(spark, args.tables).dim_product)
+    products = Inputs(spark, args.tables).dim_product
     table = Table(spark, args.output)
-    stream = demand.stream_bias_alerts(facts, numbers, args.run_date, table, args.settings, args.every)
+    options = (args.settings, args.every)
+    stream = demand.stream_bias_alerts(facts, products, args.run_date, table, *options)
     stream.awaitTermination()
 
 
@@ -212,4 +244,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _publication(spark: SparkSession, args: Namespace, **served) -> Publication:
     inputs = Inputs(spark, args.tables)
-    return Publication(inputs, args.run_date, args.output, args.store, settings=args.settings, **served)
+    return Publication(
+        inputs, args.run_date, args.output, args.store, settings=args.settings, **served
+    )

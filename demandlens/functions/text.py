@@ -14,6 +14,11 @@ def empty_as_null(text: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def decoded_path(uri: Column | str) -> Column:
+    """A file's URI with its escapes undone. A plus sign stays a plus sign."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def list_values(text: Column | str) -> Column:
     """The distinct pieces of a comma-separated list, untrimmed, in order of appearance."""
     pieces = F.array_distinct(F.split(empty_as_null(text), ","))
@@ -21,7 +26,7 @@ def list_values(text: Column | str) -> Column:
 
 
 def value_at_level(level_column: str, levels: Sequence[str]) -> Column:
-    """A row's value at the level that one of its columns names; null if that is not in ``levels``."""
+    """A row's value at the level that one of its columns names, or null for any other name."""
     cases = " ".join(f"WHEN '{level}' THEN {level}" for level in levels)
     return F.expr(f"CASE {level_column} {cases} END")
 

@@ -52,9 +52,10 @@ def bias_correction_model(extracts: DataFrame, run_date: date) -> DataFrame:
     lines = materialize(lines, "correction-lines")
 
     held_out = item_cells(extracts, run_date, LAST_QUARTER, "actual", "l2_df")
+    cells = apply_fitted(held_out, lines, BRAND, "inner")
     corrected = floor_at_zero(F.col("intercept") + F.col("slope") * F.col("l2_df"))
     # Each line also goes in as a row without a cell, so that untested brands are reported too.
-    tested = apply_fitted(held_out, lines, BRAND, "inner").unionByName(lines, allowMissingColumns=True)
+    tested = cells.unionByName(lines, allowMissingColumns=True)
     return tested.groupBy(*BRAND).agg(
         F.max("train_cells").alias("train_cells"),
         F.count("month").alias("test_cells"),

@@ -44,7 +44,8 @@ def seasonal_profiles(extracts: DataFrame, run_date: date) -> DataFrame:
 def demand_shape_clusters(extracts: DataFrame, run_date: date, clusters: int = 4) -> DataFrame:
     """Cluster the profiles with k-means, and give each its distance to its cluster's mean."""
     profiles = materialize(seasonal_profiles(extracts, run_date), "profiles")
-    assigned, means = _cluster(profiles.withColumn("features", array_to_vector("profile")), clusters)
+    profiles = profiles.withColumn("features", array_to_vector("profile"))
+    assigned, means = _cluster(profiles, clusters)
     mean = F.lit(None).cast("array<double>")
     for cluster_id, values in means.items():
         mean = F.when(F.col("cluster_id") == cluster_id, F.lit(values)).otherwise(mean)

@@ -2,58 +2,50 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlens.functions.numbers import row_total, total
+from demandlens.functions.scores import abs_error
 from demandlens.operators.extracts import catalogued, monthly_cells
 from demandlens.settings import CLOSED_MONTHS, LAST_YEAR
 
+# A lag-2 forecast is made when the month three before its target has just closed.
+BENCHMARK_LAG = 3
+
 _SERIES = ("dataset", "catalog_number")
-_FIGURES = ("actual", "l2_stat", "l2_df")
-_SCORES = ("scored_months", "actual", "smooth_abs_err", "stat_abs_err", "df_abs_err")
-# The levels after the three latest months. A lag-2 forecast could know only the oldest of them.
-_LEVELS = ("latest", "previous", "oldest")
 
 
 def smoothing_benchmark(extracts: DataFrame, run_date: date, alpha: float = 0.3) -> DataFrame:
     """Score the smoothed level and both lag-2 forecasts of every item over the last year.
 
-    A series has one entry per calendar month, so it is folded within a single row. Months without
-    data count as zeros.
+    The level starts at the first month's orders, and then becomes ``alpha`` times each month's
+    orders plus ``1 - alpha`` times itself. Unrolled, that is a weighted sum of past orders. So all
+    levels come from one aggregation, and months without data, which count as zeros, need no rows.
     """
-    cells = monthly_cells(catalogued(extracts), run_date, CLOSED_MONTHS, _SERIES, _FIGURES)
-    entries = F.collect_list(F.struct("month_offset", F.struct(*_FIGURES)))
-    series = cells.groupBy(*_SERIES).agg(
-        F.min("month_offset").alias("first"), F.map_from_entries(entries).alias("by_offset")
-    )
-    nothing = F.struct(*(F.lit(0.0).alias(name) for name in _FIGURES))
-    months = F.transform(
-        F.sequence("first", F.lit(CLOSED_MONTHS.last)),
-        lambda offset: F.struct(
-            LAST_YEAR.holds(offset).alias("recent"),
-            F.coalesce(F.try_element_at("by_offset", offset), nothing).alias("figures"),
-        ),
-    )
-
-    def advance(state: Column, month: Column) -> Column:
-        actual = month.figures.actual
-        level = F.coalesce(alpha * actual + (1 - alpha) * state.latest, actual)
-        forecasts = (state.oldest, month.figures.l2_stat, month.figures.l2_df)
-        gains = (F.lit(1.0), actual, *(F.abs(actual - forecast) for forecast in forecasts))
-        added = F.struct(*((state.scores[n] + gain).alias(n) for n, gain in zip(_SCORES, gains)))
-        scores = F.when(month.recent & state.oldest.isNotNull(), added).otherwise(state.scores)
-        return _state((level, state.latest, state.previous), scores)
-
-    unknown = F.lit(None).cast("double")
-    start = _state([unknown] * len(_LEVELS), F.struct(*(F.lit(0.0).alias(n) for n in _SCORES)))
-    return series.select(*_SERIES, F.aggregate(months, start, advance).alias("end")).select(
-        *_SERIES,
-        F.col("end.scores.scored_months").cast("int").alias("scored_months"),
-        F.col("end.latest").alias("final_level"),
-        *(f"end.scores.{name}" for name in _SCORES[1:]),
+    if not 0 < alpha < 1:
+        raise ValueError(f"alpha must lie between 0 and 1, not at {alpha}")
+    decay, offset, first = 1 - alpha, F.col("month_offset"), F.col("first")
+    figures = ("actual", "l2_stat", "l2_df")
+    cells = monthly_cells(catalogued(extracts), run_date, CLOSED_MONTHS, _SERIES, figures)
+    cells = cells.withColumn("first", F.min(offset).over(Window.partitionBy(*_SERIES)))
+    weight = F.when(offset == first, 1.0).otherwise(alpha) * F.pow(decay, -offset)
+    cells = cells.withColumn("decayed", weight * F.col("actual"))
+
+    def level(after: int) -> Column:
+        """The level after a month, or null if the series had not begun."""
+        return F.sum(F.when(offset <= after, F.col("decayed"))) * decay**after
+
+    def benchmark_error(month: int) -> Column:
+        return F.abs(total(F.when(offset == month, F.col("actual"))) - level(month - BENCHMARK_LAG))
+
+    first_scored = F.greatest(first + BENCHMARK_LAG, F.lit(LAST_YEAR.first))
+    scored = offset >= first_scored
+    return cells.groupBy(*_SERIES).agg(
+        F.greatest(LAST_YEAR.last + 1 - F.min(first_scored), F.lit(0)).alias("scored_months"),
+        level(CLOSED_MONTHS.last).alias("final_level"),
+        total(F.when(scored, F.col("actual"))).alias("actual"),
+        row_total(map(benchmark_error, LAST_YEAR.offsets())).alias("smooth_abs_err"),
+        total(F.when(scored, abs_error("l2_stat"))).alias("stat_abs_err"),
+        total(F.when(scored, abs_error("l2_df"))).alias("df_abs_err"),
     )
-
-
-def _state(levels: tuple[Column, ...] | list[Column], scores: Column) -> Column:
-    named = (level.alias(name) for name, level in zip(_LEVELS, levels))
-    return F.struct(*named, scores.alias("scores"))

@@ -18,7 +18,6 @@ from demandlens.functions.scores import (
 )
 from demandlens.operators.joins import with_group_totals
 from demandlens.operators.periods import with_month_offset
-from demandlens.operators.ranking import keep_ranked_keys
 
 BRAND_KEY = ("portfolio_id", "brand")
 BRAND_QUANTITIES = ("actual", "l2_df", "l2_stat", "fcst_df", "fcst_stat")
@@ -74,9 +73,9 @@ def active_rows(base: DataFrame) -> DataFrame:
     return base.where(F.greatest(*(F.abs(name) for name in BRAND_QUANTITIES)) > 0)
 
 
-def brand_month_accuracy(base: DataFrame, top_items: DataFrame) -> DataFrame:
+def brand_month_accuracy(scored_base: DataFrame) -> DataFrame:
     """Score brands by month over the scored items. Opposite errors of two items add up."""
-    scored = keep_ranked_keys(active_rows(base), top_items, ["portfolio_id", "item"])
+    scored = active_rows(scored_base)
     errors = (F.sum(error).alias(name) for name, error in forecast_errors().items())
     months = scored.groupBy(*BRAND_KEY, "month").agg(*totals(BRAND_QUANTITIES), *errors)
     return months.withColumns(

@@ -31,7 +31,8 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
     listed = lists.withColumn("listed_value", F.explode("values")).drop("values")
 
     dataset, *levels = portfolios.series_key
-    known = extracts.unpivot(dataset, levels, "level", "listed_value")
+    series = extracts.select(dataset, *levels).distinct()
+    known = series.unpivot(dataset, levels, "level", "listed_value")
     # Each distinct value is judged once, however many rows hold it or subscriptions list it.
     values = (
         listed.select(*value_key, F.lit(False).alias("in_data"))
@@ -40,6 +41,7 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
         .agg(F.max("in_data").alias("in_data"))
         .withColumn("folded", F.lower(F.trim("listed_value")))
     )
+    values = materialize(values, "scope-values")
     spelling = ["dataset", "level", "folded"]
     suggestion = F.min("listed_value").alias("suggestion")
     suggestions = values.where("in_data").groupBy(*spelling).agg(suggestion)

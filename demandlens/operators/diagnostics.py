@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import finite, row_total, settled, total
 from demandlens.functions.scores import (
+    SCORED_FORECASTS,
     abs_error,
     forecast_errors,
     pooled_accuracy,
@@ -20,18 +21,25 @@ from demandlens.functions.scores import (
 from demandlens.operators.extracts import catalogued, monthly_cells
 from demandlens.operators.periods import month_window, with_month_offset
 from demandlens.operators.ranking import with_running_total
-from demandlens.settings import CLOSED_MONTHS, LAST_QUARTER, LAST_YEAR, VARIABILITY_MONTHS, Settings
+from demandlens.settings import (
+    CLOSED_MONTHS,
+    LAST_QUARTER,
+    LAST_YEAR,
+    SCORED_MONTHS,
+    VARIABILITY_MONTHS,
+    Settings,
+)
 
 # Forecast versions in the order in which they are made.
 LADDER = ("l2_stat", "l2_df", "l1_df", "l0_df")
 HIERARCHY = ("dataset", "franchise", "product_line", "level5")
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+QUANTILE_ACCURACY = 10_000
 
 
 def abc_xyz_classes(extracts: DataFrame, run_date: date, settings: Settings) -> DataFrame:
-    """Class every item by its place in the dataset's order value (ABC) and its variability (XYZ)."""
+    """Class every item by its place in the dataset's order value (ABC) and by variability (XYZ)."""
     item = ["dataset", "catalog_number"]
     measures = ["actual", "actual_value"]
     months = monthly_cells(catalogued(extracts), run_date, VARIABILITY_MONTHS, item, measures)
@@ -86,7 +94,8 @@ def hierarchy_accuracy_rollup(extracts: DataFrame, run_date: date) -> DataFrame:
     Errors are measured per item and month, so children add up to their parent.
     """
     measures = ["actual", "l2_df", "l2_stat"]
-    cells = monthly_cells(extracts, run_date, LAST_QUARTER, [*HIERARCHY, "catalog_number"], measures)
+    item = [*HIERARCHY, "catalog_number"]
+    cells = monthly_cells(extracts, run_date, LAST_QUARTER, item, measures)
     subtotals = [HIERARCHY[: depth + 1] for depth in range(len(HIERARCHY))]
     depth = len(HIERARCHY) - 1 - F.bit_count(F.grouping_id())
     sums = cells.groupingSets(subtotals, *HIERARCHY).agg(
@@ -129,6 +138,30 @@ def location_netting_effect(extracts: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def suspected_entry_errors(extracts: DataFrame, run_date: date, factor: float = 7) -> DataFrame:
+    """Forecasts so far above the statistical one that a digit was probably typed too many.
+
+    Closed months are judged on the lag-2 forecasts, and are ``confirmed`` if orders came closer to
+    a tenth of the entry than to the entry. Later months, which can still be corrected, are judged
+    on the current forecasts.
+    """
+    key = ["dataset", "catalog_number", "country"]
+    measures = ["actual", "l2_df", "l2_stat", "fcst_df", "fcst_stat"]
+    cells = monthly_cells(catalogued(extracts), run_date, SCORED_MONTHS, key, measures)
+    closed = CLOSED_MONTHS.holds()
+    entered, baseline = (
+        F.when(closed, F.col(lagged)).otherwise(F.col(f"fcst_{name}"))
+        for name, lagged in SCORED_FORECASTS.items()
+    )
+    return cells.where((baseline > 0) & (entered >= factor * baseline)).select(
+        *key,
+        "month",
+        entered.alias("entered"),
+        baseline.alias("baseline"),
+        F.when(closed, abs_error(entered / 10) < abs_error(entered)).alias("confirmed"),
+    )
+
+
 def approx_error_quantiles(
     extracts: DataFrame, run_date: date, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:

@@ -14,10 +14,11 @@ from demandlens.functions.months import Span
 from demandlens.functions.numbers import finite, row_total, settled
 from demandlens.functions.scores import bias_direction
 from demandlens.operators.brands import BRAND_KEY, with_growth
-from demandlens.operators.items import RUN_KEY
 from demandlens.operators.periods import pivot_periods, with_month_offset
 from demandlens.operators.ranking import keep_ranked_keys, top_k, with_running_total
+from demandlens.operators.selection import RUN_KEY
 from demandlens.settings import FIDELITY_MONTHS, LAST_MONTH, Settings
+from demandlens.sources.workspace import materialize
 
 
 def growth_years(run_date: date) -> dict[str, int]:
@@ -125,11 +126,12 @@ def fidelity_items(fidelity: DataFrame, run_date: date, settings: Settings) -> D
     months = {f"m{offset}": offset for offset in FIDELITY_MONTHS.offsets()}
     dated = with_month_offset(fidelity, run_date)
     rows = pivot_periods(dated, [*item, "level7"], "month_offset", "fidelity", months)
-    rows = rows.withColumn("moved", row_total(months))
+    rows = materialize(rows.withColumn("moved", row_total(months)), "fidelity")
 
     items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"))
     unstable = top_k(items, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
-    shown = keep_ranked_keys(rows.where(F.col("moved") > settings.fidelity_min_total), unstable, item)
+    notable = rows.where(F.col("moved") > settings.fidelity_min_total)
+    shown = keep_ranked_keys(notable, unstable, item)
 
     # At a coarse report level, a few items can have any number of descriptions.
     order = [F.desc("moved"), "item", F.asc_nulls_last("level7")]

@@ -74,6 +74,7 @@ def _large_star(edges: DataFrame, nodes: DataFrame, small: bool) -> DataFrame:
 
 def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     """Point each node and its smaller neighbours at the least of those."""
+    edges = edges if small else materialize(edges, "edges")
     least = Lookup(edges.groupBy("high").agg(F.min("low").alias("least")), small)
     joined = lookup_join(edges, least, ["high"], count_keys_in=edges)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))

@@ -6,14 +6,11 @@ scored item, however large its scope. Rows are keyed by ``run_month`` as well, w
 replay several monthly runs.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import Span
-from demandlens.functions.numbers import finite, ratio, total, totals
+from demandlens.functions.numbers import finite, ratio, totals
 from demandlens.functions.scores import (
     SCORED_FORECASTS,
     blended_volume,
@@ -22,20 +19,11 @@ from demandlens.functions.scores import (
     relative_bias,
     xyz_class,
 )
-from demandlens.operators.periods import for_each_run, month_window
-from demandlens.operators.portfolios import Portfolios, shared_value
-from demandlens.operators.ranking import keep_ranked_keys, top_k
+from demandlens.operators.portfolios import named_items, rollup_base
+from demandlens.operators.selection import ITEM_KEY, RUN_KEY
 from demandlens.schemas import REVIEWED_MEASURES
-from demandlens.settings import (
-    CLOSED_MONTHS,
-    LAST_QUARTER,
-    SCORED_MONTHS,
-    VARIABILITY_MONTHS,
-    Settings,
-)
+from demandlens.settings import CLOSED_MONTHS, LAST_QUARTER, VARIABILITY_MONTHS, Settings
 
-RUN_KEY = ("portfolio_id", "run_month")
-ITEM_KEY = (*RUN_KEY, "item")
 ROW_KEY = ("portfolio_id", "item", "month")
 LABELS = ("franchise", "level7", "brand")
 
@@ -72,41 +60,27 @@ DELTAS = {
     "df_err_delta": "df_abs_err",
     "stat_err_delta": "stat_abs_err",
 }
-LONG_METRICS = ("df_abs_err", "stat_abs_err", "df_acc", "stat_acc", "bias", "fva", "forecast_change")
-
-
-def top_volume_items(
-    extracts: DataFrame, portfolios: Portfolios, run_dates: Sequence[date], settings: Settings
-) -> DataFrame:
-    """For each run and portfolio, the items with the most blended volume in the scored months."""
-    rows = for_each_run(month_window(extracts, run_dates, SCORED_MONTHS), run_dates, SCORED_MONTHS)
-    blended = blended_volume()
-    series = portfolios.by_series(rows, *portfolios.item_levels, "run_month").agg(
-        F.sum(blended).alias("selling_units"), F.sum(blended * F.col("uom")).alias("base_units")
-    )
-    volume = F.when(F.col("converts"), F.col("base_units")).otherwise(F.col("selling_units"))
-    matched = portfolios.match(series).withColumn("item", portfolios.item())
-    volumes = _named(matched).groupBy(*ITEM_KEY).agg(total(volume).alias("volume"))
-    return top_k(volumes, RUN_KEY, [F.desc("volume"), "item"], settings.scored_items)
+LONG_METRICS = (
+    "df_abs_err",
+    "stat_abs_err",
+    "df_acc",
+    "stat_acc",
+    "bias",
+    "fva",
+    "forecast_change",
+)
 
 
-def sum_item_months(base: DataFrame) -> DataFrame:
+def sum_item_months(branded: DataFrame) -> DataFrame:
     """One row per portfolio, item and month. Errors of an item's base rows add up, not cancel."""
     errors = (F.sum(error).alias(name) for name, error in forecast_errors().items())
-    labels = map(shared_value, LABELS)
-    return _named(base).groupBy(*ROW_KEY).agg(*labels, *totals(REVIEWED_MEASURES), *errors)
+    labels = map(_shared_value, LABELS)
+    return rollup_base(branded).groupBy(*ROW_KEY).agg(*labels, *totals(REVIEWED_MEASURES), *errors)
 
 
 def sum_item_quantities(scoped: DataFrame) -> DataFrame:
     """Like ``sum_item_months`` without labels and errors, which spares the roll-up to base rows."""
-    return _named(scoped).groupBy(*ROW_KEY).agg(*totals(REVIEWED_MEASURES))
-
-
-def keep_scored_items(
-    item_months: DataFrame, top_items: DataFrame, run_dates: Sequence[date], span: Span
-) -> DataFrame:
-    """Give each run the item months of its own top items within the span."""
-    return keep_ranked_keys(for_each_run(item_months, run_dates, span), top_items, ITEM_KEY)
+    return scoped.groupBy(*ROW_KEY).agg(*totals(REVIEWED_MEASURES))
 
 
 def with_accuracy(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -188,7 +162,8 @@ def item_month_accuracy(scored: DataFrame) -> DataFrame:
 def item_scorecard(leads: DataFrame) -> DataFrame:
     """One row for each item that has data in the last three closed months."""
     ratios = (finite(name).alias(name) for name in QUARTER_RATIOS)
-    return leads.where(LAST_QUARTER.holds()).select("portfolio_id", "item", *QUARTER_TOTALS, *ratios)
+    recent = leads.where(LAST_QUARTER.holds())
+    return recent.select("portfolio_id", "item", *QUARTER_TOTALS, *ratios)
 
 
 def item_month_metrics(scored: DataFrame, brand_levels: DataFrame) -> DataFrame:
@@ -222,12 +197,14 @@ def item_trend(top_rows: DataFrame) -> DataFrame:
 def forecast_fidelity(base: DataFrame) -> DataFrame:
     """Whole units by which the forecast moved between its last two versions. High is unstable."""
     gap = F.floor(F.abs(F.col("l1_df") - F.col("l0_df")))
-    rows = _named(base).groupBy("portfolio_id", "item", "level7", "month")
+    rows = named_items(base).groupBy("portfolio_id", "item", "level7", "month")
     return rows.agg(F.sum(gap).alias("fidelity"))
 
 
-def _named(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("item").isNotNull())
+def _shared_value(name: str) -> Column:
+    """Aggregate a column to the value that all rows have, or to null if they differ or lack it."""
+    unanimous = f"count({name}) = count(*) AND min({name}) = max({name})"
+    return F.expr(f"CASE WHEN {unanimous} THEN min({name}) END AS {name}")
 
 
 def _during(span: Span, name: str) -> Column:

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.sources.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.demandlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -75,7 +77,7 @@ def lookup_join(
 
     If the table is too large to broadcast, only the keys that are frequent in ``count_keys_in``
     are spread. Give it the cheapest DataFrame that has the rows' keys, or leave it out to spread
-    every key, which also works for streams.
+    every key.
     """
     if lookup.small:
         return _join(rows, F.broadcast(lookup.table), keys, how, match_nulls)
@@ -96,6 +98,8 @@ def salted_join(
     A row's lane follows from its input partition. That separates even exact copies of a row,
     and a retried task makes the same choice, which a random salt would not.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"the keys {keys} must have the same types on both sides to share lanes")
     lanes = F.lit(lanes)
     rows = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
     table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -134,6 +138,7 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Give each row its group's aggregates, as a window would, without gathering any group."""
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    rows = materialize(rows, "grouped-rows")
     return salted_join(rows, rows.groupBy(*keys).agg(*columns), keys, match_nulls=True)
 
 

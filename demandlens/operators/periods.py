@@ -38,8 +38,8 @@ def for_each_run(rows: DataFrame, run_dates: Sequence[date], span: Span) -> Data
 
 def calendar_columns(rows: DataFrame, run_date: date) -> DataFrame:
     """Add ``calendar_year``, ``month_label`` and ``month_offset``."""
-    dated = rows.withColumns({"calendar_year": F.year("month"), "month_label": month_label("month")})
-    return with_month_offset(dated, run_date)
+    labels = {"calendar_year": F.year("month"), "month_label": month_label("month")}
+    return with_month_offset(rows.withColumns(labels), run_date)
 
 
 def pivot_periods(

@@ -17,6 +17,7 @@ from demandlens.operators.joins import (
     fits_broadcast,
     hot_key_lanes,
     lookup_join,
+    measure,
     row_bytes,
     salted_join,
 )
@@ -70,7 +71,8 @@ class Portfolios:
 
     def among(self, ids: DataFrame) -> "Portfolios":
         """Only the portfolios whose ``portfolio_id`` occurs in another table."""
-        return replace(self, subscriptions=self.subscriptions.join(ids, "portfolio_id", "left_semi"))
+        chosen = self.subscriptions.join(ids, "portfolio_id", "left_semi")
+        return replace(self, subscriptions=chosen)
 
     def with_brand_levels(self, brand_levels: DataFrame) -> "Portfolios":
         """The same portfolios, which now also give each assigned row its ``brand``."""
@@ -107,10 +109,7 @@ class Portfolios:
         return self._match(series if self.small else materialize(series, "series"), keep_unmatched)
 
     def _match(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        offers = ", ".join(f"'{level}', {level}" for level in self.product_levels)
-        offered = rows.selectExpr(
-            "*", f"stack({len(self.product_levels)}, {offers}) AS (product_level, product_value)"
-        )
+        offered = rows.unpivot(rows.columns, list(self.product_levels), *_LISTED_KEY[1:])
         listed = Lookup(_listed_products(self.subscriptions, self.carried), self.small)
         how = "left" if keep_unmatched else "inner"
         pairs = lookup_join(offered, listed, _LISTED_KEY, how, count_keys_in=offered)
@@ -150,24 +149,21 @@ def choose_brand_level(
     the result also has the scope's size, ``scoped_rows``, and its ``first_month``.
     """
     home = ("country", "business_unit")
-    extent = [F.sum("scoped_rows").alias("scoped_rows"), F.min("first_month").alias("first_month")]
+    (listed,) = measure(overrides.select(*home, F.xxhash64(*home).alias("override")).distinct())
     series = portfolios.by_series(extracts, "level5", *home).agg(
-        F.count("*").alias("scoped_rows"), F.min("month").alias("first_month")
-    )
-    cells = portfolios.match(series).groupBy("portfolio_id", "level5", *home).agg(*extent)
-    scopes = cells.groupBy("portfolio_id").agg(
-        F.count_distinct(F.struct("level5")).alias("level5_count"), *extent, *map(shared_value, home)
+        F.count("*").alias("rows"), F.min("month").alias("first_month")
     )
-    listed = overrides.select(*home, F.lit(True).alias("listed")).distinct()
-    overridden = F.col("listed").isNotNull()
-    descends = (F.col("level5_count") < settings.min_level5_brands) | overridden
-    return scopes.join(listed, list(home), "left").select(
-        "portfolio_id",
-        "level5_count",
+    matched = portfolios.match(lookup_join(series, listed, home, "left"))
+
+    brands = F.count_distinct(F.struct("level5"))
+    overridden = F.expr("count(override) = count(*) AND min(override) = max(override)")
+    descends = (brands < settings.min_level5_brands) | overridden
+    return matched.groupBy("portfolio_id").agg(
+        brands.alias("level5_count"),
         overridden.alias("overridden"),
         F.when(descends, "level6").otherwise("level5").alias("brand_level"),
-        "scoped_rows",
-        "first_month",
+        F.sum("rows").alias("scoped_rows"),
+        F.min("first_month").alias("first_month"),
     )
 
 
@@ -176,10 +172,9 @@ def rollup_base(branded: DataFrame) -> DataFrame:
     return branded.groupBy(*BASE_KEY).agg(*totals(REVIEWED_MEASURES))
 
 
-def shared_value(name: str) -> Column:
-    """Aggregate a column to the value that all rows have, or to null if they differ or lack it."""
-    unanimous = (F.count(name) == F.count("*")) & (F.min(name) == F.max(name))
-    return F.when(unanimous, F.min(name)).alias(name)
+def named_items(rows: DataFrame) -> DataFrame:
+    """The rows that have an item. The others count towards their brand's volume alone."""
+    return rows.where(F.col("item").isNotNull())
 
 
 def _listed_products(subscriptions: DataFrame, carried: tuple[str, ...]) -> DataFrame:

@@ -1,11 +1,14 @@
 """What readers do with their reports."""
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlens.functions.text import report_title
+from demandlens.operators.joins import salted_join
+
 LOG_COLUMNS = ("event_id", "ts", "event_type", "catalog_number", "title", "section_name")
 
 # Clicks up to this position hit a row's copy button, which sends an event of its own.
@@ -39,6 +42,27 @@ def daily_usage(events: DataFrame) -> DataFrame:
     return events.groupBy(day, "title", "section_name").agg(*event_counts())
 
 
+def report_readership(
+    events: DataFrame, subscriptions: DataFrame, run_date: date, days: int = 90
+) -> DataFrame:
+    """How much each subscription's report was used in the days before the run, if at all.
+
+    Events name a report only by its title, so portfolios with equal titles share their figures.
+    """
+    bounds = (run_date - timedelta(days), run_date)
+    first, end = (F.lit(day).cast("timestamp_ntz") for day in bounds)
+    recent = events.where((F.col("ts") >= first) & (F.col("ts") < end))
+    activity = recent.groupBy("title").agg(
+        *event_counts(),
+        F.count_distinct(F.col("ts").cast("date")).alias("active_days"),
+        F.max("ts").alias("last_seen"),
+    )
+    reports = subscriptions.select("portfolio_id", report_title().alias("title"))
+    counts = (F.zeroifnull(n).alias(n) for n in ("click_count", "copy_count", "active_days"))
+    read = salted_join(reports, activity, ["title"], "left")
+    return read.select("portfolio_id", *counts, "last_seen")
+
+
 def session_pieces(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Reduce each report's events to one piece of a session per stretch of ``gap``.
 

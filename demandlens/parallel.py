@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import Lock
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 16
 
+Result = TypeVar("Result")
+
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run the steps and return their results in order. A failure is raised once all have ended."""
@@ -18,3 +22,17 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
             for step in steps
         ]
     return [future.result() for future in futures]
+
+
+class Once:
+    """Remembers named results. One thread computes each, while others that need it wait."""
+
+    def __init__(self):
+        self._results = {}
+        self._locks: dict[str, Lock] = {}
+
+    def __call__(self, name: str, compute: Callable[[], Result]) -> Result:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+            return self._results[name]

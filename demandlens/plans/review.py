@@ -1,4 +1,4 @@
-"""The monthly forecast review of all portfolios, as a graph of lazy DataFrames::
+"""The monthly forecast review of all portfolios, as a graph of DataFrames::
 
     extracts + subscriptions -> each portfolio's brand level and top items
     scoped rows -> brand volumes -> growth table, growth summary
@@ -9,8 +9,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import cached_property, partial
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +18,8 @@ from demandlens.operators import brands, exceptions, items, summaries
 from demandlens.operators.periods import month_window
 from demandlens.operators.portfolios import Portfolios, choose_brand_level, rollup_base
 from demandlens.operators.presentation import report_payloads
-from demandlens.parallel import in_parallel
+from demandlens.operators.selection import ItemCut
+from demandlens.parallel import Once, in_parallel
 from demandlens.settings import (
     DEFAULTS,
     FIDELITY_MONTHS,
@@ -56,8 +56,9 @@ class Review:
     """Builds the plan of any one result, reading only the months and columns that it needs.
 
     ``extracts`` must be conformed (see ``operators.extracts.conform``) or come from an extract
-    store; ``subscriptions`` are raw, and invalid ones are ignored. To compute many results, use
-    ``SharedReview``, which does the common work once.
+    store; ``subscriptions`` are raw, and invalid ones are ignored. Brand levels and top items are
+    small and steer everything else, so they are computed and kept when first needed. For many
+    results use ``SharedReview``, which keeps more. Both may be used from several threads.
     """
 
     def __init__(
@@ -68,24 +69,27 @@ class Review:
         run_date: date,
         settings: Settings = DEFAULTS,
     ):
+        self.spark = extracts.sparkSession
         self.extracts = extracts
         self.portfolios = Portfolios.from_subscriptions(subscriptions)
         self.brand_overrides = brand_overrides
         self.run_date = run_date
         self.settings = settings
+        self._once = Once()
 
     def brand_levels(self) -> DataFrame:
         """The brand level, size and first month of each portfolio that has any rows."""
-        return self._brand_levels
+        inputs = (self.extracts, self.portfolios, self.brand_overrides, self.settings)
+        return self._kept("brand-levels", lambda: choose_brand_level(*inputs))
+
+    def item_cut(self) -> ItemCut:
+        """The items that are scored."""
+        return self._once("item-cut", lambda: self._cut_for([self.run_date]))
 
     def base(self, span: Span | None = None) -> DataFrame:
         """Each portfolio summed over its locations, for a span of months or for all."""
         rows = self.extracts if span is None else month_window(self.extracts, self.run_date, span)
-        return rollup_base(self._branded.assign(rows))
-
-    def top_items(self) -> DataFrame:
-        """The items that are scored."""
-        return self._top_items([self.run_date])
+        return rollup_base(self._branded(rows))
 
     def item_months(self) -> DataFrame:
         """The monthly accuracy of the scored items."""
@@ -105,7 +109,8 @@ class Review:
 
     def replayed_leads(self, run_dates: Sequence[date], quarter_only: bool = False) -> DataFrame:
         """``item_leads`` or ``quarter_leads`` as each of several runs would compute them."""
-        rows = self._item_months(LAST_QUARTER if quarter_only else _UP_TO_RUN, run_dates)
+        cut = self._cut_for(run_dates)
+        rows = self._item_months(LAST_QUARTER if quarter_only else _UP_TO_RUN, cut)
         return self._scores(rows, quarter_only).where("is_lead")
 
     def item_month_metrics(self) -> DataFrame:
@@ -123,11 +128,13 @@ class Review:
 
     def brand_volumes(self) -> DataFrame:
         """The volume of every brand and year."""
-        return brands.brand_year_volume(self._branded.assign(self.extracts), self.run_date)
+        return brands.brand_year_volume(self._branded(self.extracts), self.run_date)
 
     def brand_months(self, span: Span = SCORED_MONTHS) -> DataFrame:
         """The accuracy of every brand and month, over the scored items."""
-        return brands.brand_month_accuracy(self.base(span), self.top_items())
+        cut = self.item_cut()
+        rows = self._branded(month_window(self.extracts, self.run_date, span))
+        return brands.brand_month_accuracy(cut.summarize(rows, rollup_base))
 
     def brand_scorecard(self) -> DataFrame:
         """Every brand's last closed month."""
@@ -168,8 +175,9 @@ class Review:
         raise KeyError(f"there is no list named {name!r}")
 
     def ranked_lists(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        """Several lists by name."""
-        return {name: self.ranked_list(name) for name in names}
+        """Several lists by name, prepared side by side."""
+        plans = (partial(self.ranked_list, name) for name in names)
+        return dict(zip(names, in_parallel(self.spark, *plans)))
 
     def documents(self, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The report document of every portfolio. ``tables`` may hold lists already written."""
@@ -181,23 +189,22 @@ class Review:
             self.run_date,
         )
 
-    @cached_property
-    def _brand_levels(self) -> DataFrame:
-        return choose_brand_level(self.extracts, self.portfolios, self.brand_overrides, self.settings)
+    def _kept(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        return self._once(name, lambda: materialize(plan(), name))
 
-    @cached_property
-    def _branded(self) -> Portfolios:
-        return self.portfolios.with_brand_levels(self.brand_levels())
+    def _branded(self, extracts: DataFrame) -> DataFrame:
+        return self.portfolios.with_brand_levels(self.brand_levels()).assign(extracts)
 
-    def _top_items(self, run_dates: Sequence[date]) -> DataFrame:
-        return items.top_volume_items(self.extracts, self.portfolios, run_dates, self.settings)
+    def _cut_for(self, run_dates: Sequence[date]) -> ItemCut:
+        # Whatever needs the cut needs the brand levels too.
+        compute = partial(ItemCut.compute, self.extracts, self.portfolios, run_dates, self.settings)
+        return in_parallel(self.spark, compute, self.brand_levels)[0]
 
-    def _item_months(self, span: Span, run_dates: Sequence[date] | None = None) -> DataFrame:
-        top_items = self.top_items() if run_dates is None else self._top_items(run_dates)
-        run_dates = run_dates or [self.run_date]
-        base = rollup_base(self._branded.assign(month_window(self.extracts, run_dates, span)))
-        rows = items.keep_scored_items(items.sum_item_months(base), top_items, run_dates, span)
-        return items.with_accuracy(rows, self.settings)
+    def _item_months(self, span: Span, cut: ItemCut | None = None) -> DataFrame:
+        cut = cut or self.item_cut()
+        rows = self._branded(month_window(self.extracts, cut.run_dates, span))
+        sums = cut.summarize(rows, items.sum_item_months)
+        return items.with_accuracy(cut.by_run(sums, span), self.settings)
 
     def _scores(self, item_months: DataFrame, quarter_only: bool = False) -> DataFrame:
         # One shuffle serves the windows over items and those over portfolios.
@@ -208,55 +215,36 @@ class Review:
 
 
 class SharedReview(Review):
-    """A review that writes each table to working storage the first time a result draws on it.
+    """A review that also keeps in working storage the tables that several lists draw on.
 
-    It may be used from several threads; one computes a table while the others wait for it.
     Set ``with_trends`` if all item months will be needed anyway, so that the lists reuse them.
     """
 
     def __init__(self, *args, with_trends: bool = False, **kwargs):
         super().__init__(*args, **kwargs)
         self.with_trends = with_trends
-        self._tables: dict[str, DataFrame] = {}
-        self._locks: dict[str, Lock] = {}
-
-    def brand_levels(self) -> DataFrame:
-        return self._once("brand-levels", super().brand_levels)
-
-    def top_items(self) -> DataFrame:
-        return self._once("top-items", super().top_items)
 
     def item_months(self) -> DataFrame:
-        return self._once("item-months", super().item_months)
+        return self._kept("item-months", super().item_months)
 
     def item_leads(self) -> DataFrame:
         def from_item_months() -> DataFrame:
             return self._scores(self.item_months().where(_UP_TO_RUN.holds())).where("is_lead")
 
-        return self._once("item-leads", from_item_months if self.with_trends else super().item_leads)
+        plan = from_item_months if self.with_trends else super().item_leads
+        return self._kept("item-leads", plan)
 
     def quarter_leads(self) -> DataFrame:
         return self.item_leads().where(LAST_QUARTER.holds())
 
-    def fidelity(self) -> DataFrame:
-        return self._once("fidelity", super().fidelity)
-
     def brand_volumes(self) -> DataFrame:
-        return self._once("brand-volumes", super().brand_volumes)
+        return self._kept("brand-volumes", super().brand_volumes)
 
     def brand_months(self, span: Span = SCORED_MONTHS) -> DataFrame:
         if span not in (LAST_MONTH, LAST_QUARTER):
             return super().brand_months(span)
-        quarter = self._once("brand-months", partial(super().brand_months, LAST_QUARTER))
+        quarter = self._kept("brand-months", partial(super().brand_months, LAST_QUARTER))
         return month_window(quarter, self.run_date, span)
 
-    def ranked_lists(self, names: Sequence[str]) -> dict[str, DataFrame]:
-        spark = self.extracts.sparkSession
-        in_parallel(spark, self.brand_levels, self.top_items)
-        return dict(zip(names, in_parallel(spark, *(partial(self.ranked_list, n) for n in names))))
-
-    def _once(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._tables:
-                self._tables[name] = materialize(plan(), name)
-            return self._tables[name]
+    def brand_scorecard(self) -> DataFrame:
+        return self._once("brand-scorecard", super().brand_scorecard)

@@ -35,6 +35,13 @@ def location_netting_effect(
     return diagnostics.location_netting_effect(read_extracts(spark, folder), run_date)
 
 
+def suspected_entry_errors(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Planners' forecasts of at least seven times the statistical one: likely typing errors."""
+    return diagnostics.suspected_entry_errors(read_extracts(spark, folder), run_date)
+
+
 def approx_error_quantiles(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:

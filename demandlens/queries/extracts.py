@@ -20,7 +20,8 @@ from demandlens.sources.workspace import new_folder
 def star_join_rows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each fact of the standard extract range with its product and location attributes."""
     inputs = Inputs(spark, folder)
-    facts = inputs.warehouse_facts.where(warehouse.sold_between(*warehouse.standard_range(run_date)))
+    days = warehouse.standard_range(run_date)
+    facts = inputs.warehouse_facts.where(warehouse.sold_between(*days))
     star = warehouse.star_join(facts, refresh.open_dimensions(inputs))
     return star.select(*STAR_KEYS, *LEVELS, "month", *NUMBERS)
 
@@ -79,6 +80,11 @@ def late_month_reload(
     )
 
 
+def late_posting_profile(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The orders that each month's review missed, which tells how far back refreshes must reach."""
+    return warehouse.late_posting_profile(Inputs(spark, folder).warehouse_facts, run_date)
+
+
 def conform_extracts(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The stored extracts with clean numbers and with calendar columns relative to the run."""
     return calendar_columns(read_extracts(spark, folder).select(*EXTRACT_COLUMNS), run_date)

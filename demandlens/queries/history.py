@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.functions.months import month_start
 from demandlens.operators import history
 from demandlens.plans.history import backfill_history, update_history
-from demandlens.queries.common import RUN_DATE
+from demandlens.queries.common import RUN_DATE, read_scopes
 from demandlens.settings import DEFAULTS
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
@@ -27,7 +27,8 @@ def history_backfill(
 ) -> DataFrame:
     """The main columns of a history that was rebuilt by replaying the latest monthly runs."""
     first_run = month_start(run_date, 1 - runs)
-    table = backfill_history(Inputs(spark, folder), first_run, run_date, new_folder(spark, "history"))
+    path = new_folder(spark, "history")
+    table = backfill_history(Inputs(spark, folder), first_run, run_date, path)
     monthly = ("brand", "segment", "actual", "df_acc", "stat_acc", "fva")
     longer_term = ("df_bias_3m", "fva_3m", "df_err_share_3m", "df_err_delta")
     return table.read().select("portfolio_id", "item", "month", *monthly, *longer_term)
@@ -41,3 +42,9 @@ def history_accuracy_trend(spark: SparkSession, folder: str) -> DataFrame:
 def chronic_bias_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Items that were over-forecast or under-forecast for three or more months in a row."""
     return history.chronic_bias_streaks(Inputs(spark, folder).item_history, DEFAULTS)
+
+
+def history_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored history no longer agrees with the extracts, and a backfill is due."""
+    stored = Inputs(spark, folder).item_history
+    return history.history_restatement(stored, *read_scopes(spark, folder))

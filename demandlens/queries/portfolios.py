@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.functions.scores import blended_volume
-from demandlens.operators import brands, coverage, items
+from demandlens.operators import brands, coverage, selection
 from demandlens.operators.periods import month_window, with_month_offset
 from demandlens.plans.loads import load_subscriptions
 from demandlens.queries.common import RUN_DATE, open_review, read_scopes
@@ -45,7 +45,7 @@ def portfolio_base(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
 
 def top_volume_items(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 900 items of each portfolio with most volume around the run; only these are scored."""
-    top_items = items.top_volume_items(*read_scopes(spark, folder), [run_date], DEFAULTS)
+    top_items = selection.top_volume_items(*read_scopes(spark, folder), [run_date], DEFAULTS)
     return top_items.select("portfolio_id", "item", "rank", "volume")
 
 
@@ -80,4 +80,5 @@ def approx_scope_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def top_cut_coverage(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much of each portfolio's orders and error last quarter belongs to its scored items."""
     review = open_review(spark, folder, run_date)
-    return coverage.top_cut_coverage(review.base(LAST_QUARTER), review.top_items())
+    top_items = review.item_cut().top_items
+    return coverage.top_cut_coverage(review.base(LAST_QUARTER), top_items)

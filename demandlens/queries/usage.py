@@ -1,9 +1,13 @@
 """What readers do with their reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators import usage
+from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.plans.loads import append_usage, open_usage_log
+from demandlens.queries.common import RUN_DATE
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
 
@@ -18,3 +22,10 @@ def usage_log_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items opened or copied most often, counted to within a thousandth of all events."""
     return usage.approx_popular_items(usage.usage_events(Inputs(spark, folder).report_interactions))
+
+
+def report_readership(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each valid subscription's use over the last 90 days, to find reports that nobody opens."""
+    inputs = Inputs(spark, folder).check("subscriptions", "report_interactions")
+    valid = valid_subscriptions(parse_subscriptions(inputs.subscriptions))
+    return usage.report_readership(usage.usage_events(inputs.report_interactions), valid, run_date)

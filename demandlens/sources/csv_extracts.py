@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
 from demandlens.functions.numbers import finite
+from demandlens.functions.text import decoded_path, empty_as_null
 from demandlens.schemas import DEMAND_EXTRACTS, LEVELS, NUMBERS
+from demandlens.sources.workspace import materialize
 
 # The fields of a line, which replace the names in a file's header.
 FIELDS = tuple(name for name in DEMAND_EXTRACTS.names if name != "dataset")
@@ -19,7 +21,8 @@ OUTCOMES = ("header", "empty", "good", "quarantined")
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_NUMBER = r"\A(?:NaN|-?[0-9]+(?:\.[0-9]+)?)\z"
+_NUMBER = r"(?:NaN|-?[0-9]++(?:\.[0-9]++)?)?"
+_ALL_NUMBERS = rf"\A{_NUMBER}(?:,{_NUMBER}){{{len(NUMBERS) - 1}}}\z"
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -30,14 +33,15 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    # Positions depend on how the files were split, so they are fixed before they are used twice.
+    lines = materialize(lines, "csv-lines")
     size = F.count("*")
     earlier_lines = F.sum(size).over(Window.partitionBy("file_path").orderBy("block")) - size
     blocks = lines.groupBy("file_path", "block").agg(
         (earlier_lines + 1 - F.min("position")).alias("shift")
     )
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
     return lines.join(blocks, ["file_path", "block"]).select(
-        F.url_decode(escaped_name).alias("file_name"),
+        decoded_path(F.substring_index("file_path", "/", -1)).alias("file_name"),
         (F.col("position") + F.col("shift")).alias("line_no"),
         "line_text",
     )
@@ -47,18 +51,20 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``, its ``outcome`` and, if it is quarantined, the ``reason``."""
     text = F.col("line_text")
     raw_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    has_quotes = text.contains('"')
+    fields = F.when(has_quotes, F.transform(raw_fields, _unquoted)).otherwise(F.split(text, ","))
     # A generator keeps the optimizer from repeating the split in every test of a field.
-    split = lines.withColumn("fields", F.explode(F.array(F.transform(raw_fields, _unquoted))))
+    split = lines.withColumn("fields", F.explode(F.array(fields)))
 
     date_text = _field("sales_date")
     real_date = date_text.rlike(_DATE) & date_text.try_cast("date").isNotNull()
-    numbers = F.array_compact(F.slice("fields", FIELDS.index(NUMBERS[0]) + 1, len(NUMBERS)))
+    numbers = F.array_join(F.slice("fields", FIELDS.index(NUMBERS[0]) + 1, len(NUMBERS)), ",")
     is_data = (F.col("line_no") != 1) & (text != "")
     reason = (
-        F.when(~text.rlike(_WELL_QUOTED), "bad_quoting")
+        F.when(has_quotes & ~text.rlike(_WELL_QUOTED), "bad_quoting")
         .when(F.size("fields") != len(FIELDS), "wrong_field_count")
         .when(~real_date, "bad_date")
-        .when(F.exists(numbers, lambda number: ~number.rlike(_NUMBER)), "bad_number")
+        .when(~numbers.rlike(_ALL_NUMBERS), "bad_number")
     )
     outcome = (
         F.when(F.col("line_no") == 1, "header")
@@ -73,7 +79,7 @@ def typed_rows(checked: DataFrame) -> DataFrame:
     """The good lines in the layout of an extract, with ``file_name`` in place of the dataset."""
     return checked.where(F.col("outcome") == "good").select(
         "file_name",
-        *(_field(name).alias(name) for name in LEVELS),
+        *(empty_as_null(_field(name)).alias(name) for name in LEVELS),
         month_of(_field("sales_date").try_cast("date")).alias("month"),
         *(finite(_field(name).try_cast("double")).alias(name) for name in NUMBERS),
     )
@@ -91,4 +97,4 @@ def _field(name: str) -> Column:
 
 def _unquoted(raw: Column) -> Column:
     inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
+    return F.when(raw.startswith('"'), inner).otherwise(raw)

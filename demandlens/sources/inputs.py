@@ -1,11 +1,14 @@
 """The input tables, read with their declared schemas."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlens import schemas
+from demandlens.functions.text import decoded_path
 from demandlens.parallel import in_parallel
 from demandlens.sources.files import Location
 
@@ -20,15 +23,32 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     return spark.read.schema(declared).parquet(path)
 
 
+def read_extract_files(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
+    """Read extracts kept as one ``<dataset>.parquet`` each, under the source's own column names.
+
+    ``names`` gives the source's name for each of our columns that differs. Such names may hold
+    spaces and backticks, so they are replaced before anything else refers to them.
+    """
+    ours = {theirs: name for name, theirs in names.items()}
+    files = spark.read.parquet(path)
+    dataset = F.regexp_extract(decoded_path("_metadata.file_path"), r"([^/]*)\.parquet(?:/|$)", 1)
+    rows = files.select("*", dataset).toDF(*(ours.get(c, c) for c in files.columns), "dataset")
+    return as_declared(rows, schemas.DEMAND_EXTRACTS, path)
+
+
+def as_declared(table: DataFrame, declared: StructType, source: str) -> DataFrame:
+    """Check a DataFrame against a declared schema, and give it exactly that schema."""
+    schemas.check_schema(table.schema, declared, source)
+    return table.select([table[field.name].cast(field.dataType) for field in declared])
+
+
 def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read subscription sheets that were saved as CSV files, whose header names the columns."""
     declared = schemas.SUBSCRIPTIONS
     cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    typed = cells.select(
-        [cells[f.name].try_cast(f.dataType).alias(f.name) for f in declared if f.name in cells.columns]
-    )
-    schemas.check_schema(typed.schema, declared, path)
-    return typed
+    present = (field for field in declared if field.name in cells.columns)
+    typed = {field.name: cells[field.name].try_cast(field.dataType) for field in present}
+    return as_declared(cells.withColumns(typed), declared, path)
 
 
 class _Input:
@@ -73,12 +93,10 @@ class Inputs:
         self.spark = spark
         self.folder = folder
         for name, table in tables.items():
-            declared = getattr(Inputs, name).schema
-            schemas.check_schema(table.schema, declared, name)
-            setattr(self, name, table.select([table[f.name].cast(f.dataType) for f in declared]))
+            setattr(self, name, as_declared(table, getattr(Inputs, name).schema, name))
 
     def check(self, *names: str) -> "Inputs":
-        """Open the named tables now, side by side, so that a bad one stops a job before it writes."""
+        """Open the named tables now, so that a bad one stops a job before it writes."""
         in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
         return self
 

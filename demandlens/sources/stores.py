@@ -9,7 +9,7 @@ from demandlens.functions.months import month_of
 from demandlens.operators.joins import Lookup, lookup_join
 from demandlens.schemas import EXTRACT_COLUMNS
 from demandlens.sources.files import Location
-from demandlens.sources.table import Selector, Table, every_partition
+from demandlens.sources.table import Selector, Table, among, every_partition
 
 # Documents per bucket, as long as that does not make too many folders.
 BUCKET_SIZE = 32
@@ -87,14 +87,15 @@ class DocumentStore:
         """Replace the documents of the served portfolios."""
         buckets = self._buckets() or min(served.table.count() // BUCKET_SIZE + 1, MAX_BUCKETS)
         table = self._table(buckets)
-        touched = table.partitions_of(served.table).__contains__ if table.exists else every_partition
+        touched = among(table.partitions_of(served.table)) if table.exists else every_partition
         replace_portfolios(table, documents, served, touched, buckets=buckets)
 
     def _buckets(self) -> int | None:
         return Table(self.spark, self.path).marks.get("buckets")
 
     def _table(self, buckets: int | None) -> Table:
-        return Table(self.spark, self.path, {"bucket": F.pmod("portfolio_id", F.lit(buckets))}, "json")
+        bucket = F.pmod("portfolio_id", F.lit(buckets))
+        return Table(self.spark, self.path, {"bucket": bucket}, "json")
 
 
 class ReviewFolder:

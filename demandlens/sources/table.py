@@ -41,6 +41,11 @@ def no_partition(_: Partition) -> bool:
     return False
 
 
+def among(partitions: Iterable[Partition]) -> Selector:
+    """Select the given partitions."""
+    return frozenset(partitions).__contains__
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
@@ -113,7 +118,7 @@ class Table:
     def replace(
         self, rows: DataFrame, also: Selector = no_partition, marks: Mapping | None = None
     ) -> set[Partition]:
-        """Replace the partitions that the rows fall in, and return them. Empty those in ``also``."""
+        """Replace and return the partitions that the rows fall in. Empty those in ``also``."""
         written = self._write(rows)
         filled = {_partition_of(folder) for folder in written}
         replaced = filled.union(filter(also, self.partitions))
@@ -132,13 +137,13 @@ class Table:
         marks: Mapping | None = None,
     ) -> None:
         """Rewrite only the partitions that the rows fall in, as ``combine(stored, rows)``."""
+        if not self._partition_by:
+            self.overwrite(combine(self.read(), rows), marks)
+            return
         rows = rows.persist()
         try:
-            touched = every_partition
-            if self._partition_by:
-                touched = self.partitions_of(rows).__contains__
-            stored = self.read(touched) if self.exists else rows.limit(0)
-            self.replace(combine(stored, rows), also=touched, marks=marks)
+            touched = among(self.partitions_of(rows))
+            self.replace(combine(self.read(touched), rows), also=touched, marks=marks)
         finally:
             rows.unpersist()
 

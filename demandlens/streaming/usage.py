@@ -29,7 +29,9 @@ def open_usage_sessions(spark: SparkSession, path: str) -> Table:
     return monthly_table(spark, path, dated_by="session_end")
 
 
-def stream_usage_log(interactions: DataFrame, log: Table, every: str | None = None) -> StreamingQuery:
+def stream_usage_log(
+    interactions: DataFrame, log: Table, every: str | None = None
+) -> StreamingQuery:
     """Append each usage event to the log once."""
     return feed(interactions, log, lambda batch, _: append_usage(batch, log), every)
 

@@ -40,7 +40,9 @@ class _Maker(random.Random):
             for key in range(8)
         ]
         self.portfolios = [self._subscription(key) for key in range(-2, 48)]
-        self.portfolios += [{**row, "portfolio_id": 100 + n} for n, row in enumerate(self.portfolios[:4] * 2)]
+        self.portfolios += [
+            {**row, "portfolio_id": 100 + n} for n, row in enumerate(self.portfolios[:4] * 2)
+        ]
 
     def dim_product(self):
         return self.products

@@ -72,7 +72,9 @@ def summary_chart_bars(rows, database):
         for row in stated(database, chart):
             series, value, label = bar(row)
             place = {name: row[name] for name in ("portfolio_id", "rank", "brand")}
-            wanted.append(dict(place, chart=chart, series=str(series), bar_value=value, bar_label=label))
+            wanted.append(
+                dict(place, chart=chart, series=str(series), bar_value=value, bar_label=label)
+            )
     assert_same_rows(rows, wanted)
 
 
@@ -80,7 +82,8 @@ def _trends(database) -> dict:
     records = fetch(
         database,
         "SELECT portfolio_id, item, brand, CAST(month AS VARCHAR) AS month, actual, fcst_stat,"
-        f" fcst_df, l2_df, l2_stat FROM ({sql.statement('item_month_accuracy')}) ORDER BY month, item",
+        f" fcst_df, l2_df, l2_stat FROM ({sql.statement('item_month_accuracy')})"
+        " ORDER BY month, item",
     )
     return _by_portfolio(records)
 
@@ -163,7 +166,9 @@ def approx_error_quantiles(rows, database):
         ordered = [member["error"] for member in groups[row["dataset"], row["franchise"]]]
         assert row["row_count"] == len(ordered)
         for name, quantile in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
-            places = range(bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name]) + 1)
+            places = range(
+                bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name]) + 1
+            )
             assert any(abs(p - quantile * len(ordered)) <= 0.001 * len(ordered) + 1 for p in places)
 
 
@@ -182,7 +187,8 @@ def harmful_override_model(rows, database):
     wanted = fetch(
         database,
         "SELECT dataset, level5, catalog_number, month,"
-        f" abs(actual - l2_df) > abs(actual - l2_stat) AS harmful FROM ({sql.statement('item_cells')})"
+        " abs(actual - l2_df) > abs(actual - l2_stat) AS harmful"
+        f" FROM ({sql.statement('item_cells')})"
         " WHERE l2_df <> l2_stat AND month BETWEEN '2024-06-01' AND '2024-08-01'",
     )
     assert_same_rows(({k: v for k, v in row.items() if k != "risk"} for row in rows), wanted)
@@ -203,7 +209,9 @@ def demand_shape_clusters(rows, database):
     profiles = {}
     for key, series in grouped(months, "dataset", "catalog_number").items():
         if len(series) >= 18:
-            orders = np.bincount([m["month"].month - 1 for m in series], [m["orders"] for m in series], 12)
+            orders = np.bincount(
+                [m["month"].month - 1 for m in series], [m["orders"] for m in series], 12
+            )
             profiles[key] = orders / orders.sum()
     assert sorted((row["dataset"], row["catalog_number"]) for row in rows) == sorted(profiles)
     if not rows:

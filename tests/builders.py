@@ -39,7 +39,9 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[dict | t
 
 def inputs(spark: SparkSession, **tables: Iterable[dict]) -> Inputs:
     """Inputs that consist of the given rows."""
-    frames = {name: frame(spark, getattr(Inputs, name).schema, rows) for name, rows in tables.items()}
+    frames = {
+        name: frame(spark, getattr(Inputs, name).schema, rows) for name, rows in tables.items()
+    }
     return Inputs(spark, **frames)
 
 

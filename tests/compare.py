@@ -60,4 +60,5 @@ def assert_same_rows(found: DataFrame | Iterable[dict], wanted: DataFrame | Iter
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(value) for value in values if not isinstance(value, float | dict)]
-    return exact, [f"{value + 0.0:.6e}" for value in values if isinstance(value, float)], repr(values)
+    rough = [f"{value + 0.0:.6e}" for value in values if isinstance(value, float)]
+    return exact, rough, repr(values)

@@ -19,6 +19,9 @@ def stopped_before_commit(path_part: object, after: int = 0) -> Iterator[None]:
             raise OSError("stopped by the test")
         publish(location, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with (
+        pytest.MonkeyPatch.context() as patch,
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
         patch.setattr(Location, "publish_text", publish_or_stop)
         yield

@@ -54,21 +54,39 @@ def test_missing_values(spark):
 
 
 def test_thresholds_ignore_floating_point_noise(spark):
-    classes = [(0.4 + 1e-12, "X"), (-3.0, "X"), (0.41, "Y"), (1 + 1e-12, "Y"), (1.01, "Z"), (None, "Z")]
+    classes = [
+        (0.4 + 1e-12, "X"),
+        (-3.0, "X"),
+        (0.41, "Y"),
+        (1 + 1e-12, "Y"),
+        (1.01, "Z"),
+        (None, "Z"),
+    ]
     assert_cases(spark, scores.xyz_class("cv", DEFAULTS), "cv double", classes)
-    directions = [(0.05 + 1e-12, None), (0.051, "under"), (-0.05, None), (-INF, "over"), (None, None)]
+    directions = [
+        (0.05 + 1e-12, None),
+        (0.051, "under"),
+        (-0.05, None),
+        (-INF, "over"),
+        (None, None),
+    ]
     assert_cases(spark, scores.bias_direction("bias", 0.05), "bias double", directions)
 
 
 def test_month_arithmetic_crosses_years():
     assert months.month_start(date(2024, 1, 31), -1) == date(2023, 12, 1)
     assert months.month_start(date(2024, 12, 31), 13) == date(2026, 1, 1)
-    assert months.month_range(date(2023, 12, 9), date(2024, 1, 2)) == [date(2023, 12, 1), date(2024, 1, 1)]
+    assert months.month_range(date(2023, 12, 9), date(2024, 1, 2)) == [
+        date(2023, 12, 1),
+        date(2024, 1, 1),
+    ]
 
 
 def test_months_do_not_depend_on_the_time_zone(either_spark):
     month = months.month_of("ts")
-    parts = F.struct(month, months.month_label(month), months.month_offset(month, date(2024, 9, 16)))
+    parts = F.struct(
+        month, months.month_label(month), months.month_offset(month, date(2024, 9, 16))
+    )
     cases = [
         (datetime(2024, 8, 31, 23, 59, 59, 999999), (date(2024, 8, 1), "Aug-24", -1)),
         (datetime(2024, 9, 1), (date(2024, 9, 1), "Sep-24", 0)),
@@ -91,7 +109,13 @@ def test_only_long_lists_are_shortened(spark):
 def test_numbers_round_half_to_even_and_keep_their_sign(spark):
     whole = [(2.5, "2"), (3.5, "4"), (12345.6, "12,346"), (-0.4, "-0"), (-1e-12, "0"), (INF, None)]
     assert_cases(spark, text.number_text("x"), "x double", whole)
-    shares = [(0.0625, "6.2%"), (0.0015, "0.2%"), (12.5, "1250.0%"), (-0.0001, "-0.0%"), (None, None)]
+    shares = [
+        (0.0625, "6.2%"),
+        (0.0015, "0.2%"),
+        (12.5, "1250.0%"),
+        (-0.0001, "-0.0%"),
+        (None, None),
+    ]
     assert_cases(spark, text.percent_text("x"), "x double", shares)
     large = [(-12.5, "-1,250.0%"), (33554.4325, "3,355,443.2%")]
     assert_cases(spark, text.percent_text("x", grouped=True), "x double", large)
@@ -101,7 +125,9 @@ def test_numbers_round_half_to_even_and_keep_their_sign(spark):
 @given(st.lists(st.integers(-(10**8), 10**8).map(lambda n: n / 2000), min_size=50, max_size=100))
 def test_text_agrees_with_decimal_arithmetic(spark, amounts):
     both = F.array(text.number_text("x"), text.percent_text("x", grouped=True))
-    assert_cases(spark, both, "x double", [(x, [shown(x), percent(x, commas=",")]) for x in amounts])
+    assert_cases(
+        spark, both, "x double", [(x, [shown(x), percent(x, commas=",")]) for x in amounts]
+    )
 
 
 def test_records_are_ordered_and_spell_out_nulls(spark):

@@ -3,6 +3,7 @@
 import csv
 import io
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,8 +14,8 @@ from demandlens.plans.loads import load_csv_extracts, load_subscriptions
 from demandlens.schemas import LEVELS, SchemaError
 from demandlens.sources.csv_extracts import check_lines, read_csv_lines, typed_rows
 from demandlens.sources.database import Connection, Slices, read_warehouse
-from demandlens.sources.inputs import Inputs, read_subscription_sheets
-from tests.builders import frame, month, subscription, values
+from demandlens.sources.inputs import Inputs, read_extract_files, read_subscription_sheets
+from tests.builders import arrow_table, extract, frame, month, subscription, values
 
 
 def line(first="x", day="2024-08-31", number="1.5"):
@@ -26,7 +27,8 @@ def numbered(spark, texts):
 
 
 def test_missing_and_mistyped_columns_are_named_before_any_work(spark, tmp_path):
-    extracts = frame(spark, schemas.DEMAND_EXTRACTS, [{}]).drop("level7").withColumn("uom", F.lit("1"))
+    extracts = frame(spark, schemas.DEMAND_EXTRACTS, [{}])
+    extracts = extracts.drop("level7").withColumn("uom", F.lit("1"))
     extracts.write.parquet(f"{tmp_path}/demand_extracts.parquet")
     complaint = "level7 is missing; column uom is string, not double"
     with pytest.raises(SchemaError, match=complaint):
@@ -36,7 +38,11 @@ def test_missing_and_mistyped_columns_are_named_before_any_work(spark, tmp_path)
 
 
 def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
-    changes = {"fcst_df": F.lit(2.5).cast("float"), "sales_date": F.lit(month(0)), "note": F.lit("")}
+    changes = {
+        "fcst_df": F.lit(2.5).cast("float"),
+        "sales_date": F.lit(month(0)),
+        "note": F.lit(""),
+    }
     extracts = frame(spark, schemas.DEMAND_EXTRACTS, [{}]).withColumns(changes)
     extracts.write.parquet(f"{tmp_path}/demand_extracts.parquet")
     read = Inputs(spark, str(tmp_path)).demand_extracts
@@ -44,6 +50,21 @@ def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     assert (read.first().fcst_df, read.first().sales_date.date()) == (2.5, month(0))
 
 
+def test_extract_files_are_renamed_and_named_after_their_file(spark, tmp_path):
+    names = {"actual": "`Orders (p.m.)", "catalog_number": "Catalog No"}
+    rows = [extract("A", 0, actual=5)]
+    table = arrow_table(schemas.DEMAND_EXTRACTS, rows).drop_columns("dataset")
+    for dataset in ("Ward É+1", "v1.2"):
+        pq.write_table(table.rename_columns(names), tmp_path / f"{dataset}.parquet")
+    read = read_extract_files(spark, str(tmp_path), names)
+    assert values(read, "dataset", "catalog_number", "actual") == [
+        ("Ward É+1", "A", 5),
+        ("v1.2", "A", 5),
+    ]
+    with pytest.raises(SchemaError, match="actual is missing"):
+        read_extract_files(spark, str(tmp_path), {"catalog_number": "Catalog No"})
+
+
 def test_each_bad_subscription_gets_its_first_problem(spark, tmp_path):
     faults = {
         "no_dataset": {"dataset": "", "locations": None},
@@ -54,7 +75,9 @@ def test_each_bad_subscription_gets_its_first_problem(spark, tmp_path):
         "no_products": {"products": None},
     }
     rows = [subscription(n, **fault) for n, fault in enumerate(faults.values())]
-    load = load_subscriptions(frame(spark, schemas.SUBSCRIPTIONS, [*rows, subscription(9)]), tmp_path)
+    load = load_subscriptions(
+        frame(spark, schemas.SUBSCRIPTIONS, [*rows, subscription(9)]), tmp_path
+    )
     assert values(load.rejected.read(), "portfolio_id", "problem") == list(enumerate(faults))
     assert values(load.valid.read(), "portfolio_id") == [9]
 
@@ -101,7 +124,11 @@ def test_a_very_long_field_is_read_whole(spark):
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.text('a,"\\ #\té\U0001f600', max_size=4)] * 13), min_size=10, max_size=20))
+@given(
+    st.lists(
+        st.tuples(*[st.text('a,"\\ #\té\U0001f600', max_size=4)] * 13), min_size=10, max_size=20
+    )
+)
 def test_text_survives_a_csv_writer(spark, rows):
     written = io.StringIO()
     csv.writer(written).writerows([*row, "2024-08-01", *[1] * 12] for row in rows)
@@ -124,9 +151,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 def test_credentials_never_appear_in_text(tmp_path):
     # The address and the password are made up for the test.
     path = tmp_path / "warehouse.ini"
-    path.write_text("[warehouse]\nurl = jdbc:x://db.example.com\npassword = 50%off\ntable = sales\n")
+    path.write_text(
+        "[warehouse]\nurl = jdbc:x://db.example.com\npassword = 50%off\ntable.dim_matrix = pairs\n"
+    )
     connection = Connection.from_file(path)
-    assert (connection.table, connection.options["password"]) == ("sales", "50%off")
+    assert (connection.table("dim_matrix"), connection.options["password"]) == ("pairs", "50%off")
     assert "50%off" not in repr(connection) and "example.com" not in str(connection)
 
     path.write_text("[warehouse]\npassword 50%off\n")

@@ -25,7 +25,11 @@ from tests.builders import (
 from tests.compare import assert_same_rows, records
 from tests.stops import stopped_before_commit
 
-BIASED = [extract(item, offset, actual=100, l2_df=150, l2_stat=100) for item in "AB" for offset in (-3, -2, -1)]
+BIASED = [
+    extract(item, offset, actual=100, l2_df=150, l2_stat=100)
+    for item in "AB"
+    for offset in (-3, -2, -1)
+]
 
 
 def stored(store):
@@ -114,26 +118,34 @@ def test_history_replaces_only_the_runs_own_slices(spark, tmp_path):
 
 
 def test_backfill_completes_only_the_missing_months(spark, tmp_path):
-    given = inputs(spark, demand_extracts=BIASED, brand_overrides=[], subscriptions=[subscription()])
+    given = inputs(
+        spark, demand_extracts=BIASED, brand_overrides=[], subscriptions=[subscription()]
+    )
     with stopped_before_commit(tmp_path, after=1):
         history.backfill_history(given, month(-2), RUN_DATE, str(tmp_path), runs_per_step=1)
     partial = monthly_table(spark, str(tmp_path)).read()
     assert values(partial, "month") == [month(-3)] * 2
 
     whole = history.backfill_history(given, month(-2), RUN_DATE, str(tmp_path)).read()
-    assert values(whole, "month", "item") == [(month(o), item) for o in (-3, -2, -1) for item in "AB"]
+    assert values(whole, "month", "item") == [
+        (month(o), item) for o in (-3, -2, -1) for item in "AB"
+    ]
     assert set(partial.inputFiles()) < set(whole.inputFiles())
 
 
 def test_one_portfolio_can_be_published_again_without_the_others(spark, tmp_path):
     def publish(subscriptions, **served):
-        given = inputs(spark, demand_extracts=BIASED, brand_overrides=[], subscriptions=subscriptions)
+        given = inputs(
+            spark, demand_extracts=BIASED, brand_overrides=[], subscriptions=subscriptions
+        )
         publication = Publication(given, RUN_DATE, str(tmp_path), **served)
         publication.publish_report()
         return publication
 
     def entries(publication, key):
-        return values(publication.index().where(f"portfolio_id = {key}"), "list_name", "rank", "entry")
+        return values(
+            publication.index().where(f"portfolio_id = {key}"), "list_name", "rank", "entry"
+        )
 
     first = publish([subscription(1), subscription(2, product_level="Franchise"), subscription(3)])
     assert values(first.output.table("rejected_subscriptions").read(), "portfolio_id") == [2]
@@ -203,7 +215,8 @@ def test_a_cycle_stopped_again_and_again_writes_what_an_unbroken_one_does(spark,
 
     for one, other in zip(written(cycle("unbroken")), written(cycle("stopped"))):
         assert_same_rows(one.read(), other.read())
-    assert values(cycle("stopped").ledger(), "portfolio_id", "status", "scoped_rows", "outbox_rows") == [
+    ledger = cycle("stopped").ledger()
+    assert values(ledger, "portfolio_id", "status", "scoped_rows", "outbox_rows") == [
         (1, "published", 4, 1),
         (2, "empty", 0, 1),
         (3, "rejected", 0, 0),

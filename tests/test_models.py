@@ -37,7 +37,10 @@ def test_correction_lines_come_from_training_months_alone(spark):
 def test_blend_weights_stay_between_the_forecasts(spark):
     past = {"between": 25, "above": 500, "below": -50}
     rows = [
-        *(extract("A", -1, level5=brand, l2_df=100, actual=orders) for brand, orders in past.items()),
+        *(
+            extract("A", -1, level5=brand, l2_df=100, actual=orders)
+            for brand, orders in past.items()
+        ),
         *(extract("A", 0, level5=brand, fcst_df=8, fcst_stat=4) for brand in (*past, "new")),
     ]
     blended = forecast_blend_weights(conformed(spark, rows), RUN_DATE)
@@ -90,7 +93,9 @@ def test_large_cardinalities_are_close_and_ignore_repeats(spark):
     rows = spark.range(300_000).selectExpr(
         "1 AS portfolio_id", "string(id % 100000) AS item", "id DIV 100000 AS month"
     )
-    once, twice = (approx_scope_cardinality(r).first() for r in (rows, rows.union(rows).repartition(3)))
+    once, twice = (
+        approx_scope_cardinality(r).first() for r in (rows, rows.union(rows).repartition(3))
+    )
     assert once[2:] == twice[2:] == approx((100_000, 300_000), rel=0.05)
 
 

@@ -44,7 +44,9 @@ CASES = {
     "two items": [last_month("A", 10, 20), last_month("B", 20, 10)],
     "two descriptions": [last_month("A", 10, 20), last_month("A", 20, 10, level7="Renamed")],
     "one bad item": [last_month("A", 10, 50)],
-    "quarter": series("A", (-3, -2, -1), actual=[100] * 3, l2_df=[80, 120, 70], l2_stat=[90, 110, 100]),
+    "quarter": series(
+        "A", (-3, -2, -1), actual=[100] * 3, l2_df=[80, 120, 70], l2_stat=[90, 110, 100]
+    ),
     "no orders": [last_month("unsold", 0, 30), last_month("sold", 100, 100)],
     "variability": [
         *series("steady", (-2, -1, 0), actual=[10, 10, 10]),
@@ -61,7 +63,10 @@ CASES = {
         *series("just under", range(7), l1_df=[10.9] * 7),
         *series("over", (0, 6, 7), l0_df=[70, 1, 500]),
     ],
-    "on the bounds": [last_month("A", 100, 95, level6="Near"), last_month("B", 100, 90, level6="On")],
+    "on the bounds": [
+        last_month("A", 100, 95, level6="Near"),
+        last_month("B", 100, 90, level6="On"),
+    ],
     "outside the pool": [
         *(last_month(f"large {n}", 1000, 960) for n in range(80)),
         last_month("biased", 10, 20),
@@ -73,7 +78,9 @@ CASES = {
         *series("large", (-5, -1), actual=[900, 901]),
         *series("small", (-2, -1), actual=[1, 50]),
     ],
-    "shares": [last_month(item, 100, 100 - err, 100) for item, err in (("A", 9), ("B", 12), ("C", 79))],
+    "shares": [
+        last_month(item, 100, 100 - err, 100) for item, err in (("A", 9), ("B", 12), ("C", 79))
+    ],
     "run month": series("A", (0, 1), l2_df=[1, 2], fcst_df=[3, 4]),
     "ten brands": [extract("A", -40, level5=brand) for brand in (*"abcdefghi", None)],
     "nine brands": [extract("A", -1, level5=brand) for brand in "abcdefghi"],
@@ -107,7 +114,7 @@ def found(shared):
         "metrics": shared.item_month_metrics(),
         "trend": items.item_trend(shared.item_months()),
         "levels": shared.brand_levels(),
-        "top": shared.top_items(),
+        "top": shared.item_cut().top_items,
         "brand_months": shared.brand_months(),
         "brand_years": brands.with_growth(shared.brand_volumes()),
     }
@@ -209,7 +216,10 @@ def test_shares_are_ranked_as_numbers(found):
 
 def test_trend_switches_forecasts_after_the_run_month(found):
     points = found("run month", "trend", "month", "series", "quantity")
-    assert [point for point in points if point[2]] == [(month(0), "l2_df", 1), (month(1), "fcst_df", 4)]
+    assert [point for point in points if point[2]] == [
+        (month(0), "l2_df", 1),
+        (month(1), "fcst_df", 4),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -248,4 +258,5 @@ def test_the_largest_contributors_can_come_first(spark):
     contribution = review(spark, rows).brand_contribution()
     for smallest_first, leader in ((True, "a"), (False, "b")):
         chosen = replace(DEFAULTS, smallest_contributors_first=smallest_first, summary_length=1)
-        assert values(summaries.error_contributor_brands(contribution, chosen), "brand") == [leader] * 2
+        listed = summaries.error_contributor_brands(contribution, chosen)
+        assert values(listed, "brand") == [leader] * 2

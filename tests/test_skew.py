@@ -70,10 +70,15 @@ def test_group_totals_are_balanced_and_include_the_null_group(wide):
 
 
 def test_copies_of_one_row_are_spread_when_portfolios_cannot_be_broadcast(wide):
-    given = inputs(wide, demand_extracts=[extract("A", -1)], subscriptions=map(subscription, (1, 2)))
+    given = inputs(
+        wide, demand_extracts=[extract("A", -1)], subscriptions=map(subscription, (1, 2))
+    )
     (template,) = given.demand_extracts.collect()
     copies = wide.range(3200, numPartitions=TASKS).select(
-        *(F.lit(template[f.name]).cast(f.dataType).alias(f.name) for f in given.demand_extracts.schema)
+        *(
+            F.lit(template[f.name]).cast(f.dataType).alias(f.name)
+            for f in given.demand_extracts.schema
+        )
     )
     scoped = Portfolios.from_subscriptions(given.subscriptions).assign(copies)
     assert scoped.count() == 6400
@@ -106,7 +111,10 @@ def test_identity_groups_follow_long_chains_and_large_hubs(either_spark):
     keys = random.Random(3).sample(range(-500, 500), 700)
     chain, hub, alone = keys[:300], keys[300:600], keys[600:]
     products = [
-        *({"item_key": k, "item_id": n // 2, "global_item_id": (n + 1) // 2} for n, k in enumerate(chain)),
+        *(
+            {"item_key": k, "item_id": n // 2, "global_item_id": (n + 1) // 2}
+            for n, k in enumerate(chain)
+        ),
         *({"item_key": key, "catalog_number": "0"} for key in hub),
         *({"item_key": key} for key in alone),
     ]

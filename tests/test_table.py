@@ -9,7 +9,7 @@ from demandlens.operators.joins import measure
 from demandlens.parallel import in_parallel
 from demandlens.sources import workspace
 from demandlens.sources.stores import DocumentStore, monthly_table
-from demandlens.sources.table import Table, no_partition
+from demandlens.sources.table import Table, among, no_partition
 from tests.builders import frame, month, values
 
 
@@ -29,7 +29,7 @@ def reopened(table):
 
 
 def test_replace_touches_only_its_partitions(spark, table):
-    table.replace(monthly(spark, (-1, 30)), also=(str(month(-2)),).__eq__)
+    table.replace(monthly(spark, (-1, 30)), also=among([(str(month(-2)),)]))
     assert values(reopened(table).read(), "month", "amount") == [(month(-3), 1), (month(-1), 30)]
     assert len(table.superseded_folders()) == 2
 
