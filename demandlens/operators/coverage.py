@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import total
 from demandlens.functions.scores import abs_error
-from demandlens.operators.joins import Lookup, lookup_join, salted_join
+from demandlens.operators.joins import Lookup, lookup_join, measure
 from demandlens.operators.portfolios import Portfolios
 from demandlens.sources.workspace import materialize
 
@@ -46,8 +46,9 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
     suggestion = F.min("listed_value").alias("suggestion")
     suggestions = values.where("in_data").groupBy(*spelling).agg(suggestion)
     unmatched = values.where("NOT in_data").join(suggestions, spelling, "left")
-    verdicts = salted_join(listed, unmatched.select(*value_key, "suggestion"), value_key)
-    return verdicts.select("portfolio_id", "side", "listed_value", "suggestion")
+    (verdicts,) = measure(unmatched.select(*value_key, "suggestion"))
+    judged = lookup_join(listed, verdicts, value_key, count_keys_in=listed)
+    return judged.select("portfolio_id", "side", "listed_value", "suggestion")
 
 
 def uncovered_demand(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
@@ -86,7 +87,8 @@ def portfolio_overlap(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     )
     defined = portfolios.subscriptions.withColumn("definition", definition)
     firsts = defined.groupBy("definition").agg(F.min("portfolio_id").alias("scope"))
-    scoped = lookup_join(defined, Lookup(firsts, portfolios.small), ["definition"])
+    first_ids = Lookup(firsts, portfolios.small)
+    scoped = lookup_join(defined, first_ids, ["definition"], count_keys_in=defined)
     members = Lookup(scoped.select("scope", "portfolio_id"), portfolios.small)
     scopes = portfolios.among(firsts.select(F.col("scope").alias("portfolio_id")))
 

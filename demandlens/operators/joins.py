@@ -103,7 +103,8 @@ def salted_join(
     lanes = F.lit(lanes)
     rows = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), lanes))
     table = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return _join(rows, table, [*keys, "_lane"], how, match_nulls).drop("_lane")
+    # Spark's own estimate ignores compression and exploded lists, and might still broadcast.
+    return _join(rows, table.hint("merge"), [*keys, "_lane"], how, match_nulls).drop("_lane")
 
 
 def null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -139,7 +140,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column
     """Give each row its group's aggregates, as a window would, without gathering any group."""
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     rows = materialize(rows, "grouped-rows")
-    return salted_join(rows, rows.groupBy(*keys).agg(*columns), keys, match_nulls=True)
+    (groups,) = measure(rows.groupBy(*keys).agg(*columns))
+    return lookup_join(rows, groups, keys, count_keys_in=rows, match_nulls=True)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

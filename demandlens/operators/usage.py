@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.text import report_title
-from demandlens.operators.joins import salted_join
+from demandlens.operators.joins import lookup_join, measure
+from demandlens.sources.workspace import materialize
 
 LOG_COLUMNS = ("event_id", "ts", "event_type", "catalog_number", "title", "section_name")
 
@@ -59,7 +60,8 @@ def report_readership(
     )
     reports = subscriptions.select("portfolio_id", report_title().alias("title"))
     counts = (F.zeroifnull(n).alias(n) for n in ("click_count", "copy_count", "active_days"))
-    read = salted_join(reports, activity, ["title"], "left")
+    (by_title,) = measure(materialize(activity, "readership"))
+    read = lookup_join(reports, by_title, ["title"], "left", count_keys_in=reports)
     return read.select("portfolio_id", *counts, "last_seen")
 
 

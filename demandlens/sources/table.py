@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from demandlens.functions.records import JSON_OPTIONS
 from demandlens.sources.files import Location
+from demandlens.sources.workspace import materialize, scratch_space
 
 # A partition is the tuple of its values as text, in the order of ``partition_by``.
 Partition = tuple[str, ...]
@@ -140,12 +141,10 @@ class Table:
         if not self._partition_by:
             self.overwrite(combine(self.read(), rows), marks)
             return
-        rows = rows.persist()
-        try:
+        with scratch_space(self.spark):
+            rows = materialize(rows, "merged-rows")
             touched = among(self.partitions_of(rows))
             self.replace(combine(self.read(touched), rows), also=touched, marks=marks)
-        finally:
-            rows.unpersist()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows would be written to."""

@@ -16,6 +16,7 @@ from demandlens.operators.usage import SESSION_GAP, daily_usage, merge_sessions,
 from demandlens.plans.loads import append_usage, open_usage_log, unlogged_events
 from demandlens.sources.stores import monthly_table
 from demandlens.sources.table import Partition, Table
+from demandlens.sources.workspace import materialize
 from demandlens.streaming.runner import LAST_BATCH, add_batch, feed, is_applied
 
 
@@ -83,13 +84,10 @@ def _feed_new_events(
     seen = open_usage_log(table.spark, (table.location / "seen").path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        events = unlogged_events(batch, seen).persist()
-        try:
-            # In this order, a stop between the two writes repeats the batch with the same events.
-            if not is_applied(table, batch_id):
-                apply(events, batch_id)
-            seen.append(events.select("event_id", "ts"))
-        finally:
-            events.unpersist()
+        events = materialize(unlogged_events(batch, seen), "new-events")
+        # In this order, a stop between the two writes repeats the batch with the same events.
+        if not is_applied(table, batch_id):
+            apply(events, batch_id)
+        seen.append(events.select("event_id", "ts"))
 
     return feed(interactions, table, on_batch, every)

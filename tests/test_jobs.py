@@ -132,6 +132,10 @@ def test_backfill_completes_only_the_missing_months(spark, tmp_path):
     ]
     assert set(partial.inputFiles()) < set(whole.inputFiles())
 
+    redone = history.backfill_history(given, month(-2), RUN_DATE, str(tmp_path)).read()
+    assert not set(redone.inputFiles()) & set(whole.inputFiles())
+    assert_same_rows(redone, whole)
+
 
 def test_one_portfolio_can_be_published_again_without_the_others(spark, tmp_path):
     def publish(subscriptions, **served):
