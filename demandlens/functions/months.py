@@ -1,5 +1,6 @@
 """Calendar months, counted from the month of the run. Nothing here depends on a time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -37,6 +38,11 @@ def month_range(first: date, last: date) -> list[date]:
     return [month_start(first, offset) for offset in range(count)]
 
 
+def run_months(run_dates: Iterable[date]) -> list[date]:
+    """The first days of the months in which the runs fall, each once and in order."""
+    return sorted({month_start(day) for day in run_dates})
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or a timestamp without zone."""
     return F.trunc(column(moment).cast("date"), "month")

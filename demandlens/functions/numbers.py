@@ -46,7 +46,9 @@ def floor_at_zero(value: Column) -> Column:
 
 def settled(value: Column | str) -> Column:
     """The value without floating-point noise, so that one on a threshold falls predictably."""
-    return F.bround(value, COMPARED_DECIMALS)
+    # Several times faster than ``bround``, which goes through the number's decimal text.
+    scale = 10.0**COMPARED_DECIMALS
+    return F.rint(column(value) * scale) / scale
 
 
 def total(value: Column | str) -> Column:

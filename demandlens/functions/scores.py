@@ -1,8 +1,11 @@
 """The measures by which forecasts and demand are judged."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandlens.functions.months import month_of
 from demandlens.functions.numbers import column, floor_at_zero, ratio, settled
 from demandlens.settings import Settings
 
@@ -41,9 +44,15 @@ def bias_direction(bias: Column | str, limit: float) -> Column:
     return F.when(bias < -limit, "over").when(bias > limit, "under")
 
 
-def blended_volume() -> Column:
+def blended_volume(run_date: Column | date) -> Column:
     """Orders in closed months and the final forecast from the run month on."""
-    return F.when(F.col("month_offset") < 0, F.col("actual")).otherwise(F.col("fcst_df"))
+    closed = F.col("month") < month_of(F.lit(run_date))
+    return F.when(closed, F.col("actual")).otherwise(F.col("fcst_df"))
+
+
+def fidelity_gap() -> Column:
+    """The whole units by which a row's forecast moved between its last two versions."""
+    return F.floor(F.abs(F.col("l1_df") - F.col("l0_df")))
 
 
 def xyz_class(cv: Column | str, settings: Settings) -> Column:

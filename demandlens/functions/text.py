@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import column, finite, settled
+from demandlens.functions.numbers import COMPARED_DECIMALS, column, finite
 
 
 def empty_as_null(text: Column | str) -> Column:
@@ -47,7 +47,7 @@ def number_text(value: Column | str, decimals: int = 0, grouped: bool = True) ->
 
     A negative number that rounds to zero keeps its sign. Infinite values give null.
     """
-    value = settled(finite(value))
+    value = F.bround(finite(value), COMPARED_DECIMALS)
     digits = F.format_number(F.bround(F.abs(value), decimals), decimals)
     if not grouped:
         digits = F.replace(digits, F.lit(","))

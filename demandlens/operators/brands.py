@@ -1,7 +1,7 @@
 """Scoring brands: yearly growth, monthly accuracy and shares of a portfolio's orders and error.
 
-Unlike its scored items, a portfolio's brands are not limited in number, so portfolio totals are
-aggregated and joined back rather than taken from a window.
+Unlike its scored items, a portfolio's brands are not limited in number, so portfolio totals come
+from a window only where the caller knows the portfolios to be ``compact``.
 """
 
 from datetime import date
@@ -10,14 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import ratio, total, totals
-from demandlens.functions.scores import (
-    blended_volume,
-    forecast_errors,
-    pooled_accuracy,
-    relative_bias,
-)
+from demandlens.functions.scores import forecast_errors, pooled_accuracy, relative_bias
 from demandlens.operators.joins import with_group_totals
-from demandlens.operators.periods import with_month_offset
+from demandlens.operators.series import whole_volume
 
 BRAND_KEY = ("portfolio_id", "brand")
 BRAND_QUANTITIES = ("actual", "l2_df", "l2_stat", "fcst_df", "fcst_stat")
@@ -42,21 +37,28 @@ def history_depth(scoped: DataFrame, run_date: date) -> DataFrame:
     return spans.withColumn("depth", growth_table_depth("first_month", run_date))
 
 
-def brand_year_volume(branded: DataFrame, run_date: date) -> DataFrame:
-    """Blended volume per brand and calendar year, with the portfolio's growth table depth."""
-    years = with_month_offset(branded, run_date).groupBy(
-        *BRAND_KEY,
-        F.year("month").alias("calendar_year"),
-        growth_table_depth("first_month", run_date).alias("depth"),
+def brand_year_volume(scoped_tallies: DataFrame, run_date: date) -> DataFrame:
+    """Blended volume per brand and calendar year, from tallies that were routed to portfolios.
+
+    ``volume_share`` is a percentage of the portfolio's volume over all brands and all years, and
+    ``depth`` that of its growth table.
+    """
+    volume = total(whole_volume())
+    return scoped_tallies.groupBy(*BRAND_KEY, "calendar_year").agg(
+        volume.alias("volume"),
+        F.try_divide(100 * volume, F.max("scope_volume")).alias("volume_share"),
+        growth_table_depth(F.max("scope_start"), run_date).alias("depth"),
     )
-    return years.agg(total(blended_volume()).alias("volume"))
 
 
-def with_volume_share(volumes: DataFrame) -> DataFrame:
-    """Add each row's percentage of the portfolio's volume over all brands and all years."""
-    rows = with_group_totals(volumes, ["portfolio_id"], all_volume=F.sum("volume"))
-    share = F.try_divide(100 * F.col("volume"), "all_volume")
-    return rows.withColumn("volume_share", share).drop("all_volume")
+def named_brands(rows: DataFrame) -> DataFrame:
+    """The rows that have a brand. Only these can be listed for their growth."""
+    return rows.where(F.col("brand").isNotNull())
+
+
+def next_year(name: str, run_date: date) -> Column:
+    """Aggregate a brand's years to the value that a column has in the year after the run's."""
+    return F.max(F.when(F.col("calendar_year") == run_date.year + 1, F.col(name)))
 
 
 def with_growth(volumes: DataFrame) -> DataFrame:
@@ -86,9 +88,9 @@ def brand_month_accuracy(scored_base: DataFrame) -> DataFrame:
     )
 
 
-def brand_scorecard(last_month: DataFrame) -> DataFrame:
+def brand_scorecard(last_month: DataFrame, compact: bool = False) -> DataFrame:
     """Shares, value added and bias from one month of brand scores. The bias may be infinite."""
-    return _with_shares(last_month).select(
+    return _with_shares(last_month, compact).select(
         *BRAND_KEY,
         "actual",
         "l2_df",
@@ -99,10 +101,10 @@ def brand_scorecard(last_month: DataFrame) -> DataFrame:
     )
 
 
-def brand_contribution(last_quarter: DataFrame) -> DataFrame:
+def brand_contribution(last_quarter: DataFrame, compact: bool = False) -> DataFrame:
     """Error share against order share over three months. Their ratio may be infinite."""
     sums = last_quarter.groupBy(*BRAND_KEY).agg(*totals(["actual", "df_abs_err"]))
-    return _with_shares(sums).select(
+    return _with_shares(sums, compact).select(
         *BRAND_KEY,
         F.col("actual").alias("actual_3m"),
         F.col("df_abs_err").alias("df_abs_err_3m"),
@@ -112,11 +114,9 @@ def brand_contribution(last_quarter: DataFrame) -> DataFrame:
     )
 
 
-def _with_shares(brands: DataFrame) -> DataFrame:
-    rows = with_group_totals(
-        brands, ["portfolio_id"], all_orders=F.sum("actual"), all_errors=F.sum("df_abs_err")
-    )
-    return rows.withColumns(
+def _with_shares(brands: DataFrame, compact: bool) -> DataFrame:
+    sums = {"all_orders": F.sum("actual"), "all_errors": F.sum("df_abs_err")}
+    return with_group_totals(brands, ["portfolio_id"], compact, **sums).withColumns(
         {
             "order_share": F.try_divide("actual", "all_orders"),
             "df_err_share": F.try_divide("df_abs_err", "all_errors"),

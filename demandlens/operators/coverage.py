@@ -30,7 +30,7 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
     lists = portfolios.subscriptions.select("portfolio_id", "dataset", F.inline(F.array(*sides)))
     listed = lists.withColumn("listed_value", F.explode("values")).drop("values")
 
-    dataset, *levels = portfolios.series_key
+    dataset, *levels = portfolios.scope_key
     series = extracts.select(dataset, *levels).distinct()
     known = series.unpivot(dataset, levels, "level", "listed_value")
     # Each distinct value is judged once, however many rows hold it or subscriptions list it.
@@ -54,10 +54,11 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
 def uncovered_demand(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     """Rows and orders by dataset, franchise and country, and how many no portfolio reports on."""
     area = ("dataset", "franchise", "country")
-    series = portfolios.by_series(extracts, *area).agg(
+    groups = portfolios.by_scope_key(extracts, *area).agg(
         F.count("*").alias("rows"), total("actual").alias("orders")
     )
-    flagged = portfolios.by_series(portfolios.match(series, keep_unmatched=True), *area).agg(
+    pairs = portfolios.pair(portfolios.reusable(groups), keep_unmatched=True)
+    flagged = portfolios.by_scope_key(pairs, *area).agg(
         F.max("rows").alias("rows"),
         F.max("orders").alias("orders"),
         F.max("in_scope").alias("covered"),
@@ -92,8 +93,8 @@ def portfolio_overlap(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     members = Lookup(scoped.select("scope", "portfolio_id"), portfolios.small)
     scopes = portfolios.among(firsts.select(F.col("scope").alias("portfolio_id")))
 
-    matched = scopes.match(scopes.by_series(extracts).count())
-    holders = scopes.by_series(matched).agg(
+    matched = scopes.pair(scopes.reusable(scopes.by_scope_key(extracts).count()))
+    holders = scopes.by_scope_key(matched).agg(
         F.sort_array(F.collect_list("portfolio_id")).alias("scopes"), F.max("count").alias("count")
     )
     regions = holders.groupBy("scopes").agg(F.sum("count").alias("rows"))

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.months import Span
 from demandlens.functions.numbers import finite, row_total, settled
-from demandlens.functions.scores import bias_direction
-from demandlens.operators.brands import BRAND_KEY, with_growth
+from demandlens.functions.scores import bias_direction, fidelity_gap
+from demandlens.operators.brands import BRAND_KEY, named_brands, next_year, with_growth
+from demandlens.operators.joins import salted_join
 from demandlens.operators.periods import pivot_periods, with_month_offset
-from demandlens.operators.ranking import keep_ranked_keys, top_k, with_running_total
+from demandlens.operators.portfolios import named_items
+from demandlens.operators.ranking import keep_ranked_keys, top_k, with_rank
 from demandlens.operators.selection import RUN_KEY
+from demandlens.operators.sizes import fits_task
 from demandlens.settings import FIDELITY_MONTHS, LAST_MONTH, Settings
 from demandlens.sources.workspace import materialize
 
@@ -31,16 +34,23 @@ def growth_outliers(volumes: DataFrame, run_date: date, settings: Settings) -> D
 
     Each has a 'volume' and a 'growth' row, with one column per year.
     """
-    candidates = with_next_year(with_growth(volumes), run_date, "shift", "volume").where(
-        F.col("next_shift").isNotNull() & (F.col("next_volume") > settings.growth_min_volume)
+
+    def table_row(measure: str) -> Column:
+        years = pivot_periods("calendar_year", measure, growth_years(run_date))
+        return F.struct(F.lit(measure).alias("measure"), *years)
+
+    shown = F.col("calendar_year") > run_date.year - F.col("depth")
+    brands = with_growth(named_brands(volumes)).where(shown).groupBy(*BRAND_KEY).agg(
+        settled(F.abs(next_year("shift", run_date))).alias("departure"),
+        next_year("volume", run_date).alias("volume"),
+        F.array(table_row("volume"), table_row("growth")).alias("rows"),
+    )
+    candidates = brands.where(
+        F.col("departure").isNotNull() & (F.col("volume") > settings.growth_min_volume)
     )
-    order = [F.desc(settled(F.abs("next_shift"))), F.asc("brand")]
-    shown = candidates.where(F.col("calendar_year") > run_date.year - F.col("depth"))
-    ranked = top_k(shown, ["portfolio_id"], order, settings.table_length, ties_share_rank=True)
-    entry = ["portfolio_id", "rank", "brand"]
-    values = ranked.unpivot([*entry, "calendar_year"], ["volume", "growth"], "measure", "value")
-    years = growth_years(run_date)
-    return pivot_periods(values, [*entry, "measure"], "calendar_year", "value", years)
+    order = [F.desc("departure"), "brand"]
+    ranked = top_k(candidates, ["portfolio_id"], order, settings.table_length)
+    return ranked.select("portfolio_id", "rank", "brand", F.inline("rows"))
 
 
 def growth_tree(outliers: DataFrame, run_date: date) -> DataFrame:
@@ -55,15 +65,6 @@ def growth_tree(outliers: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def with_next_year(brand_years: DataFrame, run_date: date, *names: str) -> DataFrame:
-    """Keep named brands, and repeat next year's values on all their rows as ``next_<name>``."""
-    brand = Window.partitionBy(*BRAND_KEY)
-    is_next = F.col("calendar_year") == run_date.year + 1
-    return brand_years.withColumns(
-        {f"next_{name}": F.max(F.when(is_next, F.col(name))).over(brand) for name in names}
-    ).where(F.col("brand").isNotNull())
-
-
 def negative_fva_items(leads: DataFrame, settings: Settings, by_run: bool = False) -> DataFrame:
     """The largest errors among items where the planners did worse than the statistical forecast.
 
@@ -120,24 +121,29 @@ def error_contributor_items(leads: DataFrame, settings: Settings) -> DataFrame:
     return _table(_largest_errors(outsized, settings.contributor_table_length), metrics)
 
 
-def fidelity_items(fidelity: DataFrame, run_date: date, settings: Settings) -> DataFrame:
+def fidelity_items(forward_base: DataFrame, run_date: date, settings: Settings) -> DataFrame:
     """The least stable forward forecasts: one row per item and description, one column a month."""
     item = ["portfolio_id", "item"]
     months = {f"m{offset}": offset for offset in FIDELITY_MONTHS.offsets()}
-    dated = with_month_offset(fidelity, run_date)
-    rows = pivot_periods(dated, [*item, "level7"], "month_offset", "fidelity", months)
-    rows = materialize(rows.withColumn("moved", row_total(months)), "fidelity")
+    described = with_month_offset(named_items(forward_base), run_date).groupBy(*item, "level7")
+    rows = described.agg(*pivot_periods("month_offset", fidelity_gap(), months))
+    # A forecast that did not move adds nothing to its item, and could never be shown.
+    rows = materialize(rows.withColumn("moved", row_total(months)).where("moved > 0"), "fidelity")
 
-    items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"))
+    items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"), F.count("*").alias("rows"))
     unstable = top_k(items, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
     notable = rows.where(F.col("moved") > settings.fidelity_min_total)
-    shown = keep_ranked_keys(notable, unstable, item)
 
     # At a coarse report level, a few items can have any number of descriptions.
+    longest = items.agg(F.max("rows")).first()[0] or 0
+    compact = fits_task(rows.sparkSession, longest * settings.table_length)
+    if compact:
+        shown = keep_ranked_keys(notable, unstable, item)
+    else:
+        shown = salted_join(notable, unstable.select(*item), item, "left_semi")
     order = [F.desc("moved"), "item", F.asc_nulls_last("level7")]
-    counted = with_running_total(shown, ["portfolio_id"], order, F.lit(1))
-    rank = (F.col("total_before") + 1).cast("int").alias("rank")
-    return counted.select("portfolio_id", rank, "item", "level7", *months)
+    ranked = with_rank(shown, ["portfolio_id"], order, compact)
+    return ranked.select("portfolio_id", "rank", "item", "level7", *months)
 
 
 def _biased_items(leads: DataFrame, direction: str, settings: Settings) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import Lookup, fits_broadcast, lookup_join, measure
+from demandlens.operators.joins import Lookup, lookup_join, measure
+from demandlens.operators.sizes import fits_broadcast
 from demandlens.schemas import ITEM_IDS
 from demandlens.sources.workspace import materialize
 

@@ -14,12 +14,13 @@ from demandlens.functions.numbers import finite, ratio, totals
 from demandlens.functions.scores import (
     SCORED_FORECASTS,
     blended_volume,
+    fidelity_gap,
     forecast_errors,
     item_accuracy,
     relative_bias,
     xyz_class,
 )
-from demandlens.operators.portfolios import named_items, rollup_base
+from demandlens.operators.portfolios import named_items
 from demandlens.operators.selection import ITEM_KEY, RUN_KEY
 from demandlens.schemas import REVIEWED_MEASURES
 from demandlens.settings import CLOSED_MONTHS, LAST_QUARTER, VARIABILITY_MONTHS, Settings
@@ -40,11 +41,7 @@ MONTHLY_SCORES = (
     "forecast_change",
 )
 QUARTER_TOTALS = ("actual_3m", "df_abs_err_3m", "stat_abs_err_3m")
-SHARES = {
-    "order_share_3m": "actual",
-    "df_err_share_3m": "df_abs_err",
-    "stat_err_share_3m": "stat_abs_err",
-}
+SHARES = ("order_share_3m", "df_err_share_3m", "stat_err_share_3m")
 QUARTER_RATIOS = (
     *SHARES,
     "err_ratio",
@@ -71,11 +68,11 @@ LONG_METRICS = (
 )
 
 
-def sum_item_months(branded: DataFrame) -> DataFrame:
+def sum_item_months(base: DataFrame) -> DataFrame:
     """One row per portfolio, item and month. Errors of an item's base rows add up, not cancel."""
     errors = (F.sum(error).alias(name) for name, error in forecast_errors().items())
     labels = map(_shared_value, LABELS)
-    return rollup_base(branded).groupBy(*ROW_KEY).agg(*labels, *totals(REVIEWED_MEASURES), *errors)
+    return base.groupBy(*ROW_KEY).agg(*labels, *totals(REVIEWED_MEASURES), *errors)
 
 
 def sum_item_quantities(scoped: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ def with_accuracy(rows: DataFrame, settings: Settings) -> DataFrame:
         return score
 
     scores = {
-        "blended": blended_volume(),
+        "blended": blended_volume(F.col("run_month")),
         "bias": actual - F.col("l2_df"),
         "stat_err": actual - F.col("l2_stat"),
         "df_acc": accuracy("df_abs_err"),
@@ -106,10 +103,7 @@ def with_accuracy(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def with_deltas(rows: DataFrame) -> DataFrame:
     """Add the change in accuracy and error since the item's previous month on record."""
-    history = _item_history()
-    return rows.withColumns(
-        {name: F.col(score) - F.lag(score).over(history) for name, score in DELTAS.items()}
-    )
+    return rows.withColumns(_deltas())
 
 
 def xyz_segments(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -119,37 +113,42 @@ def xyz_segments(rows: DataFrame, settings: Settings) -> DataFrame:
     return varying.withColumns(_segment(settings))
 
 
-def with_segment(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Repeat the figures of ``xyz_segments`` on all of an item's rows."""
-    return rows.withColumns(_over_item(_order_moments())).withColumns(_segment(settings))
-
-
-def with_scorecard(rows: DataFrame) -> DataFrame:
-    """Repeat on all of an item's rows its figures for the last three closed months.
+def with_item_figures(rows: DataFrame, settings: Settings) -> DataFrame:
+    """Add all that depends on an item's other months: changes, class and the quarter's totals.
 
-    These are its totals, bias, accuracy and value added, and its shares of the portfolio's orders
-    and errors; ratios may be infinite. ``is_lead`` flags its latest closed month, the row that
-    stands for the item in the exception tables.
+    ``is_lead`` flags its latest closed month, the row that stands for it in the exception tables.
     """
     summed = ("actual", "df_abs_err", "stat_abs_err", *SCORED_FORECASTS.values())
     figures = {f"{name}_3m": F.sum(_during(LAST_QUARTER, name)) for name in summed}
     figures["prior_abs_err"] = F.sum(_during(Span(-2, -2), "df_abs_err"))
     figures["lead_offset"] = F.max(_during(CLOSED_MONTHS, "month_offset"))
+    moments = _order_moments()
 
-    portfolio = Window.partitionBy(*RUN_KEY)
-    scores = {
-        share: ratio(f"{name}_3m", figures[f"{name}_3m"].over(portfolio))
-        for share, name in SHARES.items()
-    }
+    # Added in one step, these take one window. Its shuffle also serves those over portfolios.
+    rows = rows.repartition("portfolio_id").withColumns(_deltas() | _over_item(figures | moments))
+    is_lead = F.equal_null("month_offset", "lead_offset")
+    classed = rows.withColumns({**_segment(settings), "is_lead": is_lead})
+    return classed.drop(*moments, "cv", "lead_offset")
+
+
+def with_scorecard(rows: DataFrame) -> DataFrame:
+    """Add the quarter's bias, accuracy, value added and shares of the portfolio's totals.
+
+    It takes the result of ``with_item_figures``, or only its lead rows. Ratios may be infinite.
+    """
+
+    def share(name: str) -> Column:
+        once_per_item = F.when(F.col("is_lead"), F.col(name))
+        return ratio(name, F.sum(once_per_item).over(Window.partitionBy(*RUN_KEY)))
+
+    scores = {name: share(quarter_total) for name, quarter_total in zip(SHARES, QUARTER_TOTALS)}
     for name, forecast in SCORED_FORECASTS.items():
         scores[f"{name}_bias_3m"] = relative_bias("actual_3m", f"{forecast}_3m")
         scores[f"{name}_acc_3m"] = item_accuracy(f"{name}_abs_err_3m", "actual_3m")
-
-    return rows.withColumns(_over_item(figures)).withColumns(scores).withColumns(
+    return rows.withColumns(scores).withColumns(
         {
             "fva_3m": F.col("df_acc_3m") - F.col("stat_acc_3m"),
             "err_ratio": ratio("df_err_share_3m", "order_share_3m"),
-            "is_lead": F.equal_null("month_offset", "lead_offset"),
         }
     )
 
@@ -195,10 +194,9 @@ def item_trend(top_rows: DataFrame) -> DataFrame:
 
 
 def forecast_fidelity(base: DataFrame) -> DataFrame:
-    """Whole units by which the forecast moved between its last two versions. High is unstable."""
-    gap = F.floor(F.abs(F.col("l1_df") - F.col("l0_df")))
+    """How far each item's forecast moved, by description and month. High is unstable."""
     rows = named_items(base).groupBy("portfolio_id", "item", "level7", "month")
-    return rows.agg(F.sum(gap).alias("fidelity"))
+    return rows.agg(F.sum(fidelity_gap()).alias("fidelity"))
 
 
 def _shared_value(name: str) -> Column:
@@ -229,6 +227,11 @@ def _item_history() -> WindowSpec:
     return Window.partitionBy(*ITEM_KEY).orderBy("month")
 
 
+def _deltas() -> dict[str, Column]:
+    history = _item_history()
+    return {name: F.col(score) - F.lag(score).over(history) for name, score in DELTAS.items()}
+
+
 def _over_item(aggregates: dict[str, Column]) -> dict[str, Column]:
     """Aggregates over all of an item's months, ordered so as to share one pass with the lags."""
     whole_item = _item_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

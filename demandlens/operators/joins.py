@@ -11,19 +11,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlens.operators.sizes import fits_broadcast, row_bytes, shuffle_partitions
 from demandlens.sources.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.demandlens.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 # Lanes per key when the keys have not been counted. Adaptive execution splits a lane further.
 DEFAULT_LANES = 16
 
-_FIELD_BYTES = 16
-
 
 @dataclass(frozen=True)
 class Lookup:
@@ -46,25 +42,6 @@ def measure(*tables: DataFrame) -> list[Lookup]:
     ]
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """An upper estimate of the memory that a row of numbers, texts and lists of texts takes."""
-    parts = [f"{_FIELD_BYTES * (len(table.columns) + 1)}L"]
-    for name, kind in table.dtypes:
-        if kind == "string":
-            parts.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif kind == "array<string>":
-            content = f"octet_length(array_join(`{name}`, '')) + {_FIELD_BYTES} * size(`{name}`)"
-            parts.append(f"coalesce({content}, 0)")
-    return F.expr(" + ".join(parts))
-
-
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether so many bytes may be broadcast. None may if the session has broadcasts turned off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: Lookup,
@@ -136,20 +113,23 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1
     return lanes
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Give each row its group's aggregates, as a window would, without gathering any group."""
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], compact: bool = False, **aggregates: Column
+) -> DataFrame:
+    """Give each row its group's aggregates.
+
+    A window does that if the groups are ``compact``, that is, known to fit in a task. Otherwise
+    they are aggregated and joined back, so that none is ever gathered.
+    """
+    if compact:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     rows = materialize(rows, "grouped-rows")
     (groups,) = measure(rows.groupBy(*keys).agg(*columns))
     return lookup_join(rows, groups, keys, count_keys_in=rows, match_nulls=True)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.months import Span, month_label, month_offset, month_start
+from demandlens.functions.months import Span, month_label, month_offset, month_start, run_months
+from demandlens.functions.numbers import column
 
 
 def month_window(rows: DataFrame, runs: date | Sequence[date], span: Span) -> DataFrame:
@@ -30,8 +31,10 @@ def with_month_offset(rows: DataFrame, run_date: date) -> DataFrame:
 
 def for_each_run(rows: DataFrame, run_dates: Sequence[date], span: Span) -> DataFrame:
     """Repeat each row for every run whose span holds it, with ``run_month`` and its offset."""
-    run_months = sorted({month_start(day) for day in run_dates})
-    runs = rows.withColumn("run_month", F.explode(F.lit(run_months)))
+    months = run_months(run_dates)
+    # As a constant, a single run drops out of later keys, and rows need not be sorted by it.
+    run_month = F.explode(F.lit(months)) if len(months) > 1 else F.lit(months[0])
+    runs = rows.withColumn("run_month", run_month)
     offset = month_offset("month", F.col("run_month"))
     return runs.withColumn("month_offset", offset).where(span.holds())
 
@@ -42,13 +45,9 @@ def calendar_columns(rows: DataFrame, run_date: date) -> DataFrame:
     return with_month_offset(rows.withColumns(labels), run_date)
 
 
-def pivot_periods(
-    rows: DataFrame, index: Sequence[str], period: str, value: str, columns: Mapping[str, int]
-) -> DataFrame:
-    """Sum ``value`` into one named column per period, null where a period has no row."""
-    return rows.groupBy(*index).agg(
-        *(
-            F.sum(F.when(F.col(period) == wanted, F.col(value))).alias(name)
-            for name, wanted in columns.items()
-        )
-    )
+def pivot_periods(period: str, value: Column | str, columns: Mapping[str, int]) -> list[Column]:
+    """Aggregates that sum ``value`` into one named column per period, null where it has no row."""
+    return [
+        F.sum(F.when(F.col(period) == wanted, column(value))).alias(name)
+        for name, wanted in columns.items()
+    ]

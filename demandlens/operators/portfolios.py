@@ -3,24 +3,22 @@
 Portfolios are data, not a loop. Their product lists are exploded into one row per listed value,
 each extract row offers its value at every product level in use, and an equi-join brings the two
 together. A portfolio has a single product level, so it matches a row at most once.
+
+Lists that are too large to broadcast are matched to the distinct series instead, and the rows
+follow their series' routes. So rows are shuffled once, not once for each level.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import totals
+from demandlens.functions.numbers import total, totals
 from demandlens.functions.text import value_at_level
-from demandlens.operators.joins import (
-    Lookup,
-    fits_broadcast,
-    hot_key_lanes,
-    lookup_join,
-    measure,
-    row_bytes,
-    salted_join,
-)
+from demandlens.operators.joins import Lookup, hot_key_lanes, lookup_join, measure, salted_join
+from demandlens.operators.series import SERIES_KEY, whole_volume
+from demandlens.operators.sizes import fits_broadcast, row_bytes
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.schemas import LOCATION_LEVELS, PRODUCT_LEVELS, QUANTITIES, REVIEWED_MEASURES
 from demandlens.settings import Settings
@@ -29,6 +27,30 @@ from demandlens.sources.workspace import materialize
 BASE_KEY = ("portfolio_id", "franchise", "item", "level7", "brand", "month")
 
 _LISTED_KEY = ("dataset", "product_level", "product_value")
+_SCOPE_FIGURES = ("brand_level", "scope_start", "scope_volume")
+
+
+@dataclass(frozen=True)
+class Routes:
+    """The portfolios of each distinct ``key``, and the lanes that spread the frequent ones."""
+
+    key: Sequence[str]
+    table: DataFrame
+    lanes: Column
+
+    def follow(self, rows: DataFrame) -> DataFrame:
+        """One row per portfolio and row in its scope, by a single shuffled join."""
+        sides = (self._keyed(rows), self._keyed(self.table))
+        pairs = salted_join(*sides, ["_hash", "_key"], lanes=F.col("_key._lanes"))
+        return pairs.select("_key.*", "*").drop("_hash", "_key", "_lanes")
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        # Within a struct null matches null. The hash before it lets the join sort by a number.
+        return rows.select(
+            F.xxhash64(*self.key).alias("_hash"),
+            F.struct(*self.key, self.lanes.alias("_lanes")).alias("_key"),
+            *(name for name in rows.columns if name not in self.key),
+        )
 
 
 @dataclass(frozen=True)
@@ -41,6 +63,7 @@ class Portfolios:
     item_levels: tuple[str, ...]
     small: bool
     carried: tuple[str, ...] = ("portfolio_id", "item_level", "converts")
+    routes: Routes | None = None
 
     @classmethod
     def from_subscriptions(cls, subscriptions: DataFrame) -> "Portfolios":
@@ -48,7 +71,7 @@ class Portfolios:
         valid = valid_subscriptions(parse_subscriptions(subscriptions))
         listed = _listed_products(valid, cls.carried)
         size, locations, products, items = listed.agg(
-            F.sum(row_bytes(listed)),
+            F.sum(row_bytes(listed, spare_fields=len(_SCOPE_FIGURES))),
             *(F.collect_set(level) for level in ("location_level", "product_level", "item_level")),
         ).first()
         return cls(
@@ -60,8 +83,8 @@ class Portfolios:
         )
 
     @property
-    def series_key(self) -> tuple[str, ...]:
-        """The columns that decide a row's portfolios. Rows that agree in them are a *series*."""
+    def scope_key(self) -> tuple[str, ...]:
+        """The columns that decide a row's portfolios."""
         return ("dataset", *self.location_levels, *self.product_levels)
 
     @property
@@ -72,44 +95,47 @@ class Portfolios:
     def among(self, ids: DataFrame) -> "Portfolios":
         """Only the portfolios whose ``portfolio_id`` occurs in another table."""
         chosen = self.subscriptions.join(ids, "portfolio_id", "left_semi")
-        return replace(self, subscriptions=chosen)
+        return replace(self, subscriptions=chosen, routes=None)
 
-    def with_brand_levels(self, brand_levels: DataFrame) -> "Portfolios":
-        """The same portfolios, which now also give each assigned row its ``brand``."""
-        levels = brand_levels.select("portfolio_id", "brand_level", "first_month")
-        return replace(
+    def with_brand_levels(self, brand_levels: DataFrame, series: DataFrame) -> "Portfolios":
+        """The same portfolios, ready to route rows of these series and give them their ``brand``."""
+        figures = brand_levels.select("portfolio_id", *_SCOPE_FIGURES)
+        branded = replace(
             self,
-            subscriptions=self.subscriptions.join(levels, "portfolio_id"),
-            carried=(*self.carried, "brand_level", "first_month"),
+            subscriptions=self.subscriptions.join(figures, "portfolio_id"),
+            carried=(*self.carried, *_SCOPE_FIGURES),
         )
+        return branded if self.small else replace(branded, routes=branded._routes(series))
 
-    def item(self) -> Column:
-        """A matched row's value at its portfolio's report level."""
-        return value_at_level("item_level", self.item_levels)
-
-    def by_series(self, extracts: DataFrame, *also: str) -> GroupedData:
-        """Group extract rows by series, and by further columns, before they are matched."""
-        return extracts.groupBy(*dict.fromkeys([*self.series_key, *also]))
+    def by_scope_key(self, extracts: DataFrame, *also: str) -> GroupedData:
+        """Group rows that have the same portfolios, and agree in some further columns."""
+        return extracts.groupBy(*dict.fromkeys([*self.scope_key, *also]))
 
     def assign(self, extracts: DataFrame) -> DataFrame:
         """One row per portfolio and extract row in its scope, with its ``item``, in its units."""
-        pairs = self._match(extracts) if self.small else self._match_by_series(extracts)
-        columns = {"item": self.item(), **convert_uom(F.col("converts"))}
-        if "brand_level" in self.carried:
-            columns["brand"] = value_at_level("brand_level", ("level5", "level6"))
-        return pairs.withColumns(columns)
+        return self.route(extracts).withColumns(convert_uom(F.col("converts")))
 
-    def match(self, series: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        """Pair rows with their portfolios directly; meant for rows already reduced to series.
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Like ``assign`` for any rows that have the levels, leaving their other columns alone."""
+        if self.small:
+            return self.match(rows)
+        routes = self.routes
+        if routes is None:
+            groups = self.by_scope_key(rows).agg(F.count("*").alias("rows"))
+            routes = self._routes(self.reusable(groups), self.scope_key)
+        return self._with_labels(routes.follow(rows))
+
+    def match(self, groups: DataFrame) -> DataFrame:
+        """Like ``route`` for ``reusable`` rows that were already summed over their months."""
+        return self._with_labels(self.pair(groups))
+
+    def pair(self, groups: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+        """Join rows to the scope lists, which takes no column besides the ``scope_key``.
 
         With ``keep_unmatched`` every row comes back at least once, and ``in_scope`` tells the
         true pairs from the rest.
         """
-        # A shuffled join reads its input more than once, to find the hot keys.
-        return self._match(series if self.small else materialize(series, "series"), keep_unmatched)
-
-    def _match(self, rows: DataFrame, keep_unmatched: bool = False) -> DataFrame:
-        offered = rows.unpivot(rows.columns, list(self.product_levels), *_LISTED_KEY[1:])
+        offered = groups.unpivot(groups.columns, list(self.product_levels), *_LISTED_KEY[1:])
         listed = Lookup(_listed_products(self.subscriptions, self.carried), self.small)
         how = "left" if keep_unmatched else "inner"
         pairs = lookup_join(offered, listed, _LISTED_KEY, how, count_keys_in=offered)
@@ -122,15 +148,19 @@ class Portfolios:
             pairs = pairs.where(in_scope)
         return pairs.drop("location_level", "location_values", "product_level", "product_value")
 
-    def _match_by_series(self, extracts: DataFrame) -> DataFrame:
-        """Match the distinct series first, so that wide rows are shuffled once, not per level."""
-        key = F.struct(*self.series_key).alias("_series")
-        series = materialize(self.by_series(extracts).count(), "series")
-        lanes = hot_key_lanes(series.select(key, "count"), ["_series"], weight=F.col("count"))
-        routes = self._match(series).select(key, *self.carried)
-        keyed = extracts.select(key, *(c for c in extracts.columns if c not in self.series_key))
-        pairs = salted_join(keyed, routes, ["_series"], lanes=lanes)
-        return pairs.select("_series.*", "*").drop("_series")
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """The rows, stored first if joins are shuffled, since those also count their keys."""
+        return rows if self.small else materialize(rows, "matched")
+
+    def _routes(self, groups: DataFrame, key: Sequence[str] = SERIES_KEY) -> Routes:
+        table = materialize(self.pair(groups).select(*key, *self.carried), "routes")
+        return Routes(key, table, hot_key_lanes(groups, key, weight=F.col("rows")))
+
+    def _with_labels(self, pairs: DataFrame) -> DataFrame:
+        labels = {"item": value_at_level("item_level", self.item_levels)}
+        if "brand_level" in self.carried:
+            labels["brand"] = value_at_level("brand_level", ("level5", "level6"))
+        return pairs.withColumns(labels)
 
 
 def convert_uom(enabled: Column) -> dict[str, Column]:
@@ -140,30 +170,29 @@ def convert_uom(enabled: Column) -> dict[str, Column]:
 
 
 def choose_brand_level(
-    extracts: DataFrame, portfolios: Portfolios, overrides: DataFrame, settings: Settings
+    scoped_series: DataFrame, overrides: DataFrame, settings: Settings
 ) -> DataFrame:
     """Decide for each portfolio whether its brands are its ``level5`` or its ``level6`` values.
 
     It goes one level down if it has too few brands to compare, or if all its rows lie in a single
-    country and business unit that ``overrides`` lists. Since this takes a pass over all months,
-    the result also has the scope's size, ``scoped_rows``, and its ``first_month``.
+    country and business unit that ``overrides`` lists. The result also has the other figures that
+    span a whole scope: its rows, its first month and its volume.
     """
     home = ("country", "business_unit")
-    (listed,) = measure(overrides.select(*home, F.xxhash64(*home).alias("override")).distinct())
-    series = portfolios.by_series(extracts, "level5", *home).agg(
-        F.count("*").alias("rows"), F.min("month").alias("first_month")
-    )
-    matched = portfolios.match(lookup_join(series, listed, home, "left"))
+    (listed,) = measure(overrides.select(*home, F.xxhash64(*home).alias("override")))
+    listed_once = Lookup(listed.table.distinct(), listed.small)
+    series = lookup_join(scoped_series, listed_once, home, "left", count_keys_in=scoped_series)
 
     brands = F.count_distinct(F.struct("level5"))
     overridden = F.expr("count(override) = count(*) AND min(override) = max(override)")
     descends = (brands < settings.min_level5_brands) | overridden
-    return matched.groupBy("portfolio_id").agg(
+    return series.groupBy("portfolio_id").agg(
         brands.alias("level5_count"),
         overridden.alias("overridden"),
         F.when(descends, "level6").otherwise("level5").alias("brand_level"),
         F.sum("rows").alias("scoped_rows"),
-        F.min("first_month").alias("first_month"),
+        F.min("first_month").alias("scope_start"),
+        total(whole_volume()).alias("scope_volume"),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import shuffle_partitions
+from demandlens.operators.sizes import shuffle_partitions
 from demandlens.sources.workspace import materialize
 
 # The most partitions whose local leaders are sent straight to one task.
@@ -46,6 +46,17 @@ def keep_ranked_keys(rows: DataFrame, ranked: DataFrame, keys: Sequence[str]) ->
     return rows.join(ranked.select(*keys), list(keys), "left_semi")
 
 
+def with_rank(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], compact: bool = False
+) -> DataFrame:
+    """Number each group's rows from 1 as ``rank``. Only ``compact`` groups are gathered for it."""
+    if compact:
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(in_order))
+    counted = with_running_total(rows, group, order, F.lit(1))
+    return counted.select(*rows.columns, (F.col("total_before") + 1).cast("int").alias("rank"))
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column
 ) -> DataFrame:

@@ -7,32 +7,37 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.functions.months import Span
-from demandlens.functions.numbers import total
-from demandlens.functions.scores import blended_volume
-from demandlens.operators.joins import Lookup, lookup_join, measure
-from demandlens.operators.periods import for_each_run, month_window
-from demandlens.operators.portfolios import Portfolios, named_items
+from demandlens.functions.months import run_months
+from demandlens.operators.joins import Lookup, lookup_join
+from demandlens.operators.portfolios import named_items
 from demandlens.operators.ranking import keep_ranked_keys, top_k
+from demandlens.operators.series import scored_volume
+from demandlens.operators.sizes import fits_broadcast, fits_task, row_bytes
 from demandlens.settings import SCORED_MONTHS, Settings
 from demandlens.sources.workspace import materialize
 
 RUN_KEY = ("portfolio_id", "run_month")
 ITEM_KEY = (*RUN_KEY, "item")
 
+_ITEM = ("portfolio_id", "item")
+
 
 def top_volume_items(
-    extracts: DataFrame, portfolios: Portfolios, run_dates: Sequence[date], settings: Settings
+    scoped_series: DataFrame, run_dates: Sequence[date], settings: Settings
 ) -> DataFrame:
-    """For each run and portfolio, the items with the most blended volume in the scored months."""
-    rows = for_each_run(month_window(extracts, run_dates, SCORED_MONTHS), run_dates, SCORED_MONTHS)
-    blended = blended_volume()
-    series = portfolios.by_series(rows, *portfolios.item_levels, "run_month").agg(
-        F.sum(blended).alias("selling_units"), F.sum(blended * F.col("uom")).alias("base_units")
+    """For each run and portfolio, the items with the most blended volume in the scored months.
+
+    ``most_base_rows`` is an upper bound on the item's rows in those months after the roll-up.
+    """
+    runs = (
+        F.struct(F.lit(run).alias("run_month"), F.sum(scored_volume(run)).alias("volume"))
+        for run in run_months(run_dates)
     )
-    volume = F.when(F.col("converts"), F.col("base_units")).otherwise(F.col("selling_units"))
-    matched = portfolios.match(series).withColumn("item", portfolios.item())
-    volumes = named_items(matched).groupBy(*ITEM_KEY).agg(total(volume).alias("volume"))
+    most_months = F.least("rows", F.lit(len(SCORED_MONTHS.offsets())))
+    items = named_items(scoped_series).groupBy(*_ITEM).agg(
+        F.sum(most_months).alias("most_base_rows"), F.array(*runs).alias("runs")
+    )
+    volumes = items.select(*_ITEM, "most_base_rows", F.inline("runs")).where("volume IS NOT NULL")
     return top_k(volumes, RUN_KEY, [F.desc("volume"), "item"], settings.scored_items)
 
 
@@ -42,40 +47,57 @@ class ItemCut:
 
     The top items of all portfolios are too many to broadcast. But only a *crowded* portfolio, whose
     ranking is full, leaves any item out, and those few portfolios hold most of the rows.
+
+    The cut is ``compact`` if, in every portfolio, the base rows that pass it fit in one task.
     """
 
-    run_dates: Sequence[date]
     top_items: DataFrame
-    of_crowded: Lookup
+    several_runs: bool
+    few_crowded: bool
+    compact: bool
 
     @classmethod
     def compute(
-        cls,
-        extracts: DataFrame,
-        portfolios: Portfolios,
-        run_dates: Sequence[date],
-        settings: Settings,
+        cls, scoped_series: DataFrame, run_dates: Sequence[date], settings: Settings
     ) -> "ItemCut":
-        """Rank the items now, and weigh the rankings that are full."""
-        is_full = F.max("rank").over(Window.partitionBy("portfolio_id")) == settings.scored_items
-        ranked = top_volume_items(extracts, portfolios, run_dates, settings)
-        top_items = materialize(ranked.withColumn("crowded", is_full), "top-items")
-        (of_crowded,) = measure(top_items.where("crowded").select("portfolio_id", "item"))
-        return cls(run_dates, top_items.drop("crowded"), of_crowded)
+        """Rank the items now, and measure the full rankings and the largest portfolio."""
+        portfolio = Window.partitionBy("portfolio_id")
+        ranked = top_volume_items(scoped_series, run_dates, settings).withColumns(
+            {
+                "crowded": F.max("rank").over(portfolio) == settings.scored_items,
+                "most_base_rows": F.sum("most_base_rows").over(portfolio),
+            }
+        )
+        top_items = materialize(ranked, "top-items")
+        crowded_bytes, largest = top_items.agg(
+            F.sum(F.when(F.col("crowded"), row_bytes(top_items.select(*_ITEM, "crowded")))),
+            F.max("most_base_rows"),
+        ).first()
+        return cls(
+            top_items,
+            several_runs=len(run_months(run_dates)) > 1,
+            few_crowded=fits_broadcast(top_items.sparkSession, crowded_bytes or 0),
+            compact=fits_task(top_items.sparkSession, largest or 0),
+        )
 
     def summarize(
         self, scoped: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Aggregate the rows of the items that any run scores, to a grain that keeps ``item``."""
-        item, scoped = ["portfolio_id", "item"], named_items(scoped)
-        if not self.of_crowded.small:
-            return keep_ranked_keys(aggregate(scoped), self.top_items, item)
-        for flag, keys in (("_crowded", item[:1]), ("_ranked", item)):
-            flagged = self.of_crowded.table.select(*keys, F.lit(True).alias(flag)).distinct()
-            scoped = lookup_join(scoped, Lookup(flagged, self.of_crowded.small), keys, "left")
+        scoped = named_items(scoped)
+        if not self.few_crowded:
+            scored = Lookup(self.top_items.select(*_ITEM), small=False)
+            return lookup_join(aggregate(scoped), scored, _ITEM, "left_semi")
+        of_crowded = self.top_items.where("crowded")
+        flags = {
+            "_crowded": of_crowded.where("rank = 1").select("portfolio_id"),
+            "_ranked": of_crowded.select(*_ITEM),
+        }
+        for flag, keys in flags.items():
+            flagged = (keys.distinct() if self.several_runs else keys).withColumn(flag, F.lit(True))
+            scoped = lookup_join(scoped, Lookup(flagged, self.few_crowded), keys.columns, "left")
         return aggregate(scoped.where("_ranked OR _crowded IS NULL"))
 
-    def by_run(self, item_months: DataFrame, span: Span) -> DataFrame:
-        """Give each run the summarized months of its own top items within the span."""
-        rows = for_each_run(item_months, self.run_dates, span)
-        return keep_ranked_keys(rows, self.top_items, ITEM_KEY) if len(self.run_dates) > 1 else rows
+    def of_own_run(self, rows: DataFrame) -> DataFrame:
+        """Of summarized rows that were repeated for each run, keep those that their run scores."""
+        return keep_ranked_keys(rows, self.top_items, ITEM_KEY) if self.several_runs else rows

@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import finite, settled
-from demandlens.operators.brands import with_growth, with_volume_share
-from demandlens.operators.exceptions import with_next_year
+from demandlens.operators.brands import BRAND_KEY, named_brands, next_year, with_growth
 from demandlens.operators.ranking import top_k
 from demandlens.settings import Settings
 
@@ -16,8 +15,9 @@ _ENTRY = ("portfolio_id", "rank", "brand")
 
 def growth_shift_brands(volumes: DataFrame, run_date: date, settings: Settings) -> DataFrame:
     """The largest brands whose growth changes markedly next year, from last year to next."""
-    brand_years = with_growth(with_volume_share(volumes))
-    shifting = with_next_year(brand_years, run_date, "shift", "volume_share").where(
+    brand = Window.partitionBy(*BRAND_KEY)
+    ahead = {f"next_{n}": next_year(n, run_date).over(brand) for n in ("shift", "volume_share")}
+    shifting = with_growth(named_brands(volumes)).withColumns(ahead).where(
         (settled(F.abs("next_shift")) > settings.growth_shift_limit)
         & F.col("calendar_year").between(run_date.year - 1, run_date.year + 1)
     )

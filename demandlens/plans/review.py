@@ -1,13 +1,14 @@
 """The monthly forecast review of all portfolios, as a graph of DataFrames::
 
-    extracts + subscriptions -> each portfolio's brand level and top items
-    scoped rows -> brand volumes -> growth table, growth summary
-    scoped rows -> base rows -> fidelity -> fidelity table
+    extracts -> brand volumes -> growth table, growth summary
+    base rows -> fidelity -> fidelity table
     base rows of top items -> item months -> trend, lead rows -> five item tables, history
     base rows of top items -> brand months -> four brand summaries
+
+The three kinds of review give the same results, and differ in what they keep in working storage.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from demandlens.functions.months import Span
 from demandlens.operators import brands, exceptions, items, summaries
 from demandlens.operators.periods import month_window
-from demandlens.operators.portfolios import Portfolios, choose_brand_level, rollup_base
 from demandlens.operators.presentation import report_payloads
-from demandlens.operators.selection import ItemCut
-from demandlens.parallel import Once, in_parallel
+from demandlens.operators.series import sum_series
+from demandlens.parallel import in_parallel
+from demandlens.plans.scoring import UP_TO_RUN, ItemScoring
 from demandlens.settings import (
     DEFAULTS,
     FIDELITY_MONTHS,
@@ -28,7 +29,6 @@ from demandlens.settings import (
     SCORED_MONTHS,
     Settings,
 )
-from demandlens.sources.workspace import materialize
 
 ITEM_TABLES = (
     "negative_fva_items",
@@ -48,18 +48,9 @@ BRAND_SUMMARIES = (
 )
 LISTS = (*REPORT_TABLES, *BRAND_SUMMARIES)
 
-# Later months count towards an item's volume, but towards none of its other figures.
-_UP_TO_RUN = Span(SCORED_MONTHS.first, 0)
-
 
-class Review:
-    """Builds the plan of any one result, reading only the months and columns that it needs.
-
-    ``extracts`` must be conformed (see ``operators.extracts.conform``) or come from an extract
-    store; ``subscriptions`` are raw, and invalid ones are ignored. Brand levels and top items are
-    small and steer everything else, so they are computed and kept when first needed. For many
-    results use ``SharedReview``, which keeps more. Both may be used from several threads.
-    """
+class Review(ItemScoring):
+    """All results of one run. It keeps little, which suits asking for a single one."""
 
     def __init__(
         self,
@@ -69,80 +60,38 @@ class Review:
         run_date: date,
         settings: Settings = DEFAULTS,
     ):
-        self.spark = extracts.sparkSession
-        self.extracts = extracts
-        self.portfolios = Portfolios.from_subscriptions(subscriptions)
-        self.brand_overrides = brand_overrides
+        super().__init__(extracts, subscriptions, brand_overrides, [run_date], settings)
         self.run_date = run_date
-        self.settings = settings
-        self._once = Once()
-
-    def brand_levels(self) -> DataFrame:
-        """The brand level, size and first month of each portfolio that has any rows."""
-        inputs = (self.extracts, self.portfolios, self.brand_overrides, self.settings)
-        return self._kept("brand-levels", lambda: choose_brand_level(*inputs))
-
-    def item_cut(self) -> ItemCut:
-        """The items that are scored."""
-        return self._once("item-cut", lambda: self._cut_for([self.run_date]))
-
-    def base(self, span: Span | None = None) -> DataFrame:
-        """Each portfolio summed over its locations, for a span of months or for all."""
-        rows = self.extracts if span is None else month_window(self.extracts, self.run_date, span)
-        return rollup_base(self._branded(rows))
 
     def item_months(self) -> DataFrame:
         """The monthly accuracy of the scored items."""
         return self._item_months(SCORED_MONTHS)
 
-    def item_scores(self) -> DataFrame:
-        """``item_months`` with every other figure about the item: changes, class and scorecard."""
-        return self._scores(self.item_months())
-
-    def item_leads(self) -> DataFrame:
-        """``item_scores`` of each item's latest closed month."""
-        return self._scores(self._item_months(_UP_TO_RUN)).where("is_lead")
-
-    def quarter_leads(self) -> DataFrame:
-        """The lead rows of the last quarter without changes and class, from three months alone."""
-        return self._scores(self._item_months(LAST_QUARTER), quarter_only=True).where("is_lead")
-
-    def replayed_leads(self, run_dates: Sequence[date], quarter_only: bool = False) -> DataFrame:
-        """``item_leads`` or ``quarter_leads`` as each of several runs would compute them."""
-        cut = self._cut_for(run_dates)
-        rows = self._item_months(LAST_QUARTER if quarter_only else _UP_TO_RUN, cut)
-        return self._scores(rows, quarter_only).where("is_lead")
-
     def item_month_metrics(self) -> DataFrame:
-        """``item_scores`` in the layout of the history."""
-        return items.item_month_metrics(self.item_scores(), self.brand_levels())
-
-    def history_slice(self, leads: DataFrame | None = None) -> DataFrame:
-        """The metrics of the last closed month of this run, or of the runs in ``leads``."""
-        leads = self.item_leads() if leads is None else leads
-        return items.item_month_metrics(leads.where(LAST_MONTH.holds()), self.brand_levels())
+        """``item_months`` with every other figure about the item: changes, class and scorecard."""
+        scores = items.with_scorecard(items.with_item_figures(self.item_months(), self.settings))
+        return items.item_month_metrics(scores, self.brand_levels())
 
-    def fidelity(self) -> DataFrame:
-        """How far the forward forecast of every item moved between its last two versions."""
-        return items.forecast_fidelity(self.base(FIDELITY_MONTHS))
+    def forward_base(self) -> DataFrame:
+        """The ``base`` rows of the months whose forecasts are tested for fidelity."""
+        return self.base(FIDELITY_MONTHS)
 
     def brand_volumes(self) -> DataFrame:
         """The volume of every brand and year."""
-        return brands.brand_year_volume(self._branded(self.extracts), self.run_date)
+        branded, tallies = in_parallel(self.spark, self._branded, self._yearly_tallies)
+        return brands.brand_year_volume(branded.route(tallies), self.run_date)
 
     def brand_months(self, span: Span = SCORED_MONTHS) -> DataFrame:
         """The accuracy of every brand and month, over the scored items."""
-        cut = self.item_cut()
-        rows = self._branded(month_window(self.extracts, self.run_date, span))
-        return brands.brand_month_accuracy(cut.summarize(rows, rollup_base))
+        return brands.brand_month_accuracy(self.scored_base(span))
 
     def brand_scorecard(self) -> DataFrame:
         """Every brand's last closed month."""
-        return brands.brand_scorecard(self.brand_months(LAST_MONTH))
+        return brands.brand_scorecard(self.brand_months(LAST_MONTH), self.item_cut().compact)
 
     def brand_contribution(self) -> DataFrame:
         """Every brand's shares of the last three closed months."""
-        return brands.brand_contribution(self.brand_months(LAST_QUARTER))
+        return brands.brand_contribution(self.brand_months(LAST_QUARTER), self.item_cut().compact)
 
     def ranked_list(self, name: str) -> DataFrame:
         """One of the twelve ``LISTS``."""
@@ -161,7 +110,7 @@ class Review:
             case "error_contributor_items":
                 return exceptions.error_contributor_items(self.item_leads(), settings)
             case "fidelity_items":
-                return exceptions.fidelity_items(self.fidelity(), run_date, settings)
+                return exceptions.fidelity_items(self.forward_base(), run_date, settings)
             case "growth_shift_brands":
                 return summaries.growth_shift_brands(self.brand_volumes(), run_date, settings)
             case "negative_fva_brands":
@@ -182,57 +131,26 @@ class Review:
     def documents(self, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The report document of every portfolio. ``tables`` may hold lists already written."""
         return report_payloads(
-            self.portfolios.subscriptions,
+            self.portfolios().subscriptions,
             self.brand_levels(),
             self.item_months(),
             tables or self.ranked_lists(REPORT_TABLES),
             self.run_date,
         )
 
-    def _kept(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        return self._once(name, lambda: materialize(plan(), name))
-
-    def _branded(self, extracts: DataFrame) -> DataFrame:
-        return self.portfolios.with_brand_levels(self.brand_levels()).assign(extracts)
-
-    def _cut_for(self, run_dates: Sequence[date]) -> ItemCut:
-        # Whatever needs the cut needs the brand levels too.
-        compute = partial(ItemCut.compute, self.extracts, self.portfolios, run_dates, self.settings)
-        return in_parallel(self.spark, compute, self.brand_levels)[0]
-
-    def _item_months(self, span: Span, cut: ItemCut | None = None) -> DataFrame:
-        cut = cut or self.item_cut()
-        rows = self._branded(month_window(self.extracts, cut.run_dates, span))
-        sums = cut.summarize(rows, items.sum_item_months)
-        return items.with_accuracy(cut.by_run(sums, span), self.settings)
-
-    def _scores(self, item_months: DataFrame, quarter_only: bool = False) -> DataFrame:
-        # One shuffle serves the windows over items and those over portfolios.
-        rows = item_months.repartition("portfolio_id")
-        if not quarter_only:
-            rows = items.with_segment(items.with_deltas(rows), self.settings)
-        return items.with_scorecard(rows)
+    def _yearly_tallies(self) -> DataFrame:
+        """The tallies of rows, summed by year first if a shuffle has to take them to portfolios."""
+        tallies = super()._tallies()
+        if self.portfolios().small:
+            return tallies
+        return self._kept("series-years", lambda: sum_series(tallies, by_year=True))
 
 
 class SharedReview(Review):
-    """A review that also keeps in working storage the tables that several lists draw on.
-
-    Set ``with_trends`` if all item months will be needed anyway, so that the lists reuse them.
-    """
-
-    def __init__(self, *args, with_trends: bool = False, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.with_trends = with_trends
-
-    def item_months(self) -> DataFrame:
-        return self._kept("item-months", super().item_months)
+    """A review for several lists, which also keeps the tables that they draw on."""
 
     def item_leads(self) -> DataFrame:
-        def from_item_months() -> DataFrame:
-            return self._scores(self.item_months().where(_UP_TO_RUN.holds())).where("is_lead")
-
-        plan = from_item_months if self.with_trends else super().item_leads
-        return self._kept("item-leads", plan)
+        return self._kept("item-leads", super().item_leads)
 
     def quarter_leads(self) -> DataFrame:
         return self.item_leads().where(LAST_QUARTER.holds())
@@ -248,3 +166,20 @@ class SharedReview(Review):
 
     def brand_scorecard(self) -> DataFrame:
         return self._once("brand-scorecard", super().brand_scorecard)
+
+
+class WholeReview(SharedReview):
+    """A review for whole reports, which need all item months and all years in any case.
+
+    So it takes the lead rows from the former and the series from the latter.
+    """
+
+    def item_months(self) -> DataFrame:
+        return self._kept("item-months", super().item_months)
+
+    def item_leads(self) -> DataFrame:
+        months = self.item_months().where(UP_TO_RUN.holds())
+        return self._kept("item-leads", lambda: self._leads(months))
+
+    def _tallies(self) -> DataFrame:
+        return self._yearly_tallies()

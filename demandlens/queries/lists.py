@@ -8,7 +8,8 @@ from demandlens.functions.months import month_start
 from demandlens.operators import exceptions, follow_up
 from demandlens.operators.usage import usage_events
 from demandlens.plans.review import ITEM_TABLES, SharedReview
-from demandlens.queries.common import RUN_DATE, open_review
+from demandlens.plans.scoring import ItemScoring
+from demandlens.queries.common import RUN_DATE, open_review, read_review_inputs
 from demandlens.sources.inputs import Inputs
 
 
@@ -83,9 +84,9 @@ def growth_tree(spark: SparkSession, folder: str, run_date: date = RUN_DATE) ->
 
 def exception_churn(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which items entered, stayed on or left the negative value added list since the last run."""
-    review = open_review(spark, folder, run_date)
-    leads = review.replayed_leads([month_start(run_date, -1), run_date], quarter_only=True)
-    listed = exceptions.negative_fva_items(leads, review.settings, by_run=True)
+    runs = [month_start(run_date, -1), run_date]
+    scoring = ItemScoring(*read_review_inputs(spark, folder), runs)
+    listed = exceptions.negative_fva_items(scoring.quarter_leads(), scoring.settings, by_run=True)
     return follow_up.exception_churn(listed, run_date)
 
 
@@ -100,4 +101,4 @@ def exception_engagement(spark: SparkSession, folder: str, run_date: date = RUN_
     review = open_review(spark, folder, run_date, SharedReview)
     events = usage_events(Inputs(spark, folder).report_interactions)
     tables = review.ranked_lists(ITEM_TABLES)
-    return follow_up.exception_engagement(tables, review.portfolios.subscriptions, events, run_date)
+    return follow_up.exception_engagement(tables, review.subscriptions, events, run_date)

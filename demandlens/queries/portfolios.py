@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.functions.scores import blended_volume
 from demandlens.operators import brands, coverage, selection
-from demandlens.operators.periods import month_window, with_month_offset
+from demandlens.operators.periods import month_window
+from demandlens.operators.portfolios import choose_brand_level
+from demandlens.parallel import in_parallel
 from demandlens.plans.loads import load_subscriptions
-from demandlens.queries.common import RUN_DATE, open_review, read_scopes
+from demandlens.queries.common import RUN_DATE, open_review, read_scopes, scoped_series
 from demandlens.schemas import REVIEWED_MEASURES
-from demandlens.settings import DEFAULTS, LAST_QUARTER, LAST_YEAR
+from demandlens.settings import DEFAULTS, LAST_QUARTER, LAST_YEAR, SCORED_MONTHS
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
 
@@ -32,20 +34,22 @@ def portfolio_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_level_choice(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each portfolio reports brands at level 5 or level 6, and why."""
-    levels = open_review(spark, folder, RUN_DATE).brand_levels()
+    series = scoped_series(*read_scopes(spark, folder), RUN_DATE)
+    levels = choose_brand_level(series, Inputs(spark, folder).brand_overrides, DEFAULTS)
     return levels.select("portfolio_id", "level5_count", "overridden", "brand_level")
 
 
 def portfolio_base(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each portfolio summed over its locations, with past orders and forward forecast blended."""
     base = open_review(spark, folder, run_date).base()
-    dated = with_month_offset(base, run_date)
-    return dated.select(*base.columns, blended_volume().alias("blended"))
+    return base.withColumn("blended", blended_volume(run_date))
 
 
 def top_volume_items(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 900 items of each portfolio with most volume around the run; only these are scored."""
-    top_items = selection.top_volume_items(*read_scopes(spark, folder), [run_date], DEFAULTS)
+    extracts, portfolios = read_scopes(spark, folder)
+    series = scoped_series(month_window(extracts, run_date, SCORED_MONTHS), portfolios, run_date)
+    top_items = selection.top_volume_items(series, [run_date], DEFAULTS)
     return top_items.select("portfolio_id", "item", "rank", "volume")
 
 
@@ -80,5 +84,5 @@ def approx_scope_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def top_cut_coverage(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much of each portfolio's orders and error last quarter belongs to its scored items."""
     review = open_review(spark, folder, run_date)
-    top_items = review.item_cut().top_items
-    return coverage.top_cut_coverage(review.base(LAST_QUARTER), top_items)
+    base, cut = in_parallel(spark, lambda: review.base(LAST_QUARTER), review.item_cut)
+    return coverage.top_cut_coverage(base, cut.top_items)

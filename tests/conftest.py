@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from demandlens.operators.sizes import GROUP_LIMIT_SETTING
 from demandlens.session import local_session
 from tests import awkward
 
@@ -23,9 +24,10 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spark_without_broadcasts(spark) -> SparkSession:
-    """A session in which every join takes the way meant for large tables, far from UTC."""
+    """A session in which every operator takes the way meant for large data, far from UTC."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(GROUP_LIMIT_SETTING, "0")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
     return session
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from demandlens.operators import joins, ranking
+from demandlens.operators import joins, ranking, sizes
 from demandlens.operators.identity import item_identity_groups
 from demandlens.operators.portfolios import Portfolios
 from demandlens.schemas import DIM_PRODUCT
@@ -40,7 +40,7 @@ def skewed(spark, rows=6000):
 
 def test_a_table_is_broadcast_only_if_it_fits(spark, wide):
     session = spark.newSession()
-    session.conf.set(joins.BROADCAST_LIMIT_SETTING, "10000")
+    session.conf.set(sizes.BROADCAST_LIMIT_SETTING, "10000")
     few = session.range(10)
     tables = (
         few,
