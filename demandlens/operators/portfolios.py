@@ -8,7 +8,6 @@ Lists that are too large to broadcast are matched to the distinct series instead
 follow their series' routes. So rows are shuffled once, not once for each level.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -16,7 +15,8 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import total, totals
 from demandlens.functions.text import value_at_level
-from demandlens.operators.joins import Lookup, hot_key_lanes, lookup_join, measure, salted_join
+from demandlens.operators.joins import Lookup, lookup_join, measure
+from demandlens.operators.routes import Routes
 from demandlens.operators.series import SERIES_KEY, whole_volume
 from demandlens.operators.sizes import fits_broadcast, row_bytes
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
@@ -30,29 +30,6 @@ _LISTED_KEY = ("dataset", "product_level", "product_value")
 _SCOPE_FIGURES = ("brand_level", "scope_start", "scope_volume")
 
 
-@dataclass(frozen=True)
-class Routes:
-    """The portfolios of each distinct ``key``, and the lanes that spread the frequent ones."""
-
-    key: Sequence[str]
-    table: DataFrame
-    lanes: Column
-
-    def follow(self, rows: DataFrame) -> DataFrame:
-        """One row per portfolio and row in its scope, by a single shuffled join."""
-        sides = (self._keyed(rows), self._keyed(self.table))
-        pairs = salted_join(*sides, ["_hash", "_key"], lanes=F.col("_key._lanes"))
-        return pairs.select("_key.*", "*").drop("_hash", "_key", "_lanes")
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        # Within a struct null matches null. The hash before it lets the join sort by a number.
-        return rows.select(
-            F.xxhash64(*self.key).alias("_hash"),
-            F.struct(*self.key, self.lanes.alias("_lanes")).alias("_key"),
-            *(name for name in rows.columns if name not in self.key),
-        )
-
-
 @dataclass(frozen=True)
 class Portfolios:
     """The valid subscriptions, with what a plan needs to know about them beforehand."""
@@ -97,15 +74,20 @@ class Portfolios:
         chosen = self.subscriptions.join(ids, "portfolio_id", "left_semi")
         return replace(self, subscriptions=chosen, routes=None)
 
-    def with_brand_levels(self, brand_levels: DataFrame, series: DataFrame) -> "Portfolios":
-        """The same portfolios, ready to route rows of these series and give them their ``brand``."""
+    def with_brand_levels(self, brand_levels: DataFrame) -> "Portfolios":
+        """The same portfolios, which now also give each row its ``brand``."""
         figures = brand_levels.select("portfolio_id", *_SCOPE_FIGURES)
-        branded = replace(
+        return replace(
             self,
             subscriptions=self.subscriptions.join(figures, "portfolio_id"),
             carried=(*self.carried, *_SCOPE_FIGURES),
+            routes=None,
         )
-        return branded if self.small else replace(branded, routes=branded._routes(series))
+
+    def along(self, scoped_series: DataFrame, all_series: DataFrame) -> "Portfolios":
+        """The same portfolios, which now get only the rows of these, already matched, series."""
+        pairs = scoped_series.select(*SERIES_KEY, *self.carried)
+        return replace(self, routes=Routes.store(pairs, all_series, SERIES_KEY))
 
     def by_scope_key(self, extracts: DataFrame, *also: str) -> GroupedData:
         """Group rows that have the same portfolios, and agree in some further columns."""
@@ -117,13 +99,9 @@ class Portfolios:
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Like ``assign`` for any rows that have the levels, leaving their other columns alone."""
-        if self.small:
+        if self.small and self.routes is None:
             return self.match(rows)
-        routes = self.routes
-        if routes is None:
-            groups = self.by_scope_key(rows).agg(F.count("*").alias("rows"))
-            routes = self._routes(self.reusable(groups), self.scope_key)
-        return self._with_labels(routes.follow(rows))
+        return self._with_labels((self.routes or self._find_routes(rows)).follow(rows))
 
     def match(self, groups: DataFrame) -> DataFrame:
         """Like ``route`` for ``reusable`` rows that were already summed over their months."""
@@ -152,9 +130,9 @@ class Portfolios:
         """The rows, stored first if joins are shuffled, since those also count their keys."""
         return rows if self.small else materialize(rows, "matched")
 
-    def _routes(self, groups: DataFrame, key: Sequence[str] = SERIES_KEY) -> Routes:
-        table = materialize(self.pair(groups).select(*key, *self.carried), "routes")
-        return Routes(key, table, hot_key_lanes(groups, key, weight=F.col("rows")))
+    def _find_routes(self, rows: DataFrame) -> Routes:
+        groups = self.reusable(self.by_scope_key(rows).agg(F.count("*").alias("rows")))
+        return Routes.store(self.pair(groups).drop("rows"), groups, self.scope_key)
 
     def _with_labels(self, pairs: DataFrame) -> DataFrame:
         labels = {"item": value_at_level("item_level", self.item_levels)}
@@ -196,6 +174,12 @@ def choose_brand_level(
     )
 
 
+def with_scope_figures(scoped_series: DataFrame, brand_levels: DataFrame) -> DataFrame:
+    """Give matched series the columns that ``Portfolios.with_brand_levels`` would have given them."""
+    (figures,) = measure(brand_levels.select("portfolio_id", *_SCOPE_FIGURES))
+    return lookup_join(scoped_series, figures, ["portfolio_id"], count_keys_in=scoped_series)
+
+
 def rollup_base(branded: DataFrame) -> DataFrame:
     """Sum locations away. Errors are measured at this grain, so they net out across countries."""
     return branded.groupBy(*BASE_KEY).agg(*totals(REVIEWED_MEASURES))

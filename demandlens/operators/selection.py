@@ -1,6 +1,6 @@
 """Choosing the items that are scored: the largest of each portfolio."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -43,7 +43,7 @@ def top_volume_items(
 
 @dataclass(frozen=True)
 class ItemCut:
-    """Restricts scoped rows to the top items, if possible before they are ever shuffled.
+    """Restricts scoped rows or series to the top items, if possible without a shuffle.
 
     The top items of all portfolios are too many to broadcast. But only a *crowded* portfolio, whose
     ranking is full, leaves any item out, and those few portfolios hold most of the rows.
@@ -80,14 +80,13 @@ class ItemCut:
             compact=fits_task(top_items.sparkSession, largest or 0),
         )
 
-    def summarize(
-        self, scoped: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Aggregate the rows of the items that any run scores, to a grain that keeps ``item``."""
+    def keep(self, scoped: DataFrame) -> DataFrame:
+        """The rows of the items that any run scores. Unless ``few_crowded``, this shuffles them."""
         scoped = named_items(scoped)
         if not self.few_crowded:
             scored = Lookup(self.top_items.select(*_ITEM), small=False)
-            return lookup_join(aggregate(scoped), scored, _ITEM, "left_semi")
+            kept = lookup_join(scoped, scored, _ITEM, "left_semi", count_keys_in=scoped)
+            return materialize(kept, "scored")
         of_crowded = self.top_items.where("crowded")
         flags = {
             "_crowded": of_crowded.where("rank = 1").select("portfolio_id"),
@@ -96,8 +95,8 @@ class ItemCut:
         for flag, keys in flags.items():
             flagged = (keys.distinct() if self.several_runs else keys).withColumn(flag, F.lit(True))
             scoped = lookup_join(scoped, Lookup(flagged, self.few_crowded), keys.columns, "left")
-        return aggregate(scoped.where("_ranked OR _crowded IS NULL"))
+        return scoped.where("_ranked OR _crowded IS NULL").drop(*flags)
 
     def of_own_run(self, rows: DataFrame) -> DataFrame:
-        """Of summarized rows that were repeated for each run, keep those that their run scores."""
+        """Of item rows that were repeated for each run, keep those that their run scores."""
         return keep_ranked_keys(rows, self.top_items, ITEM_KEY) if self.several_runs else rows

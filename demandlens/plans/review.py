@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from demandlens.functions.months import Span
 from demandlens.operators import brands, exceptions, items, summaries
-from demandlens.operators.periods import month_window
+from demandlens.operators.periods import month_window, with_month_offset
+from demandlens.operators.portfolios import rollup_base
 from demandlens.operators.presentation import report_payloads
 from demandlens.operators.series import sum_series
 from demandlens.parallel import in_parallel
@@ -67,6 +68,10 @@ class Review(ItemScoring):
         """The monthly accuracy of the scored items."""
         return self._item_months(SCORED_MONTHS)
 
+    def item_quantities(self, span: Span) -> DataFrame:
+        """The monthly quantities of the scored items, for results that need no labels or errors."""
+        return with_month_offset(items.sum_item_quantities(self.scored_rows(span)), self.run_date)
+
     def item_month_metrics(self) -> DataFrame:
         """``item_months`` with every other figure about the item: changes, class and scorecard."""
         scores = items.with_scorecard(items.with_item_figures(self.item_months(), self.settings))
@@ -78,12 +83,12 @@ class Review(ItemScoring):
 
     def brand_volumes(self) -> DataFrame:
         """The volume of every brand and year."""
-        branded, tallies = in_parallel(self.spark, self._branded, self._yearly_tallies)
-        return brands.brand_year_volume(branded.route(tallies), self.run_date)
+        scopes, tallies = in_parallel(self.spark, self._whole_scopes, self._yearly_tallies)
+        return brands.brand_year_volume(scopes.route(tallies), self.run_date)
 
     def brand_months(self, span: Span = SCORED_MONTHS) -> DataFrame:
         """The accuracy of every brand and month, over the scored items."""
-        return brands.brand_month_accuracy(self.scored_base(span))
+        return brands.brand_month_accuracy(rollup_base(self.scored_rows(span)))
 
     def brand_scorecard(self) -> DataFrame:
         """Every brand's last closed month."""

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from demandlens.functions.months import Span
 from demandlens.operators import items
 from demandlens.operators.periods import for_each_run, month_window
-from demandlens.operators.portfolios import Portfolios, choose_brand_level, rollup_base
+from demandlens.operators.portfolios import (
+    Portfolios,
+    choose_brand_level,
+    rollup_base,
+    with_scope_figures,
+)
 from demandlens.operators.selection import ItemCut
 from demandlens.operators.series import sum_series, tally_rows
 from demandlens.parallel import Once, in_parallel
@@ -65,13 +70,19 @@ class ItemScoring:
     def base(self, span: Span | None = None) -> DataFrame:
         """Each portfolio summed over its locations, for a span of months or for all."""
         rows = self.extracts if span is None else month_window(self.extracts, self.run_dates, span)
-        return rollup_base(self._branded().assign(rows))
+        return rollup_base(self._whole_scopes().assign(rows))
+
+    def scored_rows(self, span: Span) -> DataFrame:
+        """The rows of each portfolio's scored items. Other items drop out before any roll-up."""
+
+        def along_scored_series() -> Portfolios:
+            return self._along(cut.keep(self._scoped_series()))
 
-    def scored_base(self, span: Span) -> DataFrame:
-        """The ``base`` rows of the items that are scored."""
         cut, branded = in_parallel(self.spark, self.item_cut, self._branded)
-        scoped = branded.assign(month_window(self.extracts, self.run_dates, span))
-        return cut.summarize(scoped, rollup_base)
+        rows = month_window(self.extracts, self.run_dates, span)
+        if branded.small and cut.few_crowded:
+            return cut.keep(branded.assign(rows))
+        return self._once("scored-routes", along_scored_series).assign(rows)
 
     def item_leads(self) -> DataFrame:
         """Each scored item's latest closed month, with its changes, class and scorecard."""
@@ -103,11 +114,20 @@ class ItemScoring:
         return self._once("scoped-series", match)
 
     def _branded(self) -> Portfolios:
-        inputs = (self.brand_levels(), self._series())
-        return self._once("branded", lambda: self.portfolios().with_brand_levels(*inputs))
+        brand_levels = self.brand_levels()
+        return self.portfolios().with_brand_levels(brand_levels)
+
+    def _whole_scopes(self) -> Portfolios:
+        if (branded := self._branded()).small:
+            return branded
+        return self._once("routes", lambda: self._along(self._scoped_series()))
+
+    def _along(self, scoped_series: DataFrame) -> Portfolios:
+        branded_series = with_scope_figures(scoped_series, self.brand_levels())
+        return self._branded().along(branded_series, self._series())
 
     def _item_months(self, span: Span) -> DataFrame:
-        base = self.scored_base(span)
+        base = rollup_base(self.scored_rows(span))
         if self.item_cut().compact:
             # The shuffle that the windows will need can then serve the sums too.
             base = base.repartition("portfolio_id")

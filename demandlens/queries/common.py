@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators.extracts import conform
 from demandlens.operators.portfolios import Portfolios
-from demandlens.operators.series import sum_series, tally_rows
 from demandlens.parallel import in_parallel
 from demandlens.plans.review import Review
 from demandlens.sources.inputs import Inputs
@@ -30,11 +29,6 @@ def read_scopes(spark: SparkSession, folder: str) -> tuple[DataFrame, Portfolios
     return extracts, portfolios
 
 
-def scoped_series(extracts: DataFrame, portfolios: Portfolios, run_date: date) -> DataFrame:
-    """The series of the extracts with their portfolios, for a plan that uses them only once."""
-    return portfolios.match(portfolios.reusable(sum_series(tally_rows(extracts, [run_date]))))
-
-
 def read_review_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The folder's conformed extracts, subscriptions and brand overrides."""
     inputs = Inputs(spark, folder).check("demand_extracts", "subscriptions", "brand_overrides")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.functions.scores import blended_volume
 from demandlens.operators import brands, coverage, selection
 from demandlens.operators.periods import month_window
-from demandlens.operators.portfolios import choose_brand_level
+from demandlens.operators.portfolios import Portfolios, choose_brand_level
+from demandlens.operators.series import sum_series, tally_rows
 from demandlens.parallel import in_parallel
 from demandlens.plans.loads import load_subscriptions
-from demandlens.queries.common import RUN_DATE, open_review, read_scopes, scoped_series
+from demandlens.queries.common import RUN_DATE, open_review, read_scopes
 from demandlens.schemas import REVIEWED_MEASURES
 from demandlens.settings import DEFAULTS, LAST_QUARTER, LAST_YEAR, SCORED_MONTHS
 from demandlens.sources.inputs import Inputs
@@ -34,7 +35,7 @@ def portfolio_scope(spark: SparkSession, folder: str) -> DataFrame:
 
 def brand_level_choice(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each portfolio reports brands at level 5 or level 6, and why."""
-    series = scoped_series(*read_scopes(spark, folder), RUN_DATE)
+    series = _scoped_series(*read_scopes(spark, folder), RUN_DATE)
     levels = choose_brand_level(series, Inputs(spark, folder).brand_overrides, DEFAULTS)
     return levels.select("portfolio_id", "level5_count", "overridden", "brand_level")
 
@@ -48,7 +49,7 @@ def portfolio_base(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
 def top_volume_items(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The 900 items of each portfolio with most volume around the run; only these are scored."""
     extracts, portfolios = read_scopes(spark, folder)
-    series = scoped_series(month_window(extracts, run_date, SCORED_MONTHS), portfolios, run_date)
+    series = _scoped_series(month_window(extracts, run_date, SCORED_MONTHS), portfolios, run_date)
     top_items = selection.top_volume_items(series, [run_date], DEFAULTS)
     return top_items.select("portfolio_id", "item", "rank", "volume")
 
@@ -86,3 +87,8 @@ def top_cut_coverage(spark: SparkSession, folder: str, run_date: date = RUN_DATE
     review = open_review(spark, folder, run_date)
     base, cut = in_parallel(spark, lambda: review.base(LAST_QUARTER), review.item_cut)
     return coverage.top_cut_coverage(base, cut.top_items)
+
+
+def _scoped_series(extracts: DataFrame, portfolios: Portfolios, run_date: date) -> DataFrame:
+    """The series of the extracts with their portfolios, for a plan that uses them only once."""
+    return portfolios.match(portfolios.reusable(sum_series(tally_rows(extracts, [run_date]))))
