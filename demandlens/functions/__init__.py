@@ -1 +1 @@
-"""Column expressions: safe arithmetic, months, display text and JSON records."""
+"""Column expressions: safe arithmetic, months, levels, display text and JSON records."""

@@ -16,10 +16,15 @@ class Span(NamedTuple):
     first: int | None
     last: int
 
-    def holds(self, offset: Column | str = "month_offset") -> Column:
-        """Whether a row's month lies in the span."""
-        offset = column(offset)
-        return offset <= self.last if self.first is None else offset.between(self.first, self.last)
+    def holds(self) -> Column:
+        """Whether a row's ``month_offset`` lies in the span."""
+        if self.first is None:
+            return F.expr(f"month_offset <= {self.last}")
+        return F.expr(f"month_offset >= {self.first} AND month_offset <= {self.last}")
+
+    def select(self, name: str) -> Column:
+        """A column's value on rows in the span, and null on others."""
+        return F.when(self.holds(), column(name))
 
     def offsets(self) -> range:
         """Every offset of a span that has a beginning."""
@@ -43,6 +48,11 @@ def run_months(run_dates: Iterable[date]) -> list[date]:
     return sorted({month_start(day) for day in run_dates})
 
 
+def clock_time(text: str | None) -> Column:
+    """A constant timestamp without zone. Spark would give a ``datetime`` the machine's zone."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or a timestamp without zone."""
     return F.trunc(column(moment).cast("date"), "month")

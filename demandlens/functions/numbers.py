@@ -17,8 +17,8 @@ COMPARED_DECIMALS = 9
 
 
 def column(value: Column | str) -> Column:
-    """The column itself, or the column with that name."""
-    return F.col(value) if isinstance(value, str) else value
+    """The column itself, or the column that a name or another piece of SQL stands for."""
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def finite(value: Column | str) -> Column:
@@ -46,21 +46,29 @@ def floor_at_zero(value: Column) -> Column:
 
 def settled(value: Column | str) -> Column:
     """The value without floating-point noise, so that one on a threshold falls predictably."""
-    # Several times faster than ``bround``, which goes through the number's decimal text.
+    # ``bround`` would turn every number into decimal text and back.
     scale = 10.0**COMPARED_DECIMALS
     return F.rint(column(value) * scale) / scale
 
 
 def total(value: Column | str) -> Column:
     """A sum that is 0 rather than null when it has nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return F.zeroifnull(F.sum(value))
 
 
 def totals(names: Iterable[str]) -> list[Column]:
     """``total`` of each named column, under the same name."""
-    return [total(name).alias(name) for name in names]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
 
 def row_total(values: Iterable[Column | str]) -> Column:
     """The sum across several columns of one row, skipping nulls."""
-    return reduce(operator.add, (F.coalesce(value, F.lit(0)) for value in values))
+    return reduce(operator.add, map(F.zeroifnull, values))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds. They nest as a balanced tree, so they may be many."""
+    conditions = list(conditions) or [F.lit(False)]
+    if len(conditions) == 1:
+        return conditions[0]
+    return any_of(conditions[::2]) | any_of(conditions[1::2])

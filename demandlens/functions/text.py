@@ -1,7 +1,5 @@
 """Hand-kept lists, and the text that readers of a report see."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,12 +23,6 @@ def list_values(text: Column | str) -> Column:
     return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
-def value_at_level(level_column: str, levels: Sequence[str]) -> Column:
-    """A row's value at the level that one of its columns names, or null for any other name."""
-    cases = " ".join(f"WHEN '{level}' THEN {level}" for level in levels)
-    return F.expr(f"CASE {level_column} {cases} END")
-
-
 def scope_label(text: Column | str, max_length: int, values: int) -> Column:
     """A list as it stands in a name: whole if it is short, otherwise its first few values."""
     text = column(text)

@@ -14,7 +14,7 @@ from demandlens.functions.numbers import floor_at_zero, total
 from demandlens.functions.scores import abs_error
 from demandlens.operators.extracts import catalogued, monthly_cells
 from demandlens.operators.joins import lookup_join, measure
-from demandlens.settings import CLOSED_MONTHS, LAST_QUARTER, SCORED_MONTHS
+from demandlens.settings import CLOSED_MONTHS, FORWARD_MONTHS, LAST_QUARTER
 from demandlens.sources.workspace import materialize
 
 BRAND = ("dataset", "level5")
@@ -22,7 +22,6 @@ CELL = (*BRAND, "catalog_number")
 
 # The last three closed months are held out to test a model.
 TRAINING_MONTHS = Span(None, LAST_QUARTER.first - 1)
-FORWARD_MONTHS = Span(0, SCORED_MONTHS.last)
 
 
 def item_cells(extracts: DataFrame, run_date: date, span: Span, *measures: str) -> DataFrame:

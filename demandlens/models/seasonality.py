@@ -8,12 +8,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.months import Span
 from demandlens.functions.numbers import total
 from demandlens.operators.extracts import catalogued, monthly_cells
+from demandlens.settings import LAST_TWO_YEARS
 from demandlens.sources.workspace import materialize
 
-SHAPE_MONTHS = Span(-24, -1)
 MIN_SELLING_MONTHS = 18
 
 _SERIES = ("dataset", "catalog_number")
@@ -25,7 +24,7 @@ _SEEDS = range(5)
 
 def seasonal_profiles(extracts: DataFrame, run_date: date) -> DataFrame:
     """Each calendar month's share of an item's orders over two years, and the month that peaks."""
-    cells = monthly_cells(catalogued(extracts), run_date, SHAPE_MONTHS, _SERIES, ["actual"])
+    cells = monthly_cells(catalogued(extracts), run_date, LAST_TWO_YEARS, _SERIES, ["actual"])
     orders = (total(F.when(F.month("month") == month, F.col("actual"))) for month in _CALENDAR)
     series = cells.where(F.col("actual") > 0).groupBy(*_SERIES).agg(
         F.count("*").alias("selling_months"),

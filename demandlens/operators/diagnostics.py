@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import finite, row_total, settled, total
+from demandlens.functions.numbers import finite, ratio, row_total, settled, total, totals
 from demandlens.functions.scores import (
     SCORED_FORECASTS,
     abs_error,
@@ -34,6 +34,10 @@ from demandlens.settings import (
 LADDER = ("l2_stat", "l2_df", "l1_df", "l0_df")
 HIERARCHY = ("dataset", "franchise", "product_line", "level5")
 
+# The largest change of the statistical forecast, as a share of it, that counts as each size.
+SMALL_OVERRIDE = 0.1
+MEDIUM_OVERRIDE = 0.5
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
@@ -88,6 +92,32 @@ def lag_accuracy_ladder(extracts: DataFrame, run_date: date) -> DataFrame:
     return sums.select(*group, F.inline(F.array(*steps)))
 
 
+def override_value_added(extracts: DataFrame, run_date: date) -> DataFrame:
+    """What last year's overrides of the statistical forecast gained, by their direction and size.
+
+    An override is an item and month in which the two lag-2 forecasts differ. The result tells the
+    planners of each franchise which kinds of override are worth their time.
+    """
+    group = ["dataset", "franchise"]
+    item, measures = [*group, "catalog_number"], ["actual", "l2_df", "l2_stat"]
+    cells = monthly_cells(catalogued(extracts), run_date, LAST_YEAR, item, measures)
+    change = F.col("l2_df") - F.col("l2_stat")
+    share = settled(F.abs(ratio(change, "l2_stat")))
+    size = F.when(share <= SMALL_OVERRIDE, "small").when(share <= MEDIUM_OVERRIDE, "medium")
+    kinds = cells.where(change != 0).withColumns(forecast_errors()).groupBy(
+        *group,
+        F.when(change > 0, "raised").otherwise("lowered").alias("direction"),
+        size.otherwise("large").alias("size"),
+    )
+    sums = kinds.agg(
+        F.count("*").alias("overrides"),
+        F.count_if(F.col("df_abs_err") < F.col("stat_abs_err")).alias("improved"),
+        *totals(["actual", "df_abs_err", "stat_abs_err"]),
+    )
+    fva = pooled_accuracy("df_abs_err", "actual") - pooled_accuracy("stat_abs_err", "actual")
+    return sums.withColumn("fva", fva)
+
+
 def hierarchy_accuracy_rollup(extracts: DataFrame, run_date: date) -> DataFrame:
     """Last quarter's accuracy and bias with subtotals; ``depth`` counts the levels below dataset.
 

@@ -119,9 +119,9 @@ def with_item_figures(rows: DataFrame, settings: Settings) -> DataFrame:
     ``is_lead`` flags its latest closed month, the row that stands for it in the exception tables.
     """
     summed = ("actual", "df_abs_err", "stat_abs_err", *SCORED_FORECASTS.values())
-    figures = {f"{name}_3m": F.sum(_during(LAST_QUARTER, name)) for name in summed}
-    figures["prior_abs_err"] = F.sum(_during(Span(-2, -2), "df_abs_err"))
-    figures["lead_offset"] = F.max(_during(CLOSED_MONTHS, "month_offset"))
+    figures = {f"{name}_3m": F.sum(LAST_QUARTER.select(name)) for name in summed}
+    figures["prior_abs_err"] = F.sum(Span(-2, -2).select("df_abs_err"))
+    figures["lead_offset"] = F.max(CLOSED_MONTHS.select("month_offset"))
     moments = _order_moments()
 
     # Added in one step, these take one window. Its shuffle also serves those over portfolios.
@@ -136,10 +136,10 @@ def with_scorecard(rows: DataFrame) -> DataFrame:
 
     It takes the result of ``with_item_figures``, or only its lead rows. Ratios may be infinite.
     """
+    portfolio = Window.partitionBy(*RUN_KEY)
 
     def share(name: str) -> Column:
-        once_per_item = F.when(F.col("is_lead"), F.col(name))
-        return ratio(name, F.sum(once_per_item).over(Window.partitionBy(*RUN_KEY)))
+        return ratio(name, F.expr(f"sum(if(is_lead, {name}, NULL))").over(portfolio))
 
     scores = {name: share(quarter_total) for name, quarter_total in zip(SHARES, QUARTER_TOTALS)}
     for name, forecast in SCORED_FORECASTS.items():
@@ -205,12 +205,8 @@ def _shared_value(name: str) -> Column:
     return F.expr(f"CASE WHEN {unanimous} THEN min({name}) END AS {name}")
 
 
-def _during(span: Span, name: str) -> Column:
-    return F.when(span.holds(), F.col(name))
-
-
 def _order_moments() -> dict[str, Column]:
-    orders = _during(VARIABILITY_MONTHS, "actual")
+    orders = VARIABILITY_MONTHS.select("actual")
     return {
         "months_present": F.count(orders),
         "mean_actual": F.avg(orders),

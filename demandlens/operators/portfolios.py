@@ -13,21 +13,26 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from demandlens.functions.levels import level_position, levels_at, value_at_level
 from demandlens.functions.numbers import total, totals
-from demandlens.functions.text import value_at_level
 from demandlens.operators.joins import Lookup, lookup_join, measure
 from demandlens.operators.routes import Routes
 from demandlens.operators.series import SERIES_KEY, whole_volume
 from demandlens.operators.sizes import fits_broadcast, row_bytes
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
-from demandlens.schemas import LOCATION_LEVELS, PRODUCT_LEVELS, QUANTITIES, REVIEWED_MEASURES
+from demandlens.schemas import (
+    LEVELS,
+    LOCATION_LEVELS,
+    PRODUCT_LEVELS,
+    QUANTITIES,
+    REVIEWED_MEASURES,
+)
 from demandlens.settings import Settings
 from demandlens.sources.workspace import materialize
 
 BASE_KEY = ("portfolio_id", "franchise", "item", "level7", "brand", "month")
 
-_LISTED_KEY = ("dataset", "product_level", "product_value")
-_SCOPE_FIGURES = ("brand_level", "scope_start", "scope_volume")
+_SCOPE_FIGURES = ("brand_position", "scope_start", "scope_volume")
 
 
 @dataclass(frozen=True)
@@ -39,23 +44,27 @@ class Portfolios:
     product_levels: tuple[str, ...]
     item_levels: tuple[str, ...]
     small: bool
-    carried: tuple[str, ...] = ("portfolio_id", "item_level", "converts")
+    carried: tuple[str, ...] = ("portfolio_id", "item_position", "converts")
     routes: Routes | None = None
 
     @classmethod
     def from_subscriptions(cls, subscriptions: DataFrame) -> "Portfolios":
         """Validate raw subscriptions, then find in one job their size and the levels they use."""
-        valid = valid_subscriptions(parse_subscriptions(subscriptions))
+        roles = ("location", "product", "item")
+        valid = valid_subscriptions(parse_subscriptions(subscriptions)).withColumns(
+            {f"{role}_position": level_position(f"{role}_level") for role in roles}
+        )
         listed = _listed_products(valid, cls.carried)
-        size, locations, products, items = listed.agg(
+        size, *used = listed.agg(
             F.sum(row_bytes(listed, spare_fields=len(_SCOPE_FIGURES))),
-            *(F.collect_set(level) for level in ("location_level", "product_level", "item_level")),
+            *(F.collect_set(f"{role}_position") for role in roles),
         ).first()
+        locations, products, items = map(levels_at, used)
         return cls(
             valid,
-            location_levels=tuple(sorted(locations)) or LOCATION_LEVELS,
-            product_levels=tuple(sorted(products)) or PRODUCT_LEVELS,
-            item_levels=tuple(sorted(items)) or PRODUCT_LEVELS,
+            location_levels=locations or LOCATION_LEVELS,
+            product_levels=products or PRODUCT_LEVELS,
+            item_levels=items or PRODUCT_LEVELS,
             small=fits_broadcast(valid.sparkSession, size or 0),
         )
 
@@ -76,10 +85,9 @@ class Portfolios:
 
     def with_brand_levels(self, brand_levels: DataFrame) -> "Portfolios":
         """The same portfolios, which now also give each row its ``brand``."""
-        figures = brand_levels.select("portfolio_id", *_SCOPE_FIGURES)
         return replace(
             self,
-            subscriptions=self.subscriptions.join(figures, "portfolio_id"),
+            subscriptions=self.subscriptions.join(_scope_figures(brand_levels), "portfolio_id"),
             carried=(*self.carried, *_SCOPE_FIGURES),
             routes=None,
         )
@@ -95,7 +103,7 @@ class Portfolios:
 
     def assign(self, extracts: DataFrame) -> DataFrame:
         """One row per portfolio and extract row in its scope, with its ``item``, in its units."""
-        return self.route(extracts).withColumns(convert_uom(F.col("converts")))
+        return self.route(extracts).withColumns(convert_uom("converts"))
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Like ``assign`` for any rows that have the levels, leaving their other columns alone."""
@@ -113,18 +121,21 @@ class Portfolios:
         With ``keep_unmatched`` every row comes back at least once, and ``in_scope`` tells the
         true pairs from the rest.
         """
-        offered = groups.unpivot(groups.columns, list(self.product_levels), *_LISTED_KEY[1:])
+        offers = (_product_key(LEVELS.index(level) + 1, level) for level in self.product_levels)
+        offered = groups.selectExpr("*", f"explode(array({', '.join(offers)})) AS product_key")
         listed = Lookup(_listed_products(self.subscriptions, self.carried), self.small)
         how = "left" if keep_unmatched else "inner"
-        pairs = lookup_join(offered, listed, _LISTED_KEY, how, count_keys_in=offered)
-
-        location = value_at_level("location_level", self.location_levels)
-        in_scope = F.array_contains("location_values", location)
+        candidates = lookup_join(offered, listed, ["product_key"], how, count_keys_in=offered)
+
+        # The hashed key only finds candidates. Nested, the exact test stays out of the join's key.
+        product = value_at_level("product_position", self.product_levels)
+        location = value_at_level("location_position", self.location_levels)
+        is_listed = F.array_contains("location_values", location) & (product == F.col("product"))
+        in_scope = F.when(is_listed, F.col("dataset")) == F.col("listed_dataset")
+        columns = (*groups.columns, *self.carried)
         if keep_unmatched:
-            pairs = pairs.withColumn("in_scope", F.coalesce(in_scope, F.lit(False)))
-        else:
-            pairs = pairs.where(in_scope)
-        return pairs.drop("location_level", "location_values", "product_level", "product_value")
+            return candidates.select(*columns, F.coalesce(in_scope, F.lit(False)).alias("in_scope"))
+        return candidates.where(in_scope).select(*columns)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """The rows, stored first if joins are shuffled, since those also count their keys."""
@@ -135,16 +146,15 @@ class Portfolios:
         return Routes.store(self.pair(groups).drop("rows"), groups, self.scope_key)
 
     def _with_labels(self, pairs: DataFrame) -> DataFrame:
-        labels = {"item": value_at_level("item_level", self.item_levels)}
-        if "brand_level" in self.carried:
-            labels["brand"] = value_at_level("brand_level", ("level5", "level6"))
+        labels = {"item": value_at_level("item_position", self.item_levels)}
+        if "brand_position" in self.carried:
+            labels["brand"] = value_at_level("brand_position", ("level5", "level6"))
         return pairs.withColumns(labels)
 
 
-def convert_uom(enabled: Column) -> dict[str, Column]:
-    """The quantities in base units where ``enabled``; an unknown ``uom`` makes them unknown."""
-    factor = F.when(enabled, F.col("uom")).otherwise(1.0)
-    return {name: F.col(name) * factor for name in QUANTITIES}
+def convert_uom(flag: str) -> dict[str, Column]:
+    """The quantities in base units where a flag is set; an unknown ``uom`` makes them unknown."""
+    return {name: F.expr(f"{name} * if({flag}, uom, 1)") for name in QUANTITIES}
 
 
 def choose_brand_level(
@@ -175,8 +185,8 @@ def choose_brand_level(
 
 
 def with_scope_figures(scoped_series: DataFrame, brand_levels: DataFrame) -> DataFrame:
-    """Give matched series the columns that ``Portfolios.with_brand_levels`` would have given them."""
-    (figures,) = measure(brand_levels.select("portfolio_id", *_SCOPE_FIGURES))
+    """Give matched series the columns that ``Portfolios.with_brand_levels`` adds to a match."""
+    (figures,) = measure(_scope_figures(brand_levels))
     return lookup_join(scoped_series, figures, ["portfolio_id"], count_keys_in=scoped_series)
 
 
@@ -190,6 +200,27 @@ def named_items(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("item").isNotNull())
 
 
+def _scope_figures(brand_levels: DataFrame) -> DataFrame:
+    positioned = brand_levels.withColumn("brand_position", level_position("brand_level"))
+    return positioned.select("portfolio_id", *_SCOPE_FIGURES)
+
+
 def _listed_products(subscriptions: DataFrame, carried: tuple[str, ...]) -> DataFrame:
-    scope = ("dataset", "location_level", "location_values", "product_level")
-    return subscriptions.selectExpr(*carried, *scope, "explode(product_values) AS product_value")
+    return subscriptions.withColumn("product", F.explode("product_values")).selectExpr(
+        *carried,
+        "dataset AS listed_dataset",
+        "location_position",
+        "location_values",
+        "product_position",
+        "product",
+        f"{_product_key('product_position', 'product')} AS product_key",
+    )
+
+
+def _product_key(position: int | str, value: str) -> str:
+    """SQL for a number that stands for a dataset's value at a product level.
+
+    Joining on it is much faster than on the three texts. Its low bits hold the level, so that no
+    row offers the same number twice.
+    """
+    return f"if({value} IS NULL, NULL, shiftleft(xxhash64(dataset, {value}), 4) + {position})"

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,25 @@ def formatted_scorecard(scorecard: DataFrame) -> DataFrame:
     )
 
 
+def formatted_item_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The figures of the item tables as text, with one row for each cell.
+
+    Errors and forecast moves are whole numbers, and all other figures percentages.
+    """
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        place = ["portfolio_id", "list_name", "rank", "item"]
+        figures = [c for c, kind in rows.dtypes if kind in ("double", "bigint") and c not in place]
+        if name in ("error_increase_items", "fidelity_items"):
+            as_text = number_text
+        else:
+            as_text = partial(percent_text, grouped=name != "negative_fva_items")
+        texts = rows.withColumns({"list_name": F.lit(name), **{c: as_text(c) for c in figures}})
+        return texts.unpivot(place, figures, "column_name", "text")
+
+    return reduce(DataFrame.union, (cells(name, rows) for name, rows in tables.items()))
+
+
 def formatted_growth_table(outliers: DataFrame, run_date: date) -> DataFrame:
     """The growth table as text: volumes as whole numbers, growth as percentages."""
     is_growth = F.col("measure") == "growth"

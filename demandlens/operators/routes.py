@@ -27,7 +27,7 @@ class Routes:
 
     @classmethod
     def store(cls, pairs: DataFrame, groups: DataFrame, key: Sequence[str]) -> "Routes":
-        """Keep pairs of a key and a portfolio. ``groups`` has the number of ``rows`` of every key."""
+        """Keep pairs of a key and a portfolio. ``groups`` counts the ``rows`` of every key."""
         counted = _fingerprinted(groups, key)
         table, lanes = in_parallel(
             pairs.sparkSession,

@@ -21,7 +21,7 @@ from demandlens.operators.portfolios import rollup_base
 from demandlens.operators.presentation import report_payloads
 from demandlens.operators.series import sum_series
 from demandlens.parallel import in_parallel
-from demandlens.plans.scoring import UP_TO_RUN, ItemScoring
+from demandlens.plans.scoring import ItemScoring
 from demandlens.settings import (
     DEFAULTS,
     FIDELITY_MONTHS,
@@ -179,12 +179,9 @@ class WholeReview(SharedReview):
     So it takes the lead rows from the former and the series from the latter.
     """
 
-    def item_months(self) -> DataFrame:
-        return self._kept("item-months", super().item_months)
-
-    def item_leads(self) -> DataFrame:
-        months = self.item_months().where(UP_TO_RUN.holds())
-        return self._kept("item-leads", lambda: self._leads(months))
+    def _item_sums(self, span: Span) -> DataFrame:
+        sums = self._kept("item-sums", partial(super()._item_sums, SCORED_MONTHS))
+        return month_window(sums, self.run_date, span)
 
     def _tallies(self) -> DataFrame:
         return self._yearly_tallies()

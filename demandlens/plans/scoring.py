@@ -25,7 +25,7 @@ from demandlens.settings import DEFAULTS, LAST_MONTH, LAST_QUARTER, SCORED_MONTH
 from demandlens.sources.workspace import materialize
 
 # Later months count towards an item's volume, but towards none of its other figures.
-UP_TO_RUN = Span(SCORED_MONTHS.first, 0)
+_UP_TO_RUN = Span(SCORED_MONTHS.first, 0)
 
 
 class ItemScoring:
@@ -86,7 +86,7 @@ class ItemScoring:
 
     def item_leads(self) -> DataFrame:
         """Each scored item's latest closed month, with its changes, class and scorecard."""
-        return self._leads(self._item_months(UP_TO_RUN))
+        return self._leads(self._item_months(_UP_TO_RUN))
 
     def quarter_leads(self) -> DataFrame:
         """The lead rows of the last quarter without changes and class, from three months alone."""
@@ -126,12 +126,15 @@ class ItemScoring:
         branded_series = with_scope_figures(scoped_series, self.brand_levels())
         return self._branded().along(branded_series, self._series())
 
-    def _item_months(self, span: Span) -> DataFrame:
+    def _item_sums(self, span: Span) -> DataFrame:
         base = rollup_base(self.scored_rows(span))
         if self.item_cut().compact:
             # The shuffle that the windows will need can then serve the sums too.
             base = base.repartition("portfolio_id")
-        rows = for_each_run(items.sum_item_months(base), self.run_dates, span)
+        return items.sum_item_months(base)
+
+    def _item_months(self, span: Span) -> DataFrame:
+        rows = for_each_run(self._item_sums(span), self.run_dates, span)
         return items.with_accuracy(rows, self.settings)
 
     def _leads(self, item_months: DataFrame) -> DataFrame:

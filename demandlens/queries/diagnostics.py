@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.models import corrections, overrides, seasonality, smoothing
-from demandlens.operators import diagnostics, identity
+from demandlens.operators import diagnostics, identity, sparse_demand
 from demandlens.queries.common import RUN_DATE, read_extracts
 from demandlens.settings import DEFAULTS
 from demandlens.sources.inputs import Inputs
@@ -16,6 +16,25 @@ def abc_xyz_classes(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     return diagnostics.abc_xyz_classes(read_extracts(spark, folder), run_date, DEFAULTS)
 
 
+def demand_pattern_classes(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every selling item classed as smooth, erratic, intermittent or lumpy, or as sold once."""
+    return sparse_demand.demand_pattern_classes(read_extracts(spark, folder), run_date)
+
+
+def forecast_lifecycle_gaps(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Items that are forecast although nobody orders them, or ordered but no longer forecast."""
+    return sparse_demand.forecast_lifecycle_gaps(read_extracts(spark, folder), run_date)
+
+
+def override_value_added(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether raising or lowering the statistical forecast paid off, for small to large changes."""
+    return diagnostics.override_value_added(read_extracts(spark, folder), run_date)
+
+
 def lag_accuracy_ladder(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """How accuracy changes from the statistical forecast through each version of the planners'."""
     return diagnostics.lag_accuracy_ladder(read_extracts(spark, folder), run_date)

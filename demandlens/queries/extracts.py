@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.functions.months import clock_time
 from demandlens.functions.numbers import total
 from demandlens.operators import extracts, warehouse
 from demandlens.operators.periods import calendar_columns
@@ -62,7 +63,7 @@ def late_month_reload(
     inputs = Inputs(spark, folder)
     facts, star = inputs.warehouse_facts, refresh.open_star(inputs)
     store = ExtractStore(spark, new_folder(spark, "extracts"))
-    known_then = F.col("loaded_at") < F.lit(first_pull.isoformat()).cast("timestamp_ntz")
+    known_then = F.col("loaded_at") < clock_time(first_pull.isoformat())
     refresh.reload_late_months(facts.where(known_then), *star, store)
     key = ["dataset", "month"]
     before = store.read().groupBy(*key).agg(total("actual").alias("actual_before"))

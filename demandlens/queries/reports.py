@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandlens.operators import items, presentation
 from demandlens.plans.cycle import MonthlyCycle
 from demandlens.plans.report import Publication
-from demandlens.plans.review import BRAND_SUMMARIES, REPORT_TABLES, SharedReview
+from demandlens.plans.review import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES, SharedReview
 from demandlens.queries.common import RUN_DATE, open_review
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
@@ -20,6 +20,12 @@ def formatted_scorecard(spark: SparkSession, folder: str, run_date: date = RUN_D
     return presentation.formatted_scorecard(items.item_scorecard(leads))
 
 
+def formatted_item_tables(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every figure of the six item tables as the text that reports show."""
+    review = open_review(spark, folder, run_date, SharedReview)
+    return presentation.formatted_item_tables(review.ranked_lists(ITEM_TABLES))
+
+
 def formatted_growth_table(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -9,6 +9,8 @@ from demandlens.functions.months import Span
 SCORED_MONTHS = Span(-12, 12)
 VARIABILITY_MONTHS = Span(-11, 0)
 FIDELITY_MONTHS = Span(0, 6)
+FORWARD_MONTHS = Span(0, 12)
+LAST_TWO_YEARS = Span(-24, -1)
 LAST_YEAR = Span(-12, -1)
 LAST_QUARTER = Span(-3, -1)
 LAST_MONTH = Span(-1, -1)

@@ -77,12 +77,14 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(checked: DataFrame) -> DataFrame:
     """The good lines in the layout of an extract, with ``file_name`` in place of the dataset."""
-    return checked.where(F.col("outcome") == "good").select(
+    typed = checked.where(F.col("outcome") == "good").select(
         "file_name",
         *(empty_as_null(_field(name)).alias(name) for name in LEVELS),
         month_of(_field("sales_date").try_cast("date")).alias("month"),
-        *(finite(_field(name).try_cast("double")).alias(name) for name in NUMBERS),
+        *(_field(name).try_cast("double").alias(name) for name in NUMBERS),
     )
+    # As a step of its own, this parses no number twice and keeps the generated code short.
+    return typed.withColumns({name: finite(name) for name in NUMBERS})
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:

@@ -146,14 +146,19 @@ class Table:
             touched = among(self.partitions_of(rows))
             self.replace(combine(self.read(touched), rows), also=touched, marks=marks)
 
+    def partition_name(self) -> Column:
+        """The partition that a row would be written to, as its values joined by slashes."""
+        values = (value.cast("string") for value in self._partition_by.values())
+        return F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows would be written to."""
-        names = rows.select(self._partition_name()).distinct().collect()
+        names = rows.select(self.partition_name()).distinct().collect()
         return {tuple(name.split("/")) for (name,) in names}
 
     def falls_in(self, partitions: Iterable[Partition]) -> Column:
         """Whether a row belongs to one of the partitions."""
-        return self._partition_name().isin(["/".join(partition) for partition in partitions])
+        return self.partition_name().isin(["/".join(partition) for partition in partitions])
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention policy to remove.
@@ -163,10 +168,6 @@ class Table:
         data, current = self.location / "data", set(self._commit.folders)
         return [f"{data}/{f}" for f in self._find("write=*") if f not in current]
 
-    def _partition_name(self) -> Column:
-        values = (value.cast("string") for value in self._partition_by.values())
-        return F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
-
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write={self._commit.version + 1:08d}-{uuid.uuid4().hex}"
         if self._partition_by:

@@ -12,7 +12,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 
-from demandlens.plans.review import REPORT_TABLES
+from demandlens.plans.review import ITEM_TABLES, REPORT_TABLES
 from demandlens.queries import sql
 from tests.compare import assert_same_rows, fetch, same, stated
 
@@ -51,6 +51,19 @@ def formatted_scorecard(rows, database):
     assert_same_rows(rows, wanted)
 
 
+def formatted_item_tables(rows, database):
+    wanted = []
+    for table in ITEM_TABLES:
+        commas = "" if table == "negative_fva_items" else ","
+        for row in stated(database, table):
+            place = {name: row.pop(name) for name in ("portfolio_id", "rank", "item")}
+            for name in row.keys() - {"brand", "level7", "is_fallback"}:
+                is_share = name.endswith(("_3m", "_acc"))
+                text = percent(row[name], commas=commas) if is_share else shown(row[name])
+                wanted.append(dict(place, list_name=table, column_name=name, text=text))
+    assert_same_rows(rows, wanted)
+
+
 def formatted_growth_table(rows, database):
     wanted = stated(database, "growth_outliers")
     for row in wanted:
@@ -234,6 +247,7 @@ CHECKS = {
     check.__name__: check
     for check in (
         formatted_scorecard,
+        formatted_item_tables,
         formatted_growth_table,
         summary_chart_bars,
         trend_json_records,
