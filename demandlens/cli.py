@@ -34,6 +34,7 @@ Command = Callable[[SparkSession, Namespace], None]
 _OPTIONS = {
     "name": {"choices": list(catalog()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--tables": {"required": True, "help": "folder with the input tables as <name>.parquet"},
+    "--table": {"required": True, "help": "folder of a table that a job or stream wrote"},
     "--output": {"required": True, "help": "folder to write to"},
     "--run-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--first-run": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
@@ -242,6 +243,19 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+@_command("export", "--table", "--output")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy the current rows of a table to a new folder of plain Parquet, for other tools."""
+    Table(spark, args.table).read().write.parquet(args.output)
+
+
+@_command("superseded", "--table")
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table no longer uses. Ask only while nothing writes to it."""
+    for folder in Table(spark, args.table).superseded_folders():
+        print(folder)
+
+
 def _publication(spark: SparkSession, args: Namespace, **served) -> Publication:
     inputs = Inputs(spark, args.tables)
     return Publication(

@@ -53,6 +53,7 @@ class _Commit:
     schema: dict | None = None
     folders: Sequence[str] = ()
     marks: dict = field(default_factory=dict)
+    file_format: str = "parquet"
 
 
 class Table:
@@ -60,7 +61,7 @@ class Table:
 
     ``partition_by`` maps folder names to expressions whose values need no escaping in a path,
     such as dates, numbers and hashes. ``marks`` are small JSON values, such as a job's progress,
-    that are saved in the same step as the rows they describe.
+    that are saved in the same step as the rows they describe. A reader needs only the path.
     """
 
     def __init__(
@@ -73,10 +74,11 @@ class Table:
         self.spark = spark
         self.location = Location(spark, path)
         self._partition_by = dict(partition_by or {})
-        self._format = file_format
-        self._commit = _Commit()
+        self._commit = _Commit(file_format=file_format)
         if commits := self.location.find("commits/*.json"):
-            self._commit = _Commit(**json.loads((self.location / commits[-1]).read_text()))
+            latest = json.loads((self.location / commits[-1]).read_text())
+            self._commit = _Commit(**asdict(self._commit) | latest)
+        self._format = self._commit.file_format
 
     @property
     def exists(self) -> bool:
@@ -100,7 +102,7 @@ class Table:
         schema = StructType.fromJson(self._commit.schema)
         folder_columns = [
             StructField(name, StringType())
-            for name in ("write", *self._partition_by)
+            for name in ("write", *self._layout())
             if name not in schema.names
         ]
         data = self.location / "data"
@@ -168,7 +170,15 @@ class Table:
         data, current = self.location / "data", set(self._commit.folders)
         return [f"{data}/{f}" for f in self._find("write=*") if f not in current]
 
+    def _layout(self) -> list[str]:
+        """The names of the partition folders, as stored if there are any."""
+        if not self._commit.folders:
+            return list(self._partition_by)
+        return [part.partition("=")[0] for part in self._commit.folders[0].split("/")[1:]]
+
     def _write(self, rows: DataFrame) -> list[str]:
+        if list(self._partition_by) != self._layout():
+            raise ValueError(f"the table at {self.location} is partitioned by {self._layout()}")
         folder = f"write={self._commit.version + 1:08d}-{uuid.uuid4().hex}"
         if self._partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones.
@@ -178,14 +188,15 @@ class Table:
         return self._find(folder)
 
     def _find(self, write: str) -> list[str]:
-        pattern = "/".join([write, *(f"{name}=*" for name in self._partition_by)])
+        pattern = "/".join([write, *(f"{name}=*" for name in self._layout())])
         return (self.location / "data").find(pattern)
 
     def _publish(self, folders: list[str], schema: StructType, marks: Mapping | None) -> None:
         if set(folders) & set(self._commit.folders):
             schema = self._widened(schema)
         version = self._commit.version + 1
-        commit = _Commit(version, schema.jsonValue(), folders, {**self.marks, **(marks or {})})
+        marks = {**self.marks, **(marks or {})}
+        commit = _Commit(version, schema.jsonValue(), folders, marks, self._format)
         (self.location / f"commits/{version:08d}.json").publish_text(json.dumps(asdict(commit)))
         self._commit = commit
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from demandlens.queries import sql
 
+_NESTED = (dict, list, tuple)
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table in the folder."""
@@ -36,6 +38,8 @@ def records(rows: DataFrame) -> list[dict]:
 
 def same(found, wanted) -> bool:
     """Equality of nested values that allows for floating-point noise."""
+    if type(found) is type(wanted) and not isinstance(found, _NESTED) and found == wanted:
+        return True
     if isinstance(found, float) and isinstance(wanted, int | float):
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -34,6 +34,18 @@ def test_replace_touches_only_its_partitions(spark, table):
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_table_opened_without_its_layout_offers_no_live_folder_for_removal(spark, table):
+    table.replace(monthly(spark, (-1, 30)))
+    (superseded,) = Table(spark, table.location.path).superseded_folders()
+    assert not any(superseded in name for name in table.read().inputFiles())
+
+
+def test_a_table_cannot_be_written_in_another_layout(spark, table):
+    with pytest.raises(ValueError, match="partitioned by"):
+        Table(spark, table.location.path).append(monthly(spark, (0, 4)))
+    assert values(reopened(table).read(), "amount") == [1, 2, 3]
+
+
 def test_a_reader_keeps_the_version_that_it_opened(spark, table):
     before = table.read()
     table.overwrite(before.withColumn("amount", F.col("amount") * 10))
