@@ -31,8 +31,8 @@ def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataF
     listed = lists.withColumn("listed_value", F.explode("values")).drop("values")
 
     dataset, *levels = portfolios.scope_key
-    series = extracts.select(dataset, *levels).distinct()
-    known = series.unpivot(dataset, levels, "level", "listed_value")
+    combinations = extracts.select(dataset, *levels).distinct()
+    known = combinations.unpivot(dataset, levels, "level", "listed_value")
     # Each distinct value is judged once, however many rows hold it or subscriptions list it.
     values = (
         listed.select(*value_key, F.lit(False).alias("in_data"))
@@ -77,7 +77,8 @@ def portfolio_overlap(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
 
     Rows are never paired. Portfolios with equal lists are reduced to one *scope*, and rows to one
     count for each distinct set of scopes that holds them. Only those sets are expanded, and every
-    pair that they yield is part of the result.
+    pair that they yield is part of the result. So a set of n scopes is gathered only where the
+    result has at least n(n - 1)/2 rows, and its pairs are spread over many tasks.
     """
     definition = F.struct(
         "dataset",

@@ -46,9 +46,10 @@ class ItemCut:
     """Restricts scoped rows or series to the top items, if possible without a shuffle.
 
     The top items of all portfolios are too many to broadcast. But only a *crowded* portfolio, whose
-    ranking is full, leaves any item out, and those few portfolios hold most of the rows.
+    ranking is full, leaves any item out, and those portfolios hold most of the rows.
 
-    The cut is ``compact`` if, in every portfolio, the base rows that pass it fit in one task.
+    ``few_crowded`` says that their top items can be broadcast. The cut is ``compact`` if, in every
+    portfolio, the base rows that pass it fit in one task.
     """
 
     top_items: DataFrame

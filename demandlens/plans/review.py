@@ -174,9 +174,9 @@ class SharedReview(Review):
 
 
 class WholeReview(SharedReview):
-    """A review for whole reports, which need all item months and all years in any case.
+    """A review for whole reports, which keeps all item months for the trend and the lists alike.
 
-    So it takes the lead rows from the former and the series from the latter.
+    Where rows have to be summed by year for the growth table, the series come from those sums too.
     """
 
     def _item_sums(self, span: Span) -> DataFrame:
