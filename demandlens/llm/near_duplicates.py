@@ -235,7 +235,7 @@ def _shingle_sets(width: int, highest: int, texts: pa.Array) -> pa.Array:
     tokens = tokenize(texts, WORDS, fold_case=True)
     shingles, wanted = tokens.ngrams(width)
     wanted[(np.cumsum(tokens.counts) - tokens.counts)[tokens.counts > 0]] = True
-    shingles, owners = shingles[wanted], tokens.owners()[wanted]
+    shingles, owners = shingles[wanted], tokens.owners[wanted]
     is_new = np.diff(owners, prepend=-1) != 0
     for own in np.split(shingles, np.flatnonzero(is_new)):
         own.sort()

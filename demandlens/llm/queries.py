@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.llm.chat import rotate_perspectives
+from demandlens.llm.decontamination import find_contamination
+from demandlens.llm.licenses import known_licenses, scan_licenses
+from demandlens.llm.main_text import extract_main_text
+from demandlens.llm.mixing import plan_curriculum, rotating_schedules
 from demandlens.llm.near_duplicates import near_duplicate_groups
+from demandlens.llm.quality import fit_log_ratios, judge_quality
 from demandlens.llm.repeats import remove_repeats
-from demandlens.llm.rows import or_empty
+from demandlens.llm.rows import listed_in, or_empty
+from demandlens.llm.toxicity import fit_toxicity, score_toxicity
+from demandlens.llm.warc import page_index, read_records, write_pages
+from demandlens.sources.workspace import new_folder
+
+# The pages table does not say when a page was fetched.
+_UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,6 +25,72 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text with a loss mask, once for each participant."""
+    return rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt without the fifth of them that is ``held_out``.
+
+    Labels supply the toxic examples and their share. No text is ever presented as clean.
+    """
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.equal_null(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5, F.lit(0))
+    labels = labels.where(~held_out)
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0
+    model = fit_toxicity(listed_in(docs, labels.where("toxic = 1")), docs.where(~held_out), prior)
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality figures and verdict, trusting those that are labelled as good."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    trusted = listed_in(docs, read_table(spark, folder, "labels").where("quality = 1"))
+    return judge_quality(docs, fit_log_ratios(trusted, docs)).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words come from the benchmark, and from which items."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        F.size("hit_words").cast("bigint").alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What the mix takes of each document and when, in the order of first use."""
+    docs = read_table(spark, folder, "documents")
+    planned = plan_curriculum(docs, rotating_schedules(docs))
+    mix = planned.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return mix.orderBy(F.get("positions", 0).asc_nulls_last(), "source", "doc_id")
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences and licence notices in each document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return scan_licenses(docs, known_licenses(spark)).drop("text")
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages with revisits for repeated payloads, and index what is read back."""
+    archives = new_folder(spark, "archives")
+    write_pages(read_table(spark, folder, "pages"), archives, _UNKNOWN_TIME)
+    return page_index(read_records(spark, archives))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of five-word shingles and its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import hot_key_lanes, salted_join
+from demandlens.operators.joins import hot_key_lanes, lookup_join, measure, salted_join
 from demandlens.sources.workspace import materialize
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -47,6 +47,13 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return pack(docs, doc_key()).join(findings.hint("merge"), "doc", "left")
 
 
+def listed_in(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents whose id occurs among the labels."""
+    ids = labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    (ids,) = measure(ids)
+    return lookup_join(docs.select("doc_id", "text"), ids, ["doc_id"], "left_semi", docs)
+
+
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Continue from a copy in shared storage, and let Spark free the shuffles that made it."""
     settings = rows.sparkSession.conf

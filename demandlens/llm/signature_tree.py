@@ -109,7 +109,8 @@ class SignatureJoin:
         return 100 * overlap >= self.percent * (one.smallest + other.smallest - overlap)
 
     def _already_joined(self, one: Node, other: Node) -> bool:
-        return one.connected and other.connected and self.root(one.member) == self.root(other.member)
+        both_connected = one.connected and other.connected
+        return both_connected and self.root(one.member) == self.root(other.member)
 
     def _leaf(self, member: int) -> Node:
         own, size = self._shared[member], self.sizes[member]

@@ -2,14 +2,16 @@
 
 import string
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # An odd multiplier that spreads bits well: 2**64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -22,17 +24,20 @@ BARE_WORDS = bytes(WORDS[byte] and chr(byte) not in string.punctuation for byte
 WORDS_AND_MARKS = bytes(WORDS[byte] + BARE_WORDS[byte] for byte in range(256))
 
 
-class Tokens(NamedTuple):
+@dataclass
+class Tokens:
     """The tokens of several texts, in order: ``vocabulary[codes]``, ``counts[i]`` for text i."""
 
     vocabulary: pa.Array
     codes: np.ndarray
     counts: np.ndarray
 
+    @cached_property
     def owners(self) -> np.ndarray:
         """For each token, the number of its text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    @cached_property
     def fingerprints(self) -> np.ndarray:
         """For each token, a hash that is the same in every task."""
         return fingerprint(self.vocabulary)[self.codes]
@@ -42,7 +47,7 @@ class Tokens(NamedTuple):
 
         An n-gram is cut short by the end of its text.
         """
-        words = self.fingerprints()
+        words = self.fingerprints
         remaining = np.repeat(np.cumsum(self.counts), self.counts) - np.arange(len(words))
         grams = words.copy()
         for step in range(1, width):
@@ -86,14 +91,14 @@ def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(texts.buffers()[2])[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
-def per_text(measure: Callable[[pa.Array], pa.Array], result_type: str, text: str) -> Column:
+def per_text(measure: Callable[[pa.Array], pa.Array], layout: DataType | str, text: str) -> Column:
     """A column computed from the texts alone, slice by slice. Other columns stay in the JVM."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([measure(part) for part in slices(texts)])
 
     # The mark keeps the optimizer from computing the column a second time for a filter on it.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, layout).asNondeterministic()(text)
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:

@@ -1,8 +1,10 @@
 """Small corpora for the tests. All their words and texts are made up."""
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,13 @@ def with_clashes(table: DataFrame) -> DataFrame:
 
 def assert_clashes_survive(rows: list, *replaced: str) -> None:
     assert all(row[name] == name for row in rows for name in CLASHING if name not in replaced)
+
+
+def assert_as_stated(rows: list, statement: str, folder: str) -> None:
+    """The rows are those that DuckDB finds for the statement over the folder's tables."""
+    database = duckdb.connect()
+    for table in ("documents", "benchmark", "pages"):
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    stated = database.sql(statement)
+    assert list(rows[0].asDict()) == stated.columns
+    assert Counter(rows) == Counter(stated.fetchall())

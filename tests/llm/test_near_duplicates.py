@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandlens.llm import queries
+from demandlens.llm import queries, statements
 from demandlens.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -17,7 +17,7 @@ from demandlens.llm.near_duplicates import (
     similar_pairs,
 )
 from demandlens.llm.signature_tree import SignatureJoin
-from tests.llm.corpus import assert_clashes_survive, documents, edited, prose
+from tests.llm.corpus import assert_as_stated, assert_clashes_survive, documents, edited, prose
 
 ODD_ROWS = [
     (1, "a b c d e f g"),
@@ -161,3 +161,4 @@ def test_the_query_on_the_sample_documents(spark, small_tables):
     found = queries.jaccard_groups(spark, small_tables).collect()
     assert Counter(found) == brute_force(rows)
     assert any(row.doc_id != row.component_id for row in found)
+    assert_as_stated(found, statements.JACCARD_GROUPS, small_tables)

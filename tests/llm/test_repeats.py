@@ -96,7 +96,8 @@ def test_an_empty_table(spark):
 
 
 def test_a_character_that_loses_a_byte_goes_whole(spark):
-    rows = [("aéb😀c", [(2, 3), (5, 6)]), ("é😀", [(0, 2)]), ("éé", [(0, 1), (3, 4)]), (None, [])]
+    rows = [("aéb😀c", [(2, 3), (5, 6)]), ("é😀", [(0, 2)]), ("éé", [(0, 1), (3, 4)])]
+    rows.append((None, []))
     table = spark.createDataFrame(rows, "text string, removed array<struct<first int, end int>>")
     cleaned = table.select(text_without(F.col("text"), F.col("removed")))
     assert [text for (text,) in cleaned.collect()] == ["abc", "😀", "", None]
