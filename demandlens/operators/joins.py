@@ -7,7 +7,7 @@ side is copied into all of them. Every way gives the same rows.
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,9 @@ from demandlens.sources.workspace import materialize
 # Lanes per key when the keys have not been counted. Adaptive execution splits a lane further.
 DEFAULT_LANES = 16
 
+# The most values that are written into a plan as a filter.
+MAX_LISTED_VALUES = 1000
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -62,6 +65,20 @@ def lookup_join(
     return salted_join(rows, lookup.table, keys, how, lanes, match_nulls)
 
 
+def few_values(rows: DataFrame, name: str) -> list | None:
+    """The distinct values of a column, or None if they are too many to list in a plan."""
+    values = [value for (value,) in rows.select(name).distinct().take(MAX_LISTED_VALUES + 1)]
+    return values if len(values) <= MAX_LISTED_VALUES else None
+
+
+def named_in(naming: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A cut to the rows whose key occurs in a table. If its keys are few, it reaches the scan."""
+    if (values := few_values(naming, key)) is not None:
+        return lambda rows: rows.where(F.col(key).isin(values))
+    (named,) = measure(naming.select(key).distinct())
+    return lambda rows: lookup_join(rows, named, [key], "left_semi", count_keys_in=rows)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -97,19 +114,27 @@ def hot_key_lanes(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1
     A key is hot if it would fill more than half an average task, so there are fewer hot keys than
     twice the number of tasks, however large the input is. Each row stands for ``weight`` rows.
     """
+    return lanes_for_joins(rows, [keys], weight)[0]
+
+
+def lanes_for_joins(
+    rows: DataFrame, joins: Sequence[Sequence[str]], weight: Column | int = 1
+) -> list[Column]:
+    """``hot_key_lanes`` for the keys of several joins, all counted in the same pass."""
     tasks = shuffle_partitions(rows.sparkSession)
     size = F.sum(F.lit(weight)).alias("size")
     rows_per_lane = max((rows.agg(size).first().size or 0) / (2 * tasks), 1)
-    key_hash = F.xxhash64(*keys)
-    hot_keys = rows.groupBy(key_hash).agg(size).where(F.col("size") > rows_per_lane)
+    key_hashes = [F.xxhash64(*keys) for keys in joins]
+    offered = rows.select("*", F.posexplode(F.array(*key_hashes)).alias("_join", "_key"))
+    hot_keys = offered.groupBy("_join", "_key").agg(size).where(F.col("size") > rows_per_lane)
 
     # Powers of two keep the expression short: one set lookup for each size.
     by_size = defaultdict(list)
-    for hashed, count in hot_keys.collect():
-        by_size[2 ** math.ceil(math.log2(count / rows_per_lane))].append(hashed)
-    lanes = F.lit(1)
-    for size, hashes in by_size.items():
-        lanes = F.when(key_hash.isin(hashes), size).otherwise(lanes)
+    for join, hashed, count in hot_keys.collect():
+        by_size[join, 2 ** math.ceil(math.log2(count / rows_per_lane))].append(hashed)
+    lanes = [F.lit(1)] * len(joins)
+    for (join, size), hashes in by_size.items():
+        lanes[join] = F.when(key_hashes[join].isin(hashes), size).otherwise(lanes[join])
     return lanes
 
 

@@ -6,43 +6,47 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import hot_key_lanes, salted_join
+from demandlens.operators.joins import few_values, hot_key_lanes, salted_join
 from demandlens.parallel import in_parallel
 from demandlens.sources.workspace import materialize
 
-_FINGERPRINT = ("_key_high", "_key_low")
-
 
 @dataclass(frozen=True)
 class Routes:
     """A stored table that tells, for the rows with each ``key``, the portfolios that they go to.
 
-    The key's texts make up most of a row. So rows are shuffled with a 128-bit hash in their place,
-    and get back from the table only the texts that are used later.
+    The key's texts make up most of a row. So rows are shuffled with a hash in their place, and get
+    back from the table only the texts that are used later. The hashes of all keys are checked
+    first: a row whose hash several keys share also takes its texts along, so matching stays exact.
     """
 
     key: Sequence[str]
+    address: dict[str, Column]
     table: DataFrame
     lanes: Column
 
     @classmethod
     def store(cls, pairs: DataFrame, groups: DataFrame, key: Sequence[str]) -> "Routes":
-        """Keep pairs of a key and a portfolio. ``groups`` counts the ``rows`` of every key."""
-        counted = _fingerprinted(groups, key)
-        table, lanes = in_parallel(
+        """Keep pairs of a key and a portfolio. ``groups`` has every key once, with its ``rows``."""
+        hashed = _fingerprint(key)
+        counted = groups.select(hashed.alias("_hash"), "rows")
+        table, lanes, shared = in_parallel(
             pairs.sparkSession,
-            lambda: materialize(_fingerprinted(pairs, key), "routes"),
-            lambda: hot_key_lanes(counted, _FINGERPRINT, weight=F.col("rows")),
+            lambda: materialize(pairs, "routes"),
+            lambda: hot_key_lanes(counted, ["_hash"], weight=F.col("rows")),
+            lambda: few_values(counted.groupBy("_hash").count().where("count > 1"), "_hash"),
         )
-        return cls(key, table, lanes)
+        is_shared = F.lit(True) if shared is None else hashed.isin(shared)
+        texts = F.when(is_shared, F.to_json(F.array(*key))).otherwise("")
+        return cls(key, {"_hash": hashed, "_texts": texts}, table, lanes)
 
     def follow(self, rows: DataFrame) -> DataFrame:
         """Each row once for every route of its key, with that route's columns."""
-        narrow = _fingerprinted(rows, self.key).drop(*self.key)
-        return salted_join(narrow, self.table, _FINGERPRINT, lanes=self.lanes).drop(*_FINGERPRINT)
+        narrow, table = rows.withColumns(self.address), self.table.withColumns(self.address)
+        routed = salted_join(narrow.drop(*self.key), table, list(self.address), lanes=self.lanes)
+        return routed.drop(*self.address)
 
 
-def _fingerprinted(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _fingerprint(key: Sequence[str]) -> Column:
     # Spark's hashes skip nulls, so they must be told where the nulls are.
-    parts = [*key, *map(F.isnull, key)]
-    return rows.withColumns({half: F.xxhash64(F.lit(half), *parts) for half in _FINGERPRINT})
+    return F.xxhash64(*key, *map(F.isnull, key))
