@@ -51,6 +51,16 @@ def settled(value: Column | str) -> Column:
     return F.rint(column(value) * scale) / scale
 
 
+def settled_sum(value: Column | str) -> Column:
+    """A summed quantity without the noise that the order of its terms leaves in the last digits.
+
+    Sums are ranked, tested and cut to whole units in this form, so that row order decides nothing.
+    Only the fraction is scaled, since scaling a large quantity would itself lose digits.
+    """
+    whole = F.rint(column(value))
+    return whole + F.nanvl(settled(column(value) - whole), F.lit(0.0))
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0 rather than null when it has nothing to add."""
     return F.zeroifnull(F.sum(value))

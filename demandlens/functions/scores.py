@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
-from demandlens.functions.numbers import column, floor_at_zero, ratio, settled
+from demandlens.functions.numbers import column, floor_at_zero, ratio, settled, settled_sum
 from demandlens.settings import Settings
 
 # The two competing forecasts, and the version of each that is scored.
@@ -52,7 +52,7 @@ def blended_volume(run_date: Column | date) -> Column:
 
 def fidelity_gap() -> Column:
     """The whole units by which a row's forecast moved between its last two versions."""
-    return F.floor(F.abs(F.col("l1_df") - F.col("l0_df")))
+    return F.floor(settled_sum(F.abs(F.col("l1_df") - F.col("l0_df"))))
 
 
 def xyz_class(cv: Column | str, settings: Settings) -> Column:

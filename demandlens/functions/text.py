@@ -1,5 +1,7 @@
 """Hand-kept lists, and the text that readers of a report see."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ def empty_as_null(text: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def is_one_of(name: str, texts: Iterable[str]) -> Column:
+    """Like ``isin`` for one or more texts, but without a call to the JVM for each of them."""
+    literals = (f"string(X'{text.encode().hex()}')" for text in texts)
+    return F.expr(f"{name} IN ({', '.join(literals)})")
+
+
 def decoded_path(uri: Column | str) -> Column:
     """A file's URI with its escapes undone. A plus sign stays a plus sign."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -94,6 +94,7 @@ def brand_scorecard(last_month: DataFrame, compact: bool = False) -> DataFrame:
         *BRAND_KEY,
         "actual",
         "l2_df",
+        "df_abs_err",
         "order_share",
         "df_err_share",
         (F.col("df_acc") - F.col("stat_acc")).alias("fva"),

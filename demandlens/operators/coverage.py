@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.numbers import total
 from demandlens.functions.scores import abs_error
-from demandlens.operators.joins import Lookup, lookup_join, measure
+from demandlens.operators.joins import Lookup, lookup_join, measure, salted_join
 from demandlens.operators.portfolios import Portfolios
 from demandlens.sources.workspace import materialize
 
 # Theta sketches of this size count exactly up to 16,384, and beyond with a standard error of 0.8%.
 SKETCH_LOG_SIZE = 14
 
+# The most scopes that are gathered in one array.
+BLOCK_SCOPES = 512
+
 
 def unmatched_scope_values(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     """Listed values that occur nowhere in their dataset, with a spelling that does, if any.
@@ -75,10 +78,10 @@ def uncovered_demand(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
 def portfolio_overlap(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     """The pairs of portfolios that share extract rows, and whether one lies within the other.
 
-    Rows are never paired. Portfolios with equal lists are reduced to one *scope*, and rows to one
-    count for each distinct set of scopes that holds them. Only those sets are expanded, and every
-    pair that they yield is part of the result. So a set of n scopes is gathered only where the
-    result has at least n(n - 1)/2 rows, and its pairs are spread over many tasks.
+    Rows are never paired. Portfolios with equal lists are reduced to one *scope*. The scopes that
+    hold a row are gathered in blocks of bounded size, and rows are reduced to one count for each
+    distinct pair of blocks. Those pairs are spread over many tasks and only then expanded, and
+    every pair of scopes that they yield is part of the result.
     """
     definition = F.struct(
         "dataset",
@@ -95,17 +98,22 @@ def portfolio_overlap(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     scopes = portfolios.among(firsts.select(F.col("scope").alias("portfolio_id")))
 
     matched = scopes.pair(scopes.reusable(scopes.by_scope_key(extracts).count()))
-    holders = scopes.by_scope_key(matched).agg(
+    key = F.struct(*scopes.scope_key).alias("key")
+    block = F.floor(F.col("portfolio_id") / BLOCK_SCOPES).alias("block")
+    holders = matched.groupBy(key, block).agg(
         F.sort_array(F.collect_list("portfolio_id")).alias("scopes"), F.max("count").alias("count")
     )
-    regions = holders.groupBy("scopes").agg(F.sum("count").alias("rows"))
-    tails = regions.select("*", F.posexplode("scopes").alias("position", "scope")).select(
-        "scope", "rows", F.slice("scopes", F.col("position") + 1, F.size("scopes")).alias("tail")
-    )
+    holders = materialize(holders, "scope-blocks")
+    others = holders.selectExpr("key", "block AS other_block", "scopes AS others")
     # A scope is paired with itself too: that gives its size, and the pairs among its own members.
     shared = (
-        tails.hint("rebalance", "scope")
-        .select("scope", "rows", F.explode("tail").alias("other_scope"))
+        salted_join(holders, others, ["key"])
+        .where("block <= other_block")
+        .groupBy("scopes", "others")
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("scope", F.explode("scopes"))
+        .withColumn("other_scope", F.explode("others"))
+        .where("scope <= other_scope")
         .groupBy("scope", "other_scope")
         .agg(F.sum("rows").alias("shared_rows"))
     )

@@ -6,13 +6,23 @@ All take conformed extracts, count missing values as 0 and stay in selling units
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import finite, ratio, row_total, settled, total, totals
+from demandlens.functions.months import Span, month_start
+from demandlens.functions.numbers import (
+    finite,
+    ratio,
+    row_total,
+    settled,
+    settled_sum,
+    total,
+    totals,
+)
 from demandlens.functions.scores import (
     SCORED_FORECASTS,
     abs_error,
+    blended_volume,
     forecast_errors,
     pooled_accuracy,
     relative_bias,
@@ -41,6 +51,9 @@ MEDIUM_OVERRIDE = 0.5
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# An amount of money up to this is rounding noise.
+NEGLIGIBLE_VALUE = 0.0001
+
 
 def abc_xyz_classes(extracts: DataFrame, run_date: date, settings: Settings) -> DataFrame:
     """Class every item by its place in the dataset's order value (ABC) and by variability (XYZ)."""
@@ -51,11 +64,12 @@ def abc_xyz_classes(extracts: DataFrame, run_date: date, settings: Settings) ->
         F.sum("actual_value").alias("order_value"),
         F.try_divide(F.stddev_samp("actual"), F.avg("actual")).alias("cv"),
     )
-    by_value = [F.desc("order_value"), "catalog_number"]
-    ranked = with_running_total(items, ["dataset"], by_value, F.greatest("order_value", F.lit(0.0)))
+    items = items.withColumn("value", settled_sum("order_value"))
+    by_value = [F.desc("value"), "catalog_number"]
+    ranked = with_running_total(items, ["dataset"], by_value, F.greatest("value", F.lit(0.0)))
     share_before = settled(F.try_divide("total_before", "group_total"))
     abc = (
-        F.when(F.col("order_value") <= 0, "C")
+        F.when(F.col("value") <= 0, "C")
         .when(share_before < settings.a_value_share, "A")
         .when(share_before < settings.b_value_share, "B")
         .otherwise("C")
@@ -204,3 +218,46 @@ def approx_error_quantiles(
         F.count("*").alias("row_count"),
         *(quantiles[position].alias(f"p{percent}") for position, percent in enumerate(percents)),
     )
+
+
+def revenue_growth_bridge(extracts: DataFrame, run_date: date) -> DataFrame:
+    """Split each brand's change in value, this year and next, into volume, price and range.
+
+    Closed months count with their orders and later ones with the final forecast. An item that has
+    units in both years adds to the volume and price effects; any other adds to the range effect.
+    """
+    closed = F.col("month") < month_start(run_date)
+    figures = {
+        "units": blended_volume(run_date),
+        "value": F.when(closed, F.col("actual_value")).otherwise(F.col("fcst_df_value")),
+    }
+
+    def comparison(year: int) -> Column:
+        sums = (
+            total(F.when(F.year("month") == year - back, figure)).alias(f"{side}_{name}")
+            for back, side in enumerate(("year", "prior"))
+            for name, figure in figures.items()
+        )
+        present = F.bool_or(F.year("month").between(year - 1, year)).alias("present")
+        return F.struct(F.lit(year).alias("calendar_year"), present, *sums)
+
+    three_years = month_window(extracts, run_date, Span(-11 - run_date.month, 24 - run_date.month))
+    years = F.array(comparison(run_date.year), comparison(run_date.year + 1)).alias("years")
+    items = three_years.groupBy("dataset", "level5", "catalog_number").agg(years)
+    items = items.select("dataset", "level5", F.inline("years")).where("present")
+
+    continues = (settled_sum("prior_units") > 0) & (settled_sum("year_units") > 0)
+    change = F.col("year_value") - F.col("prior_value")
+    by_volume = F.expr("(year_units - prior_units) * try_divide(prior_value, prior_units)")
+    effects = {
+        "volume_effect": total(F.when(continues, by_volume)),
+        "price_effect": total(F.when(continues, change - by_volume)),
+        "range_effect": total(F.when(~continues, change)),
+    }
+    return items.groupBy("dataset", "level5", "calendar_year").agg(
+        *totals(["prior_value", "year_value"]),
+        *(
+            F.when(F.abs(effect) > NEGLIGIBLE_VALUE, effect).otherwise(0.0).alias(name)
+            for name, effect in effects.items()
+        ),
+    )

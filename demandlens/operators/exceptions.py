@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import Span
-from demandlens.functions.numbers import finite, row_total, settled
+from demandlens.functions.numbers import finite, row_total, settled, settled_sum
 from demandlens.functions.scores import bias_direction, fidelity_gap
 from demandlens.operators.brands import BRAND_KEY, named_brands, next_year, with_growth
 from demandlens.operators.joins import salted_join
@@ -19,7 +19,7 @@ from demandlens.operators.periods import pivot_periods, with_month_offset
 from demandlens.operators.portfolios import named_items
 from demandlens.operators.ranking import keep_ranked_keys, top_k, with_rank
 from demandlens.operators.selection import RUN_KEY
-from demandlens.operators.sizes import fits_task
+from demandlens.operators.sizes import fits_task, row_bytes
 from demandlens.settings import FIDELITY_MONTHS, LAST_MONTH, Settings
 from demandlens.sources.workspace import materialize
 
@@ -46,7 +46,7 @@ def growth_outliers(volumes: DataFrame, run_date: date, settings: Settings) -> D
         F.array(table_row("volume"), table_row("growth")).alias("rows"),
     )
     candidates = brands.where(
-        F.col("departure").isNotNull() & (F.col("volume") > settings.growth_min_volume)
+        F.col("departure").isNotNull() & (settled_sum("volume") > settings.growth_min_volume)
     )
     order = [F.desc("departure"), "brand"]
     ranked = top_k(candidates, ["portfolio_id"], order, settings.table_length)
@@ -93,8 +93,9 @@ def error_increase_items(leads: DataFrame, settings: Settings) -> DataFrame:
     list that would not fit the table is cut to its first few.
     """
     run = Window.partitionBy(*RUN_KEY)
-    sizeable = LAST_MONTH.holds() & (F.col("blended") > settings.increase_min_volume)
-    rise = F.when(sizeable & (F.col("df_err_delta") > 0), F.col("df_err_delta"))
+    sizeable = LAST_MONTH.holds() & (settled_sum("blended") > settings.increase_min_volume)
+    change, error = settled_sum("df_err_delta"), settled_sum("last_abs_err")
+    rise = F.when(sizeable & (change > 0), change)
     recent = leads.where(Span(-2, -1).holds()).withColumns(
         {
             "last_abs_err": F.when(LAST_MONTH.holds(), F.col("df_abs_err")),
@@ -105,7 +106,7 @@ def error_increase_items(leads: DataFrame, settings: Settings) -> DataFrame:
     among_largest_rises = rise.isNotNull() & (F.col("rise_rank") <= settings.table_length)
     chosen = recent.where(F.col("is_fallback") | among_largest_rises).withColumns(
         {
-            "rank": F.row_number().over(run.orderBy(F.desc_nulls_last("last_abs_err"), "item")),
+            "rank": F.row_number().over(run.orderBy(F.desc_nulls_last(error), "item")),
             "fits": F.count("*").over(run) <= settings.table_length,
         }
     )
@@ -130,13 +131,14 @@ def fidelity_items(forward_base: DataFrame, run_date: date, settings: Settings)
     # A forecast that did not move adds nothing to its item, and could never be shown.
     rows = materialize(rows.withColumn("moved", row_total(months)).where("moved > 0"), "fidelity")
 
-    items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"), F.count("*").alias("rows"))
+    size = F.sum(row_bytes(rows)).alias("bytes")
+    items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"), size)
     unstable = top_k(items, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
     notable = rows.where(F.col("moved") > settings.fidelity_min_total)
 
     # At a coarse report level, a few items can have any number of descriptions.
-    longest = items.agg(F.max("rows")).first()[0] or 0
-    compact = fits_task(rows.sparkSession, longest * settings.table_length)
+    largest = items.agg(F.max("bytes")).first()[0] or 0
+    compact = fits_task(rows.sparkSession, largest * settings.table_length)
     if compact:
         shown = keep_ranked_keys(notable, unstable, item)
     else:
@@ -153,7 +155,8 @@ def _biased_items(leads: DataFrame, direction: str, settings: Settings) -> DataF
 
 
 def _largest_errors(leads: DataFrame, k: int) -> DataFrame:
-    return top_k(leads, RUN_KEY, [F.desc_nulls_last("df_err_share_3m"), "item"], k)
+    # Errors rank as their shares do, but rounding a small share would invent ties.
+    return top_k(leads, RUN_KEY, [F.desc_nulls_last(settled_sum("df_abs_err_3m")), "item"], k)
 
 
 def _table(ranked: DataFrame, metrics: Sequence[str], *extra: str) -> DataFrame:

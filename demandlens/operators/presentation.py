@@ -1,13 +1,13 @@
 """Results as readers get them: display text, report documents and messages."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.months import month_label, month_start
+from demandlens.functions.months import month_label, month_offset, month_start
 from demandlens.functions.records import json_text, ordered_records, sortable_record
 from demandlens.functions.text import (
     empty_as_null,
@@ -17,7 +17,10 @@ from demandlens.functions.text import (
     scope_label,
 )
 from demandlens.operators.exceptions import growth_years
-from demandlens.settings import Settings
+from demandlens.operators.joins import salted_join
+from demandlens.operators.ranking import top_k
+from demandlens.operators.sizes import DOCUMENT_LIMIT_SETTING, document_limit, row_bytes
+from demandlens.settings import FIDELITY_MONTHS, Settings
 
 TREND_MEMBERS = ("item", "brand", "month", "actual", "fcst_stat", "fcst_df", "l2_df", "l2_stat")
 
@@ -96,6 +99,40 @@ def summary_chart_bars(summaries: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, charts)
 
 
+def exception_month_cells(
+    unstable: DataFrame, risen: DataFrame, fidelity: DataFrame, run_date: date, settings: Settings
+) -> DataFrame:
+    """The cells of the fidelity and error-increase tables under the headings of their months.
+
+    A fidelity table has a column only for the months in which one of its least stable items has a
+    ``fidelity`` row, whether or not that item moved enough to be shown.
+    """
+    items = fidelity.groupBy("portfolio_id", "item").agg(
+        F.sum("fidelity").alias("moved"), F.collect_set(month_offset("month", run_date)).alias("at")
+    )
+    chosen = top_k(items, ["portfolio_id"], [F.desc("moved"), "item"], settings.table_length)
+    offsets = F.sort_array(F.array_distinct(F.flatten(F.collect_list("at")))).alias("offsets")
+    unstable = salted_join(unstable, chosen.groupBy("portfolio_id").agg(offsets), ["portfolio_id"])
+
+    def cells(name: str, rows: DataFrame, offsets: Column, quantity: Column) -> DataFrame:
+        return rows.select("*", F.posexplode(offsets).alias("position", "offset")).select(
+            "portfolio_id",
+            F.lit(name).alias("list_name"),
+            "rank",
+            "item",
+            "level7",
+            (F.col("position") + 1).alias("column_no"),
+            F.add_months(F.lit(month_start(run_date)), "offset").cast("string").alias("heading"),
+            quantity.cast("double").alias("quantity"),
+        )
+
+    moved = F.array(*(f"m{offset}" for offset in FIDELITY_MONTHS.offsets()))[F.col("offset")]
+    error = F.element_at(F.array("prior_abs_err", "last_abs_err"), F.col("offset"))
+    return cells("fidelity_items", unstable, F.col("offsets"), moved).union(
+        cells("error_increase_items", risen, F.lit([-2, -1]), error)
+    )
+
+
 def json_records(sections: Mapping[str, DataFrame]) -> DataFrame:
     """One row per portfolio with each section's rows as an ordered array, in a single shuffle.
 
@@ -131,8 +168,13 @@ def report_payloads(
     tables: Mapping[str, DataFrame],
     run_date: date,
 ) -> DataFrame:
-    """A self-contained ``document`` for each valid subscription, even if its scope is empty."""
-    nested = json_records({"trend": item_months.select("portfolio_id", *TREND_MEMBERS), **tables})
+    """A self-contained ``document`` for each valid subscription, even if its scope is empty.
+
+    Documents are weighed first. None is ever cut short: one too large for a row is an error.
+    """
+    sections = {"trend": item_months.select("portfolio_id", *TREND_MEMBERS), **tables}
+    _check_document_sizes(sections.values())
+    nested = json_records(sections)
 
     def table(name: str) -> Column:
         columns = [column for column in tables[name].columns if column != "portfolio_id"]
@@ -198,5 +240,16 @@ def notification_outbox(
     )
 
 
+def _check_document_sizes(sections: Iterable[DataFrame]) -> None:
+    sizes = (rows.select("portfolio_id", row_bytes(rows).alias("bytes")) for rows in sections)
+    documents = reduce(DataFrame.union, sizes).groupBy("portfolio_id").sum("bytes")
+    limit = document_limit(documents.sparkSession)
+    for portfolio_id, size in documents.where(F.col("sum(bytes)") > limit).take(1):
+        raise ValueError(
+            f"the document of portfolio {portfolio_id} would take {size} bytes; give it a finer"
+            f" report level, or raise {DOCUMENT_LIMIT_SETTING} above {limit}"
+        )
+
+
 def _or_empty(records: str) -> Column:
     return F.coalesce(records, F.array())

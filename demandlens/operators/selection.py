@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import run_months
+from demandlens.functions.numbers import settled_sum
 from demandlens.operators.joins import Lookup, lookup_join
 from demandlens.operators.portfolios import named_items
 from demandlens.operators.ranking import keep_ranked_keys, top_k
 from demandlens.operators.series import scored_volume
 from demandlens.operators.sizes import fits_broadcast, fits_task, row_bytes
+from demandlens.schemas import REVIEWED_MEASURES
 from demandlens.settings import SCORED_MONTHS, Settings
 from demandlens.sources.workspace import materialize
 
@@ -27,18 +29,20 @@ def top_volume_items(
 ) -> DataFrame:
     """For each run and portfolio, the items with the most blended volume in the scored months.
 
-    ``most_base_rows`` is an upper bound on the item's rows in those months after the roll-up.
+    ``most_bytes`` is an upper bound on the size of the item's rolled-up rows in those months.
     """
     runs = (
         F.struct(F.lit(run).alias("run_month"), F.sum(scored_volume(run)).alias("volume"))
         for run in run_months(run_dates)
     )
     most_months = F.least("rows", F.lit(len(SCORED_MONTHS.offsets())))
+    texts = scoped_series.select("franchise", "item", "level5", "level6", "level7")
+    most_bytes = most_months * row_bytes(texts, spare_fields=len(REVIEWED_MEASURES) + 1)
     items = named_items(scoped_series).groupBy(*_ITEM).agg(
-        F.sum(most_months).alias("most_base_rows"), F.array(*runs).alias("runs")
+        F.sum(most_bytes).alias("most_bytes"), F.array(*runs).alias("runs")
     )
-    volumes = items.select(*_ITEM, "most_base_rows", F.inline("runs")).where("volume IS NOT NULL")
-    return top_k(volumes, RUN_KEY, [F.desc("volume"), "item"], settings.scored_items)
+    volumes = items.select(*_ITEM, "most_bytes", F.inline("runs")).where("volume IS NOT NULL")
+    return top_k(volumes, RUN_KEY, [F.desc(settled_sum("volume")), "item"], settings.scored_items)
 
 
 @dataclass(frozen=True)
@@ -66,13 +70,13 @@ class ItemCut:
         ranked = top_volume_items(scoped_series, run_dates, settings).withColumns(
             {
                 "crowded": F.max("rank").over(portfolio) == settings.scored_items,
-                "most_base_rows": F.sum("most_base_rows").over(portfolio),
+                "most_bytes": F.sum("most_bytes").over(portfolio),
             }
         )
         top_items = materialize(ranked, "top-items")
         crowded_bytes, largest = top_items.agg(
             F.sum(F.when(F.col("crowded"), row_bytes(top_items.select(*_ITEM, "crowded")))),
-            F.max("most_base_rows"),
+            F.max("most_bytes"),
         ).first()
         return cls(
             top_items,

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.demandlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-GROUP_LIMIT_SETTING = "spark.demandlens.groupLimitRows"
-DEFAULT_GROUP_LIMIT = 500_000
+GROUP_LIMIT_SETTING = "spark.demandlens.groupLimitBytes"
+DEFAULT_GROUP_LIMIT = 256 * 1024 * 1024
+
+DOCUMENT_LIMIT_SETTING = "spark.demandlens.documentLimitBytes"
+DEFAULT_DOCUMENT_LIMIT = 512 * 1024 * 1024
 
 _FIELD_BYTES = 16
 
@@ -38,9 +41,14 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def fits_task(spark: SparkSession, rows: int) -> bool:
-    """Whether a group of so many rows may be gathered in one task."""
-    return rows <= int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+def fits_task(spark: SparkSession, size: int) -> bool:
+    """Whether a group of so many bytes may be gathered in one task."""
+    return size <= int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+
+
+def document_limit(spark: SparkSession) -> int:
+    """The most bytes of a report document. It has to be one row, so beyond this a job stops."""
+    return int(spark.conf.get(DOCUMENT_LIMIT_SETTING, str(DEFAULT_DOCUMENT_LIMIT)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

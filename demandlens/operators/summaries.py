@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import finite, settled
+from demandlens.functions.numbers import finite, settled, settled_sum
 from demandlens.operators.brands import BRAND_KEY, named_brands, next_year, with_growth
 from demandlens.operators.ranking import top_k
 from demandlens.settings import Settings
@@ -16,12 +16,14 @@ _ENTRY = ("portfolio_id", "rank", "brand")
 def growth_shift_brands(volumes: DataFrame, run_date: date, settings: Settings) -> DataFrame:
     """The largest brands whose growth changes markedly next year, from last year to next."""
     brand = Window.partitionBy(*BRAND_KEY)
-    ahead = {f"next_{n}": next_year(n, run_date).over(brand) for n in ("shift", "volume_share")}
-    shifting = with_growth(named_brands(volumes)).withColumns(ahead).where(
+    ahead = {f"next_{n}": next_year(n, run_date).over(brand) for n in ("shift", "weight")}
+    # This ranks as the share of volume does, which could not be rounded without inventing ties.
+    weighed = volumes.withColumn("weight", F.signum("volume_share") * F.abs(settled_sum("volume")))
+    shifting = with_growth(named_brands(weighed)).withColumns(ahead).where(
         (settled(F.abs("next_shift")) > settings.growth_shift_limit)
         & F.col("calendar_year").between(run_date.year - 1, run_date.year + 1)
     )
-    order = [F.desc_nulls_last("next_volume_share"), F.asc("brand")]
+    order = [F.desc_nulls_last("next_weight"), F.asc("brand")]
     ranked = top_k(shifting, ["portfolio_id"], order, settings.summary_length, ties_share_rank=True)
     return ranked.select(*_ENTRY, "calendar_year", "volume", "growth")
 
@@ -37,7 +39,7 @@ def error_contributor_brands(contribution: DataFrame, settings: Settings) -> Dat
     ranked = top_k(
         contribution.where(settled("contribution_ratio") > 1),
         ["portfolio_id"],
-        [direction("df_err_share"), F.asc_nulls_last("brand")],
+        [direction(settled_sum("df_abs_err_3m")), F.asc_nulls_last("brand")],
         settings.summary_length,
     )
     return ranked.unpivot(list(_ENTRY), ["df_err_share", "order_share"], "measure", "share")
@@ -58,6 +60,6 @@ def under_forecast_brands(scorecard: DataFrame, settings: Settings) -> DataFrame
 def _largest_errors(
     scorecard: DataFrame, qualifies: Column, metric: str, settings: Settings
 ) -> DataFrame:
-    order = [F.desc_nulls_last("df_err_share"), F.asc_nulls_last("brand")]
+    order = [F.desc_nulls_last(settled_sum("df_abs_err")), F.asc_nulls_last("brand")]
     ranked = top_k(scorecard.where(qualifies), ["portfolio_id"], order, settings.summary_length)
     return ranked.select(*_ENTRY, finite(metric).alias(metric), "df_err_share")

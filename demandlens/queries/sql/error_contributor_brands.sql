@@ -2,7 +2,7 @@
 SELECT portfolio_id, rank, brand, measure, share
 FROM (
     SELECT *, CAST(row_number() OVER (
-               PARTITION BY portfolio_id ORDER BY df_err_share, brand NULLS LAST
+               PARTITION BY portfolio_id ORDER BY round(df_err_share, 13), brand NULLS LAST
            ) AS INTEGER) AS rank
     FROM brand_contribution
     WHERE round(contribution_ratio, 9) > 1 OR (order_share = 0 AND df_err_share > 0)

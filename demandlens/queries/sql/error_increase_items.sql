@@ -2,8 +2,10 @@
 WITH risen AS (
     SELECT portfolio_id, item
     FROM item_month_metrics
-    WHERE month = DATE '2024-08-01' AND blended > 50 AND df_err_delta > 0
-    QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY df_err_delta DESC, item) <= 10
+    WHERE month = DATE '2024-08-01' AND round(blended, 9) > 50 AND round(df_err_delta, 9) > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY portfolio_id ORDER BY round(df_err_delta, 9) DESC, item
+    ) <= 10
 ), recent AS (
     SELECT portfolio_id, item, last(brand ORDER BY month) AS brand,
            last(level7 ORDER BY month) AS level7,
@@ -18,7 +20,7 @@ WITH risen AS (
     SELECT *, true FROM recent ANTI JOIN risen USING (portfolio_id)
 )
 SELECT portfolio_id, CAST(row_number() OVER (
-           PARTITION BY portfolio_id ORDER BY last_abs_err DESC NULLS LAST, item
+           PARTITION BY portfolio_id ORDER BY round(last_abs_err, 9) DESC NULLS LAST, item
        ) AS INTEGER) AS rank,
        item, brand, level7, prior_abs_err, last_abs_err, is_fallback
 FROM chosen

@@ -4,7 +4,8 @@ WITH ranked AS (
                PARTITION BY portfolio_id ORDER BY round(abs(shift), 9) DESC, brand
            ) AS INTEGER) AS rank
     FROM brand_year_growth
-    WHERE calendar_year = 2025 AND brand IS NOT NULL AND shift IS NOT NULL AND volume > 300
+    WHERE calendar_year = 2025 AND brand IS NOT NULL AND shift IS NOT NULL
+      AND round(volume, 9) > 300
     QUALIFY rank <= 10
 ), measures AS (
     SELECT * FROM brand_year_growth UNPIVOT INCLUDE NULLS (x FOR measure IN (volume, growth))

@@ -1,7 +1,7 @@
 -- uses: brand_year_growth
 WITH ranked AS (
     SELECT portfolio_id, brand, CAST(row_number() OVER (
-               PARTITION BY portfolio_id ORDER BY volume_share DESC NULLS LAST, brand
+               PARTITION BY portfolio_id ORDER BY round(volume_share, 11) DESC NULLS LAST, brand
            ) AS INTEGER) AS rank
     FROM brand_year_growth
     WHERE calendar_year = 2025 AND brand IS NOT NULL AND round(abs(shift), 9) > 0.09

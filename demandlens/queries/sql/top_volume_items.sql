@@ -1,7 +1,8 @@
 -- uses: portfolio_scope
 SELECT portfolio_id, item,
-       CAST(row_number() OVER (PARTITION BY portfolio_id ORDER BY volume DESC, item) AS INTEGER)
-           AS rank,
+       CAST(row_number() OVER (
+           PARTITION BY portfolio_id ORDER BY round(volume, 9) DESC, item
+       ) AS INTEGER) AS rank,
        volume
 FROM (
     SELECT portfolio_id, item,

@@ -154,7 +154,7 @@ class _Maker(random.Random):
             "level6": self.choice(TEXTS),
             "level7": self.choice(TEXTS),
             "catalog_number": self.choice(TEXTS) if key % 4 == 0 else f"{key:03}",
-            "uom": self.choice([1.0, 1.0, 1.0, 2.0, 0.25, 0.0, None, math.inf]),
+            "uom": self.choice([1.0, 0.1, 1 / 3, 2.0, 0.25, 0.0, None, math.inf]),
         }
 
     def _subscription(self, key: int) -> dict:

@@ -3,14 +3,25 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
-from demandlens.operators import exceptions, portfolios, selection
+from demandlens.operators import exceptions, joins, portfolios, routes, selection
+from demandlens.operators.sizes import DOCUMENT_LIMIT_SETTING, GROUP_LIMIT_SETTING
 from demandlens.parallel import in_parallel
 from demandlens.plans.review import Review, WholeReview
 from demandlens.plans.scoring import ItemScoring
 from demandlens.queries.common import read_review_inputs, read_scopes
 from demandlens.settings import DEFAULTS
-from tests.builders import RUN_DATE, conformed, extract, inputs, month, subscription, values
+from tests.builders import (
+    RUN_DATE,
+    conformed,
+    extract,
+    inputs,
+    month,
+    review,
+    subscription,
+    values,
+)
 from tests.compare import assert_same_rows, records
 
 # So few that most portfolios leave items out, and different runs leave out different ones.
@@ -76,3 +87,49 @@ def test_routes_tell_apart_rows_that_differ_only_in_where_their_null_is(spark_wi
     subscribed = portfolios.Portfolios.from_subscriptions(given.subscriptions)
     scoped = subscribed.assign(conformed(session, rows))
     assert values(scoped, "portfolio_id", "item") == [(1, "A"), (2, "B")]
+
+
+@pytest.mark.parametrize("listed_hashes", [0, 1000])
+def test_routes_are_exact_even_if_all_keys_hash_alike(
+    spark_without_broadcasts, monkeypatch, listed_hashes
+):
+    monkeypatch.setattr(routes, "_fingerprint", lambda _: F.length("dataset").cast("bigint"))
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", listed_hashes)
+    rows = [extract("A", -1, level7=text, actual=n) for n, text in enumerate([None, "", "null"])]
+    rows.append(extract("A", -1, region="South", actual=100))
+    base = review(spark_without_broadcasts, rows).base()
+    assert values(base, "level7", "actual") == [(None, 0), ("", 1), ("null", 2)]
+
+
+def test_texts_that_were_made_to_collide_stay_apart(spark_without_broadcasts):
+    # These descriptions are made up for the test, to have equal hashes.
+    halves = {1: ("0000a0xE", "0D25N60y"), 10: ("00001G00", "X0000av0")}
+    texts = {n: "".join(half + "x" * 24 for half in pair) for n, pair in halves.items()}
+    rows = [extract("A", -1, level7=text, actual=n) for n, text in texts.items()]
+    assert values(review(spark_without_broadcasts, rows).base(), "actual") == [1, 10]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_lists_do_not_depend_on_the_order_in_which_fractions_are_added(spark, step):
+    rows = [extract("F", 0, uom=0.1, l1_df=n) for n in (1, 1, 708)]
+    rows += [extract("A", -1, uom=0.1, l2_df=n, level6="A") for n in (1, 2, 3)]
+    rows += [extract("B", -1, uom=0.1, l2_df=n, level6="B") for n in (3, 2, 1)]
+    given = inputs(spark, subscriptions=[subscription(convert_uom=1)], brand_overrides=[])
+    in_one_task = conformed(spark, rows[::step]).coalesce(1)
+    lists = Review(in_one_task, given.subscriptions, given.brand_overrides, RUN_DATE).ranked_list
+    assert values(lists("fidelity_items"), "item", "m0") == [("F", 71)]
+    assert values(lists("over_forecast_items"), "rank", "item") == [(1, "A"), (2, "B")]
+    assert values(lists("over_forecast_brands"), "rank", "brand") == [(1, "A"), (2, "B")]
+
+
+def test_what_is_gathered_is_weighed_in_bytes(spark):
+    strict = spark.newSession()
+    for setting in (GROUP_LIMIT_SETTING, DOCUMENT_LIMIT_SETTING):
+        strict.conf.set(setting, "5000")
+    brief, wordy = (
+        review(strict, [extract("A", 0, l1_df=99, level7="x" * length)], [subscription(7)])
+        for length in (10, 5000)
+    )
+    assert (brief.item_cut().compact, wordy.item_cut().compact) == (True, False)
+    with pytest.raises(ValueError, match="document of portfolio 7"):
+        wordy.documents(wordy.ranked_lists(["fidelity_items"]))
