@@ -30,6 +30,11 @@ class Location:
         found = (status.getPath().toString() for status in system.globStatus(path) or ())
         return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self.resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         system, path = self.resolve()

@@ -13,6 +13,7 @@ Until that file appears, readers see the table as it was. Nothing is ever remove
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -22,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from demandlens.functions.records import JSON_OPTIONS
 from demandlens.sources.files import Location
-from demandlens.sources.workspace import materialize, scratch_space
+from demandlens.sources.folding import MERGE_AT, Fold, worth_merging
 
 # A partition is the tuple of its values as text, in the order of ``partition_by``.
 Partition = tuple[str, ...]
@@ -54,6 +55,7 @@ class _Commit:
     folders: Sequence[str] = ()
     marks: dict = field(default_factory=dict)
     file_format: str = "parquet"
+    fold: dict | None = None
 
 
 class Table:
@@ -79,6 +81,7 @@ class Table:
             latest = json.loads((self.location / commits[-1]).read_text())
             self._commit = _Commit(**asdict(self._commit) | latest)
         self._format = self._commit.file_format
+        self._fold = self._commit.fold and Fold(**self._commit.fold)
 
     @property
     def exists(self) -> bool:
@@ -99,20 +102,8 @@ class Table:
         """The selected partitions as they are now. Later writes do not change the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        schema = StructType.fromJson(self._commit.schema)
-        folder_columns = [
-            StructField(name, StringType())
-            for name in ("write", *self._layout())
-            if name not in schema.names
-        ]
-        data = self.location / "data"
-        return (
-            self.spark.read.format(self._format)
-            .schema(StructType(schema.fields + folder_columns))
-            .options(basePath=data.path, **_FORMAT_OPTIONS[self._format])
-            .load([f"{data}/{f}" for f in self._commit.folders if select(_partition_of(f))])
-            .select(*schema.names)
-        )
+        stored = self._load(f for f in self._commit.folders if select(_partition_of(f)))
+        return self._fold.rows(stored) if self._fold else stored
 
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
         """Add the rows, leaving every stored file as it is."""
@@ -122,6 +113,8 @@ class Table:
         self, rows: DataFrame, also: Selector = no_partition, marks: Mapping | None = None
     ) -> set[Partition]:
         """Replace and return the partitions that the rows fall in. Empty those in ``also``."""
+        if self._fold:
+            raise ValueError(f"the table at {self.location} belongs to a stream")
         written = self._write(rows)
         filled = {_partition_of(folder) for folder in written}
         replaced = filled.union(filter(also, self.partitions))
@@ -133,20 +126,31 @@ class Table:
         """Make the rows the table's whole content."""
         self.replace(rows, also=every_partition, marks=marks)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        marks: Mapping | None = None,
-    ) -> None:
-        """Rewrite only the partitions that the rows fall in, as ``combine(stored, rows)``."""
-        if not self._partition_by:
-            self.overwrite(combine(self.read(), rows), marks)
-            return
-        with scratch_space(self.spark):
-            rows = materialize(rows, "merged-rows")
-            touched = among(self.partitions_of(rows))
-            self.replace(combine(self.read(touched), rows), also=touched, marks=marks)
+    def check_fold(self, fold: Fold) -> None:
+        """Raise unless the table is new, or has so far been fed additions of this kind."""
+        if self.exists and not (self._fold and list(self._fold.sums) == list(fold.sums)):
+            raise ValueError(f"the table at {self.location} was written by another kind of job")
+
+    def add(self, additions: DataFrame, fold: Fold, marks: Mapping | None = None) -> None:
+        """Append changes, which readers get folded into the rows. No stored row is read for it."""
+        self.check_fold(fold)
+        self._fold = fold
+        self.append(fold.combine(additions), marks)
+        self.compact()
+
+    def compact(self) -> None:
+        """Merge the small folders that many appends left in a partition. No row changes."""
+        by_partition, due = defaultdict(list), set()
+        for folder in self._commit.folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) >= MERGE_AT:
+                sizes = [(self.location / f"data/{folder}").size() for folder in folders]
+                due.update(folders[len(folders) - worth_merging(sizes) :])
+        if due:
+            rows = self._fold.combine(self._load(due)) if self._fold else self._load(due)
+            kept = [folder for folder in self._commit.folders if folder not in due]
+            self._publish([*kept, *self._write(rows)], rows.schema, None)
 
     def partition_name(self) -> Column:
         """The partition that a row would be written to, as its values joined by slashes."""
@@ -170,6 +174,22 @@ class Table:
         data, current = self.location / "data", set(self._commit.folders)
         return [f"{data}/{f}" for f in self._find("write=*") if f not in current]
 
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._commit.schema)
+        folder_columns = [
+            StructField(name, StringType())
+            for name in ("write", *self._layout())
+            if name not in schema.names
+        ]
+        data = self.location / "data"
+        return (
+            self.spark.read.format(self._format)
+            .schema(StructType(schema.fields + folder_columns))
+            .options(basePath=data.path, **_FORMAT_OPTIONS[self._format])
+            .load([f"{data}/{folder}" for folder in folders])
+            .select(*schema.names)
+        )
+
     def _layout(self) -> list[str]:
         """The names of the partition folders, as stored if there are any."""
         if not self._commit.folders:
@@ -196,7 +216,8 @@ class Table:
             schema = self._widened(schema)
         version = self._commit.version + 1
         marks = {**self.marks, **(marks or {})}
-        commit = _Commit(version, schema.jsonValue(), folders, marks, self._format)
+        fold = self._fold and asdict(self._fold)
+        commit = _Commit(version, schema.jsonValue(), folders, marks, self._format, fold)
         (self.location / f"commits/{version:08d}.json").publish_text(json.dumps(asdict(commit)))
         self._commit = commit
 

@@ -41,12 +41,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
+def scratch_space(spark: SparkSession) -> Iterator[Location]:
     """Gather what the block materializes in a new folder, and remove that folder afterwards."""
     own_folder = Location(spark, new_folder(spark, "scratch"))
     token = _scratch.set(own_folder.path)
     try:
-        yield
+        yield own_folder
     finally:
         _scratch.reset(token)
         system, path = own_folder.resolve()

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from demandlens.functions.months import month_of
-from demandlens.functions.numbers import totals
+from demandlens.functions.months import clock_time
+from demandlens.operators.joins import named_in
 from demandlens.operators.usage import SESSION_GAP, daily_usage, merge_sessions, session_pieces
 from demandlens.plans.loads import append_usage, open_usage_log, unlogged_events
+from demandlens.sources.folding import REVISIONS, Fold, revision
 from demandlens.sources.stores import monthly_table
-from demandlens.sources.table import Partition, Table
+from demandlens.sources.table import Table
 from demandlens.sources.workspace import materialize
-from demandlens.streaming.runner import LAST_BATCH, add_batch, feed, is_applied
+from demandlens.streaming.runner import add_batch, feed
 
 
 def open_daily_usage(spark: SparkSession, path: str) -> Table:
@@ -41,15 +42,8 @@ def stream_daily_usage(
     interactions: DataFrame, table: Table, every: str | None = None
 ) -> StreamingQuery:
     """Keep the clicks and copies of each day, report and section current."""
-
-    def total_up(counts: DataFrame) -> DataFrame:
-        days = counts.groupBy("event_day", "title", "section_name")
-        return days.agg(*totals(["click_count", "copy_count"]))
-
-    def count(events: DataFrame, batch_id: int) -> None:
-        add_batch(table, daily_usage(events), total_up, batch_id)
-
-    return _feed_new_events(interactions, table, count, every)
+    counts = Fold(["click_count", "copy_count"])
+    return _feed_new_events(interactions, table, daily_usage, counts, every)
 
 
 def stream_usage_sessions(
@@ -57,37 +51,39 @@ def stream_usage_sessions(
 ) -> StreamingQuery:
     """Keep each report's review sessions current. A late event may extend or join sessions.
 
-    A session that ended more than the gap before a batch's earliest event cannot change, so
-    earlier months of the table are neither read nor rewritten.
+    Only the sessions of a batch's own titles that come within the gap of its events can change.
+    No others are read, and only those that did change are written.
     """
 
-    def extend(events: DataFrame, batch_id: int) -> None:
-        reach = events.agg(month_of(F.min("ts") - F.lit(SESSION_GAP))).first()[0]
-
-        def in_reach(partition: Partition) -> bool:
-            return reach is not None and partition[0] >= reach.isoformat()
-
+    def changes(events: DataFrame) -> DataFrame:
         pieces = session_pieces(events)
-        if table.exists:
-            pieces = pieces.unionByName(table.read(in_reach))
-        table.replace(merge_sessions(pieces), also=in_reach, marks={LAST_BATCH: batch_id})
+        if not table.exists:
+            return revision(None, merge_sessions(pieces))
+        reach = (F.min("ts") - F.lit(SESSION_GAP), F.max("ts") + F.lit(SESSION_GAP))
+        first, last = events.agg(*(end.cast("string") for end in reach)).first()
+        recent = table.read(lambda partition: first is not None and partition[0] >= first[:7])
+        near = named_in(events, "title")(recent).where(F.col("session_end") >= clock_time(first))
+        near = near.where(F.col("session_start") <= clock_time(last))
+        return revision(near, merge_sessions(pieces.unionByName(near)))
 
-    return _feed_new_events(interactions, table, extend, every)
+    return _feed_new_events(interactions, table, changes, REVISIONS, every)
 
 
 def _feed_new_events(
     interactions: DataFrame,
     table: Table,
-    apply: Callable[[DataFrame, int], None],
+    additions: Callable[[DataFrame], DataFrame],
+    fold: Fold,
     every: str | None,
 ) -> StreamingQuery:
+    table.check_fold(fold)
     seen = open_usage_log(table.spark, (table.location / "seen").path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         events = materialize(unlogged_events(batch, seen), "new-events")
         # In this order, a stop between the two writes repeats the batch with the same events.
-        if not is_applied(table, batch_id):
-            apply(events, batch_id)
+        add_batch(table, additions(events), fold, batch_id)
         seen.append(events.select("event_id", "ts"))
+        seen.compact()
 
     return feed(interactions, table, on_batch, every)
