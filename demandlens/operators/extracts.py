@@ -1,6 +1,7 @@
 """Cleaning, selecting, summing and profiling demand extracts."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
@@ -8,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import Span, month_of
-from demandlens.functions.numbers import finite, totals
-from demandlens.operators.joins import lookup_join, measure
+from demandlens.functions.numbers import any_of, finite, totals
+from demandlens.functions.text import is_one_of
+from demandlens.operators.joins import MAX_LISTED_VALUES
 from demandlens.operators.periods import month_window, with_month_offset
+from demandlens.operators.ranking import top_k
+from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.schemas import NUMBERS
 
-MAX_LISTED_DATASETS = 1000
-
 
 def conform(rows: DataFrame) -> DataFrame:
     """Add ``month``, and turn NaN and infinite values of any extract number into null.
@@ -26,12 +28,30 @@ def conform(rows: DataFrame) -> DataFrame:
 
 
 def subscribed_rows(extracts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The rows of the datasets that subscriptions name, as a filter on the scan if they are few."""
-    named = subscriptions.select("dataset").distinct()
-    listed = [row.dataset for row in named.take(MAX_LISTED_DATASETS + 1)]
-    if len(listed) <= MAX_LISTED_DATASETS:
-        return extracts.where(F.col("dataset").isin(listed))
-    return lookup_join(extracts, *measure(named), ["dataset"], "left_semi", count_keys_in=extracts)
+    """The extracts without rows that no subscription can have in scope, by filters on the scan.
+
+    Datasets, locations and products are each filtered if the subscriptions list few enough of
+    them. So a run for a few portfolios reads little more than their rows. A side with too many
+    values is left to the join that assigns rows to portfolios, which is exact in any case.
+    """
+
+    def listed(side: str, level: Column | str, values: Column | str) -> DataFrame:
+        return valid.select(F.lit(side), level, F.explode(values)).toDF("side", "level", "value")
+
+    valid = valid_subscriptions(parse_subscriptions(subscriptions))
+    wanted = (
+        listed("dataset", F.lit("dataset"), F.array("dataset"))
+        .union(listed("location", "location_level", "location_values"))
+        .union(listed("product", "product_level", "product_values"))
+    )
+    first_few = top_k(wanted.distinct(), ["side"], ["level", "value"], MAX_LISTED_VALUES + 1)
+    sides = defaultdict(lambda: defaultdict(list))
+    for side, level, value, _ in first_few.collect():
+        sides[side][level].append(value)
+    for levels in sides.values():
+        if sum(map(len, levels.values())) <= MAX_LISTED_VALUES:
+            extracts = extracts.where(any_of(is_one_of(*listing) for listing in levels.items()))
+    return extracts
 
 
 def monthly_cells(

@@ -27,7 +27,8 @@ def usage_events(interactions: DataFrame) -> DataFrame:
         BRAND_SECTION
     )
     logged = interactions.where((kind == "copy") | ((kind == "click") & opens_item))
-    return logged.select(*LOG_COLUMNS).dropDuplicates(["event_id"])
+    # Copies of an event have the same time. Naming it lets filters on time reach the scan.
+    return logged.select(*LOG_COLUMNS).dropDuplicates(["event_id", "ts"])
 
 
 def event_counts() -> list[Column]:

@@ -1,10 +1,11 @@
 """What the queries start from."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.operators.extracts import conform
+from demandlens.operators.joins import named_in
 from demandlens.operators.portfolios import Portfolios
 from demandlens.parallel import in_parallel
 from demandlens.plans.review import Review
@@ -13,6 +14,9 @@ from demandlens.sources.inputs import Inputs
 # The run date of a query that is not given one. Nothing in the library reads it from the clock.
 RUN_DATE = date(2024, 9, 16)
 
+# The time of that run's first pull from the warehouse. Facts loaded since then are late.
+FIRST_PULL = datetime(2024, 9, 3)
+
 
 def read_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's demand extracts, conformed."""
@@ -30,9 +34,10 @@ def read_scopes(spark: SparkSession, folder: str) -> tuple[DataFrame, Portfolios
 
 
 def read_review_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The folder's conformed extracts, subscriptions and brand overrides."""
+    """The folder's conformed extracts as far as subscribed, subscriptions and brand overrides."""
     inputs = Inputs(spark, folder).check("demand_extracts", "subscriptions", "brand_overrides")
-    return conform(inputs.demand_extracts), inputs.subscriptions, inputs.brand_overrides
+    subscribed = named_in(inputs.subscriptions, "dataset")(inputs.demand_extracts)
+    return conform(subscribed), inputs.subscriptions, inputs.brand_overrides
 
 
 def open_review(

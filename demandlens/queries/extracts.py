@@ -11,7 +11,7 @@ from demandlens.operators import extracts, warehouse
 from demandlens.operators.periods import calendar_columns
 from demandlens.plans import refresh
 from demandlens.plans.loads import CsvLoad, load_csv_extracts
-from demandlens.queries.common import RUN_DATE, read_extracts
+from demandlens.queries.common import FIRST_PULL, RUN_DATE, read_extracts
 from demandlens.schemas import EXTRACT_COLUMNS, LEVELS, NUMBERS, STAR_KEYS
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.stores import ExtractStore
@@ -57,7 +57,7 @@ def extract_refresh_job(spark: SparkSession, folder: str, run_date: date = RUN_D
 
 
 def late_month_reload(
-    spark: SparkSession, folder: str, first_pull: datetime = datetime(2024, 9, 3)
+    spark: SparkSession, folder: str, first_pull: datetime = FIRST_PULL
 ) -> DataFrame:
     """Each dataset and month of a store pulled at some time, before and after it catches up."""
     inputs = Inputs(spark, folder)

@@ -1,8 +1,9 @@
 """The tables that the jobs keep, and how each is partitioned."""
 
+import hashlib
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
@@ -11,8 +12,8 @@ from demandlens.schemas import EXTRACT_COLUMNS
 from demandlens.sources.files import Location
 from demandlens.sources.table import Selector, Table, among, every_partition
 
-# Documents per bucket, as long as that does not make too many folders.
-BUCKET_SIZE = 32
+# Portfolios with consecutive ids share a bucket. After the last bucket, the first is used again.
+BUCKET_SIZE = 64
 MAX_BUCKETS = 4096
 
 
@@ -21,6 +22,17 @@ def monthly_table(spark: SparkSession, path: str, dated_by: str = "month") -> Ta
     return Table(spark, path, {"month": month_of(dated_by)})
 
 
+def portfolio_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+    """A table in buckets of portfolios, so that one of them is quick to find and to replace."""
+    return Table(spark, path, {"bucket": _bucket()}, file_format)
+
+
+def buckets_of(portfolios: DataFrame) -> Selector:
+    """Select the buckets that the ``portfolio_id`` values of a table fall in."""
+    buckets = portfolios.select(_bucket()).distinct().collect()
+    return among((str(bucket),) for (bucket,) in buckets)
+
+
 def replace_portfolios(
     table: Table, rows: DataFrame, portfolios: Lookup, within: Selector = every_partition, **marks
 ) -> None:
@@ -46,6 +58,11 @@ class ExtractStore(Table):
         self._dataset_key = F.md5("dataset")
         super().__init__(spark, path, {"dataset_key": self._dataset_key, "month": F.col("month")})
 
+    def dataset(self, name: str) -> Selector:
+        """Select one dataset."""
+        key = hashlib.md5(name.encode(), usedforsecurity=False).hexdigest()
+        return lambda partition: partition[0] == key
+
     def datasets_named_in(self, naming: DataFrame) -> Selector:
         """Select the stored datasets that occur in the ``dataset`` column of another table."""
         stored = list({key for key, _ in self.partitions})
@@ -64,10 +81,7 @@ class ExtractStore(Table):
 
 
 class DocumentStore:
-    """Report documents as JSON lines, in buckets by portfolio so that one is quick to find.
-
-    The first write chooses the number of buckets to suit the number of portfolios.
-    """
+    """Report documents as JSON lines, in buckets by portfolio."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -75,27 +89,19 @@ class DocumentStore:
 
     def read(self) -> DataFrame:
         """All documents, with their ``portfolio_id``."""
-        return self._table(self._buckets()).read()
+        return self._table().read()
 
     def document(self, portfolio_id: int) -> DataFrame:
         """One portfolio's document, read from its bucket alone."""
-        buckets = self._buckets() or 1
-        own_bucket = self._table(buckets).read(lambda part: int(part[0]) == portfolio_id % buckets)
-        return own_bucket.where(F.col("portfolio_id") == portfolio_id)
+        own_bucket = among([(str(portfolio_id // BUCKET_SIZE % MAX_BUCKETS),)])
+        return self._table().read(own_bucket).where(F.col("portfolio_id") == portfolio_id)
 
     def publish(self, documents: DataFrame, served: Lookup) -> None:
         """Replace the documents of the served portfolios."""
-        buckets = self._buckets() or min(served.table.count() // BUCKET_SIZE + 1, MAX_BUCKETS)
-        table = self._table(buckets)
-        touched = among(table.partitions_of(served.table)) if table.exists else every_partition
-        replace_portfolios(table, documents, served, touched, buckets=buckets)
-
-    def _buckets(self) -> int | None:
-        return Table(self.spark, self.path).marks.get("buckets")
+        replace_portfolios(self._table(), documents, served, buckets_of(served.table))
 
-    def _table(self, buckets: int | None) -> Table:
-        bucket = F.pmod("portfolio_id", F.lit(buckets))
-        return Table(self.spark, self.path, {"bucket": bucket}, "json")
+    def _table(self) -> Table:
+        return portfolio_table(self.spark, self.path, "json")
 
 
 class ReviewFolder:
@@ -106,8 +112,12 @@ class ReviewFolder:
 
     def table(self, name: str) -> Table:
         """The table of one result, such as 'negative_fva_items' or 'outbox'."""
-        return Table(self.location.spark, (self.location / name).path)
+        return portfolio_table(self.location.spark, (self.location / name).path)
 
     def documents(self) -> DocumentStore:
         """The report documents."""
         return DocumentStore(self.location.spark, (self.location / "report_documents").path)
+
+
+def _bucket() -> Column:
+    return F.expr(f"pmod(coalesce(portfolio_id, 0), {BUCKET_SIZE * MAX_BUCKETS}) div {BUCKET_SIZE}")

@@ -86,6 +86,15 @@ def test_reload_rewrites_only_touched_months_and_then_nothing(spark, tmp_path):
     assert refresh.reload_late_months(facts, *star, store) == set()
 
 
+def test_a_fact_that_turns_up_with_the_stamp_of_the_mark_is_reloaded(spark, tmp_path):
+    given = inputs(spark, **STAR, warehouse_facts=[fact(-3, 10), fact(-3, 5)])
+    facts, star = given.warehouse_facts, refresh.open_star(given)
+    store = ExtractStore(spark, str(tmp_path))
+    for known in (facts.where("actual > 5"), facts):
+        refresh.reload_late_months(known, *star, store)
+    assert stored(store) == [("main", month(-3), 15)]
+
+
 def test_history_replaces_only_the_runs_own_slices(spark, tmp_path):
     valid, emptied, invalid, unknown = 1, 2, 3, 4
     given = inputs(
@@ -137,6 +146,18 @@ def test_backfill_completes_only_the_missing_months(spark, tmp_path):
     assert_same_rows(redone, whole)
 
 
+def test_a_stopped_backfill_does_not_hold_back_another_range(spark, tmp_path):
+    def backfill(orders, last_run):
+        rows = [extract("A", offset, actual=orders) for offset in (-2, -1)]
+        tables = {"demand_extracts": rows, "brand_overrides": [], "subscriptions": [subscription()]}
+        given = inputs(spark, **tables)
+        return history.backfill_history(given, month(-1), last_run, str(tmp_path), runs_per_step=1)
+
+    with stopped_before_commit(tmp_path, after=1):
+        backfill(5, RUN_DATE)
+    assert values(backfill(99, month(-1)).read(), "actual") == [99]
+
+
 def test_one_portfolio_can_be_published_again_without_the_others(spark, tmp_path):
     def publish(subscriptions, **served):
         given = inputs(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from demandlens.operators.joins import measure
 from demandlens.parallel import in_parallel
 from demandlens.sources import workspace
+from demandlens.sources.folding import MERGE_AT, Fold, worth_merging
 from demandlens.sources.stores import DocumentStore, monthly_table
 from demandlens.sources.table import Table, among, no_partition
 from tests.builders import frame, month, values
@@ -72,13 +73,12 @@ def test_old_files_are_read_with_the_widened_schema(spark, table):
     assert values(reopened(table).read(), "amount", "note")[:2] == [(0.5, "new"), (1.0, None)]
 
 
-def test_merge_reads_only_touched_partitions_including_the_null_one(spark, table):
-    def add(stored, new):
-        return stored.union(new).groupBy("month").agg(F.sum("amount").cast("int").alias("amount"))
-
-    untouched = {name for name in table.read().inputFiles() if str(month(-1)) not in name}
+def test_additions_reach_their_partitions_including_the_null_one(spark, tmp_path):
+    table, sums = monthly_table(spark, str(tmp_path)), Fold(["amount"])
+    table.add(monthly(spark, (-3, 1), (-2, 2), (-1, 3)), sums)
+    untouched = set(table.read().inputFiles())
     for _ in range(2):
-        table.merge(frame(spark, "month date, amount int", [(month(-1), 10), (None, 7)]), add)
+        table.add(frame(spark, "month date, amount int", [(month(-1), 10), (None, 7)]), sums)
     assert values(table.read(), "amount") == [1, 2, 14, 23]
     assert untouched <= set(table.read().inputFiles())
 
@@ -96,11 +96,39 @@ def test_reading_an_unwritten_table_fails(spark, tmp_path):
         Table(spark, str(tmp_path)).read()
 
 
+def test_additions_are_folded_and_compacted_without_touching_a_large_base(spark, tmp_path):
+    table, fold = monthly_table(spark, str(tmp_path)), Fold(["amount"], {"twice": "2 * amount"})
+
+    def add(keys: int) -> None:
+        rows = spark.range(keys).select(F.lit(month(0)), F.md5(F.bin("id")), F.lit(1))
+        table.add(rows.toDF("month", "key", "amount"), fold)
+
+    add(5000)
+    base = set(table.read().inputFiles())
+    for _ in range(MERGE_AT):
+        add(1)
+    files = set(reopened(table).read().inputFiles())
+    assert base < files and len(files - base) == 1
+    assert values(reopened(table).read(), "twice") == [2] * 4999 + [2 * (MERGE_AT + 1)]
+
+
+def test_merging_keeps_both_folders_and_rewrites_logarithmic():
+    sizes, rewritten = [], 0
+    for _ in range(10_000):
+        sizes.append(1)
+        if count := worth_merging(sizes):
+            sizes[-count:] = [sum(sizes[-count:])]
+            rewritten += sizes[-1]
+        assert len(sizes) <= MERGE_AT + 14
+    assert rewritten <= 14 * 10_000
+
+
 def test_a_document_is_replaced_and_found_in_its_own_bucket(spark, tmp_path):
     def publish(ids, text):
         documents = frame(spark, "portfolio_id long, document string", [(n, text) for n in ids])
         DocumentStore(spark, str(tmp_path)).publish(documents, *measure(documents.drop("document")))
 
+    publish([1], "alone")
     publish(range(-100, 100), "first")
     publish([-7], "second")
     store = DocumentStore(spark, str(tmp_path))
