@@ -12,10 +12,10 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from demandlens import schemas
-from demandlens.operators.extracts import conform
 from demandlens.operators.portfolios import Portfolios
 from demandlens.operators.warehouse import standard_range
-from demandlens.plans import history, loads, refresh
+from demandlens.plans import history, intake, loads, refresh
+from demandlens.plans.correction import correct_reports
 from demandlens.plans.cycle import STAGES, MonthlyCycle
 from demandlens.plans.report import Publication
 from demandlens.queries import catalog
@@ -23,9 +23,10 @@ from demandlens.session import cluster_session, local_session
 from demandlens.settings import DEFAULTS, Settings
 from demandlens.sources import database
 from demandlens.sources.csv_extracts import read_csv_lines
-from demandlens.sources.inputs import Inputs, read_extract_files, read_subscription_sheets
+from demandlens.sources.inputs import Inputs, read_subscription_sheets
 from demandlens.sources.stores import ExtractStore, monthly_table
 from demandlens.sources.table import Table
+from demandlens.sources.workspace import scratch_space
 from demandlens.streaming import demand, usage
 from demandlens.streaming.runner import read_inbox
 
@@ -44,11 +45,12 @@ _OPTIONS = {
     "--portfolios": {"type": int, "nargs": "+", "metavar": "ID", "help": "serve only these"},
     "--sheets": {"nargs": "+", "metavar": "NAME", "help": "serve only these subscription sheets"},
     "--files": {"required": True, "help": "file, folder or glob pattern"},
+    "--dataset": {"required": True, "help": "the name under which a delivery is stored"},
     "--names": {
         "type": lambda path: tomllib.loads(Path(path).read_text(encoding="utf-8")),
-        "default": {},
+        "default": schemas.SOURCE_NAMES,
         "metavar": "FILE.toml",
-        "help": "the files' own name for each column that differs, e.g. actual = 'Orders'",
+        "help": "other headings than the planning system's, e.g. actual = 'Orders'",
     },
     "--connection": {
         "required": True,
@@ -67,6 +69,7 @@ _OPTIONS = {
     },
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet in place of showing it"},
 }
+_REVIEW_OPTIONS = ("--tables", "--output", "--run-date", "--store", "--settings")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -119,8 +122,7 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
 @_command("import-extracts", "--files", "--names", "--output")
 def _import_extracts(spark: SparkSession, args: Namespace) -> None:
     """Put extracts kept as <dataset>.parquet into the extract store, replacing those datasets."""
-    extracts = conform(read_extract_files(spark, args.files, args.names))
-    ExtractStore(spark, args.output).write_datasets(extracts)
+    intake.import_extracts(spark, args.files, args.output, args.names)
 
 
 @_command("refresh", "--tables", "--output", "--run-date")
@@ -149,6 +151,30 @@ def _distribute(spark: SparkSession, args: Namespace) -> None:
     _publication(spark, args, sheets=args.sheets).distribute()
 
 
+@_command("review-sheets", "--files", *_REVIEW_OPTIONS)
+def _review_sheets(spark: SparkSession, args: Namespace) -> None:
+    """Go from subscription sheets saved as CSV to reports and outbox."""
+    inputs = Inputs(spark, args.tables)
+    intake.review_sheets(inputs, args.files, args.run_date, args.output, args.store, args.settings)
+
+
+@_command("review-delivery", "--files", "--dataset", *_REVIEW_OPTIONS)
+def _review_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Store a delivery of CSV extracts as one dataset, and review it for every portfolio."""
+    inputs, places = Inputs(spark, args.tables), (_store_path(args), args.output)
+    with scratch_space(spark):
+        lines = read_csv_lines(spark, args.files)
+        intake.review_delivery(inputs, lines, args.dataset, args.run_date, *places, args.settings)
+
+
+@_command("correct", *_REVIEW_OPTIONS)
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Reload late postings, and republish only the portfolios that they reach."""
+    inputs, places = Inputs(spark, args.tables), (_store_path(args), args.output)
+    published = correct_reports(inputs, args.run_date, *places, args.settings)
+    print("Portfolios published:", published.count())
+
+
 @_command("history", "--tables", "--output", "--run-date", "--store", "--settings")
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Merge the last closed month's item metrics into the history."""
@@ -186,10 +212,10 @@ def _load_usage(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-extracts", "--inbox", "--tables", "--output", "--every")
 def _stream_extracts(spark: SparkSession, args: Namespace) -> None:
-    """Keep an extract store current from arriving warehouse facts."""
+    """Keep a table of all extracts current from arriving warehouse facts."""
     facts = read_inbox(spark, args.inbox, schemas.WAREHOUSE_FACTS)
-    star, store = refresh.open_star(Inputs(spark, args.tables)), ExtractStore(spark, args.output)
-    demand.stream_extracts(facts, *star, store, args.every).awaitTermination()
+    star, table = refresh.open_star(Inputs(spark, args.tables)), ExtractStore(spark, args.output)
+    demand.stream_extracts(facts, *star, table, args.every).awaitTermination()
 
 
 @_command("stream-totals", "--inbox", "--tables", "--output", "--run-date", "--every")
@@ -256,6 +282,10 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _store_path(args: Namespace) -> str:
+    return args.store or f"{args.output}/extracts"
+
+
 def _publication(spark: SparkSession, args: Namespace, **served) -> Publication:
     inputs = Inputs(spark, args.tables)
     return Publication(

@@ -19,6 +19,7 @@ def parse_subscriptions(subscriptions: DataFrame) -> DataFrame:
         .when(_unknown(item_level, PRODUCT_LEVELS), "bad_report_level")
         .when(empty_as_null("locations").isNull(), "no_locations")
         .when(empty_as_null("products").isNull(), "no_products")
+        .otherwise(F.col("problem") if "problem" in subscriptions.columns else None)
     )
     return subscriptions.withColumns(
         {

@@ -100,3 +100,8 @@ def harmful_override_model(
 def demand_shape_clusters(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Regularly sold items in four clusters by the seasonal shape of their orders."""
     return seasonality.demand_shape_clusters(read_extracts(spark, folder), run_date)
+
+
+def revenue_growth_bridge(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each brand's growth in money, this year and next, explained by volume, price and range."""
+    return diagnostics.revenue_growth_bridge(read_extracts(spark, folder), run_date)

@@ -1,15 +1,19 @@
 """What readers get: display text, report documents and messages, and the jobs that publish them."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators import items, presentation
+from demandlens.functions.months import clock_time
+from demandlens.operators import follow_up, items, presentation
+from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
+from demandlens.plans.correction import correct_reports
 from demandlens.plans.cycle import MonthlyCycle
+from demandlens.plans.intake import review_delivery
 from demandlens.plans.report import Publication
 from demandlens.plans.review import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES, SharedReview
-from demandlens.queries.common import RUN_DATE, open_review
+from demandlens.queries.common import FIRST_PULL, RUN_DATE, open_review
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
 
@@ -40,6 +44,14 @@ def summary_chart_bars(spark: SparkSession, folder: str, run_date: date = RUN_DA
     return presentation.summary_chart_bars(review.ranked_lists(BRAND_SUMMARIES))
 
 
+def exception_month_cells(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The monthly figures of the fidelity and error-increase tables under real month headings."""
+    review = open_review(spark, folder, run_date)
+    tables = review.ranked_lists(["fidelity_items", "error_increase_items"]).values()
+    fidelity = items.forecast_fidelity(review.forward_base())
+    return presentation.exception_month_cells(*tables, fidelity, run_date, review.settings)
+
+
 def trend_json_records(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each portfolio's monthly item figures as the JSON that feeds the report's trend chart."""
     return presentation.trend_json_records(open_review(spark, folder, run_date).item_months())
@@ -76,6 +88,43 @@ def monthly_cycle_job(spark: SparkSession, folder: str, run_date: date = RUN_DAT
     return cycle.ledger()
 
 
+def csv_delivery_review_job(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Store the delivered CSV lines, review them for every portfolio, and index the lists."""
+    inputs, places = Inputs(spark, folder), _store_and_reviews(spark)
+    lines = inputs.extract_csv_lines
+    return review_delivery(inputs, lines, "csv_delivery", run_date, *places).index()
+
+
+def report_correction_job(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, first_pull: datetime = FIRST_PULL
+) -> DataFrame:
+    """How each report changes when it is published from an early pull and then corrected."""
+    inputs, (store_path, reviews) = Inputs(spark, folder), _store_and_reviews(spark)
+    publication = Publication(inputs, run_date, reviews)
+
+    def orders(name: str) -> DataFrame:
+        by_portfolio = publication.output.table("history_slice").read().groupBy("portfolio_id")
+        return by_portfolio.agg(F.sum("actual").alias(name))
+
+    early = inputs.warehouse_facts.where(F.col("loaded_at") < clock_time(first_pull.isoformat()))
+    correct_reports(inputs.with_tables(warehouse_facts=early), run_date, store_path, reviews)
+    entries, orders_before = publication.index(), orders("actual_before")
+    touched = correct_reports(inputs, run_date, store_path, reviews)
+
+    rows = valid_subscriptions(parse_subscriptions(inputs.subscriptions)).select("portfolio_id")
+    flags = touched.withColumn("republished", F.lit(True))
+    changes = follow_up.report_changes(entries, publication.index())
+    for figures in (flags, changes, orders_before, orders("actual_after")):
+        rows = rows.join(figures, "portfolio_id", "left")
+    return rows.fillna(0).fillna(False)
+
+
+def _store_and_reviews(spark: SparkSession) -> tuple[str, str]:
+    return new_folder(spark, "extracts"), new_folder(spark, "reviews")
+
+
 def _publication(spark: SparkSession, folder: str, run_date: date) -> Publication:
     inputs = Inputs(spark, folder).check("demand_extracts", "subscriptions", "brand_overrides")
     return Publication(inputs, run_date, new_folder(spark, "reviews"))

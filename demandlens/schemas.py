@@ -38,6 +38,36 @@ NUMBERS = ("uom", *MEASURES)
 
 EXTRACT_COLUMNS = ("dataset", *LEVELS, "month", *NUMBERS)
 
+# The planning system's own headings of the columns of an extract.
+SOURCE_NAMES = {
+    "selling_division": "Selling Division",
+    "area": "Area",
+    "group_region": "Group Region",
+    "region": "Region",
+    "country": "Country",
+    "business_sector": "Business Sector",
+    "business_unit": "Business Unit",
+    "franchise": "Franchise",
+    "product_line": "Product Line",
+    "level5": "Level 5",
+    "level6": "Level 6",
+    "level7": "Level 7",
+    "catalog_number": "CatalogNumber",
+    "sales_date": "SALES_DATE",
+    "uom": "UOM",
+    "asp": "`L0 ASP",
+    "actual": "`Act Orders",
+    "actual_value": "Act Orders Val",
+    "l0_df": "L0 DF",
+    "l1_df": "L1 DF",
+    "l2_df": "L2 DF",
+    "l2_stat": "L2 Stat",
+    "fcst_df": "`Fcst DF",
+    "fcst_stat": "`Fcst Stat",
+    "fcst_stat_prelim": "`Fcst Stat Prelim",
+    "fcst_df_value": "Fcst DF Val",
+}
+
 _TEXT = T.StringType()
 _INT = T.IntegerType()
 _LONG = T.LongType()

@@ -1,54 +1,108 @@
 """The input tables, read with their declared schemas."""
 
+import math
+import re
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from demandlens import schemas
 from demandlens.functions.text import decoded_path
 from demandlens.parallel import in_parallel
 from demandlens.sources.files import Location
 
+CHECKED_FILES = 32
+
+_DATASET_IN_PATH = r"([^/]*)\.parquet(?:/|$)"
+_WHOLE_NUMBER = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
+
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read a Parquet table, failing at once if a declared column is missing or mistyped.
 
     Without the check, Spark would fill a missing column with nulls and every report would be
-    quietly empty.
+    quietly empty. Of a table with many files, ``CHECKED_FILES`` evenly spaced ones are checked.
     """
-    schemas.check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    files = _files_of(table)
+    if not files:
+        raise FileNotFoundError(f"there is no Parquet file at {path}")
+
+    def check(file: str) -> None:
+        in_file = StructType([field for field in declared if f"/{field.name}=" not in file])
+        schemas.check_schema(spark.read.parquet(_literal(file)).schema, in_file, file)
+
+    step = math.ceil(len(files) / CHECKED_FILES)
+    in_parallel(spark, *(partial(check, file) for file in files[::step]))
+    return table
 
 
 def read_extract_files(spark: SparkSession, path: str, names: Mapping[str, str]) -> DataFrame:
-    """Read extracts kept as one ``<dataset>.parquet`` each, under the source's own column names.
+    """Read extracts kept as a file or folder ``<dataset>.parquet`` each, checking every file.
 
     ``names`` gives the source's name for each of our columns that differs. Such names may hold
     spaces and backticks, so they are replaced before anything else refers to them.
     """
-    ours = {theirs: name for name, theirs in names.items()}
-    files = spark.read.parquet(path)
-    dataset = F.regexp_extract(decoded_path("_metadata.file_path"), r"([^/]*)\.parquet(?:/|$)", 1)
-    rows = files.select("*", dataset).toDF(*(ours.get(c, c) for c in files.columns), "dataset")
-    return as_declared(rows, schemas.DEMAND_EXTRACTS, path)
+    ours = [field for field in schemas.DEMAND_EXTRACTS if field.name != "dataset"]
+    theirs = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in ours])
+    files = spark.read.schema(theirs).parquet(path, recursiveFileLookup=True)
+
+    def check(file: str) -> None:
+        if not re.search(_DATASET_IN_PATH, file):
+            raise ValueError(f"{file} is not part of a file or folder named <dataset>.parquet")
+        schemas.check_schema(spark.read.parquet(_literal(file)).schema, theirs, file)
+
+    in_parallel(spark, *(partial(check, file) for file in _files_of(files)))
+    dataset = F.regexp_extract(decoded_path("_metadata.file_path"), _DATASET_IN_PATH, 1)
+    return files.select(dataset, "*").toDF("dataset", *(field.name for field in ours))
 
 
 def as_declared(table: DataFrame, declared: StructType, source: str) -> DataFrame:
-    """Check a DataFrame against a declared schema, and give it exactly that schema."""
+    """Check a DataFrame against a declared schema, and give it that schema.
+
+    The only other column that it keeps is the ``problem`` that an earlier step found with a row.
+    """
     schemas.check_schema(table.schema, declared, source)
-    return table.select([table[field.name].cast(field.dataType) for field in declared])
+    columns = [table[field.name].cast(field.dataType) for field in declared]
+    return table.select(*columns, *{"problem"}.intersection(table.columns))
 
 
 def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Read subscription sheets that were saved as CSV files, whose header names the columns."""
+    """Read subscription sheets that were saved as CSV files, each by its own header.
+
+    Spreadsheets may write the number 1 as ``1.0``. A row whose ``convert_uom`` is no whole number
+    gets the ``problem`` 'bad_convert_uom', since its report could be in the wrong units.
+    """
     declared = schemas.SUBSCRIPTIONS
-    cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    present = (field for field in declared if field.name in cells.columns)
-    typed = {field.name: cells[field.name].try_cast(field.dataType) for field in present}
-    return as_declared(cells.withColumns(typed), declared, path)
+
+    def read_sheet(file: str) -> DataFrame:
+        cells = spark.read.csv(_literal(file), header=True, multiLine=True, escape='"')
+        as_text = StructType([StructField(name, StringType()) for name in declared.names])
+        cells = as_declared(cells, as_text, file)
+        numbers = {
+            name: F.regexp_extract(name, _WHOLE_NUMBER, 1).try_cast(declared[name].dataType)
+            for name in ("portfolio_id", "convert_uom")
+        }
+        unreadable = (F.trim("convert_uom") != "") & numbers["convert_uom"].isNull()
+        return cells.withColumns({**numbers, "problem": F.when(unreadable, "bad_convert_uom")})
+
+    files = _files_of(spark.read.text(path, recursiveFileLookup=True))
+    if not files:
+        raise FileNotFoundError(f"there is no subscription sheet at {path}")
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(read_sheet, f) for f in files)))
+
+
+def _files_of(table: DataFrame) -> list[str]:
+    return sorted(map(unquote, table.inputFiles()))
+
+
+def _literal(path: str) -> str:
+    """The glob pattern that matches this path alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 class _Input:
@@ -95,6 +149,11 @@ class Inputs:
         for name, table in tables.items():
             setattr(self, name, as_declared(table, getattr(Inputs, name).schema, name))
 
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        """The same inputs with some tables replaced."""
+        opened = {name: table for name, table in vars(self).items() if isinstance(table, DataFrame)}
+        return Inputs(self.spark, self.folder, **(opened | tables))
+
     def check(self, *names: str) -> "Inputs":
         """Open the named tables now, so that a bad one stops a job before it writes."""
         in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
