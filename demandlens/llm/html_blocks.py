@@ -88,16 +88,17 @@ def _entered(outer: Context, tag: str, source: str) -> Context:
     kinds = {tag, found.get("role")}
     zone = 2 if "article" in kinds else 1 if "main" in kinds else 0
     labels = " ".join(found.get(name, "") for name in ("class", "id", "role")).split()
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body"):
         labels = []
     # Labels such as "has-sidebar" or "tag-cookies" describe content; they do not name furniture.
     labels = (label for label in labels if not re.search(r"\b(has|no|with|tag|category)-", label))
     names = {name for label in labels for name in re.findall("[a-z]+", label)}
+    is_furniture = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
     hidden = "hidden" in found or _INVISIBLE.search(found.get("style", "")) is not None
     return Context(
         tag=tag,
         zone=max(outer.zone, zone),
-        furniture=outer.furniture or tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES),
+        furniture="main" not in kinds and (outer.furniture or is_furniture),
         wrapped=tag in ("header", "form") or "header" in names or outer.wrapped and not zone,
         heading=int(tag[1]) if tag in _HEADINGS else 0 if tag == "p" else outer.heading,
         link=outer.link and tag != "p" or tag == "a" and "href" in found,

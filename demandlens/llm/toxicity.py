@@ -29,8 +29,10 @@ from demandlens.llm.tokens import (
     slices,
     tokenize,
 )
+from demandlens.operators.ranking import top_k
 
 _STEM_BYTES = range(4, 9)
+_SHINGLE_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class Training:
 
     max_positives: int = 10_000
     max_unlabelled: int = 20_000
-    max_features: int = 1024
+    max_features: int = 2048
     min_evidence: float = 6.0  # The log-likelihood gain by which a feature must stand out.
     steps: int = 300
     step_size: float = 0.1
@@ -78,7 +80,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from two tables with a ``text`` column, given the toxic share of the second.
 
-    Each is sampled by a hash of the text, so reruns agree and copies count once. With either
+    Each is sampled by a hash of the text, so reruns agree, and copies count once. With either
     table empty, or a prior of 0, there is nothing to learn and the model scores every text 0.
     """
     if not 0 <= prior <= 1:
@@ -131,11 +133,18 @@ def minimise_risk(
 
 
 def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """The ``size`` distinct texts with the smallest hashes."""
+    """The ``size`` distinct texts with the smallest hashes, thinned of near copies.
+
+    Every word of a much-copied toxic text would otherwise look like an insult. Near copies almost
+    always share their lowest or their highest shingle hash, and only one text of each is kept.
+    """
     texts = docs.select(or_empty("text").alias("text")).withColumn("draw", F.xxhash64("text"))
     draws = texts.select("draw").distinct().orderBy("draw").limit(size)
     chosen = texts.where(F.col("draw") <= draws.agg(F.max("draw")).first()[0])
-    return stash(chosen.select("text").distinct(), "training-sample")
+    chosen = chosen.withColumn("ends", per_text(_extreme_shingles, "low long, high long", "text"))
+    for end in ("ends.low", "ends.high"):
+        chosen = top_k(chosen, [end], ["draw", "text"], 1)
+    return stash(chosen.select("text"), "training-sample")
 
 
 def _telling_features(
@@ -156,11 +165,22 @@ def _telling_features(
 
 
 def _fetch_presence(sample: DataFrame, features: np.ndarray) -> Presence:
+    """The sample's features in a fixed order, so that sums over them round alike in every run."""
     listed = sample.select(per_text(partial(_list_features, features), "array<int>", "text"))
-    found = listed.toArrow().column(0).combine_chunks()
+    found = listed.toDF("found").orderBy("found").toArrow()["found"].combine_chunks()
     return Presence(found.value_parent_indices().to_numpy(), found.flatten().to_numpy(), len(found))
 
 
+def _extreme_shingles(texts: pa.Array) -> pa.Array:
+    tokens = tokenize(texts, BARE_WORDS)
+    shingles, is_whole = tokens.ngrams(_SHINGLE_WORDS)
+    is_whole |= tokens.counts[tokens.owners] < _SHINGLE_WORDS
+    ends = np.zeros((2, len(texts)), np.uint64)
+    for highest, hashes in zip(ends, (~shingles, shingles)):
+        np.maximum.at(highest, tokens.owners[is_whole], hashes[is_whole])
+    return pa.StructArray.from_arrays(ends.view(np.int64), ["low", "high"])
+
+
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each token's text and word, and for each word the fingerprints of itself and its stems."""
     folded = [text.decode(errors="replace").casefold().encode() for text in texts.to_pylist()]

@@ -35,6 +35,7 @@ PAGES = {
         "<p hidden>no<p style='display: none'>no<ul><li>one<li>two</ul></div>end <i",
         ["café &lt; 😀 1 < 2x y", "z", "one", "two", "end"],
     ),
+    "a wrapper's name": ('<div class="sidebar-layout"><main>Kept.</main>No.</div>', ["Kept."]),
     "a teaser is no article": (f"<p>{GOOD}{MENU}<article>Next: fish</article>", [GOOD]),
     "long and deep": ("<article>" + "<div>a<p>b" * 10_000, ["a", "b"] * 10_000),
     "only a menu": (MENU, []),

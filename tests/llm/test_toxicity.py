@@ -14,7 +14,7 @@ from demandlens.llm.toxicity import (
     minimise_risk,
     score_toxicity,
 )
-from tests.llm.corpus import assert_clashes_survive, documents, prose
+from tests.llm.corpus import assert_clashes_survive, documents, edited, prose
 
 INSULTS = ("grobnak", "zwölp", "fleeb")
 
@@ -46,6 +46,14 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_much_copied_example_does_not_make_its_other_words_toxic(spark):
+    crowd = [(n, f"{edited(prose(-1, 200), n, 1)} fleeb") for n in range(300)]
+    toxic, mixed = ([(n, text(n)) for n in range(0, 1500, step)] + crowd for step in (5, 1))
+    model = fit_toxicity(documents(spark, toxic), documents(spark, mixed), prior=1 / 3)
+    scored = score_toxicity(documents(spark, [(1, prose(-1, 200)), crowd[0]]), model)
+    assert [row.predicted for row in scored.collect()] == [0, 1]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     docs = documents(spark, [(1, "fleeb"), (2, None)])
     nothing = fit_toxicity(documents(spark, []), docs, prior=0.2)
