@@ -80,7 +80,8 @@ def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
     declared = schemas.SUBSCRIPTIONS
 
     def read_sheet(file: str) -> DataFrame:
-        cells = spark.read.csv(_literal(file), header=True, multiLine=True, escape='"')
+        header = spark.read.csv(_literal(file), header=True).schema
+        cells = spark.read.csv(_literal(file), header, header=True, multiLine=True, escape='"')
         as_text = StructType([StructField(name, StringType()) for name in declared.names])
         cells = as_declared(cells, as_text, file)
         numbers = {

@@ -31,6 +31,12 @@ def write_tables(folder: Path, seed: int) -> None:
         pq.write_table(table, folder / f"{name}.parquet")
 
 
+def _as_csv(row: dict) -> str:
+    texts = ('"' + (row.get(name) or "").replace('"', '""') + '"' for name in LEVELS)
+    numbers = (str(row.get(name) or "") for name in NUMBERS)
+    return ",".join([*texts, str(row["sales_date"].date()), *numbers])
+
+
 class _Maker(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
@@ -138,7 +144,11 @@ class _Maker(random.Random):
         )
 
     def extract_csv_lines(self):
-        return [
+        well_formed = [
+            {"file_name": "extracts.csv", "line_no": number, "line_text": _as_csv(row)}
+            for number, row in enumerate(self.demand_extracts()[::3], 1)
+        ]
+        return well_formed + [
             {"file_name": name, "line_no": line_no, "line_text": self._csv_line()}
             for name in ("a.csv", "é b.csv")
             for line_no in range(1, 200)
