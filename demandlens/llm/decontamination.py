@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack
+from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, working_tables
 from demandlens.operators.joins import lookup_join, measure, salted_join
 
 WINDOW_WORDS = 10
@@ -35,6 +35,18 @@ def find_contamination(
     """
     if window_words < 1 or not 0 < percent <= 100:
         raise ValueError("window_words must be at least 1, and percent from 1 to 100")
+    with working_tables(docs.sparkSession) as keep:
+        findings = keep(_findings(docs, benchmark, window_words, percent), "contamination")
+    return unpack(
+        attach(docs, findings),
+        n_words=F.col("n_words"),
+        hit_words=F.coalesce("hit_words", F.array()),
+        item_ids=F.coalesce("item_ids", F.array()),
+        contaminated=F.col("hit_words").isNotNull(),
+    )
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, percent: int) -> DataFrame:
     corpus = docs.select(doc_key(), _words("text").alias("words"))
     corpus = stash(corpus.withColumn("n_words", F.size("words").cast("bigint")), "words")
     shingles = stash(_window_shingles(benchmark, window_words), "benchmark-shingles")
@@ -46,15 +58,7 @@ def find_contamination(
     # The bare tokens can still be broadcast when the windows are too many.
     spots = lookup_join(spots, tokens, ["shingle"], "left_semi")
     hits = _hits_by_doc(_verified(lookup_join(spots, prefixes, ["shingle"])))
-
-    findings = corpus.select("doc", "n_words").distinct().join(hits.hint("merge"), "doc", "left")
-    return unpack(
-        attach(docs, findings),
-        n_words=F.col("n_words"),
-        hit_words=F.coalesce("hit_words", F.array()),
-        item_ids=F.coalesce("item_ids", F.array()),
-        contaminated=F.col("hit_words").isNotNull(),
-    )
+    return corpus.select("doc", "n_words").distinct().join(hits.hint("merge"), "doc", "left")
 
 
 def _words(text: str) -> Column:

@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, with_totals
+from demandlens.llm.rows import (
+    attach,
+    doc_key,
+    or_empty,
+    stash,
+    unpack,
+    with_totals,
+    working_tables,
+)
 from demandlens.llm.signature_tree import SignatureJoin
 from demandlens.llm.tokens import WORDS, per_text, tokenize
 from demandlens.operators.identity import connected_components
@@ -59,13 +67,13 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
     A text without words has no shingles and links with nothing. Repeated rows are copies of each
     other. Null ids are passed over, so a group's id is null only if all its ids are.
     """
-    grouped = attach(docs, _groups(docs, rule))
+    grouped = _with_groups(docs, rule)
     return unpack(grouped, n_shingles=F.col("size"), component_id=F.col("first.doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group: that with the smallest id, with ties settled by content."""
-    firsts = attach(docs, _groups(docs, rule)).where(F.col("doc") == F.col("first"))
+    firsts = _with_groups(docs, rule).where(F.col("doc") == F.col("first"))
     repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
     return unpack(firsts.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1"))
 
@@ -77,6 +85,17 @@ def similar_pairs(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
     smallest id of its copies. The second gives each ``doc_id`` with words its ``text_id``.
     A crowd of n near copies has about n²/2 links; ``near_duplicate_groups`` never lists them.
     """
+    with working_tables(docs.sparkSession) as keep:
+        pairs, members = _pairs_and_members(docs, rule)
+        return keep(pairs, "similar-pairs"), keep(members, "copies")
+
+
+def _with_groups(docs: DataFrame, rule: Similarity) -> DataFrame:
+    with working_tables(docs.sparkSession) as keep:
+        return attach(docs, keep(_groups(docs, rule), "groups"))
+
+
+def _pairs_and_members(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame]:
     profiles = _profiles(docs, rule)
     suspects = _suspects(profiles, rule)
     sets = _rarest_first(docs, suspects, rule)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack
+from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, working_tables
 from demandlens.llm.suffix_array import unique_windows
 from demandlens.llm.tokens import SPREAD, joined, slices
 from demandlens.operators.joins import lookup_join, measure
@@ -54,12 +54,8 @@ def remove_repeats(
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(doc_key(), or_empty("text").cast("binary").alias("content"))
     texts = texts.where(F.length("content") >= min_bytes)
-    lone = stash(_ranges_by_doc(_around_lone_anchors(texts, min_bytes)), "lone-anchors")
-    pieces = _shared_pieces(texts.join(lone.hint("merge"), "doc", "left"), min_bytes)
-    pieces = _split_crowds(pieces, min_bytes, bucket_pieces)
-    found = _sort_suffixes(pieces, min_bytes, bucket_pieces)
-    unique = lone.union(_ranges_by_doc(found)).groupBy("doc")
-    unique = unique.agg(F.sort_array(F.flatten(F.collect_list("unique"))).alias("unique"))
+    with working_tables(docs.sparkSession) as keep:
+        unique = keep(_unique_windows(texts, min_bytes, bucket_pieces), "unique-windows")
 
     rows = attach(docs, unique).withColumn("content", or_empty("row.text").cast("binary"))
     size = F.length("content")
@@ -91,6 +87,15 @@ def text_without(text: Column, removed: Column) -> Column:
     return F.when(F.size(removed) == 0, text).otherwise(F.array_join(parts, ""))
 
 
+def _unique_windows(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
+    """For each ``doc`` that has any, the ascending ranges of windows that occur only once."""
+    lone = stash(_ranges_by_doc(_around_lone_anchors(texts, length)), "lone-anchors")
+    pieces = _shared_pieces(texts.join(lone.hint("merge"), "doc", "left"), length)
+    found = _sort_suffixes(_split_crowds(pieces, length, bucket_pieces), length, bucket_pieces)
+    ranges = F.sort_array(F.flatten(F.collect_list("unique")))
+    return lone.union(_ranges_by_doc(found)).groupBy("doc").agg(ranges.alias("unique"))
+
+
 def _around_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
     """The runs of windows whose anchor occurs nowhere else."""
     everything = F.array(_range(F.lit(0), F.length("content") - length + 1))

@@ -1,12 +1,15 @@
 """Carrying a caller's rows through an operator, and keeping the operator's working tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.operators.joins import hot_key_lanes, lookup_join, measure, salted_join
-from demandlens.sources.workspace import materialize
+from demandlens.sources.workspace import materialize, scratch_space
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -65,6 +68,14 @@ def stash(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove afterwards what the block stashes, except with the function that it is given."""
+    keep = partial(copy_context().run, stash)
+    with scratch_space(spark):
+        yield keep
+
+
 def with_totals(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, at_least: int = 1
 ) -> DataFrame:

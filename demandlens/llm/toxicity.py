@@ -30,6 +30,7 @@ from demandlens.llm.tokens import (
     tokenize,
 )
 from demandlens.operators.ranking import top_k
+from demandlens.sources.workspace import scratch_space
 
 _STEM_BYTES = range(4, 9)
 _SHINGLE_WORDS = 4
@@ -85,17 +86,17 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be between 0 and 1")
-    samples = (
-        _sample(positives, training.max_positives),
-        _sample(unlabelled, training.max_unlabelled),
-    )
-    sizes = [sample.count() for sample in samples]
-    if not (prior and all(sizes)):
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
-    features = _telling_features(*samples, sizes[0] / sizes[1], training)
-    parameters = minimise_risk(
-        *(_fetch_presence(sample, features) for sample in samples), len(features), prior, training
-    )
+    with scratch_space(positives.sparkSession):
+        samples = (
+            _sample(positives, training.max_positives),
+            _sample(unlabelled, training.max_unlabelled),
+        )
+        sizes = [sample.count() for sample in samples]
+        if not (prior and all(sizes)):
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -np.inf)
+        features = _telling_features(*samples, sizes[0] / sizes[1], training)
+        toxic, mixed = (_fetch_presence(sample, features) for sample in samples)
+    parameters = minimise_risk(toxic, mixed, len(features), prior, training)
     return ToxicityModel(features, parameters[:-1], float(parameters[-1]))
 
 

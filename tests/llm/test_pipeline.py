@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline takes effect, and clean documents come through unchanged."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,8 +41,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
         }
     )
     layout, ids, lost = docs.dtypes, {doc_id for doc_id, _ in rows}, []
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     for name, stage in corpus_pipeline.STAGES[:-1]:
+        working_tables = set(shared.iterdir())
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
+        assert len(set(shared.iterdir()) - working_tables) <= 1
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == layout
         kept = docs.collect()
