@@ -16,6 +16,7 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+_BOX_TAGS = frozenset("article div main section td".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
 # Words in an element's class, id or role that mark it as page furniture.
@@ -41,6 +42,7 @@ class Context(NamedTuple):
     """What the open elements say about a run of text."""
 
     tag: str = ""
+    box: int = 0  # Where the innermost layout element begins, or 0 if there is none.
     zone: int = 0  # 2 inside an article, 1 elsewhere inside the main element.
     furniture: bool = False
     wrapped: bool = False  # In a header or form, which some pages put around their content.
@@ -79,11 +81,11 @@ def blocks(html: str) -> Iterator[list[tuple[str, Context]]]:
             if tag in _BLOCK_TAGS:
                 close("p")
             if tag not in _VOID_TAGS and (tag == "a" or not markup[4].endswith("/")):
-                stack.append(_entered(stack[-1], tag, markup[4]))
+                stack.append(_entered(stack[-1], tag, markup[4], position))
                 is_open[tag] += 1
 
 
-def _entered(outer: Context, tag: str, source: str) -> Context:
+def _entered(outer: Context, tag: str, source: str, position: int) -> Context:
     found = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(source.lower())}
     kinds = {tag, found.get("role")}
     zone = 2 if "article" in kinds else 1 if "main" in kinds else 0
@@ -97,6 +99,7 @@ def _entered(outer: Context, tag: str, source: str) -> Context:
     hidden = "hidden" in found or _INVISIBLE.search(found.get("style", "")) is not None
     return Context(
         tag=tag,
+        box=position if tag in _BOX_TAGS else outer.box,
         zone=max(outer.zone, zone),
         furniture="main" not in kinds and (outer.furniture or is_furniture),
         wrapped=tag in ("header", "form") or "header" in names or outer.wrapped and not zone,

@@ -45,6 +45,7 @@ _BLOCKS = pa.list_(
             "length": pa.int32(),
             "link_density": pa.float64(),
             "stop_density": pa.float64(),
+            "box": pa.int32(),
             "zone": pa.int32(),
             "furniture": pa.bool_(),
             "wrapped": pa.bool_(),
@@ -138,8 +139,9 @@ def _in_context(labels: Column) -> Column:
 
     Undecided blocks are good between good neighbours and bad between bad ones. With one of each,
     they are good from the good side up to the last nearly good block; a heading only vouches for
-    what follows it. The edges of a page count as bad. In an article, where bad blocks are mere
-    insertions and its edges count as good, every neighbour is good.
+    what follows it. They are also good if the good neighbour alone shares their box in the layout.
+    The edges of a page count as bad. In an article, where bad blocks are mere insertions and its
+    edges count as good, every neighbour is good.
     """
     page, count = F.col("blocks"), F.size(labels)
 
@@ -150,12 +152,22 @@ def _in_context(labels: Column) -> Column:
         return F.equal_null(F.get(labels, number), F.lit(_GOOD))
 
     def kept_up_to(left: Column, right: Column) -> Column:
-        nearly = F.filter(numbers(left + 1, right), lambda n: labels[n] == _NEAR_GOOD)
-        last_prose = F.array_max(F.filter(nearly, lambda n: page[n].heading == 0))
+        def is_nearer(good: Column, bad: Column, number: Column) -> Column:
+            box = page[number].box
+            return (box > 0) & (page[good].box == box) & ~F.equal_null(F.get(page, bad).box, box)
+
+        def vouches_back(number: Column) -> Column:
+            is_prose = (labels[number] == _NEAR_GOOD) & (page[number].heading == 0)
+            return is_prose | is_nearer(left, right, number)
+
+        def vouches_ahead(number: Column) -> Column:
+            return (labels[number] == _NEAR_GOOD) | is_nearer(right, left, number)
+
+        run = numbers(left + 1, right)
         return F.concat(
-            F.when((F.col("zone") > 0) | is_good(left) & is_good(right), numbers(left + 1, right))
-            .when(is_good(left), numbers(left + 1, last_prose + 1))
-            .when(is_good(right), numbers(F.array_min(nearly), right))
+            F.when((F.col("zone") > 0) | is_good(left) & is_good(right), run)
+            .when(is_good(left), numbers(left + 1, F.array_max(F.filter(run, vouches_back)) + 1))
+            .when(is_good(right), numbers(F.array_min(F.filter(run, vouches_ahead)), right))
             .otherwise(F.array()),
             F.filter(F.array(right), is_good),
         )
@@ -176,7 +188,7 @@ def _page_blocks(stop_words: frozenset[str], pages: pa.Array) -> pa.Array:
         linked = sum(len(" ".join(part.split())) + 1 for part, context in runs if context.link)
         densities = linked / (len(text) + 1), sum(map(stop_words.__contains__, words)) / len(words)
         at = next(context for part, context in runs if part.strip())
-        return text, len(text), *densities, at.zone, at.furniture, at.wrapped, at.heading
+        return text, len(text), *densities, at.box, at.zone, at.furniture, at.wrapped, at.heading
 
     decoded = (page.decode(errors="replace") for page in pages.to_pylist())
     return pa.array([list(filter(None, map(measured, blocks(page)))) for page in decoded], _BLOCKS)

@@ -19,6 +19,10 @@ PAGES = {
     "short between bad": (f"{MENU}<p>Log in{MENU}<p>{GOOD}", [GOOD]),
     "short at the end": (f"<p>{GOOD}<p>So.<p>{NEARLY}<p>Print{MENU}", [GOOD, "So.", NEARLY]),
     "headings lead in": (f"<p>Hi<h2>Title</h2><p>{GOOD}<h2>More</h2>{MENU}", ["Title", GOOD]),
+    "short in the same box": (
+        f"{MENU}<div>Hi</div><div><p>First.<p>{GOOD}<p>Last.</div><div>Print</div>",
+        ["First.", GOOD, "Last."],
+    ),
     "nearly good alone": (f"<p>{GOOD}{MENU}<p>{NEARLY}{MENU}", [GOOD]),
     "no stop words": (f"<p>{GOOD}<p>{KEYWORDS}<p>{GOOD}", [GOOD, GOOD]),
     "a brief page": (f"{MENU}<h1>Title</h1><p>{NEARLY}{MENU}", ["Title", NEARLY]),
