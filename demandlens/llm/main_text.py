@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from demandlens.llm.html_blocks import blocks
 from demandlens.llm.rows import pack, unpack
-from demandlens.llm.tokens import per_text
+from demandlens.llm.tokens import in_small_batches, per_text
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -75,7 +75,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     or empty page, or one without a good block, has an empty text. Every row is judged alone.
     """
     cut = per_text(partial(_page_blocks, rules.stop_words), from_arrow_type(_BLOCKS), "html")
-    rows = pack(pages, cut.alias("blocks")).withColumn("zone", _content_zone(rules))
+    rows = pack(in_small_batches(pages), cut.alias("blocks"))
+    rows = rows.withColumn("zone", _content_zone(rules))
     rows = rows.withColumn("labels", F.transform("blocks", lambda block: _alone(block, rules)))
     rows = rows.withColumn("labels", _with_a_good_block(F.col("labels")))
     rows = rows.withColumn("text", F.array_join(_in_context(F.col("labels")), "\n\n"))

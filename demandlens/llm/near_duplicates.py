@@ -31,7 +31,7 @@ from demandlens.llm.rows import (
     working_tables,
 )
 from demandlens.llm.signature_tree import SignatureJoin
-from demandlens.llm.tokens import WORDS, per_text, tokenize
+from demandlens.llm.tokens import WORDS, in_small_batches, per_text, tokenize
 from demandlens.operators.identity import connected_components
 from demandlens.operators.joins import salted_join
 
@@ -144,6 +144,7 @@ def _profiles(docs: DataFrame, rule: Similarity) -> DataFrame:
     share = min((100 - rule.percent) / 100 * 4 / 3 + 0.01, 1)
     digest = F.unhex(F.sha2(or_empty("text"), 256)).alias("digest")
     profiles = docs.select(doc_key(), digest, _shingle_set(rule, share).alias("set"))
+    profiles = in_small_batches(profiles)
     node = F.monotonically_increasing_id().alias("node")
     probe = F.col("set.shingles").alias("probe")
     return stash(profiles.select(node, "doc", "digest", "set.size", probe), "profiles")

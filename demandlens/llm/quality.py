@@ -15,7 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.rows import pack, unpack
-from demandlens.llm.tokens import SPREAD, WORDS, WORDS_AND_MARKS, per_text, slices, tokenize
+from demandlens.llm.tokens import (
+    SPREAD,
+    WORDS,
+    WORDS_AND_MARKS,
+    in_small_batches,
+    per_text,
+    slices,
+    tokenize,
+)
 
 BUCKET_BITS = 14
 
@@ -48,7 +56,7 @@ def fit_log_ratios(trusted: DataFrame, raw: DataFrame, bits: int = BUCKET_BITS)
     """
     counts = np.zeros((2, 2**bits))
     trusted, raw = (
-        docs.select("text")
+        in_small_batches(docs.select("text"))
         .mapInArrow(partial(_count_buckets, bits), "bucket bigint, count bigint")
         .withColumn("corpus", F.lit(number))
         for number, docs in enumerate((trusted, raw))
@@ -75,7 +83,8 @@ def judge_quality(
     """
     layout = ", ".join(f"{name} bigint" for name in _COUNTS) + ", log_ratio double"
     measure = partial(_measure, log_ratios, rules.repeat_window)
-    rows = pack(docs, per_text(measure, layout, "text").alias("figures")).select("row", "figures.*")
+    figures = per_text(measure, layout, "text").alias("figures")
+    rows = pack(in_small_batches(docs), figures).select("row", "figures.*")
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     failed = (words < rules.min_words) | repetitive

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, working_tables
 from demandlens.llm.suffix_array import unique_windows
-from demandlens.llm.tokens import SPREAD, joined, slices
+from demandlens.llm.tokens import SPREAD, in_small_batches, joined, slices
 from demandlens.operators.joins import lookup_join, measure
 from demandlens.operators.sizes import shuffle_partitions
 
@@ -53,7 +53,7 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(doc_key(), or_empty("text").cast("binary").alias("content"))
-    texts = texts.where(F.length("content") >= min_bytes)
+    texts = in_small_batches(texts.where(F.length("content") >= min_bytes))
     with working_tables(docs.sparkSession) as keep:
         unique = keep(_unique_windows(texts, min_bytes, bucket_pieces), "unique-windows")
 

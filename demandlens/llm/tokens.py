@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 _SLICE_BYTES = 1 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Each table gives every byte a class. A token is a run of bytes of one class other than 0.
 WORDS = bytes(chr(byte) not in string.whitespace for byte in range(256))
@@ -91,6 +92,18 @@ def joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(texts.buffers()[2])[offsets[0] : offsets[-1]]), offsets - offsets[0]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python no more than a slice or two at a time.
+
+    With Spark's default of 64 MiB, both the JVM and its workers hold on to buffers several times
+    that size, outside the executor's heap. A size that the user has set is left alone.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(2 * _SLICE_BYTES))
+    return rows
+
+
 def per_text(measure: Callable[[pa.Array], pa.Array], layout: DataType | str, text: str) -> Column:
     """A column computed from the texts alone, slice by slice. Other columns stay in the JVM."""
 

@@ -24,6 +24,7 @@ from demandlens.llm.tokens import (
     BARE_WORDS,
     SPREAD,
     fingerprint,
+    in_small_batches,
     joined,
     per_text,
     slices,
@@ -109,7 +110,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_presence(texts, model.features).scores(model.weights, model.bias))
 
-    scored = pack(docs, per_text(score, "double", "text").alias("score"))
+    scored = pack(in_small_batches(docs), per_text(score, "double", "text").alias("score"))
     return unpack(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 
@@ -145,7 +146,7 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
     chosen = chosen.withColumn("ends", per_text(_extreme_shingles, "low long, high long", "text"))
     for end in ("ends.low", "ends.high"):
         chosen = top_k(chosen, [end], ["draw", "text"], 1)
-    return stash(chosen.select("text"), "training-sample")
+    return stash(in_small_batches(chosen.select("text")), "training-sample")
 
 
 def _telling_features(
