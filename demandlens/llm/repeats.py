@@ -71,20 +71,25 @@ def remove_repeats(
 
 def text_without(text: Column, removed: Column) -> Column:
     """The text outside the ``removed`` byte ranges. A character that lost any byte goes whole."""
-    content = text.cast("binary")
 
+    def kept(content: Column) -> Column:
+        runs = _gaps(removed, F.length(content))
+        return F.array_join(F.transform(runs, lambda run: _whole_characters(content, run)), "")
+
+    # As a lambda's argument, the text is turned into bytes once and not for every range.
+    cut = F.transform(F.array(text.cast("binary")), kept)[0]
+    return F.when(F.size(removed) == 0, text).otherwise(cut)
+
+
+def _whole_characters(content: Column, run: Column) -> Column:
     def continuation_bytes(positions: list[Column]) -> Column:
         """How many of the positions in a row lie inside a character."""
         inside = [F.hex(_cut(content, at, at + 1)).between("80", "BF") for at in positions]
         return (F.array_position(F.array(*inside, F.lit(False)), False) - 1).cast("int")
 
-    def whole_characters(run: Column) -> Column:
-        first = run.first + continuation_bytes([run.first + step for step in range(3)])
-        end = run.end - continuation_bytes([run.end - step for step in range(3)])
-        return _cut(content, first, end).cast("string")
-
-    parts = F.transform(_gaps(removed, F.length(content)), whole_characters)
-    return F.when(F.size(removed) == 0, text).otherwise(F.array_join(parts, ""))
+    first = run.first + continuation_bytes([run.first + step for step in range(3)])
+    end = run.end - continuation_bytes([run.end - step for step in range(3)])
+    return _cut(content, first, end).cast("string")
 
 
 def _unique_windows(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
