@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import or_empty, pack, stash, unpack
+from demandlens.llm.rows import content_hash, or_empty, pack, stash, unpack
 from demandlens.operators.joins import lookup_join, measure, null_safe_join
 from demandlens.operators.ranking import with_rank
 
@@ -20,6 +20,11 @@ MAX_EPOCHS = 3
 DEFAULT_SCHEDULES = ((6.0, 5.5, 3.0), (2.0,), (0.5, 0.5, 2.5))
 
 
+def word_count(text: str) -> Column:
+    """The number of words between ASCII white space."""
+    return F.regexp_count(or_empty(text), F.lit(r"\S+"))
+
+
 def rotating_schedules(docs: DataFrame, schedules: tuple = DEFAULT_SCHEDULES) -> DataFrame:
     """Deal the schedules to the sources in turn, in code-point order and with null last."""
     sources = with_rank(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])
@@ -33,13 +38,14 @@ def plan_curriculum(
     share: float = 1.0,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target``, ``taken`` and the training ``positions``.
 
     ``schedules`` has one row of ``source`` and ``schedule`` for each source to be used; null is a
-    source like any other. Sizes are words between ASCII white space. The sources share ``share``
-    times the corpus's size. None gives more than ``max_epochs`` times its own size; the others
-    make up for it by weight, as far as they can.
+    source like any other. Sizes are the ``word_count`` of the text, unless ``size`` gives another
+    measure. The sources share ``share`` times the corpus's size. None gives more than
+    ``max_epochs`` times its own size; the others make up for it by weight, as far as they can.
 
     Each source is read round and round in a fixed shuffled order, and a document is taken whole
     whenever its middle comes before the target. So a source misses its target by at most half a
@@ -47,14 +53,14 @@ def plan_curriculum(
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
-    rows = _in_strata(docs, seed)
+    rows = _in_strata(docs, word_count("text") if size is None else size, seed)
     strata = stash(_stratum_offsets(rows), "strata")
     sources = strata.select("source", "source_size").distinct()
     sources = _targets(sources, schedules, share, max_epochs)
     plan = null_safe_join(strata, sources, ["source"], "inner").drop("source")
 
     size, target = F.col("size"), F.col("target")
-    in_order = Window.partitionBy("stratum").orderBy("draw", "size")
+    in_order = Window.partitionBy("stratum").orderBy("draw", content_hash())
     so_far = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.join(plan.hint("merge"), "stratum")
     rows = rows.withColumn("middle", F.col("offset") + so_far - size / 2)
@@ -77,12 +83,12 @@ def training_order(planned: DataFrame) -> DataFrame:
     return unpack(ordered, epoch=F.col("epoch"), position=F.col("position")).drop("positions")
 
 
-def _in_strata(docs: DataFrame, seed: int) -> DataFrame:
+def _in_strata(docs: DataFrame, size: Column, seed: int) -> DataFrame:
     """Deal a source's n documents into √n strata, which bounds every running total."""
     strata = F.ceil(F.sqrt(F.count("*"))).alias("strata")
     (sources,) = measure(stash(docs.groupBy("source").agg(strata), "sources"))
-    size = F.regexp_count(or_empty("text"), F.lit(r"\S+")).cast("bigint").alias("size")
-    rows = pack(docs, "source", size, F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"))
+    rows = pack(docs, "source", F.zeroifnull(size).cast("bigint").alias("size"))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "row.doc_id", "size"))
     rows = lookup_join(rows, sources, ["source"], count_keys_in=docs, match_nulls=True)
     stratum = F.struct("source", F.pmod("draw", "strata").alias("number"))
     return rows.select("row", "size", "draw", stratum.alias("stratum"))

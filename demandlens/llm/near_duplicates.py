@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.rows import (
     attach,
+    content_hash,
     doc_key,
     or_empty,
     stash,
@@ -74,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group: that with the smallest id, with ties settled by content."""
     firsts = _with_groups(docs, rule).where(F.col("doc") == F.col("first"))
-    repeats = Window.partitionBy("doc").orderBy(F.xxhash64(F.col("row").cast("string")))
+    repeats = Window.partitionBy("doc").orderBy(content_hash())
     return unpack(firsts.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1"))
 
 

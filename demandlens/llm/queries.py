@@ -7,7 +7,7 @@ from demandlens.llm.chat import rotate_perspectives
 from demandlens.llm.decontamination import find_contamination
 from demandlens.llm.licenses import known_licenses, scan_licenses
 from demandlens.llm.main_text import extract_main_text
-from demandlens.llm.mixing import plan_curriculum, rotating_schedules
+from demandlens.llm.mixing import plan_curriculum, rotating_schedules, word_count
 from demandlens.llm.near_duplicates import near_duplicate_groups
 from demandlens.llm.quality import fit_log_ratios, judge_quality
 from demandlens.llm.repeats import remove_repeats
@@ -67,7 +67,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What the mix takes of each document and when, in the order of first use."""
     docs = read_table(spark, folder, "documents")
-    planned = plan_curriculum(docs, rotating_schedules(docs))
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    planned = plan_curriculum(sized, rotating_schedules(docs), size=F.col("size"))
     mix = planned.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
     return mix.orderBy(F.get("positions", 0).asc_nulls_last(), "source", "doc_id")
 

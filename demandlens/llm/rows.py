@@ -36,6 +36,11 @@ def pack(rows: DataFrame, *working: Column | str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *working)
 
 
+def content_hash() -> Column:
+    """A hash of a packed row, to settle ties in the same way in every run."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def unpack(packed: DataFrame, **results: Column) -> DataFrame:
     """The caller's columns again, followed by the results, which replace any namesakes."""
     names = [name for name in packed.schema["row"].dataType.names if name.lower() not in results]
