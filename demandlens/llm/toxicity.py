@@ -168,8 +168,9 @@ def _telling_features(
 
 def _fetch_presence(sample: DataFrame, features: np.ndarray) -> Presence:
     """The sample's features in a fixed order, so that sums over them round alike in every run."""
-    listed = sample.select(per_text(partial(_list_features, features), "array<int>", "text"))
-    found = listed.toDF("found").orderBy("found").toArrow()["found"].combine_chunks()
+    listed = per_text(partial(_list_features, features), "array<int>", "text")
+    table = sample.select(F.xxhash64("text"), listed).toDF("draw", "found").toArrow()
+    found = table.sort_by("draw")["found"].combine_chunks()
     return Presence(found.value_parent_indices().to_numpy(), found.flatten().to_numpy(), len(found))
 
 
