@@ -17,6 +17,9 @@ from demandlens.llm.repeats import remove_repeats, text_without
 from demandlens.llm.rows import listed_in, pack, unpack
 from demandlens.sources.workspace import new_folder, scratch_space
 
+# A repeated passage of over 50 words is cut even if its words are too short to fill 400 bytes.
+PASSAGE_WORDS = 51
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included."""
@@ -32,7 +35,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every occurrence of a repeated passage, and drop texts that this leaves blank."""
     is_cut = F.size("removed") > 0
-    rows = remove_repeats(pack(docs, "doc_id", "text"))
+    rows = remove_repeats(pack(docs, "doc_id", "text"), min_words=PASSAGE_WORDS)
     rows = rows.withColumn("text", text_without(F.col("text"), F.col("removed")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

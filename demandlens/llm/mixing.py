@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import content_hash, or_empty, pack, stash, unpack
+from demandlens.llm.rows import content_hash, pack, stash, unpack, word_count
 from demandlens.operators.joins import lookup_join, measure, null_safe_join
 from demandlens.operators.ranking import with_rank
 
@@ -20,11 +20,6 @@ MAX_EPOCHS = 3
 DEFAULT_SCHEDULES = ((6.0, 5.5, 3.0), (2.0,), (0.5, 0.5, 2.5))
 
 
-def word_count(text: str) -> Column:
-    """The number of words between ASCII white space."""
-    return F.regexp_count(or_empty(text), F.lit(r"\S+"))
-
-
 def rotating_schedules(docs: DataFrame, schedules: tuple = DEFAULT_SCHEDULES) -> DataFrame:
     """Deal the schedules to the sources in turn, in code-point order and with null last."""
     sources = with_rank(docs.select("source").distinct(), [], [F.asc_nulls_last("source")])

@@ -7,11 +7,11 @@ from demandlens.llm.chat import rotate_perspectives
 from demandlens.llm.decontamination import find_contamination
 from demandlens.llm.licenses import known_licenses, scan_licenses
 from demandlens.llm.main_text import extract_main_text
-from demandlens.llm.mixing import plan_curriculum, rotating_schedules, word_count
+from demandlens.llm.mixing import plan_curriculum, rotating_schedules
 from demandlens.llm.near_duplicates import near_duplicate_groups
 from demandlens.llm.quality import fit_log_ratios, judge_quality
 from demandlens.llm.repeats import remove_repeats
-from demandlens.llm.rows import listed_in, or_empty
+from demandlens.llm.rows import listed_in, or_empty, word_count
 from demandlens.llm.toxicity import fit_toxicity, score_toxicity
 from demandlens.llm.warc import page_index, read_records, write_pages
 from demandlens.sources.workspace import new_folder

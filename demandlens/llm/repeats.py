@@ -11,6 +11,7 @@ mostly share one. The bytes under a run of windows with one anchor are a *piece*
 4. Whatever lies under any other window is removed.
 
 Hashes only decide which windows meet; a collision adds work but never changes the result.
+Passages measured in words are found by the same search, over one code for each word.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, working_tables
+from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, word_count, working_tables
 from demandlens.llm.suffix_array import unique_windows
 from demandlens.llm.tokens import SPREAD, in_small_batches, joined, slices
+from demandlens.llm.word_codes import CODE_BYTES, bytes_under, word_codes
 from demandlens.operators.joins import lookup_join, measure
 from demandlens.operators.sizes import shuffle_partitions
 
@@ -42,25 +44,30 @@ _PLACE = ("doc_id", "version", "first")
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_pieces: int = BUCKET_PIECES
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    min_words: int | None = None,
+    bucket_pieces: int = BUCKET_PIECES,
 ) -> DataFrame:
     """Add ``removed``, the maximal byte ranges ``[first, end)`` that repeat, and ``kept_bytes``.
 
     A byte of a UTF-8 text is removed if it lies in a string of ``min_bytes`` bytes that also starts
     anywhere else, in the same document or another; occurrences may overlap. All occurrences go,
     so a repeated row loses its whole text. Null, empty and shorter texts lose nothing.
-    """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be at least 1")
-    texts = docs.select(doc_key(), or_empty("text").cast("binary").alias("content"))
-    texts = in_small_batches(texts.where(F.length("content") >= min_bytes))
-    with working_tables(docs.sparkSession) as keep:
-        unique = keep(_unique_windows(texts, min_bytes, bucket_pieces), "unique-windows")
 
+    With ``min_words``, a repeated run of so many words goes too, however few its bytes and whatever
+    the white space in it. Both rules are judged on the input. Words are compared by 32-bit codes,
+    so once in 2**32 times, runs that differ in a single word count as equal.
+    """
+    if min_bytes < 1 or (min_words is not None and min_words < 1):
+        raise ValueError("min_bytes and min_words must be at least 1")
+    unique = _findings(docs, min_bytes, min_words, bucket_pieces)
     rows = attach(docs, unique).withColumn("content", or_empty("row.text").cast("binary"))
     size = F.length("content")
-    repeated = _gaps(F.col("unique"), size - min_bytes + 1)
-    covered = F.transform(repeated, lambda run: run.withField("end", run.end + min_bytes - 1))
+    covered = _covered(F.col("unique"), size, min_bytes)
+    if min_words:
+        rows = rows.withColumn("by_words", bytes_under(F.col("content"), _covered_words(min_words)))
+        covered = _ascending(F.concat(covered, "by_words"))
     parts = F.transform("kept", lambda run: _cut("content", run.first, run.end).cast("string"))
     return unpack(
         rows.withColumn("kept", _gaps(covered, size)),
@@ -92,6 +99,42 @@ def _whole_characters(content: Column, run: Column) -> Column:
     return _cut(content, first, end).cast("string")
 
 
+def _covered(unique: Column, size: Column, length: int) -> Column:
+    """The bytes under each run of windows that are not ``unique``."""
+    repeated = _gaps(unique, size - length + 1)
+    return F.transform(repeated, lambda run: _range(run.first, run.end + length - 1))
+
+
+def _covered_words(min_words: int) -> Column:
+    """The ranges of words under repeated windows of whole codes."""
+
+    def whole_codes(run: Column) -> Column:
+        first, end = F.ceil(run.first / CODE_BYTES), F.floor(run.end / CODE_BYTES)
+        return _range(first.cast("int"), end.cast("int"))
+
+    size = CODE_BYTES * word_count("row.text")
+    runs = F.transform(_covered(F.col("unique_codes"), size, CODE_BYTES * min_words), whole_codes)
+    return F.filter(runs, lambda run: run.end - run.first >= min_words)
+
+
+def _findings(docs: DataFrame, min_bytes: int, min_words: int | None, limit: int) -> DataFrame:
+    """Each ``doc``'s ``unique`` windows of bytes and, if words are asked for, ``unique_codes``."""
+
+    def search(content: Column, length: int) -> DataFrame:
+        texts = docs.select(doc_key(), content.alias("content"))
+        texts = in_small_batches(texts.where(F.length("content") >= length))
+        with working_tables(docs.sparkSession) as keep:
+            return keep(_unique_windows(texts, length, limit), "unique-windows")
+
+    content = or_empty("text").cast("binary")
+    if not min_words:
+        return search(content, min_bytes)
+    with working_tables(docs.sparkSession) as keep:
+        codes = search(word_codes("text"), CODE_BYTES * min_words).toDF("doc", "unique_codes")
+        both = search(content, min_bytes).join(codes.hint("merge"), "doc", "full")
+        return keep(both, "unique-windows")
+
+
 def _unique_windows(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
     """For each ``doc`` that has any, the ascending ranges of windows that occur only once."""
     lone = stash(_ranges_by_doc(_around_lone_anchors(texts, length)), "lone-anchors")
@@ -201,6 +244,11 @@ def _gaps(ranges: Column, total: Column) -> Column:
     return F.filter(F.zip_with(firsts, ends, _range), lambda gap: gap.first < gap.end)
 
 
+def _ascending(ranges: Column) -> Column:
+    """Ranges that cover the same bytes, in order and with none inside another."""
+    return F.zip_with(F.sort_array(ranges["first"]), F.sort_array(ranges["end"]), _range)
+
+
 def _range(first: Column, end: Column) -> Column:
     return F.struct(first.alias("first"), end.alias("end"))
 

@@ -1,0 +1,47 @@
+"""Texts as one fixed-width code for each word, so that a search for equal bytes finds equal words.
+
+Words are split at ASCII white space, and a code is part of the word's fingerprint.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from demandlens.llm.tokens import WORDS, per_text, tokenize
+
+CODE_BYTES = 4
+
+_RANGES = pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32()}))
+
+
+def word_codes(text: str) -> Column:
+    """The codes of a text's words, end to end. A null text has none."""
+    return per_text(_codes, "binary", text)
+
+
+def bytes_under(content: Column, words: Column) -> Column:
+    """For each range ``[first, end)`` of word numbers, the range of bytes that those words span."""
+    # Texts without a range stay in the JVM, and the mark keeps a filter from repeating the work.
+    locate = F.arrow_udf(_byte_ranges, from_arrow_type(_RANGES)).asNondeterministic()
+    return locate(F.when(F.size(words) > 0, content), words)
+
+
+def _codes(texts: pa.Array) -> pa.Array:
+    words = tokenize(texts, WORDS)
+    bounds = CODE_BYTES * np.append(0, np.cumsum(words.counts)).astype(np.int32)
+    codes = words.fingerprints.astype(f"<u{CODE_BYTES}")
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(codes)]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _byte_ranges(contents: pa.Array, words: pa.Array) -> pa.Array:
+    def located(content: bytes, runs: list[dict]) -> list[tuple[int, int]]:
+        in_word = np.frombuffer(content.translate(WORDS), bool)
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+        starts, ends = edges.reshape(-1, 2).T
+        return [(starts[run["first"]], ends[run["end"] - 1]) for run in runs]
+
+    rows = zip(contents.to_pylist(), words.to_pylist())
+    return pa.array([located(content, runs) if runs else [] for content, runs in rows], _RANGES)

@@ -61,6 +61,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert_clashes_survive(mixed, "size")
 
 
+def test_a_passage_is_cut_from_51_words_on_however_short_they_are(spark, folder):
+    enough, too_few = prose(1, 51, 9), prose(2, 50, 9)
+    docs = documents(spark, [(n, f"a{n} {enough} b{n} {too_few}") for n in range(2)])
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, folder)["doc_id", "text"]
+    assert dict(cut.collect()) == {n: f"a{n}  b{n} {too_few}" for n in range(2)}
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     empty = documents(spark, []).withColumn("source", F.lit("web"))
     empty.write.parquet(f"{folder}/documents.parquet")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -16,16 +17,27 @@ from demandlens.llm.suffix_array import suffix_array
 from tests.llm.corpus import assert_clashes_survive, documents, edited, prose
 
 
-def brute_force(texts: list, length: int) -> dict:
+def word_runs(content: bytes, length: int | None) -> list[tuple]:
+    """Every run of so many words, with the bytes that it spans."""
+    words = list(re.finditer(rb"\S+", content))
+    runs = [words[at : at + length] for at in range(len(words) - length + 1)] if length else []
+    return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+
+def brute_force(texts: list, length: int, min_words: int | None = None) -> dict:
     """For each text, its removed ranges and its kept bytes."""
     encoded = [(text or "").encode() for text in texts]
     seen = Counter(own[at : at + length] for own in encoded for at in range(len(own) - length + 1))
+    seen.update(words for own in encoded for words, *_ in word_runs(own, min_words))
     results = {}
     for text, own in zip(texts, encoded):
         covered = bytearray(len(own))
         for at in range(len(own) - length + 1):
             if seen[own[at : at + length]] > 1:
                 covered[at : at + length] = b"\1" * length
+        for words, first, end in word_runs(own, min_words):
+            if seen[words] > 1:
+                covered[first:end] = b"\1" * (end - first)
         runs = [list(run) for gone, run in groupby(range(len(own)), covered.__getitem__) if gone]
         kept = bytes(byte for byte, gone in zip(own, covered) if not gone)
         results[text] = [(run[0], run[-1] + 1) for run in runs], kept
@@ -34,7 +46,7 @@ def brute_force(texts: list, length: int) -> dict:
 
 def assert_exact(spark, rows, length, **options) -> list:
     found = remove_repeats(documents(spark, rows), length, **options).collect()
-    wanted = brute_force([text for _, text in rows], length)
+    wanted = brute_force([text for _, text in rows], length, options.get("min_words"))
     assert Counter((row.doc_id, row.text) for row in found) == Counter(rows)
     for row in found:
         assert ([tuple(run) for run in row.removed], bytes(row.kept_bytes)) == wanted[row.text]
@@ -91,6 +103,35 @@ def test_random_texts_over_a_tiny_alphabet(spark, length):
     assert_exact(spark, list(enumerate([*texts, "z"])), length, bucket_pieces=8)
 
 
+def test_passages_of_many_short_words_go_too(spark):
+    enough, too_few, long = prose(1, 51, 99), prose(2, 50, 99), prose(3, 20_000)
+    rows = [
+        (1, f"é {enough} one {too_few} x"),
+        (2, f"two {too_few} y\n{enough}\n"),
+        (3, enough.replace(" ", " \t\n")),
+        (4, f"glued{enough}"),
+        (5, f"{long} {enough} {prose(4, 200)}"),
+        (6, f"three{prose(4, 200)}four"),
+        (7, "a " * 51),
+        (8, "b " * 52),
+        (9, "字" * 200),
+        (10, " ".join(long.split()[16_360:16_415])),
+        (11, None),
+        (12, " "),
+        (None, prose(5, 60, 99)),
+        (None, prose(5, 60, 99)),
+    ]
+    found = {row.doc_id: row for row in assert_exact(spark, rows, 400, min_words=51)}
+    assert len(enough) < 400 and found[1].kept_bytes == f"é  one {too_few} x".encode()
+    assert not any(found[n].kept_bytes for n in (3, 9, 10, None))
+    assert not any(found[n].removed for n in (4, 7, 11, 12))
+
+
+def test_word_windows_over_a_tiny_vocabulary(spark):
+    rows = [(n, prose(n, n, 3)) for n in range(50)]
+    assert_exact(spark, rows, 23, min_words=7, bucket_pieces=8)
+
+
 def test_an_empty_table(spark):
     assert assert_exact(spark, [], 400) == []
 
