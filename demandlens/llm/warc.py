@@ -4,9 +4,11 @@ A reader that starts in the middle of a file cannot trust the ``WARC/1.x`` line:
 it, or a whole archive. So every task lists the *candidates* in its byte range with the offset at
 which each says the next record begins. Only those that the chain from offset 0 reaches are records.
 Pointer jumping follows the chains, first inside each range and then, as joins, across ranges.
+In a compressed archive each record is a gzip member, and the members are chained in the same way.
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import quote
@@ -30,6 +32,8 @@ DAMAGED = "damaged"
 _CRLF = "\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
+_INFLATE_BYTES = 1 << 14
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -76,11 +80,12 @@ def write_pages(
 
 
 def read_records(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Every record of the uncompressed archives at a path, in tasks of ``range_bytes`` each.
+    """Every record of the archives at a path, in tasks of ``range_bytes`` each.
 
     A row has ``path``, ``offset``, ``record_type``, ``headers`` (by lower-case name) and
     ``payload``, which is the block without its HTTP header. Nothing after a cut-off or malformed
     record can be verified, so one row of type ``damaged`` reports where a file stops making sense.
+    A file named ``*.gz`` must be compressed record by record; one compressed whole is ``damaged``.
     Tasks read their ranges through Arrow's file systems (local, HDFS, S3, GCS and Azure).
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
@@ -182,15 +187,18 @@ def _reachable(files: DataFrame, links: DataFrame, hops: int) -> DataFrame:
 
 
 class _Frame(NamedTuple):
-    """Where a record's block begins, and where the next record would."""
+    """The size of a record's header, where the next record would begin, and any inflated bytes."""
 
-    block: int
+    header_bytes: int
     successor: int
+    inflated: bytes | None = None
 
 
 class _Range:
     """A byte range of an archive, with room for a header that begins in its last byte."""
 
+    magic = _MAGIC
+
     def __init__(self, file: pa.NativeFile, path: str, length: int, start: int, end: int):
         self.file, self.path, self.length, self.start, self.end = file, path, length, start, end
         self.content = file.read_at(min(end + MAX_HEADER_BYTES, length) - start, start)
@@ -202,20 +210,49 @@ class _Range:
 
     def frame(self, offset: int) -> _Frame | None:
         """The frame of the record at an offset, if a well-formed one begins there."""
-        at = offset - self.start
-        if not _MAGIC.match(self.content, at):
+        if not (declared := _declared_sizes(self.content, offset - self.start)):
             return None
-        # No header line is a bare version line, so the search need not go past the next one.
-        rival = self.content.find(b"\nWARC/1.", at, at + MAX_HEADER_BYTES)
-        blank = self.content.find(_BLANK_LINE, at, rival + 1 or at + MAX_HEADER_BYTES)
-        if blank < 0 or not (declared := _LENGTH.search(self.content, at, blank + 2)):
+        header_bytes, record_bytes = declared
+        end = offset + record_bytes
+        if end > self.length or self.read(end - len(_BLANK_LINE), end) != _BLANK_LINE:
             return None
-        block = self.start + blank + len(_BLANK_LINE)
-        block_end = block + int(declared[1])
-        successor = block_end + len(_BLANK_LINE)
-        if successor > self.length or self.read(block_end, successor) != _BLANK_LINE:
+        return _Frame(header_bytes, end)
+
+
+class _GzipRange(_Range):
+    """A byte range of a compressed archive."""
+
+    magic = _GZIP_MAGIC
+
+    def frame(self, offset: int) -> _Frame | None:
+        """The frame of a member that holds one record. Inflating stops past the declared size."""
+        inflater, record = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
+        declared, size = None, MAX_HEADER_BYTES
+        while not inflater.eof and offset < self.length and len(record) <= size:
+            end = min(offset + _INFLATE_BYTES, self.length)
+            try:
+                record += inflater.decompress(self.read(offset, end))
+            except zlib.error:
+                return None
+            offset = end
+            if not declared and (declared := _declared_sizes(record, 0)):
+                header_bytes, size = declared
+        if not (declared and inflater.eof and record[size - len(_BLANK_LINE) :] == _BLANK_LINE):
             return None
-        return _Frame(block, successor)
+        return _Frame(header_bytes, offset - len(inflater.unused_data), bytes(record))
+
+
+def _declared_sizes(content: bytes | bytearray, at: int) -> tuple[int, int] | None:
+    """The sizes of the header at a position and of its whole record, if there is such a header."""
+    if not _MAGIC.match(content, at):
+        return None
+    # No header line is a bare version line, so the search need not go past the next one.
+    rival = content.find(b"\nWARC/1.", at, at + MAX_HEADER_BYTES)
+    blank = content.find(_BLANK_LINE, at, rival + 1 or at + MAX_HEADER_BYTES)
+    if blank < 0 or not (length := _LENGTH.search(content, at, blank + 2)):
+        return None
+    header_bytes = blank - at + len(_BLANK_LINE)
+    return header_bytes, header_bytes + int(length[1]) + len(_BLANK_LINE)
 
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[_Range]:
@@ -224,15 +261,15 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[_Range]:
             uri = quote(re.sub("^s3[an]:", "s3:", row["path"]), safe=":/@")
             system, name = FileSystem.from_uri(uri)
             with system.open_input_file(name) as file:
-                yield _Range(file, **row)
+                yield (_GzipRange if name.endswith(".gz") else _Range)(file, **row)
 
 
 def _range_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each candidate whose chain leads into a later range, the offset at which it arrives."""
     for part in _ranges(batches):
-        marks = (part.start + mark.start() for mark in _MAGIC.finditer(part.content))
-        frames = {offset: part.frame(offset) for offset in marks if offset < part.end}
-        pairs = [(offset, frame.successor) for offset, frame in frames.items() if frame]
+        marks = (part.start + mark.start() for mark in part.magic.finditer(part.content))
+        frames = ((offset, part.frame(offset)) for offset in marks if offset < part.end)
+        pairs = [(offset, frame.successor) for offset, frame in frames if frame]
         offsets, successors = np.array(pairs, np.int64).reshape(-1, 2).T
         last = np.arange(len(offsets))
         continues = np.isin(successors, offsets)
@@ -255,8 +292,9 @@ def _range_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for part in _ranges(batches):
         offset, records = part.start, []
         while offset < part.end and (frame := part.frame(offset)):
-            headers = _fields(part.read(offset, frame.block))
-            payload = part.read(frame.block, frame.successor - len(_BLANK_LINE))
+            record = frame.inflated or part.read(offset, frame.successor)
+            headers = _fields(record[: frame.header_bytes])
+            payload = record[frame.header_bytes : -len(_BLANK_LINE)]
             if headers.get("content-type", "").startswith("application/http"):
                 payload = payload.partition(_BLANK_LINE)[2]
             records.append((part.path, offset, headers.get("warc-type"), headers, payload))

@@ -1,6 +1,8 @@
 """Archives survive a round trip. The records inside payloads are made up to mislead the reader."""
 
+import gzip
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -58,6 +60,23 @@ def test_a_broken_chain_is_reported(spark, tmp_path):
     assert len(records[0].payload) == 3_000_000
 
 
+def test_compressed_archives_are_chained_by_their_members(spark, tmp_path):
+    inner, noise = gzip.compress(record(b"inner")), random.Random(0).randbytes(20_000)
+    blocks = [b"a", inner * 300, noise, b"\x1f\x8b\x08" * 9, b""]
+    # At level 0 the members inside a block stand in the file as they are.
+    members = [gzip.compress(record(block), 0) for block in blocks]
+    members.append(gzip.compress(record(large := b"x" * 3_000_000)))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "cut.warc.gz").write_bytes(inner + inner[:-3])
+    (tmp_path / "in-one-member.warc.gz").write_bytes(gzip.compress(record(b"a") * 2))
+    (tmp_path / "plain.warc").write_bytes(record(inner))
+
+    *whole, first, cut, in_one, plain = sorted(read_records(spark, str(tmp_path), 15_000).collect())
+    assert [bytes(row.payload) for row in whole] == [*blocks, large]
+    assert (first.payload, plain.payload) == (b"inner", inner)
+    assert (cut[1:3], in_one[1:3]) == ((len(inner), DAMAGED), (0, DAMAGED))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert round_trip(spark, [], tmp_path) == ([], [])
 
