@@ -5,6 +5,8 @@ comment marks, list numbers, copyright lines and equivalent spellings. Any other
 gives another digest, so an altered licence is never mistaken for the original.
 """
 
+from collections.abc import Mapping
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from demandlens.operators.joins import lookup_join, measure
 
 # From the least to the most restrictive. Categories of one's own count as stricter still.
 CATEGORIES = ("permissive", "copyleft", "non-commercial", "proprietary")
+UNCLASSIFIED = "unclassified"
 
 # Spellings and word stems, each with the one that it counts as.
 EQUIVALENT_SPELLINGS = {
@@ -58,6 +61,19 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def read_catalogue(spark: SparkSession, folder: str, categories: Mapping[str, str]) -> DataFrame:
+    """A catalogue of the UTF-8 files ``<license>`` or ``<license>.txt``, as SPDX publishes them.
+
+    A licence that ``categories`` does not name is ``unclassified``, which counts as strictest.
+    """
+    name = F.regexp_extract("path", r"([^/]+?)(?:\.txt)?$", 1)
+    by_name = F.create_map(*(F.lit(part) for pair in categories.items() for part in pair))
+    category = F.coalesce(by_name.cast("map<string, string>")[name], F.lit(UNCLASSIFIED))
+    files = spark.read.format("binaryFile").load(folder)
+    catalogue = files.select(name, category, F.col("content").cast("string"))
+    return catalogue.toDF("license", "category", "text")
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``canonical_sha256``, ``is_license``, ``licenses`` and their strictest ``category``.
 
