@@ -54,6 +54,9 @@ _COPYRIGHT_LINE = (
 )
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|\(?[a-z\d]\))(?=[ \t]+\S)"
 
+# Numbers such as "(b)" or "(iv)" also stand inside sentences, where any wrap can start a line.
+_CLAUSE_NUMBER = r"\((?<=\s\()(?:[a-z\d]|[ivx]{2,4})\)"
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: ``license``, ``category`` and ``text``."""
@@ -111,6 +114,7 @@ def _canonical_lines(text: str) -> Column:
     """The text's letters and digits in canonical spelling, still divided into lines."""
     text = F.lower(F.concat(F.lit("\n"), or_empty(text)))
     text = F.regexp_replace(text, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})", "\n")
+    text = F.regexp_replace(text, _CLAUSE_NUMBER, "")
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(usual))
     text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{javaLetterOrDigit}\n]+", "")
