@@ -122,11 +122,12 @@ def lanes_for_joins(
 ) -> list[Column]:
     """``hot_key_lanes`` for the keys of several joins, all counted in the same pass."""
     tasks = shuffle_partitions(rows.sparkSession)
-    size = F.sum(F.lit(weight)).alias("size")
-    rows_per_lane = max((rows.agg(size).first().size or 0) / (2 * tasks), 1)
+    weight = F.lit(weight).alias("weight")
+    rows_per_lane = max((rows.select(weight).groupBy().sum().first()[0] or 0) / (2 * tasks), 1)
     key_hashes = [F.xxhash64(*keys) for keys in joins]
-    offered = rows.select("*", F.posexplode(F.array(*key_hashes)).alias("_join", "_key"))
-    hot_keys = offered.groupBy("_join", "_key").agg(size).where(F.col("size") > rows_per_lane)
+    offered = rows.select(weight, F.posexplode(F.array(*key_hashes)).alias("join", "key"))
+    sizes = offered.groupBy("join", "key").agg(F.sum("weight").alias("size"))
+    hot_keys = sizes.where(F.col("size") > rows_per_lane)
 
     # Powers of two keep the expression short: one set lookup for each size.
     by_size = defaultdict(list)
