@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.chat import rotate_perspectives
 from demandlens.llm.decontamination import find_contamination
+from demandlens.llm.inner_products import quantized, top_inner_products
 from demandlens.llm.licenses import known_licenses, scan_licenses
 from demandlens.llm.main_text import extract_main_text
 from demandlens.llm.mixing import plan_curriculum, rotating_schedules
@@ -108,3 +109,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product.
+
+    Components are counted in whole sixty-fourths, which makes scores and ties exact.
+    """
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 64).alias("embedding"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors)

@@ -70,3 +70,18 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id
 FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+NEAREST_VECTORS = """
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS steps FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_inner_product(query.steps, other.steps)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 20
+"""

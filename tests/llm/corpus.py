@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ("row", "doc", "content", "size", "key", "words", "first", "_lane", "a.b")
+CLASHING = tuple("row doc content size key words first _lane _key _join a.b".split())
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
@@ -44,7 +44,7 @@ def assert_clashes_survive(rows: list, *replaced: str) -> None:
 def assert_as_stated(rows: list, statement: str, folder: str) -> None:
     """The rows are those that DuckDB finds for the statement over the folder's tables."""
     database = duckdb.connect()
-    for table in ("documents", "benchmark", "pages"):
+    for table in ("documents", "benchmark", "pages", "embeddings"):
         database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
     stated = database.sql(statement)
     assert list(rows[0].asDict()) == stated.columns
