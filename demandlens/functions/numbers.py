@@ -3,18 +3,29 @@
 Ratios keep their infinities while they are filtered and ranked: an item with a forecast but no
 orders is the worst case of over-forecasting, not an unknown one. ``finite`` hides them when a
 result is published. NaN is never produced, because Spark sorts it above every number.
+
+Quantities are added as scaled integers, so no result depends on the order or the partitioning of
+the rows, and returns that cancel an item's orders leave exactly zero.
 """
 
 import math
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 COMPARED_DECIMALS = 9
 
+# A quantity no larger than this is zero to the compared decimals, and counts as zero.
+NOISE = 0.5 / 10**COMPARED_DECIMALS
+
+# A term of a sum is cut to so many decimals, and to the significant digits that a double holds.
+_TERM_DECIMALS = 12
+_TERM_DIGITS = 15
+_RESTS_PER_THOUSANDTH = 10.0 ** (_TERM_DECIMALS - 3)
+
 
 def column(value: Column | str) -> Column:
     """The column itself, or the column that a name or another piece of SQL stands for."""
@@ -32,11 +43,27 @@ def fill_missing(value: Column | str) -> Column:
     return finite(value).otherwise(0.0)
 
 
-def ratio(numerator: Column | str, divisor: Column | str) -> Column:
-    """A quotient that is infinite for ``x / 0``, with the sign of x, and null for ``0 / 0``."""
+def denoised(quantity: Column | str) -> Column:
+    """The quantity, or exactly zero if it is within ``NOISE`` of that."""
+    quantity = column(quantity)
+    return F.when(F.abs(quantity) <= NOISE, 0.0).otherwise(quantity)
+
+
+def ratio(numerator: Column | str, divisor: Column | str, noise: float = NOISE) -> Column:
+    """A quotient that is infinite for ``x / 0``, with the sign of x, and null for ``0 / 0``.
+
+    Set ``noise`` to 0 for values that can rightly be tiny, such as shares.
+    """
     numerator, divisor = column(numerator), column(divisor)
-    quotient = F.when(divisor == 0, numerator * math.inf).otherwise(numerator / divisor)
-    return F.nanvl(quotient, F.lit(None))
+    by_zero = F.when(F.abs(numerator) > noise, numerator * math.inf)
+    divided = F.when(F.abs(divisor) <= noise, by_zero).otherwise(numerator / divisor)
+    return F.nanvl(divided, F.lit(None))
+
+
+def quotient(numerator: Column | str, divisor: Column | str) -> Column:
+    """A value divided by a quantity, or null if that is zero."""
+    divisor = column(divisor)
+    return F.when(F.abs(divisor) > NOISE, column(numerator) / divisor)
 
 
 def floor_at_zero(value: Column) -> Column:
@@ -52,23 +79,37 @@ def settled(value: Column | str) -> Column:
 
 
 def settled_sum(value: Column | str) -> Column:
-    """A summed quantity without the noise that the order of its terms leaves in the last digits.
+    """A summed quantity without the noise that terms such as thirds leave in the last digits.
 
-    Sums are ranked, tested and cut to whole units in this form, so that row order decides nothing.
+    Sums are ranked, tested and cut to whole units in this form, so that equal ones tie.
     Only the fraction is scaled, since scaling a large quantity would itself lose digits.
     """
     whole = F.rint(column(value))
     return whole + F.nanvl(settled(column(value) - whole), F.lit(0.0))
 
 
+def exact_sum(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """A sum of quantities that is the same, to the last bit, in whatever order it is added up.
+
+    Each term is read as the decimal that it stands for, which undoes the error of a product such
+    as ``3 * 0.1``, and is split into whole thousandths and a rest. Both parts are integers, so
+    adding them rounds nothing. They are held in doubles, which is several times faster than
+    decimals and cannot overflow: only if a partial sum passes nine trillion units, or the rests
+    9,000 units, does it round as any sum of doubles would. Without any term it is null.
+    """
+    parts = _parts_of_sql(value) if isinstance(value, str) else _parts(value)
+    thousandths, rest = (F.sum(part).over(over) if over else F.sum(part) for part in parts)
+    return (thousandths + rest / _RESTS_PER_THOUSANDTH) / 1000.0
+
+
 def total(value: Column | str) -> Column:
-    """A sum that is 0 rather than null when it has nothing to add."""
-    return F.zeroifnull(F.sum(value))
+    """An ``exact_sum`` that is 0 rather than null when it has nothing to add."""
+    return F.coalesce(exact_sum(value), F.lit(0.0))
 
 
 def totals(names: Iterable[str]) -> list[Column]:
     """``total`` of each named column, under the same name."""
-    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+    return [_named_total(name) for name in names]
 
 
 def row_total(values: Iterable[Column | str]) -> Column:
@@ -82,3 +123,17 @@ def any_of(conditions: Iterable[Column]) -> Column:
     if len(conditions) == 1:
         return conditions[0]
     return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
+def _parts(term: Column) -> tuple[Column, Column]:
+    scaled = term * 1000.0
+    thousandths = F.rint(scaled)
+    unreliable_decimals = F.floor(F.log10(F.abs(term))) + (1 + _TERM_DECIMALS - _TERM_DIGITS)
+    step = F.pow(10.0, F.greatest(unreliable_decimals, F.lit(0)))
+    rest = F.rint((scaled - thousandths) * _RESTS_PER_THOUSANDTH / step) * step
+    return thousandths, F.when(scaled == thousandths, 0.0).otherwise(rest)
+
+
+# Building these expressions takes many calls to the JVM, and the same few are needed all the time.
+_parts_of_sql = cache(lambda sql: _parts(F.expr(sql)))
+_named_total = cache(lambda name: total(name).alias(name))

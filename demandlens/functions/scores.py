@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
-from demandlens.functions.numbers import column, floor_at_zero, ratio, settled, settled_sum
+from demandlens.functions.numbers import (
+    column,
+    floor_at_zero,
+    quotient,
+    ratio,
+    settled,
+    settled_sum,
+)
 from demandlens.settings import Settings
 
 # The two competing forecasts, and the version of each that is scored.
@@ -30,7 +37,7 @@ def item_accuracy(abs_err: Column | str, actual: Column | str) -> Column:
 
 def pooled_accuracy(abs_err: Column | str, actual: Column | str) -> Column:
     """One minus relative error for a group of items: not floored, and null without orders."""
-    return 1 - F.try_divide(abs_err, actual)
+    return 1 - quotient(abs_err, actual)
 
 
 def relative_bias(actual: Column | str, forecast: Column | str) -> Column:

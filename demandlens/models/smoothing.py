@@ -37,7 +37,8 @@ def smoothing_benchmark(extracts: DataFrame, run_date: date, alpha: float = 0.3)
         return F.sum(F.when(offset <= after, F.col("decayed"))) * decay**after
 
     def benchmark_error(month: int) -> Column:
-        return F.abs(total(F.when(offset == month, F.col("actual"))) - level(month - BENCHMARK_LAG))
+        orders = F.zeroifnull(F.sum(F.when(offset == month, F.col("actual"))))
+        return F.abs(orders - level(month - BENCHMARK_LAG))
 
     first_scored = F.greatest(first + BENCHMARK_LAG, F.lit(LAST_YEAR.first))
     scored = offset >= first_scored

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import ratio, total, totals
+from demandlens.functions.numbers import denoised, quotient, ratio, total, totals
 from demandlens.functions.scores import forecast_errors, pooled_accuracy, relative_bias
 from demandlens.operators.joins import with_group_totals
 from demandlens.operators.series import whole_volume
@@ -43,11 +43,14 @@ def brand_year_volume(scoped_tallies: DataFrame, run_date: date) -> DataFrame:
     ``volume_share`` is a percentage of the portfolio's volume over all brands and all years, and
     ``depth`` that of its growth table.
     """
-    volume = total(whole_volume())
-    return scoped_tallies.groupBy(*BRAND_KEY, "calendar_year").agg(
-        volume.alias("volume"),
-        F.try_divide(100 * volume, F.max("scope_volume")).alias("volume_share"),
-        growth_table_depth(F.max("scope_start"), run_date).alias("depth"),
+    years = scoped_tallies.withColumn("volume", whole_volume()).groupBy(*BRAND_KEY, "calendar_year")
+    scope = (F.max(name).alias(name) for name in ("scope_volume", "scope_start"))
+    return years.agg(*totals(["volume"]), *scope).select(
+        *BRAND_KEY,
+        "calendar_year",
+        "volume",
+        quotient("100 * volume", "scope_volume").alias("volume_share"),
+        growth_table_depth("scope_start", run_date).alias("depth"),
     )
 
 
@@ -65,7 +68,7 @@ def with_growth(volumes: DataFrame) -> DataFrame:
     """Add ``growth`` over the brand's previous year on record, and ``shift``, the change in it."""
     years = Window.partitionBy(*BRAND_KEY).orderBy("calendar_year")
     previous_volume = F.lag("volume").over(years)
-    growth = F.try_divide(F.col("volume") - previous_volume, previous_volume)
+    growth = quotient(F.col("volume") - previous_volume, previous_volume)
     shift = F.col("growth") - F.lag("growth").over(years)
     return volumes.withColumn("growth", growth).withColumn("shift", shift)
 
@@ -77,9 +80,9 @@ def active_rows(base: DataFrame) -> DataFrame:
 
 def brand_month_accuracy(scored_base: DataFrame) -> DataFrame:
     """Score brands by month over the scored items. Opposite errors of two items add up."""
-    scored = active_rows(scored_base)
-    errors = (F.sum(error).alias(name) for name, error in forecast_errors().items())
-    months = scored.groupBy(*BRAND_KEY, "month").agg(*totals(BRAND_QUANTITIES), *errors)
+    errors = forecast_errors()
+    scored = active_rows(scored_base).withColumns(errors)
+    months = scored.groupBy(*BRAND_KEY, "month").agg(*totals([*BRAND_QUANTITIES, *errors]))
     return months.withColumns(
         {
             "df_acc": pooled_accuracy("df_abs_err", "actual"),
@@ -111,15 +114,15 @@ def brand_contribution(last_quarter: DataFrame, compact: bool = False) -> DataFr
         F.col("df_abs_err").alias("df_abs_err_3m"),
         "order_share",
         "df_err_share",
-        ratio("df_err_share", "order_share").alias("contribution_ratio"),
+        ratio("df_err_share", "order_share", noise=0).alias("contribution_ratio"),
     )
 
 
 def _with_shares(brands: DataFrame, compact: bool) -> DataFrame:
-    sums = {"all_orders": F.sum("actual"), "all_errors": F.sum("df_abs_err")}
+    sums = {"all_orders": "actual", "all_errors": "df_abs_err"}
     return with_group_totals(brands, ["portfolio_id"], compact, **sums).withColumns(
         {
-            "order_share": F.try_divide("actual", "all_orders"),
-            "df_err_share": F.try_divide("df_abs_err", "all_errors"),
+            "order_share": quotient(denoised("actual"), "all_orders"),
+            "df_err_share": quotient(denoised("df_abs_err"), "all_errors"),
         }
     )

@@ -69,7 +69,7 @@ def uncovered_demand(extracts: DataFrame, portfolios: Portfolios) -> DataFrame:
     uncovered = ~F.col("covered")
     return flagged.groupBy(*area).agg(
         F.sum("rows").alias("row_count"),
-        total(F.when(uncovered, F.col("rows"))).alias("uncovered_rows"),
+        F.sum(F.when(uncovered, F.col("rows")).otherwise(0)).alias("uncovered_rows"),
         F.sum("orders").alias("actual"),
         total(F.when(uncovered, F.col("orders"))).alias("uncovered_actual"),
     )

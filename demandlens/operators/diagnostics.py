@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.months import Span, month_start
 from demandlens.functions.numbers import (
     finite,
+    quotient,
     ratio,
     row_total,
     settled,
@@ -61,8 +62,8 @@ def abc_xyz_classes(extracts: DataFrame, run_date: date, settings: Settings) ->
     measures = ["actual", "actual_value"]
     months = monthly_cells(catalogued(extracts), run_date, VARIABILITY_MONTHS, item, measures)
     items = months.groupBy(*item).agg(
-        F.sum("actual_value").alias("order_value"),
-        F.try_divide(F.stddev_samp("actual"), F.avg("actual")).alias("cv"),
+        total("actual_value").alias("order_value"),
+        quotient(F.stddev_samp("actual") * F.count("*"), total("actual")).alias("cv"),
     )
     items = items.withColumn("value", settled_sum("order_value"))
     by_value = [F.desc("value"), "catalog_number"]
@@ -85,7 +86,7 @@ def lag_accuracy_ladder(extracts: DataFrame, run_date: date) -> DataFrame:
         extracts, run_date, LAST_YEAR, [*group, "catalog_number"], ["actual", *LADDER]
     )
     sums = cells.groupBy(*group).agg(
-        *(F.sum(name).alias(name) for name in ("actual", *LADDER)),
+        *totals(["actual", *LADDER]),
         *(F.sum(abs_error(name)).alias(f"{name}_err") for name in LADDER),
     )
     accuracies = [pooled_accuracy(f"{name}_err", "actual") for name in LADDER]
@@ -144,7 +145,7 @@ def hierarchy_accuracy_rollup(extracts: DataFrame, run_date: date) -> DataFrame:
     depth = len(HIERARCHY) - 1 - F.bit_count(F.grouping_id())
     sums = cells.groupingSets(subtotals, *HIERARCHY).agg(
         depth.alias("depth"),
-        *(F.sum(name).alias(name) for name in ("actual", "l2_df")),
+        *totals(["actual", "l2_df"]),
         *(F.sum(error).alias(name) for name, error in forecast_errors().items()),
     )
     return sums.select(

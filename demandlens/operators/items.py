@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import Span
-from demandlens.functions.numbers import finite, ratio, totals
+from demandlens.functions.numbers import denoised, exact_sum, finite, quotient, ratio, totals
 from demandlens.functions.scores import (
     SCORED_FORECASTS,
     blended_volume,
@@ -57,6 +57,7 @@ DELTAS = {
     "df_err_delta": "df_abs_err",
     "stat_err_delta": "stat_abs_err",
 }
+TREND_SERIES = ("actual", "l2_df", "l2_stat", "fcst_df", "fcst_stat")
 LONG_METRICS = (
     "df_abs_err",
     "stat_abs_err",
@@ -70,9 +71,9 @@ LONG_METRICS = (
 
 def sum_item_months(base: DataFrame) -> DataFrame:
     """One row per portfolio, item and month. Errors of an item's base rows add up, not cancel."""
-    errors = (F.sum(error).alias(name) for name, error in forecast_errors().items())
-    labels = map(_shared_value, LABELS)
-    return base.groupBy(*ROW_KEY).agg(*labels, *totals(REVIEWED_MEASURES), *errors)
+    errors, labels = forecast_errors(), map(_shared_value, LABELS)
+    months = base.withColumns(errors).groupBy(*ROW_KEY)
+    return months.agg(*labels, *totals([*REVIEWED_MEASURES, *errors]))
 
 
 def sum_item_quantities(scoped: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def with_accuracy(rows: DataFrame, settings: Settings) -> DataFrame:
     def accuracy(abs_err: str) -> Column:
         score = item_accuracy(abs_err, actual)
         if settings.zero_orders_are_accurate:
-            return F.when(actual == 0, 1.0).otherwise(score)
+            return F.when(denoised(actual) == 0, 1.0).otherwise(score)
         return score
 
     scores = {
@@ -118,14 +119,18 @@ def with_item_figures(rows: DataFrame, settings: Settings) -> DataFrame:
 
     ``is_lead`` flags its latest closed month, the row that stands for it in the exception tables.
     """
-    summed = ("actual", "df_abs_err", "stat_abs_err", *SCORED_FORECASTS.values())
-    figures = {f"{name}_3m": F.sum(LAST_QUARTER.select(name)) for name in summed}
-    figures["prior_abs_err"] = F.sum(Span(-2, -2).select("df_abs_err"))
-    figures["lead_offset"] = F.max(CLOSED_MONTHS.select("month_offset"))
-    moments = _order_moments()
+    item = _item_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    signed = ("actual", *SCORED_FORECASTS.values())
+    figures = {f"{name}_3m": exact_sum(LAST_QUARTER.select(name), item) for name in signed}
+    # Errors cannot cancel, and the window adds them in the order of their months.
+    for name in forecast_errors():
+        figures[f"{name}_3m"] = F.sum(LAST_QUARTER.select(name)).over(item)
+    figures["prior_abs_err"] = F.sum(Span(-2, -2).select("df_abs_err")).over(item)
+    figures["lead_offset"] = F.max(CLOSED_MONTHS.select("month_offset")).over(item)
+    moments = _order_moments(item)
 
     # Added in one step, these take one window. Its shuffle also serves those over portfolios.
-    rows = rows.repartition("portfolio_id").withColumns(_deltas() | _over_item(figures | moments))
+    rows = rows.repartition("portfolio_id").withColumns(_deltas() | figures | moments)
     is_lead = F.equal_null("month_offset", "lead_offset")
     classed = rows.withColumns({**_segment(settings), "is_lead": is_lead})
     return classed.drop(*moments, "cv", "lead_offset")
@@ -137,20 +142,16 @@ def with_scorecard(rows: DataFrame) -> DataFrame:
     It takes the result of ``with_item_figures``, or only its lead rows. Ratios may be infinite.
     """
     portfolio = Window.partitionBy(*RUN_KEY)
-
-    def share(name: str) -> Column:
-        return ratio(name, F.expr(f"sum(if(is_lead, {name}, NULL))").over(portfolio))
-
-    scores = {name: share(quarter_total) for name, quarter_total in zip(SHARES, QUARTER_TOTALS)}
+    wholes = {f"all_{n}": exact_sum(f"if(is_lead, {n}, NULL)", portfolio) for n in QUARTER_TOTALS}
+    scores = {share: ratio(denoised(n), f"all_{n}") for share, n in zip(SHARES, QUARTER_TOTALS)}
     for name, forecast in SCORED_FORECASTS.items():
         scores[f"{name}_bias_3m"] = relative_bias("actual_3m", f"{forecast}_3m")
         scores[f"{name}_acc_3m"] = item_accuracy(f"{name}_abs_err_3m", "actual_3m")
-    return rows.withColumns(scores).withColumns(
-        {
-            "fva_3m": F.col("df_acc_3m") - F.col("stat_acc_3m"),
-            "err_ratio": ratio("df_err_share_3m", "order_share_3m"),
-        }
-    )
+    contrasts = {
+        "fva_3m": F.col("df_acc_3m") - F.col("stat_acc_3m"),
+        "err_ratio": ratio("df_err_share_3m", "order_share_3m", noise=0),
+    }
+    return rows.withColumns(wholes).withColumns(scores).withColumns(contrasts).drop(*wholes)
 
 
 def item_month_accuracy(scored: DataFrame) -> DataFrame:
@@ -193,6 +194,24 @@ def item_trend(top_rows: DataFrame) -> DataFrame:
     return top_rows.select(*ROW_KEY, F.inline(F.array(point("actual"), *forecasts)))
 
 
+def trend_by_month(trend: DataFrame) -> DataFrame:
+    """An ``item_trend`` with a row for each item and month, and a column for each series."""
+    points = (F.max(F.when(F.col("series") == s, F.col("quantity"))).alias(s) for s in TREND_SERIES)
+    return trend.groupBy(*ROW_KEY).agg(*points)
+
+
+def item_returns(scoped: DataFrame) -> DataFrame:
+    """The items that had returns, with their orders before and after those.
+
+    Where returns have ``cancelled`` the orders, an item has no relative bias to publish.
+    """
+    sides = {"ordered": F.expr("greatest(actual, 0)"), "returned": F.expr("greatest(-actual, 0)")}
+    by_item = named_items(scoped).withColumns(sides).groupBy("portfolio_id", "item")
+    sums = by_item.agg(*totals([*sides, "actual"])).where(denoised("returned") > 0)
+    net, rate = denoised("actual"), quotient("returned", "ordered")
+    return sums.withColumns({"actual": net, "return_rate": rate, "cancelled": net == 0})
+
+
 def forecast_fidelity(base: DataFrame) -> DataFrame:
     """How far each item's forecast moved, by description and month. High is unstable."""
     rows = named_items(base).groupBy("portfolio_id", "item", "level7", "month")
@@ -205,17 +224,15 @@ def _shared_value(name: str) -> Column:
     return F.expr(f"CASE WHEN {unanimous} THEN min({name}) END AS {name}")
 
 
-def _order_moments() -> dict[str, Column]:
+def _order_moments(over: WindowSpec | None = None) -> dict[str, Column]:
     orders = VARIABILITY_MONTHS.select("actual")
-    return {
-        "months_present": F.count(orders),
-        "mean_actual": F.avg(orders),
-        "std_actual": F.stddev_samp(orders),
-    }
+    count, spread = (f(orders).over(over) if over else f(orders) for f in (F.count, F.stddev_samp))
+    mean = F.try_divide(exact_sum(orders, over), count)
+    return {"months_present": count, "mean_actual": mean, "std_actual": spread}
 
 
 def _segment(settings: Settings) -> dict[str, Column]:
-    cv = F.try_divide("std_actual", "mean_actual")
+    cv = quotient("std_actual", "mean_actual")
     return {"cv": cv, "segment": F.when(F.col("months_present") > 0, xyz_class(cv, settings))}
 
 
@@ -226,9 +243,3 @@ def _item_history() -> WindowSpec:
 def _deltas() -> dict[str, Column]:
     history = _item_history()
     return {name: F.col(score) - F.lag(score).over(history) for name, score in DELTAS.items()}
-
-
-def _over_item(aggregates: dict[str, Column]) -> dict[str, Column]:
-    """Aggregates over all of an item's months, ordered so as to share one pass with the lags."""
-    whole_item = _item_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return {name: aggregate.over(whole_item) for name, aggregate in aggregates.items()}

@@ -11,17 +11,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from demandlens.functions.numbers import exact_sum
 from demandlens.operators.sizes import fits_broadcast, row_bytes, shuffle_partitions
-from demandlens.sources.workspace import materialize
+from demandlens.sources.workspace import materialize, materialize_measured
 
 # Lanes per key when the keys have not been counted. Adaptive execution splits a lane further.
 DEFAULT_LANES = 16
 
-# The most values that are written into a plan as a filter.
-MAX_LISTED_VALUES = 1000
+# The most values that are written into a plan as a filter. It lies just below the length of
+# ranking that Spark still cuts before a shuffle.
+MAX_LISTED_VALUES = 990
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,12 @@ def measure(*tables: DataFrame) -> list[Lookup]:
     ]
 
 
+def stored_lookup(table: DataFrame, purpose: str) -> Lookup:
+    """Materialize a table, and weigh it in the same pass."""
+    stored, size = materialize_measured(table, purpose, F.sum(row_bytes(table)))
+    return Lookup(stored, fits_broadcast(table.sparkSession, size))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: Lookup,
@@ -140,17 +148,23 @@ def lanes_for_joins(
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], compact: bool = False, **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], compact: bool = False, **aggregates: Column | str
 ) -> DataFrame:
-    """Give each row its group's aggregates.
+    """Give each row its group's aggregates. The name of a column stands for its ``exact_sum``.
 
     A window does that if the groups are ``compact``, that is, known to fit in a task. Otherwise
     they are aggregated and joined back, so that none is ever gathered.
     """
+
+    def computed(value: Column | str, over: WindowSpec | None = None) -> Column:
+        if isinstance(value, str):
+            return exact_sum(value, over)
+        return value.over(over) if over else value
+
     if compact:
         group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-    columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        return rows.withColumns({name: computed(v, group) for name, v in aggregates.items()})
+    columns = [computed(value).alias(name) for name, value in aggregates.items()]
     rows = materialize(rows, "grouped-rows")
     (groups,) = measure(rows.groupBy(*keys).agg(*columns))
     return lookup_join(rows, groups, keys, count_keys_in=rows, match_nulls=True)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_start
+from demandlens.functions.numbers import exact_sum
 from demandlens.functions.scores import blended_volume
 from demandlens.schemas import LEVELS
 from demandlens.settings import SCORED_MONTHS
@@ -41,9 +42,9 @@ def tally_rows(extracts: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 def sum_series(tallies: DataFrame, by_year: bool = False) -> DataFrame:
     """Add up tallies, or earlier sums of them, for each series or for each of its years."""
     key = [*SERIES_KEY, "calendar_year"] if by_year else SERIES_KEY
-    summed = ["rows", *(name for name in tallies.columns if name.endswith("_units"))]
+    volumes = (exact_sum(name).alias(name) for name in tallies.columns if name.endswith("_units"))
     return tallies.groupBy(*key).agg(
-        F.min("first_month").alias("first_month"), *(F.sum(name).alias(name) for name in summed)
+        F.min("first_month").alias("first_month"), F.sum("rows").alias("rows"), *volumes
     )
 
 

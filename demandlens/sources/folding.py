@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.functions.numbers import exact_sum
+
 # The sum that counts how often a row is present. An addition of -1 withdraws the row.
 PRESENCE = "_presence"
 
@@ -26,7 +28,8 @@ class Fold:
     def combine(self, additions: DataFrame) -> DataFrame:
         """One addition for each key, with the same effect as all of them."""
         keys = [name for name in additions.columns if name not in self.sums]
-        combined = additions.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in self.sums))
+        adding = {name: exact_sum if kind == "double" else F.sum for name, kind in additions.dtypes}
+        combined = additions.groupBy(*keys).agg(*(adding[n](n).alias(n) for n in self.sums))
         return combined.where(F.col(PRESENCE) != 0) if PRESENCE in self.sums else combined
 
     def rows(self, additions: DataFrame) -> DataFrame:

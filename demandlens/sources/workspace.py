@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from demandlens.sources.files import Location
 
@@ -40,6 +40,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, purpose: str, *sizes: Column) -> tuple:
+    """The result of ``materialize``, followed by some aggregates of the rows, with 0 for null.
+
+    They are observed while the rows are written, which spares a Spark job that reads them again.
+    """
+    observation = Observation()
+    named = {f"size_{number}": size for number, size in enumerate(sizes)}
+    observed = rows.observe(observation, *(size.alias(name) for name, size in named.items()))
+    stored, found = materialize(observed, purpose), observation.get
+    return stored, *(found[name] or 0 for name in named)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Location]:
     """Gather what the block materializes in a new folder, and remove that folder afterwards."""
