@@ -5,6 +5,8 @@ final demand forecast. The prefixes ``l0``, ``l1`` and ``l2`` give a forecast as
 2 months ahead, and ``fcst`` gives its current version. ``actual`` is the quantity ordered.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import types as T
 
 LOCATION_LEVELS = ("selling_division", "area", "group_region", "region", "country")
@@ -38,6 +40,24 @@ NUMBERS = ("uom", *MEASURES)
 
 EXTRACT_COLUMNS = ("dataset", *LEVELS, "month", *NUMBERS)
 
+ITEM_TABLES = (
+    "negative_fva_items",
+    "over_forecast_items",
+    "under_forecast_items",
+    "error_increase_items",
+    "error_contributor_items",
+    "fidelity_items",
+)
+REPORT_TABLES = ("growth_outliers", *ITEM_TABLES)
+BRAND_SUMMARIES = (
+    "growth_shift_brands",
+    "negative_fva_brands",
+    "error_contributor_brands",
+    "over_forecast_brands",
+    "under_forecast_brands",
+)
+LISTS = (*REPORT_TABLES, *BRAND_SUMMARIES)
+
 # The planning system's own headings of the columns of an extract.
 SOURCE_NAMES = {
     "selling_division": "Selling Division",
@@ -122,6 +142,9 @@ REPORT_INTERACTIONS = _schema(
     (_INT, "click_x"),
 )
 
+# What stands for the type of a partition column, whose values are read as any declared type.
+IN_FOLDER_NAME = "folder name"
+
 # Stored types that Parquet reads as the declared type without loss.
 _READABLE_AS = {
     "bigint": {"int"},
@@ -134,15 +157,21 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-def check_schema(found: T.StructType, declared: T.StructType, source: str) -> None:
-    """Raise a ``SchemaError`` naming every missing or mistyped column. Extra ones are fine."""
-    found_types = {field.name: field.dataType.simpleString() for field in found}
+def column_problems(types: Mapping[str, str] | None, declared: T.StructType) -> list[str]:
+    """Every declared column that is missing or mistyped, given the types of those present."""
+    if types is None:
+        return ["it is not a Parquet file"]
     problems = []
     for field in declared:
-        wanted, actual = field.dataType.simpleString(), found_types.get(field.name)
+        wanted, actual = field.dataType.simpleString(), types.get(field.name)
         if actual is None:
             problems.append(f"column {field.name} is missing")
-        elif actual != wanted and actual not in _READABLE_AS.get(wanted, ()):
+        elif actual not in {wanted, IN_FOLDER_NAME, *_READABLE_AS.get(wanted, ())}:
             problems.append(f"column {field.name} is {actual}, not {wanted}")
-    if problems:
+    return problems
+
+
+def check_schema(types: Mapping[str, str] | None, declared: T.StructType, source: str) -> None:
+    """Raise a ``SchemaError`` naming every missing or mistyped column. Extra ones are fine."""
+    if problems := column_problems(types, declared):
         raise SchemaError(f"{source}: {'; '.join(problems)}")

@@ -44,6 +44,16 @@ class Location:
         finally:
             stream.close()
 
+    def read_tail(self, size: int) -> bytes:
+        """The last bytes of a file, or all of a shorter one."""
+        system, path = self.resolve()
+        stream = system.open(path)
+        try:
+            stream.seek(max(system.getFileStatus(path).getLen() - size, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def publish_text(self, text: str) -> None:
         """Create a new file so that readers see either all of it or none of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")

@@ -1,8 +1,7 @@
 """The input tables, read with their declared schemas."""
 
-import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -14,8 +13,7 @@ from demandlens import schemas
 from demandlens.functions.text import decoded_path
 from demandlens.parallel import in_parallel
 from demandlens.sources.files import Location
-
-CHECKED_FILES = 32
+from demandlens.sources.footers import FileLayout, find_layouts
 
 _DATASET_IN_PATH = r"([^/]*)\.parquet(?:/|$)"
 _WHOLE_NUMBER = r"^\s*([+-]?\d+)(?:\.0*)?\s*$"
@@ -25,19 +23,13 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     """Read a Parquet table, failing at once if a declared column is missing or mistyped.
 
     Without the check, Spark would fill a missing column with nulls and every report would be
-    quietly empty. Of a table with many files, ``CHECKED_FILES`` evenly spaced ones are checked.
+    quietly wrong. The footer of every file is checked, however many there are.
     """
     table = spark.read.schema(declared).parquet(path)
     files = _files_of(table)
     if not files:
         raise FileNotFoundError(f"there is no Parquet file at {path}")
-
-    def check(file: str) -> None:
-        in_file = StructType([field for field in declared if f"/{field.name}=" not in file])
-        schemas.check_schema(spark.read.parquet(_literal(file)).schema, in_file, file)
-
-    step = math.ceil(len(files) / CHECKED_FILES)
-    in_parallel(spark, *(partial(check, file) for file in files[::step]))
+    _check_files(spark, files, declared)
     return table
 
 
@@ -50,13 +42,11 @@ def read_extract_files(spark: SparkSession, path: str, names: Mapping[str, str])
     ours = [field for field in schemas.DEMAND_EXTRACTS if field.name != "dataset"]
     theirs = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in ours])
     files = spark.read.schema(theirs).parquet(path, recursiveFileLookup=True)
-
-    def check(file: str) -> None:
+    listed = _files_of(files)
+    for file in listed:
         if not re.search(_DATASET_IN_PATH, file):
             raise ValueError(f"{file} is not part of a file or folder named <dataset>.parquet")
-        schemas.check_schema(spark.read.parquet(_literal(file)).schema, theirs, file)
-
-    in_parallel(spark, *(partial(check, file) for file in _files_of(files)))
+    _check_files(spark, listed, theirs)
     dataset = F.regexp_extract(decoded_path("_metadata.file_path"), _DATASET_IN_PATH, 1)
     return files.select(dataset, "*").toDF("dataset", *(field.name for field in ours))
 
@@ -66,7 +56,7 @@ def as_declared(table: DataFrame, declared: StructType, source: str) -> DataFram
 
     The only other column that it keeps is the ``problem`` that an earlier step found with a row.
     """
-    schemas.check_schema(table.schema, declared, source)
+    schemas.check_schema(dict(table.dtypes), declared, source)
     columns = [table[field.name].cast(field.dataType) for field in declared]
     return table.select(*columns, *{"problem"}.intersection(table.columns))
 
@@ -97,6 +87,12 @@ def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, in_parallel(spark, *(partial(read_sheet, f) for f in files)))
 
 
+def _check_files(spark: SparkSession, files: Sequence[str], declared: StructType) -> None:
+    for types, count, _, first in find_layouts(spark, files):
+        source = first if count == 1 else f"{first} and {count - 1} more like it"
+        schemas.check_schema(types, declared, source)
+
+
 def _files_of(table: DataFrame) -> list[str]:
     return sorted(map(unquote, table.inputFiles()))
 
@@ -160,6 +156,14 @@ class Inputs:
         in_parallel(self.spark, *(partial(getattr, self, name) for name in names))
         return self
 
+    def layouts(self) -> Iterator[tuple[str, FileLayout, list[str]]]:
+        """Each table in the folder with each layout of its files, and that layout's problems."""
+        for name, table in vars(Inputs).items():
+            if isinstance(table, _Input) and Location(self.spark, self.path(name)).exists():
+                files = _files_of(self.spark.read.schema(table.schema).parquet(self.path(name)))
+                for layout in find_layouts(self.spark, files):
+                    yield name, layout, schemas.column_problems(layout.types, table.schema)
+
     def path(self, name: str) -> str:
         """Where a table is looked for in the folder."""
         return f"{self.folder}/{name}.parquet"
