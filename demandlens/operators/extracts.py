@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from demandlens.functions.months import Span, month_of
 from demandlens.functions.numbers import any_of, finite, totals
 from demandlens.functions.text import is_one_of
+from demandlens.operators.bloom import bloom_filters
 from demandlens.operators.joins import MAX_LISTED_VALUES
 from demandlens.operators.periods import month_window, with_month_offset
 from demandlens.operators.ranking import top_k
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
-from demandlens.schemas import NUMBERS
+from demandlens.parallel import in_parallel
+from demandlens.schemas import LOCATION_LEVELS, NUMBERS, PRODUCT_LEVELS
+
+_SIDES = {"dataset": ("dataset",), "location": LOCATION_LEVELS, "product": PRODUCT_LEVELS}
 
 
 def conform(rows: DataFrame) -> DataFrame:
@@ -28,29 +32,37 @@ def conform(rows: DataFrame) -> DataFrame:
 
 
 def subscribed_rows(extracts: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The extracts without rows that no subscription can have in scope, by filters on the scan.
+    """The extracts without rows that no subscription can have in scope, dropped at the scan.
 
-    Datasets, locations and products are each filtered if the subscriptions list few enough of
-    them. So a run for a few portfolios reads little more than their rows. A side with too many
-    values is left to the join that assigns rows to portfolios, which is exact in any case.
+    Datasets, locations and products are each filtered. A side with few listed values is pushed
+    into the files, so a run for a few portfolios reads little more than their rows. A side with
+    many is tested against a Bloom filter for each level, before any row is shuffled. The join
+    that assigns rows to portfolios is exact in any case.
     """
-
-    def listed(side: str, level: Column | str, values: Column | str) -> DataFrame:
-        return valid.select(F.lit(side), level, F.explode(values)).toDF("side", "level", "value")
-
+    lists = (f"struct('{s}' AS side, {s}_level AS level, {s}_values AS list)" for s in _SIDES)
     valid = valid_subscriptions(parse_subscriptions(subscriptions))
     wanted = (
-        listed("dataset", F.lit("dataset"), F.array("dataset"))
-        .union(listed("location", "location_level", "location_values"))
-        .union(listed("product", "product_level", "product_values"))
+        valid.withColumns({"dataset_level": F.lit("dataset"), "dataset_values": F.array("dataset")})
+        .selectExpr("dataset", f"inline(array({', '.join(lists)}))")
+        .selectExpr("dataset", "side", "level", "explode(list) AS value")
+    )
+
+    def first_few() -> list:
+        values = wanted.drop("dataset").distinct()
+        return top_k(values, ["side"], ["level", "value"], MAX_LISTED_VALUES + 1).collect()
+
+    listed, filters = in_parallel(
+        extracts.sparkSession, first_few, lambda: bloom_filters(wanted, "level", "dataset", "value")
     )
-    first_few = top_k(wanted.distinct(), ["side"], ["level", "value"], MAX_LISTED_VALUES + 1)
     sides = defaultdict(lambda: defaultdict(list))
-    for side, level, value, _ in first_few.collect():
+    for side, level, value, _ in listed:
         sides[side][level].append(value)
-    for levels in sides.values():
+    for side, levels in sides.items():
         if sum(map(len, levels.values())) <= MAX_LISTED_VALUES:
-            extracts = extracts.where(any_of(is_one_of(*listing) for listing in levels.items()))
+            tests = [is_one_of(*listing) for listing in levels.items()]
+        else:
+            tests = [filters[at].may_hold("dataset", at) for at in _SIDES[side] if at in filters]
+        extracts = extracts.where(any_of(tests))
     return extracts
 
 

@@ -16,6 +16,9 @@ DEFAULT_GROUP_LIMIT = 256 * 1024 * 1024
 DOCUMENT_LIMIT_SETTING = "spark.demandlens.documentLimitBytes"
 DEFAULT_DOCUMENT_LIMIT = 512 * 1024 * 1024
 
+BLOOM_LIMIT_SETTING = "spark.demandlens.bloomLimitBytes"
+DEFAULT_BLOOM_LIMIT = 4 * 1024 * 1024
+
 _FIELD_BYTES = 16
 
 
@@ -51,6 +54,11 @@ def document_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(DOCUMENT_LIMIT_SETTING, str(DEFAULT_DOCUMENT_LIMIT)))
 
 
+def bloom_limit(spark: SparkSession) -> int:
+    """The most bytes of a Bloom filter, which travels to the tasks as part of their plan."""
+    return int(spark.conf.get(BLOOM_LIMIT_SETTING, str(DEFAULT_BLOOM_LIMIT)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

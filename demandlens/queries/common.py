@@ -4,8 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators.extracts import conform
-from demandlens.operators.joins import named_in
+from demandlens.operators.extracts import conform, subscribed_rows
 from demandlens.operators.portfolios import Portfolios
 from demandlens.parallel import in_parallel
 from demandlens.plans.review import Review
@@ -36,7 +35,7 @@ def read_scopes(spark: SparkSession, folder: str) -> tuple[DataFrame, Portfolios
 def read_review_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The folder's conformed extracts as far as subscribed, subscriptions and brand overrides."""
     inputs = Inputs(spark, folder).check("demand_extracts", "subscriptions", "brand_overrides")
-    subscribed = named_in(inputs.subscriptions, "dataset")(inputs.demand_extracts)
+    subscribed = subscribed_rows(inputs.demand_extracts, inputs.subscriptions)
     return conform(subscribed), inputs.subscriptions, inputs.brand_overrides
 
 
