@@ -17,14 +17,15 @@ from demandlens.operators.warehouse import standard_range
 from demandlens.plans import history, intake, loads, refresh
 from demandlens.plans.correction import correct_reports
 from demandlens.plans.cycle import STAGES, MonthlyCycle
+from demandlens.plans.drilldown import look_up_items
 from demandlens.plans.report import Publication
 from demandlens.queries import catalog
 from demandlens.session import cluster_session, local_session
-from demandlens.settings import DEFAULTS, Settings
+from demandlens.settings import DEFAULTS, SCORED_MONTHS, Settings
 from demandlens.sources import database
 from demandlens.sources.csv_extracts import read_csv_lines
 from demandlens.sources.inputs import Inputs, read_subscription_sheets
-from demandlens.sources.stores import ExtractStore, monthly_table
+from demandlens.sources.stores import ExtractStore, ReviewFolder, monthly_table
 from demandlens.sources.table import Table
 from demandlens.sources.workspace import scratch_space
 from demandlens.streaming import demand, usage
@@ -40,6 +41,11 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--first-run": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     "--store": {"help": "extract store to read in place of the table demand_extracts"},
+    "--history": {"help": "history table to keep in step with what is published"},
+    "--reviews": {"required": True, "help": "folder to which reviews were published"},
+    "--portfolio": {"required": True, "type": int, "metavar": "ID"},
+    "--items": {"required": True, "nargs": "+", "metavar": "ITEM"},
+    "--sheet-files": {"help": "CSV sheets to read in place of the table subscriptions"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "metavar": "FILE.toml"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--portfolios": {"type": int, "nargs": "+", "metavar": "ID", "help": "serve only these"},
@@ -69,7 +75,7 @@ _OPTIONS = {
     },
     "--save": {"metavar": "FOLDER", "help": "write the result as Parquet in place of showing it"},
 }
-_REVIEW_OPTIONS = ("--tables", "--output", "--run-date", "--store", "--settings")
+_REVIEW_OPTIONS = ("--tables", "--output", "--run-date", "--store", "--history", "--settings")
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
@@ -119,6 +125,17 @@ def _pull(spark: SparkSession, args: Namespace) -> None:
         rows.write.parquet(Inputs(spark, args.output).path(name))
 
 
+@_command("check-inputs", "--tables")
+def _check_inputs(spark: SparkSession, args: Namespace) -> None:
+    """Read the footer of every input file, and name the files whose columns are wrong."""
+    layouts = list(Inputs(spark, args.tables).layouts())
+    for name, layout, problems in layouts:
+        verdict = f"{'; '.join(problems)}, first in {layout.first_file}" if problems else "fine"
+        print(f"{name}: files {layout.files}, rows {layout.rows}: {verdict}")
+    if not layouts or any(problems for *_, problems in layouts):
+        raise SystemExit(f"the inputs in {args.tables} cannot be used")
+
+
 @_command("import-extracts", "--files", "--names", "--output")
 def _import_extracts(spark: SparkSession, args: Namespace) -> None:
     """Put extracts kept as <dataset>.parquet into the extract store, replacing those datasets."""
@@ -154,8 +171,8 @@ def _distribute(spark: SparkSession, args: Namespace) -> None:
 @_command("review-sheets", "--files", *_REVIEW_OPTIONS)
 def _review_sheets(spark: SparkSession, args: Namespace) -> None:
     """Go from subscription sheets saved as CSV to reports and outbox."""
-    inputs = Inputs(spark, args.tables)
-    intake.review_sheets(inputs, args.files, args.run_date, args.output, args.store, args.settings)
+    inputs, options = Inputs(spark, args.tables), (args.store, args.settings, args.history)
+    intake.review_sheets(inputs, args.files, args.run_date, args.output, *options)
 
 
 @_command("review-delivery", "--files", "--dataset", *_REVIEW_OPTIONS)
@@ -163,18 +180,29 @@ def _review_delivery(spark: SparkSession, args: Namespace) -> None:
     """Store a delivery of CSV extracts as one dataset, and review it for every portfolio."""
     inputs, places = Inputs(spark, args.tables), (_store_path(args), args.output)
     with scratch_space(spark):
-        lines = read_csv_lines(spark, args.files)
-        intake.review_delivery(inputs, lines, args.dataset, args.run_date, *places, args.settings)
+        lines, options = read_csv_lines(spark, args.files), (args.settings, args.history)
+        intake.review_delivery(inputs, lines, args.dataset, args.run_date, *places, *options)
 
 
-@_command("correct", *_REVIEW_OPTIONS)
+@_command("correct", "--sheet-files", *_REVIEW_OPTIONS)
 def _correct(spark: SparkSession, args: Namespace) -> None:
     """Reload late postings, and republish only the portfolios that they reach."""
     inputs, places = Inputs(spark, args.tables), (_store_path(args), args.output)
-    published = correct_reports(inputs, args.run_date, *places, args.settings)
+    if args.sheet_files:
+        inputs = intake.with_sheets(inputs, args.sheet_files, args.output)
+    published = correct_reports(inputs, args.run_date, *places, args.settings, args.history)
     print("Portfolios published:", published.count())
 
 
+@_command("drill-down", "--reviews", "--run-date", "--portfolio", "--items")
+def _drill_down(spark: SparkSession, args: Namespace) -> None:
+    """Show the monthly orders and forecasts of some items, from a published review."""
+    review = ReviewFolder(spark, args.reviews, args.run_date)
+    trends = look_up_items(review, [(args.portfolio, item) for item in args.items])
+    most_rows = len(args.items) * len(SCORED_MONTHS.offsets())
+    trends.orderBy("item", "month").show(most_rows, truncate=False)
+
+
 @_command("history", "--tables", "--output", "--run-date", "--store", "--settings")
 def _history(spark: SparkSession, args: Namespace) -> None:
     """Merge the last closed month's item metrics into the history."""

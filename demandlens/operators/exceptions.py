@@ -21,7 +21,7 @@ from demandlens.operators.ranking import keep_ranked_keys, top_k, with_rank
 from demandlens.operators.selection import RUN_KEY
 from demandlens.operators.sizes import fits_task, row_bytes
 from demandlens.settings import FIDELITY_MONTHS, LAST_MONTH, Settings
-from demandlens.sources.workspace import materialize
+from demandlens.sources.workspace import materialize_measured
 
 
 def growth_years(run_date: date) -> dict[str, int]:
@@ -129,7 +129,8 @@ def fidelity_items(forward_base: DataFrame, run_date: date, settings: Settings)
     described = with_month_offset(named_items(forward_base), run_date).groupBy(*item, "level7")
     rows = described.agg(*pivot_periods("month_offset", fidelity_gap(), months))
     # A forecast that did not move adds nothing to its item, and could never be shown.
-    rows = materialize(rows.withColumn("moved", row_total(months)).where("moved > 0"), "fidelity")
+    rows = rows.withColumn("moved", row_total(months)).where("moved > 0")
+    rows, all_bytes = materialize_measured(rows, "fidelity", F.sum(row_bytes(rows)))
 
     size = F.sum(row_bytes(rows)).alias("bytes")
     items = rows.groupBy(*item).agg(F.sum("moved").alias("moved"), size)
@@ -137,8 +138,9 @@ def fidelity_items(forward_base: DataFrame, run_date: date, settings: Settings)
     notable = rows.where(F.col("moved") > settings.fidelity_min_total)
 
     # At a coarse report level, a few items can have any number of descriptions.
-    largest = items.agg(F.max("bytes")).first()[0] or 0
-    compact = fits_task(rows.sparkSession, largest * settings.table_length)
+    if not (compact := fits_task(rows.sparkSession, all_bytes)):
+        largest = items.agg(F.max("bytes")).first()[0] or 0
+        compact = fits_task(rows.sparkSession, largest * settings.table_length)
     if compact:
         shown = keep_ranked_keys(notable, unstable, item)
     else:

@@ -133,6 +133,23 @@ def exception_month_cells(
     )
 
 
+def stacked_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Several lists as one table with ``list_name``. Columns that a list lacks are null in it."""
+    kinds = {name: kind for rows in lists.values() for name, kind in rows.dtypes}
+
+    def widened(list_name: str, rows: DataFrame) -> DataFrame:
+        own = set(rows.columns)
+        columns = (n if n in own else f"CAST(NULL AS {kind}) AS {n}" for n, kind in kinds.items())
+        return rows.selectExpr(f"'{list_name}' AS list_name", *columns)
+
+    return reduce(DataFrame.union, (widened(*named) for named in lists.items()))
+
+
+def most_list_bytes(stacked: DataFrame, lists: int) -> Column:
+    """Aggregate ``stacked_lists`` to a bound on one portfolio's part. No rank has over 3 rows."""
+    return F.zeroifnull(F.max(row_bytes(stacked)) * F.max("rank") * (3 * lists))
+
+
 def json_records(sections: Mapping[str, DataFrame]) -> DataFrame:
     """One row per portfolio with each section's rows as an ordered array, in a single shuffle.
 
@@ -167,13 +184,16 @@ def report_payloads(
     item_months: DataFrame,
     tables: Mapping[str, DataFrame],
     run_date: date,
+    most_bytes: int | None = None,
 ) -> DataFrame:
     """A self-contained ``document`` for each valid subscription, even if its scope is empty.
 
-    Documents are weighed first. None is ever cut short: one too large for a row is an error.
+    None is ever cut short: one too large for a row is an error. They are weighed first, unless
+    the caller knows a bound on their size, ``most_bytes``, that rules this out.
     """
     sections = {"trend": item_months.select("portfolio_id", *TREND_MEMBERS), **tables}
-    _check_document_sizes(sections.values())
+    if most_bytes is None or most_bytes > document_limit(subscriptions.sparkSession):
+        _check_document_sizes(sections.values())
     nested = json_records(sections)
 
     def table(name: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import run_months
-from demandlens.functions.numbers import settled_sum
+from demandlens.functions.numbers import exact_sum, settled_sum
 from demandlens.operators.joins import Lookup, lookup_join
 from demandlens.operators.portfolios import named_items
 from demandlens.operators.ranking import keep_ranked_keys, top_k
@@ -16,7 +16,7 @@ from demandlens.operators.series import scored_volume
 from demandlens.operators.sizes import fits_broadcast, fits_task, row_bytes
 from demandlens.schemas import REVIEWED_MEASURES
 from demandlens.settings import SCORED_MONTHS, Settings
-from demandlens.sources.workspace import materialize
+from demandlens.sources.workspace import materialize, materialize_measured
 
 RUN_KEY = ("portfolio_id", "run_month")
 ITEM_KEY = (*RUN_KEY, "item")
@@ -32,7 +32,7 @@ def top_volume_items(
     ``most_bytes`` is an upper bound on the size of the item's rolled-up rows in those months.
     """
     runs = (
-        F.struct(F.lit(run).alias("run_month"), F.sum(scored_volume(run)).alias("volume"))
+        F.struct(F.lit(run).alias("run_month"), exact_sum(scored_volume(run)).alias("volume"))
         for run in run_months(run_dates)
     )
     most_months = F.least("rows", F.lit(len(SCORED_MONTHS.offsets())))
@@ -52,14 +52,15 @@ class ItemCut:
     The top items of all portfolios are too many to broadcast. But only a *crowded* portfolio, whose
     ranking is full, leaves any item out, and those portfolios hold most of the rows.
 
-    ``few_crowded`` says that their top items can be broadcast. The cut is ``compact`` if, in every
-    portfolio, the base rows that pass it fit in one task.
+    ``few_crowded`` says that their top items can be broadcast. In no portfolio do the base rows
+    that pass the cut exceed ``most_bytes``, and the cut is ``compact`` if that fits in one task.
     """
 
     top_items: DataFrame
     several_runs: bool
     few_crowded: bool
     compact: bool
+    most_bytes: int
 
     @classmethod
     def compute(
@@ -73,16 +74,18 @@ class ItemCut:
                 "most_bytes": F.sum("most_bytes").over(portfolio),
             }
         )
-        top_items = materialize(ranked, "top-items")
-        crowded_bytes, largest = top_items.agg(
-            F.sum(F.when(F.col("crowded"), row_bytes(top_items.select(*_ITEM, "crowded")))),
+        top_items, crowded_bytes, largest = materialize_measured(
+            ranked,
+            "top-items",
+            F.sum(F.when(F.col("crowded"), row_bytes(ranked.select(*_ITEM, "crowded")))),
             F.max("most_bytes"),
-        ).first()
+        )
         return cls(
             top_items,
             several_runs=len(run_months(run_dates)) > 1,
-            few_crowded=fits_broadcast(top_items.sparkSession, crowded_bytes or 0),
-            compact=fits_task(top_items.sparkSession, largest or 0),
+            few_crowded=fits_broadcast(top_items.sparkSession, crowded_bytes),
+            compact=fits_task(top_items.sparkSession, largest),
+            most_bytes=largest,
         )
 
     def keep(self, scoped: DataFrame) -> DataFrame:

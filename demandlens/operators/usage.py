@@ -44,6 +44,19 @@ def daily_usage(events: DataFrame) -> DataFrame:
     return events.groupBy(day, "title", "section_name").agg(*event_counts())
 
 
+def clicked_items(interactions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """How often each ``item`` was clicked in each portfolio's report, counting every event once.
+
+    Events name a report only by its title, so a click asks all portfolios with that title.
+    """
+    clicks = interactions.where("event_type = 'click' AND catalog_number IS NOT NULL")
+    by_item = clicks.groupBy("title", F.col("catalog_number").alias("item"))
+    counted = by_item.agg(F.count_distinct("event_id").alias("click_count"))
+    (reports,) = measure(subscriptions.select("portfolio_id", report_title().alias("title")))
+    requests = lookup_join(counted, reports, ["title"], count_keys_in=clicks)
+    return requests.select("portfolio_id", "item", "click_count")
+
+
 def report_readership(
     events: DataFrame, subscriptions: DataFrame, run_date: date, days: int = 90
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from demandlens.operators.presentation import report_payloads
 from demandlens.operators.series import sum_series
 from demandlens.parallel import in_parallel
 from demandlens.plans.scoring import ItemScoring
+from demandlens.schemas import REPORT_TABLES
 from demandlens.settings import (
     DEFAULTS,
     FIDELITY_MONTHS,
@@ -31,24 +32,6 @@ from demandlens.settings import (
     Settings,
 )
 
-ITEM_TABLES = (
-    "negative_fva_items",
-    "over_forecast_items",
-    "under_forecast_items",
-    "error_increase_items",
-    "error_contributor_items",
-    "fidelity_items",
-)
-REPORT_TABLES = ("growth_outliers", *ITEM_TABLES)
-BRAND_SUMMARIES = (
-    "growth_shift_brands",
-    "negative_fva_brands",
-    "error_contributor_brands",
-    "over_forecast_brands",
-    "under_forecast_brands",
-)
-LISTS = (*REPORT_TABLES, *BRAND_SUMMARIES)
-
 
 class Review(ItemScoring):
     """All results of one run. It keeps little, which suits asking for a single one."""
@@ -64,9 +47,9 @@ class Review(ItemScoring):
         super().__init__(extracts, subscriptions, brand_overrides, [run_date], settings)
         self.run_date = run_date
 
-    def item_months(self) -> DataFrame:
+    def item_months(self, span: Span = SCORED_MONTHS) -> DataFrame:
         """The monthly accuracy of the scored items."""
-        return self._item_months(SCORED_MONTHS)
+        return self._item_months(span)
 
     def item_quantities(self, span: Span) -> DataFrame:
         """The monthly quantities of the scored items, for results that need no labels or errors."""
@@ -133,14 +116,21 @@ class Review(ItemScoring):
         plans = (partial(self.ranked_list, name) for name in names)
         return dict(zip(names, in_parallel(self.spark, *plans)))
 
-    def documents(self, tables: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """The report document of every portfolio. ``tables`` may hold lists already written."""
+    def documents(
+        self, tables: Mapping[str, DataFrame] | None = None, table_bytes: int | None = None
+    ) -> DataFrame:
+        """The report document of every portfolio.
+
+        ``tables`` may hold lists already written, and ``table_bytes`` the most that they can weigh
+        for one portfolio.
+        """
         return report_payloads(
             self.portfolios().subscriptions,
             self.brand_levels(),
             self.item_months(),
             tables or self.ranked_lists(REPORT_TABLES),
             self.run_date,
+            None if table_bytes is None else table_bytes + self.item_cut().most_bytes,
         )
 
     def _yearly_tallies(self) -> DataFrame:

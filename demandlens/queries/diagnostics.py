@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.models import corrections, overrides, seasonality, smoothing
-from demandlens.operators import diagnostics, identity, sparse_demand
+from demandlens.operators import diagnostics, hierarchy, identity, sparse_demand
 from demandlens.queries.common import RUN_DATE, read_extracts
 from demandlens.settings import DEFAULTS
 from demandlens.sources.inputs import Inputs
@@ -68,6 +68,11 @@ def approx_error_quantiles(
     return diagnostics.approx_error_quantiles(read_extracts(spark, folder), run_date)
 
 
+def item_hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog numbers filed under several franchises, brands or descriptions, and when."""
+    return hierarchy.item_hierarchy_conflicts(read_extracts(spark, folder))
+
+
 def item_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Re-issued items linked into groups, so that their histories can be read as one."""
     return identity.item_identity_groups(Inputs(spark, folder).dim_product)

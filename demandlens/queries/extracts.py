@@ -56,6 +56,22 @@ def extract_refresh_job(spark: SparkSession, folder: str, run_date: date = RUN_D
     return refresh.refresh_extracts(Inputs(spark, folder), run_date, store_path).read()
 
 
+def incremental_refresh_job(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, first_pull: datetime = FIRST_PULL
+) -> DataFrame:
+    """Refresh a store from an early pull and again now, and tell which months were rewritten."""
+    inputs, store_path = Inputs(spark, folder), new_folder(spark, "extracts")
+    star = ("extract_specs", "dim_product", "dim_location", "dim_matrix")
+    early = inputs.warehouse_facts.where(F.col("loaded_at") < clock_time(first_pull.isoformat()))
+    earlier = Inputs(spark, warehouse_facts=early, **{name: getattr(inputs, name) for name in star})
+    before = refresh.refresh_extracts(earlier, run_date, store_path).versions
+
+    store = refresh.refresh_extracts(inputs, run_date, store_path)
+    rewritten = store.falls_in(p for p, _ in store.versions.items() - before.items())
+    months = store.read().groupBy("dataset", "month", rewritten.alias("rewritten"))
+    return months.agg(F.count("*").alias("row_count"), total("actual").alias("actual"))
+
+
 def late_month_reload(
     spark: SparkSession, folder: str, first_pull: datetime = FIRST_PULL
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.functions.months import month_start
-from demandlens.operators import exceptions, follow_up
+from demandlens.operators import backtest, exceptions, follow_up
 from demandlens.operators.usage import usage_events
-from demandlens.plans.review import ITEM_TABLES, SharedReview
+from demandlens.plans.review import SharedReview
 from demandlens.plans.scoring import ItemScoring
 from demandlens.queries.common import RUN_DATE, open_review, read_review_inputs
+from demandlens.schemas import ITEM_TABLES
 from demandlens.sources.inputs import Inputs
 
 
@@ -102,3 +103,14 @@ def exception_engagement(spark: SparkSession, folder: str, run_date: date = RUN_
     events = usage_events(Inputs(spark, folder).report_interactions)
     tables = review.ranked_lists(ITEM_TABLES)
     return follow_up.exception_engagement(tables, review.subscriptions, events, run_date)
+
+
+def exception_list_backtest(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Whether the items listed a quarter ago have since had more error than the largest ones."""
+    earlier_run = month_start(run_date, -len(backtest.NEXT_QUARTER.offsets()))
+    review = open_review(spark, folder, earlier_run, SharedReview)
+    tables = review.ranked_lists([name for name in ITEM_TABLES if name != "fidelity_items"])
+    months = review.item_months(backtest.TESTED_MONTHS)
+    return backtest.exception_list_backtest(tables, months, review.item_cut().top_items)

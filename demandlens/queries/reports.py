@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import clock_time
-from demandlens.operators import follow_up, items, presentation
+from demandlens.operators import follow_up, items, presentation, usage
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.plans.correction import correct_reports
 from demandlens.plans.cycle import MonthlyCycle
+from demandlens.plans.drilldown import answer_requests
 from demandlens.plans.intake import review_delivery
 from demandlens.plans.report import Publication
-from demandlens.plans.review import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES, SharedReview
+from demandlens.plans.review import SharedReview
 from demandlens.queries.common import FIRST_PULL, RUN_DATE, open_review
+from demandlens.schemas import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
 
@@ -121,6 +123,16 @@ def report_correction_job(
     return rows.fillna(0).fillna(False)
 
 
+def item_drilldown_job(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Publish the trends, then answer every reader's click on an item from what was published."""
+    publication = _publication(spark, folder, run_date)
+    interactions = publication.inputs.report_interactions
+    publication.publish_trend()
+    valid = valid_subscriptions(parse_subscriptions(publication.subscriptions))
+    answers = answer_requests(publication.output, usage.clicked_items(interactions, valid))
+    return answers.select(*items.ROW_KEY, "click_count", *items.TREND_SERIES)
+
+
 def _store_and_reviews(spark: SparkSession) -> tuple[str, str]:
     return new_folder(spark, "extracts"), new_folder(spark, "reviews")
 

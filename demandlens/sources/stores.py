@@ -1,6 +1,8 @@
 """The tables that the jobs keep, and how each is partitioned."""
 
 import hashlib
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,43 +10,83 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
 from demandlens.operators.joins import Lookup, lookup_join
-from demandlens.schemas import EXTRACT_COLUMNS
+from demandlens.operators.sizes import fits_broadcast, row_bytes
+from demandlens.schemas import BRAND_SUMMARIES, EXTRACT_COLUMNS, REPORT_TABLES
 from demandlens.sources.files import Location
-from demandlens.sources.table import Selector, Table, among, every_partition
+from demandlens.sources.table import Partition, Selector, Table, among, every_partition
 
 # Portfolios with consecutive ids share a bucket. After the last bucket, the first is used again.
 BUCKET_SIZE = 64
 MAX_BUCKETS = 4096
 
+# Lists are short, so those published together share a table, and with it files and commits.
+LIST_GROUPS = {"exception_tables": REPORT_TABLES, "brand_summaries": BRAND_SUMMARIES}
 
-def monthly_table(spark: SparkSession, path: str, dated_by: str = "month") -> Table:
+# The mark in which such a table notes the columns of each of its lists.
+LIST_COLUMNS = "list_columns"
+
+
+def monthly_table(
+    spark: SparkSession, path: str, dated_by: str = "month", sort_by: Sequence[str] = ()
+) -> Table:
     """A table with one partition for each month of a date or timestamp column."""
-    return Table(spark, path, {"month": month_of(dated_by)})
+    return Table(spark, path, {"month": month_of(dated_by)}, sort_by=sort_by)
 
 
-def portfolio_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+def portfolio_table(
+    spark: SparkSession, path: str, file_format: str = "parquet", sort_by: Sequence[str] = ()
+) -> Table:
     """A table in buckets of portfolios, so that one of them is quick to find and to replace."""
-    return Table(spark, path, {"bucket": _bucket()}, file_format)
+    return Table(spark, path, {"bucket": _bucket()}, file_format, sort_by)
+
+
+def buckets_holding(portfolio_ids: Iterable[int]) -> Selector:
+    """Select the buckets of some portfolios."""
+    return among((str(number // BUCKET_SIZE % MAX_BUCKETS),) for number in portfolio_ids)
 
 
 def buckets_of(portfolios: DataFrame) -> Selector:
     """Select the buckets that the ``portfolio_id`` values of a table fall in."""
-    buckets = portfolios.select(_bucket()).distinct().collect()
-    return among((str(bucket),) for (bucket,) in buckets)
+    return Served.of(portfolios).buckets
 
 
 def replace_portfolios(
     table: Table, rows: DataFrame, portfolios: Lookup, within: Selector = every_partition, **marks
-) -> None:
+) -> set[Partition]:
     """Swap the stored rows of some portfolios for new ones, even where there are no new ones.
 
     Only the partitions selected by ``within`` are read and rewritten, and the new rows must fall
-    into them. Columns are matched by name; those that one side lacks become null.
+    into them. Columns are matched by name; those that one side lacks become null. Returns the
+    partitions that were written.
     """
     if table.exists:
         others = lookup_join(table.read(within), portfolios, ["portfolio_id"], "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
-    table.replace(rows, also=within, marks=marks)
+    return table.replace(rows, also=within, marks=marks)
+
+
+@dataclass(frozen=True)
+class Served:
+    """The portfolios that a job serves. Through it, the job opens no bucket but theirs."""
+
+    ids: Lookup
+    buckets: Selector
+
+    @classmethod
+    def of(cls, portfolios: DataFrame) -> "Served":
+        """Weigh the ``portfolio_id`` values of a table and find their buckets, in one pass."""
+        ids = portfolios.select("portfolio_id")
+        size, buckets = ids.agg(F.sum(row_bytes(ids)), F.collect_set(_bucket())).first()
+        small = fits_broadcast(ids.sparkSession, size or 0)
+        return cls(Lookup(ids, small), among((str(bucket),) for bucket in buckets))
+
+    def read(self, table: Table) -> DataFrame:
+        """Their rows of a ``portfolio_table``."""
+        return lookup_join(table.read(self.buckets), self.ids, ["portfolio_id"], "left_semi")
+
+    def replace(self, table: Table, rows: DataFrame, **marks) -> set[Partition]:
+        """Make these their rows of a ``portfolio_table``."""
+        return replace_portfolios(table, rows, self.ids, self.buckets, **marks)
 
 
 class ExtractStore(Table):
@@ -93,26 +135,52 @@ class DocumentStore:
 
     def document(self, portfolio_id: int) -> DataFrame:
         """One portfolio's document, read from its bucket alone."""
-        own_bucket = among([(str(portfolio_id // BUCKET_SIZE % MAX_BUCKETS),)])
+        own_bucket = buckets_holding([portfolio_id])
         return self._table().read(own_bucket).where(F.col("portfolio_id") == portfolio_id)
 
-    def publish(self, documents: DataFrame, served: Lookup) -> None:
+    def publish(self, documents: DataFrame, served: Served) -> None:
         """Replace the documents of the served portfolios."""
-        replace_portfolios(self._table(), documents, served, buckets_of(served.table))
+        served.replace(self._table(), documents)
 
     def _table(self) -> Table:
         return portfolio_table(self.spark, self.path, "json")
 
 
+@dataclass(frozen=True)
+class PublishedList:
+    """One of the lists that share a table."""
+
+    table: Table
+    name: str
+
+    @property
+    def exists(self) -> bool:
+        """Whether the list has been published, even if it had no rows."""
+        return self.table.exists
+
+    def read(self, select: Selector = every_partition) -> DataFrame:
+        """The list's rows in the selected buckets."""
+        return self.within(self.table.read(select))
+
+    def within(self, stacked: DataFrame) -> DataFrame:
+        """The list's own rows and columns, out of some rows of the shared table."""
+        columns = self.table.marks[LIST_COLUMNS][self.name]
+        return stacked.where(F.col("list_name") == self.name).select(*columns)
+
+
 class ReviewFolder:
-    """Everything published for one run month: a table per result, and the documents."""
+    """Everything published for one run month: its lists, its other tables and the documents."""
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date):
         self.location = Location(spark, folder) / f"{run_date:%Y-%m}"
 
-    def table(self, name: str) -> Table:
-        """The table of one result, such as 'negative_fva_items' or 'outbox'."""
-        return portfolio_table(self.location.spark, (self.location / name).path)
+    def table(self, name: str) -> Table | PublishedList:
+        """One result, such as 'negative_fva_items' or 'outbox', or one of the ``LIST_GROUPS``."""
+        for group, lists in LIST_GROUPS.items():
+            if name in lists:
+                return PublishedList(self.table(group), name)
+        order = ("portfolio_id", "item") if name == "item_trend" else ()
+        return portfolio_table(self.location.spark, (self.location / name).path, sort_by=order)
 
     def documents(self) -> DocumentStore:
         """The report documents."""

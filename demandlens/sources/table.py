@@ -30,6 +30,7 @@ Partition = tuple[str, ...]
 Selector = Callable[[Partition], bool]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SORTED_FILE_OPTIONS = {"parquet.block.size": 1 << 20}
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
 
 
@@ -64,6 +65,7 @@ class Table:
     ``partition_by`` maps folder names to expressions whose values need no escaping in a path,
     such as dates, numbers and hashes. ``marks`` are small JSON values, such as a job's progress,
     that are saved in the same step as the rows they describe. A reader needs only the path.
+    With ``sort_by``, files are sorted and have small row groups, which a filter can then skip.
     """
 
     def __init__(
@@ -72,10 +74,12 @@ class Table:
         path: str,
         partition_by: Mapping[str, Column] | None = None,
         file_format: str = "parquet",
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self._partition_by = dict(partition_by or {})
+        self._sort_by = sort_by
         self._commit = _Commit(file_format=file_format)
         if commits := self.location.find("commits/*.json"):
             latest = json.loads((self.location / commits[-1]).read_text())
@@ -98,6 +102,11 @@ class Table:
         """The partitions that hold rows."""
         return {_partition_of(folder) for folder in self._commit.folders}
 
+    @property
+    def versions(self) -> dict[Partition, str]:
+        """For each partition its newest folder, which is another one after every write to it."""
+        return {_partition_of(folder): folder for folder in self._commit.folders}
+
     def read(self, select: Selector = every_partition) -> DataFrame:
         """The selected partitions as they are now. Later writes do not change the result."""
         if not self.exists:
@@ -203,7 +212,11 @@ class Table:
         if self._partition_by:
             # Rebalancing gathers small partitions into few files and splits large ones.
             rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
-        writer = rows.write.format(self._format).options(**_FORMAT_OPTIONS[self._format])
+        options = _FORMAT_OPTIONS[self._format]
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+            options = options | _SORTED_FILE_OPTIONS
+        writer = rows.write.format(self._format).options(**options)
         writer.partitionBy(list(self._partition_by)).save(f"{self.location}/data/{folder}")
         return self._find(folder)
 

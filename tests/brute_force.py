@@ -12,7 +12,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 
-from demandlens.plans.review import ITEM_TABLES, REPORT_TABLES
+from demandlens.schemas import ITEM_TABLES, REPORT_TABLES
 from demandlens.queries import sql
 from tests.compare import assert_same_rows, fetch, same, stated
 

@@ -7,7 +7,7 @@ import pytest
 from demandlens.plans import history, loads, refresh
 from demandlens.plans.cycle import STAGES, MonthlyCycle
 from demandlens.plans.report import Publication
-from demandlens.plans.review import BRAND_SUMMARIES, LISTS
+from demandlens.schemas import BRAND_SUMMARIES, LISTS
 from demandlens.sources.stores import ExtractStore, monthly_table
 from tests.builders import (
     RUN_DATE,

@@ -9,7 +9,8 @@ import pytest
 from pytest import approx
 
 from demandlens.operators import brands, items, summaries
-from demandlens.plans.review import LISTS, SharedReview
+from demandlens.plans.review import SharedReview
+from demandlens.schemas import LISTS
 from demandlens.settings import DEFAULTS
 from tests.builders import extract, month, review, subscription, values
 

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from demandlens.operators.joins import measure
 from demandlens.parallel import in_parallel
 from demandlens.sources import workspace
 from demandlens.sources.folding import MERGE_AT, Fold, worth_merging
-from demandlens.sources.stores import DocumentStore, monthly_table
+from demandlens.sources.stores import DocumentStore, Served, monthly_table
 from demandlens.sources.table import Table, among, no_partition
 from tests.builders import frame, month, values
 
@@ -126,7 +125,7 @@ def test_merging_keeps_both_folders_and_rewrites_logarithmic():
 def test_a_document_is_replaced_and_found_in_its_own_bucket(spark, tmp_path):
     def publish(ids, text):
         documents = frame(spark, "portfolio_id long, document string", [(n, text) for n in ids])
-        DocumentStore(spark, str(tmp_path)).publish(documents, *measure(documents.drop("document")))
+        DocumentStore(spark, str(tmp_path)).publish(documents, Served.of(documents))
 
     publish([1], "alone")
     publish(range(-100, 100), "first")
