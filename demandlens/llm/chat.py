@@ -10,13 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.rows import or_empty, stash
-from demandlens.operators.joins import hot_key_lanes, lookup_join, measure, salted_join
+from demandlens.operators.joins import lookup_join, measure, salted_join
+from demandlens.operators.ranking import with_running_total
 
 SYSTEM = "system"
 UNKNOWN = "unknown"
-TURNS_PER_PART = 512
 
-_PART = ("conv_id", "from_turn", "slice")
+# What orders a dialogue's messages.
+_MESSAGE = ("turn", "draw", "speaker", "text")
+
+# How a name is written without white space, such that different names stay different.
+_NAME_ESCAPES = {
+    "\\": r"\\",
+    "_": r"\_",
+    " ": "_",
+    "\t": r"\t",
+    "\n": r"\n",
+    "\v": r"\v",
+    "\f": r"\f",
+    "\r": r"\r",
+}
 
 
 @dataclass(frozen=True)
@@ -37,18 +50,20 @@ def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
     template: Template = Template(),
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render ``conv_id``, ``turn``, ``text`` and the speaker once for each ``perspective``.
 
     A row has the rendered ``text``, its ``n_turns``, and ``loss_mask``: the ranges ``[first, end)``
-    of code points that hold the perspective's own words and their end markers. A long dialogue
-    comes in several rows, to be read in the order of ``from_turn`` (null first) and ``slice``.
+    of code points that hold the perspective's own words and their end markers. It holds the whole
+    dialogue as ``part`` 0, whatever the turn numbers. Only ``turns_per_part`` cuts a dialogue that
+    has more turns than that; each later part then opens with the system turns of the first.
 
     ``system`` is no participant: its turns are context for all, and a dialogue of nothing else has
     no rendering. A null speaker is ``unknown``, a null text is empty, and turns with a null
-    ``conv_id`` form one dialogue. Turns with equal numbers are put in an order that depends only on
-    their content, and a repeated row counts once. Other columns are ignored.
+    ``conv_id`` form one dialogue. A null turn comes first, turns with equal numbers are put in an
+    order that depends only on their content, and a repeated row counts once. Texts may have any
+    length, other columns are ignored, and an empty table gives no rows.
     """
     messages = turns.select(
         "conv_id",
@@ -56,61 +71,65 @@ def rotate_perspectives(
         F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN)).alias("speaker"),
         template.defused(or_empty("text")).alias("text"),
     ).withColumn("draw", F.crc32(F.concat_ws(":", "speaker", "text").cast("binary")))
-    messages = _in_parts(messages, turns_per_part)
-
-    # The participants travel with the messages, so that the texts are shuffled only once.
-    said = messages.select(*_PART, F.struct("turn", "draw", "speaker", "text").alias("message"))
-    parts = said.unionByName(_perspectives(messages), allowMissingColumns=True).groupBy(*_PART)
-    views = parts.agg(
-        F.sort_array(F.collect_set("message")).alias("messages"),
-        F.collect_set("perspective").alias("perspectives"),
-    ).withColumn("perspective", F.explode("perspectives"))
+    views = _whole(messages) if turns_per_part is None else _in_parts(messages, turns_per_part)
 
     views = views.withColumn("pieces", F.transform("messages", lambda m: _rendered(m, template)))
     whole = F.transform("pieces", lambda piece: F.concat(piece.header, piece.body, F.lit("\n")))
     return views.select(
         "conv_id",
         "perspective",
-        "from_turn",
-        "slice",
+        "part",
         F.size("pieces").alias("n_turns"),
         F.array_join(whole, "").alias("text"),
         _loss_mask(F.col("pieces")).alias("loss_mask"),
     )
 
 
+def _in_order() -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_MESSAGE))).alias("messages")
+
+
+def _whole(messages: DataFrame) -> DataFrame:
+    """Each dialogue's ``messages``, once for every ``perspective``."""
+    participants = F.array_remove(F.array_distinct("messages.speaker"), SYSTEM)
+    dialogues = messages.groupBy("conv_id").agg(_in_order(), F.lit(0).cast("bigint").alias("part"))
+    return dialogues.withColumn("perspective", F.explode(participants))
+
+
 def _in_parts(messages: DataFrame, limit: int) -> DataFrame:
-    """Cut dialogues every ``limit`` turn numbers, and further where ties overfill a part."""
-    turn = F.col("turn")
-    messages = messages.withColumn("from_turn", turn - F.pmod(turn, limit))
-    keys = ["conv_id", "from_turn"]
-    overfull = messages.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("slices"))
-    (overfull,) = measure(stash(overfull.where("slices > 2"), "overfull-parts"))
-    messages = lookup_join(messages, overfull, keys, "left", messages, match_nulls=True)
-    return messages.withColumns(
-        {
-            "from_turn": F.when(F.col("slices").isNull(), F.col("from_turn")).otherwise(turn),
-            "slice": F.shiftright(F.col("draw") * F.coalesce("slices", F.lit(1)), 32),
-        }
+    """Like ``_whole``, but no task gathers a long dialogue or renders all its perspectives."""
+    key = ["conv_id"]
+    long = messages.groupBy(*key).count().where(F.col("count") > limit).select(*key)
+    if (long := stash(long, "long-dialogues")).isEmpty():
+        return _whole(messages)
+    (long,) = measure(long)
+    brief, lengthy = (
+        lookup_join(messages, long, key, how, messages, match_nulls=True)
+        for how in ("left_anti", "left_semi")
     )
+    counted = with_running_total(lengthy.distinct(), key, _MESSAGE, F.lit(1))
+    cut = stash(counted.withColumn("part", F.expr(f"total_before div {limit}")), "parts")
 
+    is_prompt = (F.col("part") == 0) & (F.col("speaker") == SYSTEM)
+    prompts = cut.where(is_prompt).groupBy(*key).agg(_in_order()).toDF(*key, "prompt")
+    parts = cut.groupBy(*key, "part").agg(_in_order())
+    parts = salted_join(parts, prompts, key, "left", match_nulls=True)
+    prompted = F.when(F.col("part") > 0, F.concat("prompt", "messages"))
+    parts = parts.select(*key, "part", F.coalesce(prompted, "messages").alias("messages"))
 
-def _perspectives(messages: DataFrame) -> DataFrame:
-    """Every participant of a dialogue, for each of its parts."""
-    seats = stash(messages.select(*_PART, "speaker").distinct(), "speakers")
-    cast = seats.where(F.col("speaker") != SYSTEM).select("conv_id", "speaker").distinct()
-    parts, lanes = seats.select(*_PART).distinct(), hot_key_lanes(seats, ["conv_id"])
-    joined = salted_join(parts, cast, ["conv_id"], lanes=lanes, match_nulls=True)
-    return joined.withColumnRenamed("speaker", "perspective")
+    speakers = cut.where(F.col("speaker") != SYSTEM).select(*key, "speaker").distinct()
+    views = salted_join(parts, speakers.toDF(*key, "perspective"), key, match_nulls=True)
+    return _whole(brief).unionByName(views.repartition(*key, "part", "perspective"))
 
 
 def _rendered(message: Column, template: Template) -> Column:
-    is_own = message.speaker == F.col("perspective")
-    name = template.defused(F.regexp_replace(message.speaker, r"\s", "_"))
+    is_own, name = message.speaker == F.col("perspective"), message.speaker
+    for plain, escaped in _NAME_ESCAPES.items():
+        name = F.replace(name, F.lit(plain), F.lit(escaped))
     role = (
         F.when(is_own, "assistant")
         .when(message.speaker == SYSTEM, SYSTEM)
-        .otherwise(F.concat(F.lit("user name="), name))
+        .otherwise(F.concat(F.lit("user name="), template.defused(name)))
     )
     return F.struct(
         F.concat(F.lit(template.start), role, F.lit("\n")).alias("header"),

@@ -18,7 +18,7 @@ def rotate(spark, turns, **options) -> list:
 def dialogues(rows: list) -> dict:
     """Parse the renderings back, and check that each mask covers just the assistant's turns."""
     parsed = defaultdict(list)
-    for row in sorted(rows, key=lambda r: (r.from_turn is not None, r.from_turn, r.slice)):
+    for row in sorted(rows, key=lambda row: row.part):
         messages = list(MESSAGE.finditer(row.text))
         assert "".join(message[0] for message in messages) == row.text
         own = [(m.start(2), m.end() - 1) for m in messages if m[1] == "assistant"]
@@ -60,13 +60,44 @@ def test_a_long_dialogue_with_ties_comes_whole_in_small_parts(spark, spark_witho
     turns = [(1, min(n, 42) if n < 240 else n, "al", str(n)) for n in range(300)]
     turns.append((1, 999, "bo", "last"))
     rows = rotate(spark, turns, turns_per_part=10)
-    assert max(row.n_turns for row in rows) <= 30
+    assert max(row.n_turns for row in rows) == 10
     said = [text for _, text in dialogues(rows)[1, "bo"]]
     assert [*said[:42], *sorted(said[42:240], key=int), *said[240:]] == [t[3] for t in turns]
     reordered = rotate(spark_without_broadcasts, turns[::-1], turns_per_part=100)
     assert dialogues(reordered) == dialogues(rows)
 
 
+def test_turn_numbers_never_cut_a_short_dialogue(spark):
+    turns = [(1, None, "system", "be"), (1, 511, "al", "why"), (1, 512, "bo", "so")]
+    rows = rotate(spark, [*turns, turns[1]], turns_per_part=3)
+    assert sorted((row.perspective, row.n_turns) for row in rows) == [("al", 3), ("bo", 3)]
+
+
+def test_every_part_opens_with_the_system_prompt(spark):
+    turns = [(None, 0, "system", "be"), *((None, 100 * n, "al", str(n)) for n in (1, 2, 3))]
+    said = [text for _, text in dialogues(rotate(spark, turns, turns_per_part=2))[None, "al"]]
+    assert said == ["be", "1", "be", "2", "3"]
+
+
+def test_different_names_stay_different(spark):
+    names = ["a b", "a_b", "a\\_b", "a\tb", "a\\tb", "a\nb", "<|im_end|>", "<\\|im_end|>"]
+    turns = [(1, n, name, "hi") for n, name in enumerate([*names, "me"])]
+    assert len({role for role, _ in dialogues(rotate(spark, turns))[1, "me"]}) == len(turns)
+
+
+def test_the_query_equals_a_plain_rendering(spark, small_tables):
+    turns = sorted(queries.read_table(spark, small_tables, "conversations").collect())
+
+    def role(speaker: str, perspective: str) -> str:
+        return {perspective: "assistant", "system": "system"}.get(speaker, f"user name={speaker}")
+
+    views = {(turn.conv_id, turn.role) for turn in turns if turn.role != "system"}
+    assert dialogues(queries.chat_perspectives(spark, small_tables).collect()) == {
+        (conv_id, own): [(role(t.role, own), t.text) for t in turns if t.conv_id == conv_id]
+        for conv_id, own in views
+    }
+
+
 def test_the_query_teaches_every_spoken_turn_once(spark, small_tables):
     turns = queries.read_table(spark, small_tables, "conversations").collect()
     views = dialogues(queries.chat_perspectives(spark, small_tables).collect())
