@@ -1,12 +1,14 @@
 """The licences that are recognised without a catalogue of one's own, by their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib import resources
 from itertools import product
 
 # Each licence's category, and the names by which one-line notices call it.
 LICENSES = {
     "0BSD": ("permissive", "Zero-Clause BSD License"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0"),
+    "Artistic-1.0-Perl": ("permissive",),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License"),
     "ISC": ("permissive", "ISC License"),
@@ -18,11 +20,17 @@ LICENSES = {
         "Creative Commons Attribution-ShareAlike 4.0 International License",
     ),
     "AGPL-3.0-only": ("copyleft", "GNU Affero General Public License, version 3", "AGPLv3"),
+    "GFDL-1.2-only": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3-only": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0-only": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0-only": ("copyleft", "GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0-only": ("copyleft", "GNU General Public License, version 3", "GPLv3"),
     "GPL-2.0-or-later": ("copyleft", "GNU General Public License, version 2 or later"),
     "GPL-3.0-or-later": ("copyleft", "GNU General Public License, version 3 or later"),
+    "LGPL-2.0-only": ("copyleft", "GNU Library General Public License, version 2"),
+    "LGPL-2.1-only": ("copyleft", "GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
     "LGPL-3.0-only": ("copyleft", "GNU Lesser General Public License, version 3", "LGPLv3"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
     "CC-BY-NC-4.0": (
         "non-commercial",
@@ -32,6 +40,7 @@ LICENSES = {
         "non-commercial",
         "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
     ),
+    "LicenseRef-Non-Commercial": ("non-commercial",),
     "LicenseRef-All-Rights-Reserved": ("proprietary",),
 }
 
@@ -122,16 +131,23 @@ TEXTS = {
     "GPL-2.0-or-later": _GPL_HEADER.format(2),
     "GPL-3.0-or-later": _GPL_HEADER.format(3),
     "MPL-2.0": _MPL_HEADER,
+    "LicenseRef-Non-Commercial": "Non-commercial use only.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
 
 def wordings() -> Iterator[tuple[str, str, str]]:
-    """Every known wording as ``(license, category, text)``: texts, titled or not, and notices."""
+    """Every known wording as ``(license, category, text)``: texts, titled or not, and notices.
+
+    The folder ``license_texts`` holds further full texts as their stewards publish them.
+    """
     for identifier, (category, *names) in LICENSES.items():
         texts = [f"SPDX-License-Identifier: {identifier}"]
         texts += map(" ".join, product(_SUBJECTS, _VERBS, _ARTICLES, [identifier, *names]))
         if identifier in TEXTS:
             titles = ["", *names, *(f"The {name}" for name in names)]
             texts += (f"{title}\n\n{TEXTS[identifier]}" for title in titles)
+        full_text = resources.files(__package__) / f"license_texts/{identifier}.txt"
+        if full_text.is_file():
+            texts.append(full_text.read_text(encoding="utf-8"))
         yield from ((identifier, category, text) for text in texts)

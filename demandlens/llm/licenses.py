@@ -48,9 +48,21 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _LINE_START = r"\n[ \t#*/;!%<>-]*+"
+
+# Words with which a copyright line stops naming its holder and starts to state terms.
+_TERMS = "|".join(
+    """available commercial confidential distributed do licen[cs]ed? may must no non not only
+    permission prohibited proprietary redistribution released spdx this use""".split()
+)
 _COPYRIGHT_LINE = (
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
-    rf"(?:{_LINE_START}all rights reserved)?"
+    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[])|©|\(c\)[ \t]*+\d{4})"
+    rf"[^\n]*?(?=[ \t(](?:{_TERMS})\b|\n|\z)(?:(?:\r?{_LINE_START})++all rights reserved)?"
+)
+
+# The comment with which a source file opens, after any line that names its interpreter.
+_OPENING_COMMENT = (
+    r"(?s)\A(?:#![^\n]*+)?\s*+"
+    r"(/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|(?:[ \t]*+(?:#|//|--|;)[^\n]*+\n?)++)"
 )
 _LIST_NUMBER = r"(?:\d{1,2}[.)]|\(?[a-z\d]\))(?=[ \t]+\S)"
 
@@ -81,9 +93,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Add ``canonical_sha256``, ``is_license``, ``licenses`` and their strictest ``category``.
 
     The entire text is looked up, and ``is_license`` says whether it is a known wording. So is each
-    entire paragraph and line, which finds notices inside other text. ``licenses`` lists all that
-    matched, sorted; without any, ``category`` is null. Null and empty texts, and those of nothing
-    but copyright lines, have the digest of the empty string and match nothing, on either side.
+    entire paragraph and line, and a source file's opening comment, which finds notices inside other
+    text. ``licenses`` lists what the entire text is, or else all that its parts matched, sorted;
+    without any, ``category`` is null. Null and empty texts, and those of nothing but copyright
+    lines, have the digest of the empty string and match nothing, on either side.
     """
     wording = _joined(_canonical_lines("text"))
     known = catalogue.select("license", "category", F.sha2(wording, 256).alias("digest"))
@@ -91,22 +104,32 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     (known,) = measure(stash(known.distinct(), "license-digests"))
 
     lines = F.col("lines")
-    parts = F.concat(F.transform(F.split(lines, "\n\n"), _joined), F.split(lines, "\n"))
+    comment = F.when(F.col("comment") != "", _joined(_canonical_lines("comment"))).otherwise("")
+    paragraphs = F.transform(F.split(lines, "\n\n"), _joined)
+    parts = F.concat(paragraphs, F.split(lines, "\n"), F.array("comment"))
     units = F.array_distinct(F.array_prepend(F.array_remove(parts, ""), _joined(lines)))
     digests = (
-        docs.select(doc_key(), _canonical_lines("text").alias("lines"))
+        docs.select(doc_key(), "text")
+        .withColumn("comment", F.regexp_extract("text", _OPENING_COMMENT, 1))
+        .select("doc", _canonical_lines("text").alias("lines"), comment.alias("comment"))
         .select("doc", F.posexplode(units).alias("number", "unit"))
         .select("doc", (F.col("number") == 0).alias("whole"), F.sha2("unit", 256).alias("digest"))
     )
     whole, matched = F.col("whole"), F.col("license").isNotNull()
     leniency = F.array_position(F.lit(list(reversed(CATEGORIES))), F.col("category"))
     found = lookup_join(digests, known, ["digest"], "left").where(whole | matched).groupBy("doc")
+    strictness, is_license = F.struct(leniency, "category"), F.bool_or(whole & matched)
+
+    def verdict(counts: Column) -> Column:
+        licenses = F.sort_array(F.collect_set(F.when(counts, F.col("license"))))
+        category = F.min(F.when(counts & (leniency >= 0), strictness))["category"]
+        return F.struct(licenses.alias("licenses"), category.alias("category"))
+
     found = found.agg(
         F.max(F.when(whole, F.col("digest"))).alias("canonical_sha256"),
-        F.bool_or(whole & matched).alias("is_license"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.min(F.when(leniency >= 0, F.struct(leniency, "category")))["category"].alias("category"),
-    )
+        is_license.alias("is_license"),
+        F.when(is_license, verdict(whole)).otherwise(verdict(matched)).alias("verdict"),
+    ).select("doc", "canonical_sha256", "is_license", "verdict.*")
     return unpack(attach(docs, found), **{name: F.col(name) for name in found.columns[1:]})
 
 
