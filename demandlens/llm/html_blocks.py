@@ -27,6 +27,13 @@ _FURNITURE_NAMES = frozenset(
     sidebar signup social sponsor sponsored subscribe widget""".split()
 )
 
+# Words that only say where or in what shape something stands, as in "ad-slot" or "sidebar-left".
+_LAYOUT_NAMES = frozenset(
+    """area articles bar block body bottom box buttons column container form inner item items layout
+    left links list main outer page panel post posts primary right secondary section site slot text
+    top unit wrap wrapper""".split()
+)
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
@@ -45,6 +52,7 @@ class Context(NamedTuple):
     box: int = 0  # Where the innermost layout element begins, or 0 if there is none.
     zone: int = 0  # 2 inside an article, 1 elsewhere inside the main element.
     furniture: bool = False
+    suspect: bool = False  # Under a name that merely mentions furniture, such as "related-work".
     wrapped: bool = False  # In a header or form, which some pages put around their content.
     heading: int = 0
     link: bool = False
@@ -94,14 +102,17 @@ def _entered(outer: Context, tag: str, source: str, position: int) -> Context:
         labels = []
     # Labels such as "has-sidebar" or "tag-cookies" describe content; they do not name furniture.
     labels = (label for label in labels if not re.search(r"\b(has|no|with|tag|category)-", label))
-    names = {name for label in labels for name in re.findall("[a-z]+", label)}
-    is_furniture = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_NAMES)
+    worded = [set(re.findall("[a-z]+", label)) for label in labels]
+    names, mentions = set().union(*worded), [own for own in worded if own & _FURNITURE_NAMES]
+    says_nothing_else = any(own - _FURNITURE_NAMES <= _LAYOUT_NAMES for own in mentions)
+    is_furniture = tag in _FURNITURE_TAGS or says_nothing_else
     hidden = "hidden" in found or _INVISIBLE.search(found.get("style", "")) is not None
     return Context(
         tag=tag,
         box=position if tag in _BOX_TAGS else outer.box,
         zone=max(outer.zone, zone),
         furniture="main" not in kinds and (outer.furniture or is_furniture),
+        suspect=not zone and (outer.suspect or bool(mentions)),
         wrapped=tag in ("header", "form") or "header" in names or outer.wrapped and not zone,
         heading=int(tag[1]) if tag in _HEADINGS else 0 if tag == "p" else outer.heading,
         link=outer.link and tag != "p" or tag == "a" and "href" in found,

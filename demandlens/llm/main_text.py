@@ -2,11 +2,13 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The
 second lets the undecided ones inherit from their nearest decided neighbours. This follows
-Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011), and adds what the
-markup declares: menus, adverts and the like are bad, and an article gets the benefit of the doubt.
+Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011), and takes the
+markup as further evidence: what it declares to be a menu, an advert or the like is left out, and
+the limits are milder within an article.
 Both passes run on each page's array of blocks, so nothing is shuffled.
 """
 
+import re
 import string
 from dataclasses import dataclass
 from functools import partial
@@ -36,7 +38,10 @@ STOP_WORDS = frozenset(
     un una y""".split()
 )
 
-_GOOD, _NEAR_GOOD, _SHORT, _BAD = range(4)
+# A block that the markup sets apart is no part of the text, but neither a sign that it has ended.
+_GOOD, _NEAR_GOOD, _SHORT, _BAD, _APART = range(5)
+
+_BEYOND_LATIN = re.compile(r"[^\W\x00-\N{LATIN SMALL LETTER Y WITH STROKE}]")
 
 _BLOCKS = pa.list_(
     pa.struct(
@@ -48,6 +53,7 @@ _BLOCKS = pa.list_(
             "box": pa.int32(),
             "zone": pa.int32(),
             "furniture": pa.bool_(),
+            "suspect": pa.bool_(),
             "wrapped": pa.bool_(),
             "heading": pa.int32(),
         }
@@ -72,13 +78,15 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add ``text``, the good blocks of ``html`` joined by blank lines, and its ``n_chars``.
 
     Character references are decoded, and any white space inside a block becomes one space. A null
-    or empty page, or one without a good block, has an empty text. Every row is judged alone.
+    or empty page, or one without a good block, has an empty text. Every row is judged alone and
+    whole, so repeated rows agree. Prose in a script that the stop words do not cover is judged by
+    length and links. Other columns pass through, and an empty table gives no rows.
     """
     cut = per_text(partial(_page_blocks, rules.stop_words), from_arrow_type(_BLOCKS), "html")
     rows = pack(in_small_batches(pages), cut.alias("blocks"))
     rows = rows.withColumn("zone", _content_zone(rules))
     rows = rows.withColumn("labels", F.transform("blocks", lambda block: _alone(block, rules)))
-    rows = rows.withColumn("labels", _with_a_good_block(F.col("labels")))
+    rows = rows.withColumn("labels", _with_title(_with_a_good_block(F.col("labels"))))
     rows = rows.withColumn("text", F.array_join(_in_context(F.col("labels")), "\n\n"))
     return unpack(rows, text=F.col("text"), n_chars=F.length("text").cast("bigint"))
 
@@ -109,22 +117,32 @@ def _in_article(block: Column) -> Column:
 
 def _alone(block: Column, rules: BlockRules) -> Column:
     """The first pass: a block's label by its own figures."""
-    inside, is_heading = _in_article(block), block.heading > 0
+    inside, is_heading = _in_article(block) & ~block.suspect, block.heading > 0
     link_limit = F.when(inside, rules.max_link_density_in_article).otherwise(rules.max_link_density)
-    is_wordy = block.stop_density >= rules.high_stop_density
+    stop_density = F.coalesce(block.stop_density, F.lit(rules.high_stop_density))
+    is_prose = (block.length >= rules.long_length) & (stop_density >= rules.high_stop_density)
     return (
-        F.when(block.furniture | (block.zone < F.col("zone")), _BAD)
-        .when(block.wrapped & ~(inside & is_heading), _BAD)
+        F.when(block.furniture | (block.zone < F.col("zone")), _APART)
+        .when(block.wrapped & ~(inside & is_heading), _APART)
         .when(block.link_density > link_limit, _BAD)
         .when(is_heading, _NEAR_GOOD)
-        .when((block.length >= rules.long_length) & is_wordy, _GOOD)
+        .when(is_prose, _GOOD)
         .when(~inside & block.text.contains("©"), _BAD)
         .when(block.length < rules.short_length, _SHORT)
-        .when(block.stop_density >= rules.low_stop_density, _NEAR_GOOD)
-        .otherwise(F.when(inside, _SHORT).otherwise(_BAD))
+        .when(stop_density >= rules.low_stop_density, _NEAR_GOOD)
+        .otherwise(F.when(inside | block.text.rlike("[.!?]$"), _SHORT).otherwise(_BAD))
     )
 
 
+def _with_title(labels: Column) -> Column:
+    """A page's title is good, unless it turned out to be a link or furniture."""
+
+    def promoted(label: Column, block: Column) -> Column:
+        return F.when((label == _NEAR_GOOD) & (block.heading == 1), _GOOD).otherwise(label)
+
+    return F.zip_with(labels, "blocks", promoted)
+
+
 def _with_a_good_block(labels: Column) -> Column:
     """On a page too brief for any good block, nearly good prose is the best there is."""
 
@@ -141,8 +159,8 @@ def _in_context(labels: Column) -> Column:
     Undecided blocks are good between good neighbours and bad between bad ones. With one of each,
     they are good from the good side up to the last nearly good block; a heading only vouches for
     what follows it. They are also good if the good neighbour alone shares their box in the layout.
-    The edges of a page count as bad. In an article, where bad blocks are mere insertions and its
-    edges count as good, every neighbour is good.
+    The edges of a page count as bad, and nothing before a title inherits from it. In an article,
+    only short blocks and headings go, and only if both their neighbours were measured as bad.
     """
     page, count = F.col("blocks"), F.size(labels)
 
@@ -152,6 +170,9 @@ def _in_context(labels: Column) -> Column:
     def is_good(number: Column) -> Column:
         return F.equal_null(F.get(labels, number), F.lit(_GOOD))
 
+    def stands_alone(number: Column) -> Column:
+        return (F.col("zone") > 0) & (labels[number] == _NEAR_GOOD) & (page[number].heading == 0)
+
     def kept_up_to(left: Column, right: Column) -> Column:
         def is_nearer(good: Column, bad: Column, number: Column) -> Column:
             box = page[number].box
@@ -165,15 +186,18 @@ def _in_context(labels: Column) -> Column:
             return (labels[number] == _NEAR_GOOD) | is_nearer(right, left, number)
 
         run = numbers(left + 1, right)
+        is_enclosed = (F.get(labels, left) == _BAD) & (F.get(labels, right) == _BAD)
+        leads_in = is_good(right) & (F.get(page, right).heading != 1)
         return F.concat(
-            F.when((F.col("zone") > 0) | is_good(left) & is_good(right), run)
+            F.when(is_enclosed, F.filter(run, stands_alone))
+            .when((F.col("zone") > 0) | is_good(left) & is_good(right), run)
             .when(is_good(left), numbers(left + 1, F.array_max(F.filter(run, vouches_back)) + 1))
-            .when(is_good(right), numbers(F.array_min(F.filter(run, vouches_ahead)), right))
+            .when(leads_in, numbers(F.array_min(F.filter(run, vouches_ahead)), right))
             .otherwise(F.array()),
             F.filter(F.array(right), is_good),
         )
 
-    decided = F.filter(numbers(F.lit(0), count), lambda n: labels[n].isin(_GOOD, _BAD))
+    decided = F.filter(numbers(F.lit(0), count), lambda n: labels[n].isin(_GOOD, _BAD, _APART))
     kept = F.zip_with(F.array_prepend(decided, -1), F.array_append(decided, count), kept_up_to)
     return F.transform(F.flatten(kept), lambda number: page[number].text)
 
@@ -187,9 +211,12 @@ def _page_blocks(stop_words: frozenset[str], pages: pa.Array) -> pa.Array:
             return None
         words = [word.strip(string.punctuation) for word in text.lower().split()]
         linked = sum(len(" ".join(part.split())) + 1 for part, context in runs if context.link)
-        densities = linked / (len(text) + 1), sum(map(stop_words.__contains__, words)) / len(words)
+        stops = sum(map(stop_words.__contains__, words))
+        is_foreign = not stops and 2 * len(_BEYOND_LATIN.findall(text)) > len(text)
+        densities = linked / (len(text) + 1), None if is_foreign else stops / len(words)
         at = next(context for part, context in runs if part.strip())
-        return text, len(text), *densities, at.box, at.zone, at.furniture, at.wrapped, at.heading
+        evidence = at.box, at.zone, at.furniture, at.suspect, at.wrapped, at.heading
+        return text, len(text), *densities, *evidence
 
     decoded = (page.decode(errors="replace") for page in pages.to_pylist())
     return pa.array([list(filter(None, map(measured, blocks(page)))) for page in decoded], _BLOCKS)

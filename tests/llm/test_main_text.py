@@ -6,12 +6,13 @@ import re
 import pytest
 
 from demandlens.llm import queries
-from demandlens.llm.main_text import extract_main_text
+from demandlens.llm.main_text import BlockRules, extract_main_text
 from tests.llm.corpus import assert_clashes_survive, with_clashes
 
 NEARLY = "It was the kind of day on which all of the boats stay in the harbour and wait."
 GOOD = " ".join([NEARLY] * 3)
 KEYWORDS = " ".join(["boats harbour weather cheap deals"] * 4)
+RUSSIAN = " ".join(["В такой день все лодки остаются в гавани и ждут хорошей погоды."] * 4)
 MENU = '<div><a href="/">Home</a> | <a href="/about">About us</a></div>'
 
 PAGES = {
@@ -41,6 +42,17 @@ PAGES = {
     ),
     "a wrapper's name": ('<div class="sidebar-layout"><main>Kept.</main>No.</div>', ["Kept."]),
     "a teaser is no article": (f"<p>{GOOD}{MENU}<article>Next: fish</article>", [GOOD]),
+    "names that only mention furniture": (
+        f'<div class="content-sidebar-wrap"><article class="post comments-open"><p>{GOOD}'
+        f'<section id="related-work"><h2>Others</h2><p>{NEARLY}<p>{KEYWORDS}</section></article>',
+        [GOOD, "Others", NEARLY],
+    ),
+    "short between links in an article": (
+        f"<article><p>{GOOD}{MENU}<p>Log in{MENU}<p>{NEARLY}{MENU}<p>The end.</article>",
+        [GOOD, NEARLY, "The end."],
+    ),
+    "nothing leads into a title": (f"<div>{NEARLY}</div><h1>Title</h1><p>{GOOD}", ["Title", GOOD]),
+    "another script": (f"{MENU}<p>{RUSSIAN}{MENU}<p>Войти", [RUSSIAN]),
     "long and deep": ("<article>" + "<div>a<p>b" * 10_000, ["a", "b"] * 10_000),
     "only a menu": (MENU, []),
     "empty": ("", []),
@@ -49,9 +61,9 @@ PAGES = {
 }
 
 
-def extract(spark, pages: list) -> list:
+def extract(spark, pages: list, rules: BlockRules = BlockRules()) -> list:
     table = spark.createDataFrame([(page, "old") for page in pages], "html string, text string")
-    return extract_main_text(with_clashes(table)).collect()
+    return extract_main_text(with_clashes(table), rules).collect()
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +91,23 @@ def test_the_query_gives_the_articles_of_the_sample_pages(spark, sample_tables):
     pages = queries.read_table(spark, sample_tables, "pages").collect()
     found = dict(queries.page_texts(spark, sample_tables)["page_id", "text"].collect())
     assert found == {page.page_id: article(page.html) for page in pages}
+
+    unnamed = (re.sub(' class="[^"]*"', "", page.html) for page in pages)
+    bare = [re.sub("(</?)(?:article|nav|footer)>", r"\1div>", page) for page in unnamed]
+    same = [row.text == found[page.page_id] for row, page in zip(extract(spark, bare), pages)]
+    assert sum(same) >= 0.9 * len(pages)
+
+
+@pytest.mark.parametrize(
+    ("block", "without_the_measure"),
+    [
+        (f'<a href="/">{GOOD}</a>', BlockRules(max_link_density=2)),
+        (KEYWORDS, BlockRules(low_stop_density=0, high_stop_density=0)),
+        ("Go to the top", BlockRules(short_length=0, long_length=0)),
+    ],
+    ids=["links", "stop words", "length"],
+)
+def test_each_measure_alone_can_reject_a_block(spark, block, without_the_measure):
+    page = f"<p>{GOOD}<p>{block}{MENU}"
+    assert extract(spark, [page])[0].text == GOOD
+    assert extract(spark, [page], without_the_measure)[0].n_chars > len(GOOD)
