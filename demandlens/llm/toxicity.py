@@ -43,7 +43,6 @@ class Training:
 
     max_positives: int = 10_000
     max_unlabelled: int = 20_000
-    max_features: int = 2048
     min_evidence: float = 6.0  # The log-likelihood gain by which a feature must stand out.
     steps: int = 300
     step_size: float = 0.1
@@ -152,7 +151,7 @@ def _sample(docs: DataFrame, size: int) -> DataFrame:
 def _telling_features(
     positives: DataFrame, unlabelled: DataFrame, size_ratio: float, training: Training
 ) -> np.ndarray:
-    """The features that toxic examples have most clearly more often than unlabelled text."""
+    """All features that the sampled toxic examples have clearly more often than unlabelled text."""
     toxic, mixed = (
         sample.mapInArrow(_count_features, "feature bigint, texts bigint")
         for sample in (positives, unlabelled)
@@ -162,8 +161,7 @@ def _telling_features(
     evidence = F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
     ranked = both.groupBy("feature").agg(evidence.alias("evidence"))
     ranked = ranked.where(F.col("evidence") >= training.min_evidence)
-    best = ranked.orderBy(F.desc("evidence"), "feature").take(training.max_features)
-    return np.array(sorted(row.feature for row in best), np.int64)
+    return np.sort(ranked.select("feature").toArrow()["feature"].to_numpy())
 
 
 def _fetch_presence(sample: DataFrame, features: np.ndarray) -> Presence:

@@ -56,7 +56,8 @@ def write_pages(
     The payload is the HTML in UTF-8, or empty for null. Of equal payloads of ``min_revisit_bytes``
     or more, only the page with the largest id, then the largest URL, is a ``response``; the others
     are ``revisit`` records that refer to it. A repeated row gives the same record twice. A null id
-    or URL leaves its header out. ``captured_at`` is an ISO 8601 time in UTC.
+    or URL leaves its header out. ``captured_at`` is an ISO 8601 time in UTC. Other columns are
+    ignored, and an empty table gives no records.
 
     Each task writes one uncompressed archive through Spark's own writer, so a retried task leaves
     no partial file. The files get that writer's names, ending in ``.txt``.
@@ -108,10 +109,13 @@ def page_index(records: DataFrame) -> DataFrame:
     """For each response and revisit, its page and the size and SHA-1 of the full payload.
 
     A revisit takes both from the response that it ``refers_to``, or null if that is not there.
+    A damaged archive would leave pages out, so it raises a ``ValueError`` with its path and offset.
     """
     headers, is_response = F.col("headers"), F.col("record_type") == "response"
     names_response = F.when(is_response, "warc-record-id").otherwise("warc-refers-to")
-    pages = records.where(F.col("record_type").isin("response", "revisit")).select(
+    place = F.format_string("%s is damaged at offset %d", "path", "offset")
+    pages = records.where(F.col("record_type").isin("response", "revisit", "damaged")).select(
+        F.when(F.col("record_type") == "damaged", place).alias("damage"),
         headers["page-id"].try_cast("bigint").alias("page_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest"),
@@ -120,6 +124,8 @@ def page_index(records: DataFrame) -> DataFrame:
         headers[names_response].alias("response"),
     )
     pages = stash(pages, "warc-pages")
+    if damage := pages.agg(F.min("damage")).first()[0]:
+        raise ValueError(damage)
     payload = ("payload_bytes", "payload_digest")
     responses = pages.where(is_response)
     targets = responses.select("response", F.col("page_id").alias("refers_to"), *payload)

@@ -84,3 +84,10 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_query_on_the_sample_pages(spark, sample_tables):
     found = queries.warc_round_trip(spark, sample_tables).collect()
     assert_as_stated(found, statements.WARC_ROUND_TRIP, sample_tables)
+
+
+def test_an_archive_that_was_cut_short_is_refused_by_the_index(spark, tmp_path):
+    whole = record(b"first")
+    (tmp_path / "cut.warc").write_bytes(whole + record(b"second")[:-9])
+    with pytest.raises(ValueError, match=f"cut.warc is damaged at offset {len(whole)}"):
+        page_index(read_records(spark, str(tmp_path)))
