@@ -11,6 +11,10 @@ first dealt into *blocks*, in a way that cannot separate a link, and each block
 2. With shingles ordered by rarity, linked sets must share one of their first few. Each such
    shingle sends its holders to the block of the first holder, so similar sets meet in few blocks.
 3. A block too large for a task is cut into *tiles*, and each task traverses one or two of them.
+
+Private shingles count against a link on both sides. A set is *lean* if it could link with one that
+has just as many, and the end of a link with fewer of them always is. So tiles are formed by that
+property, and two tiles without a lean set, such as pages of one template, never have to meet.
 """
 
 from dataclasses import dataclass
@@ -101,8 +105,7 @@ def _pairs_and_members(docs: DataFrame, rule: Similarity) -> tuple[DataFrame, Da
     suspects = _suspects(profiles, rule)
     sets = _rarest_first(docs, suspects, rule)
     members = _block_members(sets, rule).withColumn("label", F.col("node"))
-    tiled = members.withColumn("tile", _tile(F.col("tiles")))
-    cells = _tile_pairs(tiled, F.col("tiles"), F.col("tiles"))
+    cells = _tile_pairs(members.withColumn("settled", F.lit(False)), rule)
 
     def links(cell: pa.Table) -> pa.Table:
         return _all_links(cell, rule.percent)
@@ -180,9 +183,11 @@ def _block_members(sets: DataFrame, rule: Similarity) -> DataFrame:
     private = F.col("size") - F.size("shingles")
     prefix = F.greatest(rule.spare(F.col("size")) + 1 - private, F.lit(0)).cast("int")
     weight = (F.size("shingles") + _SET_WEIGHT).alias("weight")
-    held = sets.select("node", weight, F.explode(F.slice("shingles", 1, prefix)).alias("shingle"))
+    lean = rule.percent * (F.col("size") + private) <= 100 * (F.col("size") - private)
+    first_few = F.explode(F.slice("shingles", 1, prefix)).alias("shingle")
+    held = sets.select("node", weight, lean.alias("lean"), first_few)
     members = with_totals(held, ["shingle"], F.min("node").alias("block"), at_least=2)
-    members = stash(members.select("block", "node", "weight").distinct(), "blocks")
+    members = stash(members.select("block", "node", "weight", "lean").distinct(), "blocks")
     tiles = F.ceil(F.sum("weight") / rule.tile_weight).alias("tiles")
     return stash(with_totals(members, ["block"], tiles).drop("members"), "blocks")
 
@@ -214,29 +219,37 @@ def _components(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFr
 
 
 def _outsider_cells(members: DataFrame, roots: DataFrame, rule: Similarity) -> DataFrame:
-    """Cells in which every set outside a block's largest group meets every set of the block."""
+    """Cells in which every set outside a block's largest group meets all it may link with."""
     labelled = members.join(roots.toDF("node", "root").hint("merge"), "node", "left")
     labelled = stash(labelled.withColumn("label", F.coalesce("root", "node")), "crowds")
     groups = labelled.groupBy("block", "label").agg(F.sum("weight").alias("weight"))
-    blocks = groups.groupBy("block").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        F.ceil(F.max("weight") / rule.tile_weight).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / rule.tile_weight).alias("outer"),
-    )
-    inner, outer = F.col("inner"), F.col("outer")
-    tile = F.when(F.col("label") == F.col("main"), outer + _tile(inner)).otherwise(_tile(outer))
-    tiled = salted_join(labelled, blocks.where(outer > 0), ["block"]).withColumn("tile", tile)
-    return _tile_pairs(tiled, outer, outer + inner)
+    blocks = groups.groupBy("block").agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
+    marked = salted_join(labelled, blocks, ["block"]).withColumn("settled", F.expr("label = main"))
+    return _tile_pairs(stash(marked, "crowds"), rule)
 
 
 def _tile(tiles: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("block", "node", F.lit(draw)), tiles)
 
 
-def _tile_pairs(tiled: DataFrame, open_tiles: Column, all_tiles: Column) -> DataFrame:
-    """Send each set to every pair of its tile with another, if either is among the open ones."""
-    partners = F.when(F.col("tile") < open_tiles, all_tiles).otherwise(open_tiles)
-    return tiled.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).withColumns(
+def _tile_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Send each set to every pair of its tile with another in which a new link is possible.
+
+    That takes a ``lean`` set, and one that is not among the ``settled``, which are known to be
+    connected. A tile holds sets of one kind, and the last two bits of its number tell which.
+    """
+    kinds, kind = range(4), F.expr("2 * int(settled) + int(NOT lean)")
+    weights = (F.sum(F.when(kind == n, F.col("weight")).otherwise(0)) for n in kinds)
+    counts = F.array(*(F.ceil(weight / rule.tile_weight) for weight in weights)).alias("counts")
+    counted = salted_join(members, members.groupBy("block").agg(counts), ["block"])
+
+    def partners(other: int) -> Column:
+        tiles = F.col("counts")[other]
+        numbers = F.sequence(F.lit(other), 4 * tiles - 1, F.lit(4))
+        return F.when((kind.bitwiseAND(other) == 0) & (tiles > 0), numbers).otherwise(F.array())
+
+    tiled = counted.withColumn("tile", 4 * _tile(F.col("counts")[kind]) + kind)
+    return tiled.withColumn("partner", F.explode(F.concat(*map(partners, kinds)))).withColumns(
         {"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")}
     )
 

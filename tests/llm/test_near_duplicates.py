@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandlens.llm import queries, statements
+from demandlens.llm import near_duplicates, queries, statements
 from demandlens.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -162,3 +162,16 @@ def test_the_query_on_the_sample_documents(spark, small_tables):
     assert Counter(found) == brute_force(rows)
     assert any(row.doc_id != row.component_id for row in found)
     assert_as_stated(found, statements.JACCARD_GROUPS, small_tables)
+
+
+def test_pages_of_one_template_meet_only_the_few_that_they_could_link_with(spark, monkeypatch):
+    template = prose(0, 104)
+    own_words = [*[20] * 150, *range(21, 31), 6, 12]
+    texts = [f"{template} {prose(n, count, 10**9)}" for n, count in enumerate(own_words, 1)]
+    shuffled, traverse = [], near_duplicates._traverse
+    monkeypatch.setattr(
+        near_duplicates, "_traverse", lambda *a: shuffled.append(a[0].count()) or traverse(*a)
+    )
+    pairs, _ = similar_pairs(documents(spark, enumerate(texts)), Similarity(tile_weight=5000))
+    assert {row[:2] for row in pairs.collect()} == links(list(map(shingles, texts))) != set()
+    assert shuffled[0] < 2 * len(texts)
