@@ -211,7 +211,7 @@ def _climb(nodes: DataFrame, height: int) -> DataFrame:
 
 
 def _opened(blocks: DataFrame) -> DataFrame:
-    """A row for each member of a block, with its ``proof`` and the nodes that an edit ``copied``."""
+    """A row for each member of a block, with its ``proof`` and any nodes ``copied`` for it."""
     if "edits" not in blocks.columns:
         blocks = blocks.withColumn("edits", F.lit(None).cast(_EDITS))
     kept = blocks.drop("edits").schema.fields

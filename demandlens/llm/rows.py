@@ -1,9 +1,11 @@
 """Carrying a caller's rows through an operator, and keeping the operator's working tables."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from pyspark.sql import functions as F
 from demandlens.operators.joins import hot_key_lanes, lookup_join, measure, salted_join
 from demandlens.sources.workspace import materialize, scratch_space
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users, _cleanup_lock = Counter(), Lock()
 
 # No task notices a key with so few rows, whatever their share.
 _HARMLESS_GROUP_ROWS = 1000
@@ -69,13 +72,26 @@ def listed_in(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def stash(rows: DataFrame, purpose: str) -> DataFrame:
     """Continue from a copy in shared storage, and let Spark free the shuffles that made it."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, purpose)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup of shuffles on, until the last thread that needs it has finished."""
+    with _cleanup_lock:
+        if borrowed := spark in _cleanup_users or spark.conf.get(_CLEANUP_SETTING) != "true":
+            spark.conf.set(_CLEANUP_SETTING, "true")
+            _cleanup_users[spark] += 1
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _cleanup_lock:
+            if borrowed:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.set(_CLEANUP_SETTING, "false")
 
 
 @contextmanager

@@ -20,6 +20,7 @@ PLANTED = {
     26: PASSAGE,
     27: f"{prose(27, 200, 300)} {ITEM}",
 }
+ODD_ROWS = [(1, None), (2, ""), (3, prose(3, 100_000, 300)), (4, CLEAN[4]), (4, CLEAN[4])]
 
 
 @pytest.fixture
@@ -72,3 +73,27 @@ def test_an_empty_corpus_runs_through(spark, folder):
     empty = documents(spark, []).withColumn("source", F.lit("web"))
     empty.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).select("doc_id", "position").collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [3, 4, 4]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("repeated_passages", [1, 2, 3]),
+        ("decontamination", [1, 2, 3, 4, 4]),
+    ],
+)
+def test_a_stage_alone_on_odd_rows(spark_without_broadcasts, folder, name, kept):
+    spark = spark_without_broadcasts
+    found = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_ROWS), folder).collect()
+    assert sorted(row.doc_id for row in found) == kept
+    assert all(row.text == dict(ODD_ROWS)[row.doc_id] for row in found)
+    assert_clashes_survive(found)
+
+
+def test_mixing_alone_on_odd_rows(spark_without_broadcasts, folder):
+    docs = documents(spark_without_broadcasts, ODD_ROWS).withColumn("source", F.lit("web"))
+    mixed = corpus_pipeline.mix_sources(spark_without_broadcasts, docs, folder).collect()
+    assert sorted(row.doc_id for row in mixed if row.text) == [3, 4, 4]
+    assert_clashes_survive(mixed, "size")
