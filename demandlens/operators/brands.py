@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.functions.numbers import denoised, quotient, ratio, total, totals
+from demandlens.functions.numbers import denoised, quotient, ratio, totals
 from demandlens.functions.scores import forecast_errors, pooled_accuracy, relative_bias
 from demandlens.operators.joins import with_group_totals
 from demandlens.operators.series import whole_volume

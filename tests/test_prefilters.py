@@ -53,7 +53,7 @@ def test_rows_outside_long_scopes_never_reach_the_series_aggregate(spark, tmp_pa
 
     plan = plans["series"]._jdf.queryExecution().simpleString()
     steps = re.findall(r"\+- (?:\*\(\d\) )?(\w+)", plan)
-    assert steps[:4] == ["Exchange", "HashAggregate", "Project", "Filter"]
+    assert [s for s in steps if s != "Project"][:3] == ["Exchange", "HashAggregate", "Filter"]
     (aggregated,) = rows_out_of(plans["series"], "Filter")
     assert 5001 <= aggregated < 5001 + 0.03 * 15_000
 

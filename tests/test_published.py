@@ -196,7 +196,8 @@ def test_one_late_event_does_not_make_a_load_scan_the_month(spark, tmp_path):
     session = with_fixed_plans(spark)
     log = loads.open_usage_log(session, str(tmp_path))
     ts = "TIMESTAMP_NTZ '2024-09-01 00:00:00' + id * INTERVAL 5 SECONDS AS ts"
-    log.append(session.range(500_000).selectExpr("id AS event_id", ts).repartition(4))
+    scrambled = session.range(0, 500_000, numPartitions=1).selectExpr("id * 7919 % 500000 AS id")
+    log.append(scrambled.selectExpr("id AS event_id", ts))
     events = [interaction(12, "2024-09-01 00:01"), interaction(500_000, "2024-09-30")]
     batch = inputs(session, report_interactions=events).report_interactions
     unlogged = loads.unlogged_events(batch, log)
