@@ -20,6 +20,12 @@ from demandlens.sources.workspace import new_folder
 # The pages table does not say when a page was fetched.
 _UNKNOWN_TIME = "1970-01-01T00:00:00Z"
 
+# A repeated passage of over 50 words matters even if its words are too short to fill 400 bytes.
+_PASSAGE_WORDS = 51
+
+# A dialogue with more turns than this would fit no model's context, and comes in parts.
+_TURNS_PER_PART = 512
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -28,7 +34,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as training text with a loss mask, once for each participant."""
-    return rotate_perspectives(read_table(spark, folder, "conversations"))
+    turns = read_table(spark, folder, "conversations")
+    return rotate_perspectives(turns, turns_per_part=_TURNS_PER_PART)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,14 +107,22 @@ def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much each document loses when all repeated passages go, and a digest of the rest."""
+    """How much each document loses when all repeats of 400 bytes go, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeated runs of over 50, however few their bytes, and
+    ``has_repeat`` says whether either rule found anything.
+    """
+    docs = read_table(spark, folder, "documents")
     size = F.octet_length(or_empty("text")).cast("bigint")
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    in_runs = F.aggregate("repeated_words", F.lit(0), lambda n, run: n + run.end - run.first)
+    return remove_repeats(docs, min_words=_PASSAGE_WORDS, remove_words=False).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        in_runs.cast("bigint").alias("n_repeated_words"),
+        (F.size("removed") + F.size("repeated_words") > 0).alias("has_repeat"),
     )
 
 

@@ -48,6 +48,7 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     min_words: int | None = None,
     bucket_pieces: int = BUCKET_PIECES,
+    remove_words: bool = True,
 ) -> DataFrame:
     """Add ``removed``, the maximal byte ranges ``[first, end)`` that repeat, and ``kept_bytes``.
 
@@ -57,7 +58,8 @@ def remove_repeats(
 
     With ``min_words``, a repeated run of so many words goes too, however few its bytes and whatever
     the white space in it. Both rules are judged on the input. Words are compared by 32-bit codes,
-    so once in 2**32 times, runs that differ in a single word count as equal.
+    so once in 2**32 times, runs that differ in a single word count as equal. Without
+    ``remove_words`` such runs stay, and ``repeated_words`` lists them as ranges of word numbers.
     """
     if min_bytes < 1 or (min_words is not None and min_words < 1):
         raise ValueError("min_bytes and min_words must be at least 1")
@@ -65,7 +67,8 @@ def remove_repeats(
     rows = attach(docs, unique).withColumn("content", or_empty("row.text").cast("binary"))
     size = F.length("content")
     covered = _covered(F.col("unique"), size, min_bytes)
-    if min_words:
+    listed = {"repeated_words": _covered_words(min_words)} if min_words and not remove_words else {}
+    if min_words and remove_words:
         rows = rows.withColumn("by_words", bytes_under(F.col("content"), _covered_words(min_words)))
         covered = _ascending(F.concat(covered, "by_words"))
     parts = F.transform("kept", lambda run: _cut("content", run.first, run.end).cast("string"))
@@ -73,6 +76,7 @@ def remove_repeats(
         rows.withColumn("kept", _gaps(covered, size)),
         removed=_gaps(F.col("kept"), size),
         kept_bytes=F.array_join(parts, "").cast("binary"),
+        **{name: _merged(ranges) for name, ranges in listed.items()},
     )
 
 
@@ -244,6 +248,13 @@ def _gaps(ranges: Column, total: Column) -> Column:
     return F.filter(F.zip_with(firsts, ends, _range), lambda gap: gap.first < gap.end)
 
 
+def _merged(ranges: Column) -> Column:
+    """Ascending ranges, with those that overlap or touch made one."""
+    beyond_all = F.lit(2**31 - 1)
+    between = F.transform(F.array(ranges), lambda once: _gaps(once, beyond_all))
+    return F.transform(between, lambda gaps: _gaps(gaps, beyond_all))[0]
+
+
 def _ascending(ranges: Column) -> Column:
     """Ranges that cover the same bytes, in order and with none inside another."""
     return F.zip_with(F.sort_array(ranges["first"]), F.sort_array(ranges["end"]), _range)

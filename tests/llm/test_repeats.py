@@ -149,6 +149,20 @@ def test_the_query_on_the_sample_documents(spark, small_tables):
     wanted = brute_force(list(texts.values()), 400)
     found = queries.repeated_passages(spark, small_tables).collect()
     assert len(found) == len(texts) and any(row.n_spans for row in found)
-    for doc_id, *figures in found:
-        size, (runs, kept) = len(texts[doc_id].encode()), wanted[texts[doc_id]]
-        assert figures == [size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()]
+    words = {doc_id: text.encode().split() for doc_id, text in texts.items()}
+    runs = {n: list(zip(*(own[skip:] for skip in range(51)))) for n, own in words.items()}
+    seen = Counter(run for own in runs.values() for run in own)
+    for doc_id, *figures, n_repeated_words, has_repeat in found:
+        size, (spans, kept) = len(texts[doc_id].encode()), wanted[texts[doc_id]]
+        assert figures == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        starts = (start for start, run in enumerate(runs[doc_id]) if seen[run] > 1)
+        repeated = {start + step for start in starts for step in range(51)}
+        assert (n_repeated_words, has_repeat) == (len(repeated), bool(repeated or spans))
+
+
+def test_repeated_words_can_be_listed_without_removing_them(spark):
+    passage = prose(1, 51, 9)
+    docs = documents(spark, [(1, f"a {passage} b"), (2, f"{passage}\n{passage}"), (3, None)])
+    found = sorted(remove_repeats(docs, min_words=51, remove_words=False).collect())
+    assert [row.repeated_words for row in found] == [[(1, 52)], [(0, 102)], []]
+    assert not any(row.removed for row in found)
