@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` and works on all that the one before it kept.
 The folder ``sf_dir`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage
-accepts null and repeated ids, null sources, extra columns and an empty table.
+accepts null and repeated ids, null sources, extra columns and an empty table, and reads a text
+whole, however long. The first stage drops null and empty texts; the next three would keep them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
