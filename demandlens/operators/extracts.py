@@ -57,11 +57,11 @@ def subscribed_rows(extracts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     sides = defaultdict(lambda: defaultdict(list))
     for side, level, value, _ in listed:
         sides[side][level].append(value)
-    for side, levels in sides.items():
-        if sum(map(len, levels.values())) <= MAX_LISTED_VALUES:
-            tests = [is_one_of(*listing) for listing in levels.items()]
+    for side, levels in _SIDES.items():
+        if sum(map(len, sides[side].values())) <= MAX_LISTED_VALUES:
+            tests = [is_one_of(*listing) for listing in sides[side].items()]
         else:
-            tests = [filters[at].may_hold("dataset", at) for at in _SIDES[side] if at in filters]
+            tests = [filters[at].may_hold("dataset", at) for at in levels if at in filters]
         extracts = extracts.where(any_of(tests))
     return extracts
 

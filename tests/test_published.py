@@ -73,6 +73,19 @@ def test_a_document_whose_bound_is_too_high_is_still_weighed(spark, tmp_path):
         Publication(given, RUN_DATE, str(tmp_path)).publish_documents()
 
 
+def test_emptied_lists_are_published_beside_those_of_a_neighbour(spark, tmp_path):
+    def publish(*sheet: dict) -> Publication:
+        rows = [extract("A", -1, actual=100, l2_df=150)]
+        given = inputs(spark, demand_extracts=rows, subscriptions=sheet, brand_overrides=[])
+        (publication := Publication(given, RUN_DATE, str(tmp_path))).publish_documents()
+        return publication
+
+    publish(subscription(1), subscription(2), subscription(3))
+    publish(subscription(2, products="?"))
+    listed = publish(subscription(3, products=None)).output.table("over_forecast_items")
+    assert values(listed.read(), "portfolio_id") == [1]
+
+
 def test_a_correction_keeps_to_its_buckets_and_levels_the_history(spark, tmp_path, opened_files):
     facts = [fact(-1, 100, l2_df=150, item_key=key) for key in (1, 2)]
     scopes = {1: "A", 1000: "B", 2000: "nothing", 3000: None}
