@@ -12,7 +12,7 @@ from demandlens.plans.correction import correct_reports
 from demandlens.schemas import SchemaError
 from demandlens.sources.csv_extracts import FIELDS, read_csv_lines
 from demandlens.sources.inputs import Inputs, read_subscription_sheets
-from demandlens.sources.stores import ExtractStore, ReviewFolder
+from demandlens.sources.stores import ExtractStore, ReviewFolder, buckets_holding
 from tests.builders import (
     RUN_DATE,
     STAR,
@@ -114,5 +114,6 @@ def test_a_correction_stopped_after_its_reload_still_reaches_its_portfolio(spark
         correct(facts)
     assert correct(facts) == [1]
     assert values(listed().read(), "portfolio_id") == [1000]
-    assert set(listed().read().inputFiles()) < first_files
+    (untouched,) = listed().read(buckets_holding([1000])).inputFiles()
+    assert set(listed().read().inputFiles()) & first_files == {untouched} != first_files
     assert correct(facts) == []
