@@ -46,6 +46,7 @@ _OPTIONS = {
     "--portfolio": {"required": True, "type": int, "metavar": "ID"},
     "--items": {"required": True, "nargs": "+", "metavar": "ITEM"},
     "--sheet-files": {"help": "CSV sheets to read in place of the table subscriptions"},
+    "--buckets": {"required": True, "type": int, "help": "a few for each core; 0 for none"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "metavar": "FILE.toml"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--portfolios": {"type": int, "nargs": "+", "metavar": "ID", "help": "serve only these"},
@@ -148,6 +149,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh.refresh_extracts(Inputs(spark, args.tables), args.run_date, args.output)
 
 
+@_command("cluster", "--table", "--buckets")
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Keep an extract store in buckets of series from now on, which spares reviews a shuffle."""
+    ExtractStore(spark, args.table).cluster(args.buckets)
+
+
 @_command("reload", "--tables", "--output")
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Rebuild only the months of the extract store that newly loaded facts touch."""

@@ -73,6 +73,11 @@ class Location:
         if system.exists(new_path) or not system.rename(path, new_path):
             raise FileExistsError(target.path)
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toString()
+
     def resolve(self) -> tuple:
         """Hadoop's file system and path objects for this location."""
         context = self.spark.sparkContext

@@ -5,15 +5,24 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.functions.months import month_of
 from demandlens.operators.joins import Lookup, lookup_join
+from demandlens.operators.series import SERIES_KEY
 from demandlens.operators.sizes import fits_broadcast, row_bytes
 from demandlens.schemas import BRAND_SUMMARIES, EXTRACT_COLUMNS, REPORT_TABLES
+from demandlens.sources.clustering import Clustering
 from demandlens.sources.files import Location
-from demandlens.sources.table import Partition, Selector, Table, among, every_partition
+from demandlens.sources.table import (
+    NULL_PARTITION,
+    Partition,
+    Selector,
+    Table,
+    among,
+    every_partition,
+)
 
 # Portfolios with consecutive ids share a bucket. After the last bucket, the first is used again.
 BUCKET_SIZE = 64
@@ -25,6 +34,9 @@ LIST_GROUPS = {"exception_tables": REPORT_TABLES, "brand_summaries": BRAND_SUMMA
 # The mark in which such a table notes the columns of each of its lists.
 LIST_COLUMNS = "list_columns"
 
+# The mark of an extract store that is clustered by series: its number of buckets.
+SERIES_BUCKETS = "series_buckets"
+
 
 def monthly_table(
     spark: SparkSession, path: str, dated_by: str = "month", sort_by: Sequence[str] = ()
@@ -99,6 +111,7 @@ class ExtractStore(Table):
     def __init__(self, spark: SparkSession, path: str):
         self._dataset_key = F.md5("dataset")
         super().__init__(spark, path, {"dataset_key": self._dataset_key, "month": F.col("month")})
+        self._buckets_to_write = self.marks.get(SERIES_BUCKETS)
 
     def dataset(self, name: str) -> Selector:
         """Select one dataset."""
@@ -121,6 +134,33 @@ class ExtractStore(Table):
         """Read the datasets that another table names, without opening any other."""
         return self.read(self.datasets_named_in(naming))
 
+    def cluster(self, buckets: int) -> None:
+        """Rewrite the store in buckets of series, as all later writes will be. 0 undoes that.
+
+        A review then reduces rows to series without shuffling them, at the price of a file for
+        each bucket in every dataset and month. If a few series make the buckets uneven, the store
+        is read as if it had none.
+        """
+        try:
+            self._buckets_to_write = buckets
+            self.overwrite(self.read(), {SERIES_BUCKETS: buckets})
+        finally:
+            self._buckets_to_write = self.marks.get(SERIES_BUCKETS)
+
+    def _save(self, writer: DataFrameWriter, folder: Location) -> None:
+        if self._buckets_to_write:
+            Clustering(SERIES_KEY, self._buckets_to_write).save(writer, folder)
+        else:
+            super()._save(writer, folder)
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        folders, root = list(folders), self.location / "data"
+        clustering = Clustering(SERIES_KEY, self.marks.get(SERIES_BUCKETS))
+        can_be_listed = folders and not any(NULL_PARTITION in folder for folder in folders)
+        if clustering.buckets and can_be_listed and clustering.is_even(root, folders):
+            return clustering.load(root, folders, super()._load([]).schema)
+        return super()._load(folders)
+
 
 class DocumentStore:
     """Report documents as JSON lines, in buckets by portfolio."""

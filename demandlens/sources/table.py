@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,7 +29,7 @@ from demandlens.sources.folding import MERGE_AT, Fold, worth_merging
 Partition = tuple[str, ...]
 Selector = Callable[[Partition], bool]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SORTED_FILE_OPTIONS = {"parquet.block.size": 1 << 20}
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS}
 
@@ -164,7 +164,7 @@ class Table:
     def partition_name(self) -> Column:
         """The partition that a row would be written to, as its values joined by slashes."""
         values = (value.cast("string") for value in self._partition_by.values())
-        return F.concat_ws("/", *(F.coalesce(value, F.lit(_NULL_PARTITION)) for value in values))
+        return F.concat_ws("/", *(F.coalesce(value, F.lit(NULL_PARTITION)) for value in values))
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows would be written to."""
@@ -217,9 +217,12 @@ class Table:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
             options = options | _SORTED_FILE_OPTIONS
         writer = rows.write.format(self._format).options(**options)
-        writer.partitionBy(list(self._partition_by)).save(f"{self.location}/data/{folder}")
+        self._save(writer.partitionBy(list(self._partition_by)), self.location / f"data/{folder}")
         return self._find(folder)
 
+    def _save(self, writer: DataFrameWriter, folder: Location) -> None:
+        writer.save(folder.path)
+
     def _find(self, write: str) -> list[str]:
         pattern = "/".join([write, *(f"{name}=*" for name in self._layout())])
         return (self.location / "data").find(pattern)
