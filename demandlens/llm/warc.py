@@ -130,7 +130,8 @@ def page_index(records: DataFrame) -> DataFrame:
     responses = pages.where(is_response)
     targets = responses.select("response", F.col("page_id").alias("refers_to"), *payload)
     revisits = pages.where(~is_response).drop(*payload)
-    targets = targets.join(revisits.select("response").distinct(), "response", "left_semi")
+    revisited = revisits.select("response").distinct()
+    targets = targets.join(revisited.hint("merge"), "response", "left_semi")
     revisits = salted_join(revisits, targets.distinct(), ["response"], "left")
     everything = responses.unionByName(revisits, allowMissingColumns=True)
     return everything.select("page_id", *payload, "record_type", "refers_to", "url")
@@ -183,9 +184,10 @@ def _reachable(files: DataFrame, links: DataFrame, hops: int) -> DataFrame:
         return rows.select("path", "length", F.col("target").alias("offset"))
 
     reached = files.withColumn("offset", F.lit(0).cast("bigint"))
-    jumps = links.join(reached.union(targets(links)).distinct(), keys, "left_semi")
+    # Both sides of these joins grow with the archives, so neither may be broadcast.
+    jumps = links.join(reached.union(targets(links)).distinct().hint("merge"), keys, "left_semi")
     for _ in range(hops.bit_length()):
-        jumps = stash(jumps, "warc-jumps")
+        jumps = stash(jumps, "warc-jumps").hint("merge")
         reached = stash(reached.union(targets(jumps.join(reached, keys))), "warc-entries")
         jumps = jumps.toDF("path", "length", "source", "offset").join(jumps, keys)
         jumps = jumps.select("path", "length", F.col("source").alias("offset"), "target")
