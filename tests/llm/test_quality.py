@@ -1,5 +1,6 @@
 """Quality figures equal a plain count, and the likelihood ratio tells junk from prose."""
 
+import math
 import re
 from collections import Counter
 
@@ -72,3 +73,25 @@ def test_documents_that_were_not_trusted_are_judged_as_labelled(spark, sample_ta
     held = [(judged[row.doc_id], row.quality) for row in labels.where("doc_id % 3 = 0").collect()]
     right = [row.kept == good for row, good in held if not row.base_failed]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_the_ratio_equals_one_from_counting_the_ngrams_themselves(spark):
+    def ngrams(text: str) -> list:
+        words = text.split()
+        return [*words, *zip(words, words[1:])]
+
+    # So few n-grams in so many buckets do not collide.
+    bits, trusted = 16, [prose(n, 3000, 4) for n in range(5)]
+    raw = [*trusted, *(prose(n, 3000, 7) for n in range(5, 10))]
+    good, every = (Counter(g for text in texts for g in ngrams(text)) for texts in (trusted, raw))
+
+    def log_ratio(gram) -> float:
+        in_raw = (every[gram] + 1) / (every.total() + 2**bits)
+        in_trusted = (good[gram] + 2**bits * in_raw) / (good.total() + 2**bits)
+        return math.log(0.9 * in_trusted / in_raw + 0.1)
+
+    docs = documents(spark, enumerate(raw))
+    ratios = fit_log_ratios(documents(spark, enumerate(trusted)), docs, bits)
+    found = [row.log_ratio for row in sorted(judge_quality(docs, ratios).collect())]
+    wanted = [sum(map(log_ratio, grams)) / len(grams) for grams in map(ngrams, raw)]
+    assert found == pytest.approx(wanted) and min(found) < 0 < max(found)
