@@ -18,18 +18,25 @@ class Span(NamedTuple):
 
     def holds(self) -> Column:
         """Whether a row's ``month_offset`` lies in the span."""
-        if self.first is None:
-            return F.expr(f"month_offset <= {self.last}")
-        return F.expr(f"month_offset >= {self.first} AND month_offset <= {self.last}")
+        return F.expr(self._condition())
 
     def select(self, name: str) -> Column:
         """A column's value on rows in the span, and null on others."""
         return F.when(self.holds(), column(name))
 
+    def select_sql(self, name: str) -> str:
+        """``select`` as SQL."""
+        return f"CASE WHEN {self._condition()} THEN {name} END"
+
     def offsets(self) -> range:
         """Every offset of a span that has a beginning."""
         return range(self.first, self.last + 1)
 
+    def _condition(self) -> str:
+        if self.first is None:
+            return f"month_offset <= {self.last}"
+        return f"month_offset >= {self.first} AND month_offset <= {self.last}"
+
 
 def month_start(day: date, offset: int = 0) -> date:
     """The first day of the month that lies ``offset`` months after the day's."""

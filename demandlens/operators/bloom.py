@@ -32,13 +32,13 @@ class BloomFilter:
 
     words: np.ndarray
 
-    def may_hold(self, *key: Column | str) -> Column:
+    def may_hold(self, *key: str) -> Column:
         """False only for keys that were not added. The key's columns need their original types."""
         if _share_set(self.words) > _SATURATED:
             return F.lit(True)
-        hashed = F.xxhash64(*key)
-        word = _constants(self.words.tolist())[_word_number(hashed, len(self.words))]
-        return F.bitwise_not(word).bitwiseAND(_pattern(hashed)) == 0
+        hashed = f"xxhash64({', '.join(key)})"
+        word = f"{_constants(self.words.tolist())}[{_word_number(hashed, len(self.words))}]"
+        return F.expr(f"(~({word}) & {_pattern(hashed)}) = 0")
 
 
 def bloom_filters(keys: DataFrame, label: str, *key: str) -> dict[str, BloomFilter]:
@@ -48,8 +48,9 @@ def bloom_filters(keys: DataFrame, label: str, *key: str) -> dict[str, BloomFilt
     ``sizes.bloom_limit``; it merely lets more rows through.
     """
     most_words = 2 ** max(bloom_limit(keys.sparkSession).bit_length() - 4, 0)
-    hashed = F.xxhash64(*key)
-    filled = keys.groupBy(label, _word_number(hashed, most_words)).agg(F.bit_or(_pattern(hashed)))
+    hashed = f"xxhash64({', '.join(key)})"
+    by_word = keys.groupBy(label, F.expr(_word_number(hashed, most_words)))
+    filled = by_word.agg(F.expr(f"bit_or({_pattern(hashed)}) AS bits"))
     labels, numbers, bits = (column.to_numpy() for column in filled.toArrow().columns)
 
     def assembled(own: np.ndarray) -> BloomFilter:
@@ -62,12 +63,13 @@ def bloom_filters(keys: DataFrame, label: str, *key: str) -> dict[str, BloomFilt
     return {name: assembled(labels == name) for name in sorted(set(labels))}
 
 
-def _word_number(hashed: Column, words: int) -> Column:
-    return hashed.bitwiseAND(words - 1).cast("int")
+def _word_number(hashed: str, words: int) -> str:
+    return f"int({hashed} & {words - 1})"
 
 
-def _pattern(hashed: Column) -> Column:
-    return _constants(_patterns())[_word_number(F.shiftright(hashed, 40), _PATTERNS)]
+def _pattern(hashed: str) -> str:
+    number = _word_number(f"shiftright({hashed}, 40)", _PATTERNS)
+    return f"{_constants(_patterns())}[{number}]"
 
 
 @cache
@@ -77,9 +79,9 @@ def _patterns() -> list[int]:
     return [sum(1 << bit for bit in bits) for bits in chosen]
 
 
-def _constants(numbers: Iterable[int]) -> Column:
-    """An array that reaches the JVM in one call, and that the optimizer folds into a literal."""
-    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+def _constants(numbers: Iterable[int]) -> str:
+    """SQL for an array that is quick to parse, and that the optimizer folds into a literal."""
+    return f"CAST(split('{','.join(map(str, numbers))}', ',') AS ARRAY<BIGINT>)"
 
 
 def _share_set(words: np.ndarray) -> float:

@@ -121,7 +121,7 @@ def with_item_figures(rows: DataFrame, settings: Settings) -> DataFrame:
     """
     item = _item_history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     signed = ("actual", *SCORED_FORECASTS.values())
-    figures = {f"{name}_3m": exact_sum(LAST_QUARTER.select(name), item) for name in signed}
+    figures = {f"{name}_3m": exact_sum(LAST_QUARTER.select_sql(name), item) for name in signed}
     # Errors cannot cancel, and the window adds them in the order of their months.
     for name in forecast_errors():
         figures[f"{name}_3m"] = F.sum(LAST_QUARTER.select(name)).over(item)
@@ -227,7 +227,7 @@ def _shared_value(name: str) -> Column:
 def _order_moments(over: WindowSpec | None = None) -> dict[str, Column]:
     orders = VARIABILITY_MONTHS.select("actual")
     count, spread = (f(orders).over(over) if over else f(orders) for f in (F.count, F.stddev_samp))
-    mean = F.try_divide(exact_sum(orders, over), count)
+    mean = F.try_divide(exact_sum(VARIABILITY_MONTHS.select_sql("actual"), over), count)
     return {"months_present": count, "mean_actual": mean, "std_actual": spread}
 
 
