@@ -4,6 +4,9 @@ Each *window* of a benchmark item is a set of positioned shingles. A stretch of
 holds enough of them must hold one of the few that are rarest in the corpus, the window's *prefix*.
 Only those are joined to the documents. A match fixes where the window would lie, and is verified
 word for word if the document is long enough and has room for it there.
+
+Any number of items may share a window, as they do with a common preamble. So a window carries only
+a digest of its set of items, its *owners*, and the items are joined to a document at the very end.
 """
 
 import string
@@ -11,8 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, working_tables
-from demandlens.operators.joins import lookup_join, measure, salted_join
+from demandlens.llm.rows import attach, doc_key, or_empty, pack, stash, unpack, working_tables
+from demandlens.operators.joins import lookup_join, measure, salted_join, stored_lookup
 
 WINDOW_WORDS = 10
 
@@ -33,10 +36,14 @@ def find_contamination(
     Null and empty texts have no words, on either side. Repeated items count once. An item without
     an id still hits words, but is not listed.
     """
-    if window_words < 1 or not 0 < percent <= 100:
-        raise ValueError("window_words must be at least 1, and percent from 1 to 100")
+    _check(window_words, percent)
     with working_tables(docs.sparkSession) as keep:
-        findings = keep(_findings(docs, benchmark, window_words, percent), "contamination")
+        corpus, held = _corpus(docs), _item_windows(benchmark, window_words)
+        shingles = _window_shingles(held)
+        hits = stash(_hits_by_doc(_occurrences(corpus, shingles, window_words, percent)), "hits")
+        hits = hits.drop("owners").join(_items_by_doc(hits, held, shingles).hint("merge"), "doc")
+        sizes = corpus.select("doc", "n_words").distinct()
+        findings = keep(sizes.join(hits.hint("merge"), "doc", "left"), "contamination")
     return unpack(
         attach(docs, findings),
         n_words=F.col("n_words"),
@@ -46,10 +53,37 @@ def find_contamination(
     )
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, percent: int) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, percent: int = 100
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their columns unchanged.
+
+    Null and empty texts stay, and repeated rows stay or go together. No text is shuffled as long as
+    the keys of the contaminated documents measure small enough to broadcast.
+    """
+    _check(window_words, percent)
+    with working_tables(docs.sparkSession) as keep:
+        shingles = _window_shingles(_item_windows(benchmark, window_words))
+        occurrences = _occurrences(_corpus(docs), shingles, window_words, percent)
+        (contaminated,) = measure(keep(occurrences.select("doc.*").distinct(), "contaminated"))
+    rows, key = pack(docs, doc_key()).select("row", "doc.*"), contaminated.table.columns
+    return unpack(lookup_join(rows, contaminated, key, "left_anti", match_nulls=True))
+
+
+def _check(window_words: int, percent: int) -> None:
+    if window_words < 1 or not 0 < percent <= 100:
+        raise ValueError("window_words must be at least 1, and percent from 1 to 100")
+
+
+def _corpus(docs: DataFrame) -> DataFrame:
     corpus = docs.select(doc_key(), _words("text").alias("words"))
-    corpus = stash(corpus.withColumn("n_words", F.size("words").cast("bigint")), "words")
-    shingles = stash(_window_shingles(benchmark, window_words), "benchmark-shingles")
+    return stash(corpus.withColumn("n_words", F.size("words").cast("bigint")), "words")
+
+
+def _occurrences(
+    corpus: DataFrame, shingles: DataFrame, window_words: int, percent: int
+) -> DataFrame:
+    """Each ``doc`` with the ``first`` and ``last`` word and the ``owners`` of a window in it."""
     widths = [width for (width,) in shingles.select("width").distinct().collect()]
     spots = _spots(corpus, widths or [1], window_words)
 
@@ -57,8 +91,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window_words: int, percent:
     tokens, prefixes = measure(prefixes.select("shingle").distinct(), prefixes)
     # The bare tokens can still be broadcast when the windows are too many.
     spots = lookup_join(spots, tokens, ["shingle"], "left_semi")
-    hits = _hits_by_doc(_verified(lookup_join(spots, prefixes, ["shingle"])))
-    return corpus.select("doc", "n_words").distinct().join(hits.hint("merge"), "doc", "left")
+    return _verified(lookup_join(spots, prefixes, ["shingle"]))
 
 
 def _words(text: str) -> Column:
@@ -72,19 +105,25 @@ def _shingle(words: str, start: Column, width: int) -> Column:
     return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Every shingle of every distinct window, with its ``offset`` and the window's items."""
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Each ``item_id`` with every ``window`` of its own, once."""
     items = benchmark.select(F.col("item_id").cast("string"), _words("text").alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.slice("words", start, window_words))
-    windows = items.where(F.size("words") > 0).select("item_id", F.explode(windows).alias("window"))
-    return (
-        windows.groupBy("window")
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    window = F.explode(F.transform(starts, lambda start: F.slice("words", start, window_words)))
+    return items.where(F.size("words") > 0).select("item_id", window.alias("window")).distinct()
+
+
+def _window_shingles(held: DataFrame) -> DataFrame:
+    """Every shingle of every distinct window, with its ``offset`` and 128 bits for ``owners``."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))) for half in range(2))
+    shingles = (
+        held.groupBy("window")
+        .agg(F.concat_ws(":", *halves).alias("owners"))
         .withColumn("width", F.least(F.size("window"), F.lit(_SHINGLE_WORDS)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("window") - F.col("width"))))
         .withColumn("shingle", _shingle("window", F.col("offset"), _SHINGLE_WORDS))
     )
+    return stash(shingles, "benchmark-shingles")
 
 
 def _spots(corpus: DataFrame, widths: list[int], window_words: int) -> DataFrame:
@@ -116,7 +155,7 @@ def _prefixes(shingles: DataFrame, spots: DataFrame, percent: int) -> DataFrame:
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
-    """The position of every ``word`` under a window that fits where it would lie, and is there."""
+    """The candidates whose window fits where it would lie, and is there."""
     length, start = F.size("window"), F.col("position") - F.col("offset")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
 
@@ -125,11 +164,22 @@ def _verified(candidates: DataFrame) -> DataFrame:
         return stands_there == F.slice("window", number, F.col("width"))
 
     contained = F.size(F.filter(F.sequence(F.lit(1), length - F.col("width") + 1), in_place))
-    covered = F.when(contained >= F.col("needed"), F.sequence(start, start + length - 1))
-    return candidates.where(fits).select("doc", "item_ids", F.explode(covered).alias("word"))
+    place = start.alias("first"), (start + length - 1).alias("last")
+    # A filter would move into the join, and take the scan of all spots out of generated code.
+    if_there = F.when(contained >= F.col("needed"), F.array(F.struct(*place)))
+    return candidates.where(fits).select("doc", "owners", F.inline(if_there))
 
 
-def _hits_by_doc(hits: DataFrame) -> DataFrame:
-    items = F.array_distinct(F.flatten(F.collect_set("item_ids")))
+def _hits_by_doc(occurrences: DataFrame) -> DataFrame:
+    hits = occurrences.withColumn("word", F.explode(F.sequence("first", "last"))).groupBy("doc")
     words = F.sort_array(F.collect_set("word"))
-    return hits.groupBy("doc").agg(words.alias("hit_words"), F.sort_array(items).alias("item_ids"))
+    return hits.agg(words.alias("hit_words"), F.collect_set("owners").alias("owners"))
+
+
+def _items_by_doc(hits: DataFrame, held: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each hit document's ``item_ids``. One window stands for all that have the same owners."""
+    examples = shingles.where("offset = 0").groupBy("owners").agg(F.min("window").alias("window"))
+    owned = lookup_join(held, stored_lookup(examples, "examples"), ["window"])
+    owned = stored_lookup(owned.select("owners", "item_id"), "owners")
+    items = lookup_join(hits.select("doc", F.explode("owners").alias("owners")), owned, ["owners"])
+    return items.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
