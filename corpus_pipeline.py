@@ -9,7 +9,7 @@ whole, however long. The first stage drops null and empty texts; the next three
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.decontamination import find_contamination
+from demandlens.llm.decontamination import drop_contaminated
 from demandlens.llm.mixing import plan_curriculum, rotating_schedules, training_order
 from demandlens.llm.near_duplicates import drop_near_duplicates
 from demandlens.llm.quality import fit_log_ratios, judge_quality
@@ -45,11 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return unpack(rows.where(~is_cut | F.col("text").rlike(r"\S")).withColumn("row", row))
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold any window of a benchmark item."""
-    benchmark = read_table(spark, sf_dir, "benchmark")
-    checked = find_contamination(pack(docs, "doc_id", "text"), benchmark)
-    return unpack(checked.where(~F.col("contaminated")))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ STAGES = [
     ("quality_rules", keep_good_text),
     ("near_duplicates", keep_one_of_each_group),
     ("repeated_passages", cut_repeated_passages),
-    ("decontamination", drop_contaminated),
+    ("decontamination", keep_uncontaminated),
     ("source_mixing", mix_sources),
 ]
 
