@@ -38,6 +38,15 @@ def event_counts() -> list[Column]:
     ]
 
 
+def log_growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each day's events in an earlier state of the log, and how many were ``added`` since."""
+    day = F.col("ts").cast("date").alias("event_day")
+    both = before.select(day, F.lit(-1).alias("change")).union(after.select(day, F.lit(1)))
+    return both.groupBy("event_day").agg(
+        F.count_if(F.col("change") < 0).alias("logged_before"), F.sum("change").alias("added")
+    )
+
+
 def daily_usage(events: DataFrame) -> DataFrame:
     """Clicks and copies per day, report and section."""
     day = F.col("ts").cast("date").alias("event_day")

@@ -1,13 +1,15 @@
 """What readers do with their reports."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandlens.functions.months import clock_time
 from demandlens.operators import usage
 from demandlens.operators.subscriptions import parse_subscriptions, valid_subscriptions
 from demandlens.plans.loads import append_usage, open_usage_log
-from demandlens.queries.common import RUN_DATE
+from demandlens.queries.common import FIRST_PULL, RUN_DATE
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.workspace import new_folder
 
@@ -19,6 +21,18 @@ def usage_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return log.read()
 
 
+def usage_reload_job(
+    spark: SparkSession, folder: str, first_load: datetime = FIRST_PULL
+) -> DataFrame:
+    """Log the feed up to some time and then all of it again, and tell what each day gained."""
+    feed = Inputs(spark, folder).report_interactions
+    log = open_usage_log(spark, new_folder(spark, "usage-log"))
+    append_usage(feed.where(F.col("ts") < clock_time(first_load.isoformat())), log)
+    before = log.read()
+    append_usage(feed, log)
+    return usage.log_growth(before, log.read())
+
+
 def approx_popular_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items opened or copied most often, counted to within a thousandth of all events."""
     return usage.approx_popular_items(usage.usage_events(Inputs(spark, folder).report_interactions))

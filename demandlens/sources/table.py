@@ -111,7 +111,7 @@ class Table:
         """The selected partitions as they are now. Later writes do not change the result."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        stored = self._load(f for f in self._commit.folders if select(_partition_of(f)))
+        stored = self._load(self._folders(select))
         return self._fold.rows(stored) if self._fold else stored
 
     def append(self, rows: DataFrame, marks: Mapping | None = None) -> None:
@@ -183,8 +183,11 @@ class Table:
         data, current = self.location / "data", set(self._commit.folders)
         return [f"{data}/{f}" for f in self._find("write=*") if f not in current]
 
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._commit.schema)
+    def _folders(self, select: Selector) -> list[str]:
+        return [folder for folder in self._commit.folders if select(_partition_of(folder))]
+
+    def _load(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromJson(self._commit.schema)
         folder_columns = [
             StructField(name, StringType())
             for name in ("write", *self._layout())
@@ -210,8 +213,7 @@ class Table:
             raise ValueError(f"the table at {self.location} is partitioned by {self._layout()}")
         folder = f"write={self._commit.version + 1:08d}-{uuid.uuid4().hex}"
         if self._partition_by:
-            # Rebalancing gathers small partitions into few files and splits large ones.
-            rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
+            rows = self._dealt(rows.withColumns(self._partition_by))
         options = _FORMAT_OPTIONS[self._format]
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
@@ -220,6 +222,10 @@ class Table:
         self._save(writer.partitionBy(list(self._partition_by)), self.location / f"data/{folder}")
         return self._find(folder)
 
+    def _dealt(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Gather small partitions into few files, and split large ones."""
+        return rows.hint("rebalance", *self._partition_by, *also_by)
+
     def _save(self, writer: DataFrameWriter, folder: Location) -> None:
         writer.save(folder.path)
 

@@ -17,6 +17,7 @@ from demandlens.plans.loads import append_usage, open_usage_log, unlogged_events
 from demandlens.sources.folding import REVISIONS, Fold, revision
 from demandlens.sources.stores import monthly_table
 from demandlens.sources.table import Table
+from demandlens.sources.usage_log import UsageLog
 from demandlens.sources.workspace import materialize
 from demandlens.streaming.runner import add_batch, feed
 
@@ -32,7 +33,7 @@ def open_usage_sessions(spark: SparkSession, path: str) -> Table:
 
 
 def stream_usage_log(
-    interactions: DataFrame, log: Table, every: str | None = None
+    interactions: DataFrame, log: UsageLog, every: str | None = None
 ) -> StreamingQuery:
     """Append each usage event to the log once."""
     return feed(interactions, log, lambda batch, _: append_usage(batch, log), every)
