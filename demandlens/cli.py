@@ -46,7 +46,7 @@ _OPTIONS = {
     "--portfolio": {"required": True, "type": int, "metavar": "ID"},
     "--items": {"required": True, "nargs": "+", "metavar": "ITEM"},
     "--sheet-files": {"help": "CSV sheets to read in place of the table subscriptions"},
-    "--buckets": {"required": True, "type": int, "help": "a few for each core; 0 for none"},
+    "--buckets": {"type": int, "help": "0 for none (default: as many as the rows call for)"},
     "--settings": {"type": Settings.from_file, "default": DEFAULTS, "metavar": "FILE.toml"},
     "--last-stage": {"choices": STAGES, "default": STAGES[-1], "help": "stop after this stage"},
     "--portfolios": {"type": int, "nargs": "+", "metavar": "ID", "help": "serve only these"},

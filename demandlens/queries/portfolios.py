@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlens.functions.scores import blended_volume
 from demandlens.operators import brands, coverage, selection
+from demandlens.operators.extracts import conform
+from demandlens.operators.joins import lookup_join, stored_lookup
 from demandlens.operators.periods import month_window
 from demandlens.operators.portfolios import Portfolios, choose_brand_level
 from demandlens.operators.series import sum_series, tally_rows
 from demandlens.parallel import in_parallel
 from demandlens.plans.loads import load_subscriptions
+from demandlens.plans.report import open_extracts
 from demandlens.queries.common import RUN_DATE, open_review, read_scopes
 from demandlens.schemas import REVIEWED_MEASURES
 from demandlens.settings import DEFAULTS, LAST_QUARTER, LAST_YEAR, SCORED_MONTHS
 from demandlens.sources.inputs import Inputs
-from demandlens.sources.workspace import new_folder
+from demandlens.sources.stores import ExtractStore
+from demandlens.sources.workspace import materialize, new_folder
 
 
 def subscription_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +58,25 @@ def top_volume_items(spark: SparkSession, folder: str, run_date: date = RUN_DATE
     return top_items.select("portfolio_id", "item", "rank", "volume")
 
 
+def clustered_store_job(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Store the extracts clustered by series, then pick brand levels and top items from the store.
+
+    These two steer every review. From such a store they come without a shuffle of extract rows.
+    """
+    inputs = Inputs(spark, folder).check("demand_extracts", "subscriptions", "brand_overrides")
+    store_path, subscriptions = new_folder(spark, "extracts"), inputs.subscriptions
+    ExtractStore(spark, store_path).cluster(extracts=conform(inputs.demand_extracts))
+
+    extracts = open_extracts(inputs, subscriptions, store_path)
+    series = _scoped_series(extracts, Portfolios.from_subscriptions(subscriptions), run_date)
+    series = materialize(series, "scoped-series")
+    levels = choose_brand_level(series, inputs.brand_overrides, DEFAULTS)
+    levels = stored_lookup(levels.select("portfolio_id", "brand_level"), "brand-levels")
+    top_items = selection.top_volume_items(series, [run_date], DEFAULTS)
+    picked = lookup_join(top_items, levels, ["portfolio_id"])
+    return picked.select("portfolio_id", "brand_level", "item", "rank", "volume")
+
+
 def history_depth(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each portfolio's span of months, and how many years its growth table shows."""
     extracts, portfolios = read_scopes(spark, folder)

@@ -9,17 +9,30 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandlens.functions.text import is_one_of
 from demandlens.operators.sizes import fits_task
 from demandlens.sources.files import Location
+from demandlens.sources.table import NULL_PARTITION
 
 # One task reads a whole bucket, so none may be more than so many times the average.
 MAX_IMBALANCE = 3
 
+# The rows of an average file in a large table, and the fewest that are worth a task of their own.
+ROWS_PER_FILE = 1_000_000
+ROWS_PER_TASK = 50_000
+
+
+def fitting_buckets(rows: DataFrame, folder: Column) -> int:
+    """Enough buckets to keep files small and all cores busy, as far as there are rows for that."""
+    sizes = rows.groupBy(folder).count()
+    whole, average = (int(size or 0) for size in sizes.agg(F.sum("count"), F.avg("count")).first())
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, whole // ROWS_PER_TASK)
+    return max(2, busy, average // ROWS_PER_FILE)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -28,6 +41,10 @@ class Clustering:
     key: Sequence[str]
     buckets: int
 
+    def bucket(self) -> Column:
+        """The bucket that Spark puts a row in."""
+        return F.pmod(F.hash(*self.key), self.buckets)
+
     def save(self, writer: DataFrameWriter, folder: Location) -> None:
         """Write to a new folder in this layout."""
         entry = f"demandlens_write_{uuid.uuid4().hex}"
@@ -57,9 +74,13 @@ class Clustering:
         entry = "demandlens_" + hashlib.sha256(f"{path} {definition}".encode()).hexdigest()[:32]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} {definition} LOCATION {{path}}", path=path)
 
-        specs = (", ".join(f"{name} = '{value}'" for name, value in at.items()) for at in places)
-        partitions = " ".join(f"PARTITION ({spec})" for spec in specs)
-        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {partitions}")
-        place = f"concat_ws('/', {', '.join(levels)})"
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(map(_partition, places))}")
+        named = (f"coalesce(string({name}), '{NULL_PARTITION}')" for name in levels)
+        place = f"concat_ws('/', {', '.join(named)})"
         wanted = is_one_of(place, ("/".join(at.values()) for at in places))
         return spark.table(entry).where(wanted).select(*schema.names)
+
+
+def _partition(place: dict[str, str]) -> str:
+    values = ("NULL" if value == NULL_PARTITION else f"'{value}'" for value in place.values())
+    return f"PARTITION ({', '.join(map(' = '.join, zip(place, values)))})"

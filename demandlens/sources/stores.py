@@ -13,16 +13,9 @@ from demandlens.operators.joins import Lookup, lookup_join
 from demandlens.operators.series import SERIES_KEY
 from demandlens.operators.sizes import fits_broadcast, row_bytes
 from demandlens.schemas import BRAND_SUMMARIES, EXTRACT_COLUMNS, REPORT_TABLES
-from demandlens.sources.clustering import Clustering
+from demandlens.sources.clustering import Clustering, fitting_buckets
 from demandlens.sources.files import Location
-from demandlens.sources.table import (
-    NULL_PARTITION,
-    Partition,
-    Selector,
-    Table,
-    among,
-    every_partition,
-)
+from demandlens.sources.table import Partition, Selector, Table, among, every_partition
 
 # Portfolios with consecutive ids share a bucket. After the last bucket, the first is used again.
 BUCKET_SIZE = 64
@@ -38,11 +31,9 @@ LIST_COLUMNS = "list_columns"
 SERIES_BUCKETS = "series_buckets"
 
 
-def monthly_table(
-    spark: SparkSession, path: str, dated_by: str = "month", sort_by: Sequence[str] = ()
-) -> Table:
+def monthly_table(spark: SparkSession, path: str, dated_by: str = "month") -> Table:
     """A table with one partition for each month of a date or timestamp column."""
-    return Table(spark, path, {"month": month_of(dated_by)}, sort_by=sort_by)
+    return Table(spark, path, {"month": month_of(dated_by)})
 
 
 def portfolio_table(
@@ -134,19 +125,30 @@ class ExtractStore(Table):
         """Read the datasets that another table names, without opening any other."""
         return self.read(self.datasets_named_in(naming))
 
-    def cluster(self, buckets: int) -> None:
+    def cluster(self, buckets: int | None = None, extracts: DataFrame | None = None) -> None:
         """Rewrite the store in buckets of series, as all later writes will be. 0 undoes that.
 
         A review then reduces rows to series without shuffling them, at the price of a file for
         each bucket in every dataset and month. If a few series make the buckets uneven, the store
-        is read as if it had none.
+        is read as if it had none. Without ``buckets``, their number follows from the rows. Given
+        ``extracts`` become the whole content, so that a new store is written only once.
         """
+        rows = self.read() if extracts is None else extracts.select(*EXTRACT_COLUMNS)
+        if buckets is None:
+            buckets = fitting_buckets(rows, self.partition_name())
         try:
             self._buckets_to_write = buckets
-            self.overwrite(self.read(), {SERIES_BUCKETS: buckets})
+            self.overwrite(rows, {SERIES_BUCKETS: buckets})
         finally:
             self._buckets_to_write = self.marks.get(SERIES_BUCKETS)
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        if not self._buckets_to_write:
+            return super()._dealt(rows)
+        # Otherwise each of a large month's tasks would write a small file for every bucket.
+        bucket = Clustering(SERIES_KEY, self._buckets_to_write).bucket()
+        return super()._dealt(rows.withColumn("_bucket", bucket), "_bucket").drop("_bucket")
+
     def _save(self, writer: DataFrameWriter, folder: Location) -> None:
         if self._buckets_to_write:
             Clustering(SERIES_KEY, self._buckets_to_write).save(writer, folder)
@@ -156,8 +158,7 @@ class ExtractStore(Table):
     def _load(self, folders: Iterable[str]) -> DataFrame:
         folders, root = list(folders), self.location / "data"
         clustering = Clustering(SERIES_KEY, self.marks.get(SERIES_BUCKETS))
-        can_be_listed = folders and not any(NULL_PARTITION in folder for folder in folders)
-        if clustering.buckets and can_be_listed and clustering.is_even(root, folders):
+        if clustering.buckets and folders and clustering.is_even(root, folders):
             return clustering.load(root, folders, super()._load([]).schema)
         return super()._load(folders)
 

@@ -1,9 +1,12 @@
 """A store that is clustered by series gives the same rows, and reduces them without a shuffle."""
 
+from pyspark.sql import functions as F
+
 from demandlens.cli import main
 from demandlens.operators.series import sum_series, tally_rows
 from demandlens.plans.report import open_extracts
-from demandlens.sources.stores import ExtractStore
+from demandlens.sources import clustering
+from demandlens.sources.stores import SERIES_BUCKETS, ExtractStore
 from demandlens.sources.table import Table
 from tests.builders import RUN_DATE, conformed, extract, inputs, subscription, values
 from tests.compare import assert_same_rows, records
@@ -52,3 +55,23 @@ def test_rows_without_a_date_are_kept(spark, tmp_path):
     store.write_datasets(conformed(spark, [extract("A", -1), extract("B", 0, sales_date=None)]))
     store.cluster(2)
     assert values(store.read(), "catalog_number") == ["A", "B"]
+    assert not is_shuffled(series(spark, str(tmp_path)))
+
+
+def test_a_new_store_is_clustered_by_its_first_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "ROWS_PER_FILE", 10)
+    rows = conformed(spark, [extract(f"P{n}", offset) for n in range(50) for offset in (-2, -1)])
+    (store := ExtractStore(spark, str(tmp_path))).cluster(extracts=rows)
+    assert store.marks[SERIES_BUCKETS] == 5 and not store.superseded_folders()
+    assert not is_shuffled(reduced := series(spark, str(tmp_path)))
+    assert values(reduced, "rows") == [2] * 50
+
+
+def test_a_month_that_takes_many_tasks_still_has_one_file_a_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    items = session.range(0, 60_000, 1, 8).selectExpr("sha2(string(id), 256) AS catalog_number")
+    pattern = conformed(session, [extract(None, -1)]).drop("catalog_number")
+    (store := ExtractStore(session, str(tmp_path))).cluster(16, items.join(F.broadcast(pattern)))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 16 and store.read().count() == 60_000
