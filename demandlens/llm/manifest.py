@@ -13,11 +13,11 @@ An audit makes a *version* of the tree for each altered leaf. Its block copies t
 siblings, so the versions under a high node never have to meet.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -63,24 +63,42 @@ class Layout:
 
 @dataclass(frozen=True)
 class Manifest:
-    """A dataset's tree, with a row for each block of leaves. Save ``blocks`` to audit it later."""
+    """A dataset's tree, with a row for each block of leaves."""
 
     blocks: DataFrame
     layout: Layout = Layout()
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Manifest":
+        """What ``save`` wrote, with the layout that it was built with."""
+        blocks = spark.read.parquet(path)
+        noted = blocks.schema["members"].metadata
+        return cls(blocks, Layout(**noted | {"fields": tuple(noted["fields"])}))
+
+    def save(self, path: str) -> None:
+        """Write the blocks to a new Parquet table, whose schema notes the layout."""
+        self.blocks.withMetadata("members", asdict(self.layout)).write.parquet(path)
+
     def root(self) -> str | None:
         """The digest of the whole dataset, or None if that was empty."""
         return next((row.root for row in self.blocks.select("root").take(1)), None)
 
-    def proofs(self) -> DataFrame:
-        """Each row's ``doc_id``, ``leaf``, ``subroot`` and ``root``, and the ``proof`` between."""
-        return _as_proofs(_opened(self.blocks))
+    def proofs(self, doc_ids: Collection | None = None) -> DataFrame:
+        """Each row's ``doc_id``, ``leaf``, ``subroot`` and ``root``, and the ``proof`` between.
+
+        With ``doc_ids``, only their blocks are hashed. Null and unknown ids give no row.
+        """
+        if doc_ids is None:
+            return _as_proofs(_opened(self.blocks))
+        ids = list(doc_ids)
+        holding = self.blocks.where(F.exists("members.doc_id", lambda doc_id: doc_id.isin(ids)))
+        return _as_proofs(_opened(holding)).where(F.col("doc_id").isin(ids))
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``leaf`` of the distinct rows that were added or altered since."""
         return self._differences(docs).where("listed = 0").select("doc_id", "leaf")
 
-    def audit(self, docs: DataFrame) -> DataFrame:
+    def audit(self, docs: DataFrame, trusted_root: str | None = None) -> DataFrame:
         """The ``proofs``, each with a verdict on the row that the table now has in its place.
 
         ``folded_root`` is the root that this row and the original siblings give, and ``verified``
@@ -90,6 +108,9 @@ class Manifest:
         A leaf is intact if any row still gives it, so lost copies of a repeated row go unnoticed.
         Otherwise the ``unlisted`` row with its id stands in, null matching null, and of several the
         one with the smallest leaf. If there is none, the version is empty and the root null.
+
+        Whoever can alter the rows may be able to alter the manifest too. Given a ``trusted_root``
+        that was kept elsewhere, a row is verified only if it leads to that root.
         """
         with working_tables(docs.sparkSession) as keep:
             edits = keep(self._edits(docs), "edits")
@@ -103,7 +124,8 @@ class Manifest:
         leaves = _as_proofs(leaves, whole_path.otherwise(copied).alias("version"))
         intact = F.when(F.isnull("version"), fold_proof("leaf", "proof"))
         folded = leaves.withColumn("folded_root", intact.otherwise(F.get(F.reverse("version"), 0)))
-        return folded.withColumn("verified", F.equal_null("folded_root", "root"))
+        wanted = F.col("root") if trusted_root is None else F.lit(trusted_root)
+        return folded.withColumn("verified", F.equal_null("folded_root", wanted))
 
     def _leaves(self) -> DataFrame:
         members = self.blocks.select(*_BLOCK, F.posexplode("members").alias("slot", "member"))
