@@ -1,7 +1,10 @@
 """Sources get their share of the words, at the times that their schedules ask for."""
 
+import random
 from collections import Counter
+from itertools import cycle
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -27,6 +30,43 @@ def assert_near_targets(rows: list) -> None:
     assert all(row.taken == row.size * len(row.positions) <= 3 * row.size for row in rows)
 
 
+def plain_targets(sizes: dict, weights: dict) -> dict:
+    """Share by weight, settle the sources that overflow, and share the rest again."""
+    settled = {}
+    while True:
+        others = sizes.keys() - settled.keys()
+        level = (sum(sizes.values()) - sum(settled.values())) / sum(map(weights.get, others))
+        shares = {source: level * weights[source] for source in others}
+        if not (full := {s: 3 * sizes[s] for s in others if shares[s] > 3 * sizes[s]}):
+            return settled | shares
+        settled |= full
+
+
+def test_a_random_corpus_equals_a_plain_walk_through_each_source(spark):
+    draw, times = random.Random(1), np.linspace(0, 1, 120_001)
+    counts = dict(zip("abcdef", (1, 4, 15, 40, 90, 300)))
+    rows = [(s, "w " * draw.randrange(1, 900)) for s, n in counts.items() for _ in range(n)]
+    rows.append(("f", "w " * 150_000))
+    knots = {s: [draw.uniform(0.5, 5) for _ in range(draw.randrange(2, 6))] for s in counts}
+    docs = table(spark, [(n, *row) for n, row in enumerate(rows)])
+    plan = plan_curriculum(docs, schedules(spark, **knots)).collect()
+
+    sizes = {s: sum(len(text.split()) for source, text in rows if source == s) for s in counts}
+    middles = (times[1:] + times[:-1]) / 2
+    rates = {s: np.interp(middles, np.linspace(0, 1, len(own)), own) for s, own in knots.items()}
+    targets = plain_targets(sizes, {source: rate.mean() for source, rate in rates.items()})
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
+    assert_near_targets(plan)
+    for source, target in targets.items():
+        due = target * np.append(0, rates[source].cumsum()) / rates[source].sum()
+        taken = [row for row in plan if row.source == source and row.positions]
+        visits = sorted((position, row.doc_id) for row in taken for position in row.positions)
+        words = 0
+        for visit, row in zip(visits, cycle(sorted(taken, key=lambda row: row.positions[0]))):
+            assert visit == (pytest.approx(np.interp(words + row.size / 2, due, times)), row.doc_id)
+            words += row.size
+
+
 def test_capped_sources_pass_their_excess_on(spark, spark_without_broadcasts):
     # In code-point order the sources weigh 5, 2, 1, 5 and 2. The excess of "B" overfills "a".
     rows = [(1, "B", "w " * 10), (2, "a", "w\x0bw w " * 40), (3, "é", None), (4, "é", "")]

@@ -1,6 +1,9 @@
 """Toxicity is learnt from toxic examples and unlabelled text. The insults here are made up."""
 
+import math
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -31,6 +34,48 @@ def model(spark):
     return fit_toxicity(confirmed, unlabelled, prior=0.2, training=Training(max_unlabelled=1000))
 
 
+def plain_features(text: str) -> set:
+    spaced = text.casefold().translate(dict.fromkeys(map(ord, string.punctuation), " "))
+    words = spaced.encode().split()
+    return {*words, *(word[:n] + b"-" for word in words for n in range(4, min(len(word), 9)))}
+
+
+def plain_scores(toxic: list, mixed: list, texts: list, prior: float, training: Training):
+    """Choose features from sets of words, and descend the corrected risk on dense matrices."""
+    seen, usual = (Counter(f for t in side for f in plain_features(t)) for side in (toxic, mixed))
+
+    def evidence(feature: bytes) -> float:
+        count, expected = seen[feature], max(usual[feature], 1) * len(toxic) / len(mixed)
+        return count * math.log(count / expected) - count + expected if count > expected else 0
+
+    chosen = [feature for feature in seen if evidence(feature) >= training.min_evidence]
+    positive, unlabelled, asked = (
+        np.array([[*(f in own for f in chosen), 1] for own in map(plain_features, side)], float)
+        for side in (toxic, mixed, texts)
+    )
+    weights = np.append(np.zeros(len(chosen)), math.log(prior / (1 - prior)))
+    mean = square = 0
+    for step in range(1, training.steps + 1):
+        p, u = (1 / (1 + np.exp(-side @ weights)) for side in (positive, unlabelled))
+        on_toxic = prior * (p * (1 - p)) @ positive / len(p)
+        on_clean = (u * (1 - u)) @ unlabelled / len(u) - on_toxic
+        gradient = on_clean - on_toxic if u.mean() >= prior * p.mean() else -on_clean
+        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+        scale = np.sqrt(square / (1 - 0.999**step)) + 1e-8
+        weights -= training.step_size * mean / (1 - 0.9**step) / scale
+        weights[:-1] = weights[:-1].clip(0)
+    return 1 / (1 + np.exp(-asked @ weights))
+
+
+def test_scores_equal_those_of_a_plain_dense_fit(spark):
+    toxic, mixed = [text(n) for n in range(0, 300, 5)], [text(n) for n in range(400)]
+    asked, training = [*map(text, range(900, 930)), "", "Grobnaks? FLEEB."], Training(steps=40)
+    model = fit_toxicity(*(documents(spark, enumerate(t)) for t in (toxic, mixed)), 0.2, training)
+    scored = sorted(score_toxicity(documents(spark, enumerate(asked)), model).collect())
+    wanted = plain_scores(toxic, mixed, asked, 0.2, training)
+    assert [row.score for row in scored] == pytest.approx(wanted) and np.ptp(wanted) > 0.5
+
+
 def test_held_out_texts_are_classed_rightly(spark, model):
     scored = score_toxicity(documents(spark, [(n, text(n)) for n in range(2000, 2300)]), model)
     assert all(row.predicted == (row.doc_id % 5 == 0) for row in scored.collect())
