@@ -11,10 +11,10 @@ mostly share one. The bytes under a run of windows with one anchor are a *piece*
 4. Whatever lies under any other window is removed.
 
 Hashes only decide which windows meet; a collision adds work but never changes the result.
-Passages measured in words are found by the same search, over one code for each word.
+Passages measured in words are found by the same search, with words in place of bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlens.llm.ranges import RANGES, ascending, gaps, merged, span
 from demandlens.llm.rows import attach, doc_key, or_empty, stash, unpack, word_count, working_tables
-from demandlens.llm.suffix_array import unique_windows
-from demandlens.llm.tokens import SPREAD, in_small_batches, joined, slices
-from demandlens.llm.word_codes import CODE_BYTES, bytes_under, word_codes
+from demandlens.llm.tokens import SPREAD, in_small_batches
+from demandlens.llm.units import Bytes, Unit, Words, bytes_under
 from demandlens.operators.joins import lookup_join, measure
 from demandlens.operators.sizes import shuffle_partitions
 
@@ -35,8 +35,6 @@ MIN_BYTES = 400
 # The pieces in an average bucket, and the most that one anchor may add to it.
 BUCKET_PIECES = 4096
 
-_STRETCH_BYTES = 1 << 16
-
 # Crowded pieces are cut to so many windows. At 1 the anchor is the window, so no crowd remains.
 _NARROWER_PIECES = (16, 1)
 
@@ -57,8 +55,7 @@ def remove_repeats(
     so a repeated row loses its whole text. Null, empty and shorter texts lose nothing.
 
     With ``min_words``, a repeated run of so many words goes too, however few its bytes and whatever
-    the white space in it. Both rules are judged on the input. Words are compared by 32-bit codes,
-    so once in 2**32 times, runs that differ in a single word count as equal. Without
+    the white space in it. Both rules are exact, and both are judged on the input. Without
     ``remove_words`` such runs stay, and ``repeated_words`` lists them as ranges of word numbers.
     """
     if min_bytes < 1 or (min_words is not None and min_words < 1):
@@ -70,13 +67,13 @@ def remove_repeats(
     listed = {"repeated_words": _covered_words(min_words)} if min_words and not remove_words else {}
     if min_words and remove_words:
         rows = rows.withColumn("by_words", bytes_under(F.col("content"), _covered_words(min_words)))
-        covered = _ascending(F.concat(covered, "by_words"))
-    parts = F.transform("kept", lambda run: _cut("content", run.first, run.end).cast("string"))
+        covered = ascending(F.concat(covered, "by_words"))
+    parts = F.transform("kept", lambda run: Bytes.cut("content", run.first, run.end).cast("string"))
     return unpack(
-        rows.withColumn("kept", _gaps(covered, size)),
-        removed=_gaps(F.col("kept"), size),
+        rows.withColumn("kept", gaps(covered, size)),
+        removed=gaps(F.col("kept"), size),
         kept_bytes=F.array_join(parts, "").cast("binary"),
-        **{name: _merged(ranges) for name, ranges in listed.items()},
+        **{name: merged(ranges) for name, ranges in listed.items()},
     )
 
 
@@ -84,7 +81,7 @@ def text_without(text: Column, removed: Column) -> Column:
     """The text outside the ``removed`` byte ranges. A character that lost any byte goes whole."""
 
     def kept(content: Column) -> Column:
-        runs = _gaps(removed, F.length(content))
+        runs = gaps(removed, F.length(content))
         return F.array_join(F.transform(runs, lambda run: _whole_characters(content, run)), "")
 
     # As a lambda's argument, the text is turned into bytes once and not for every range.
@@ -95,78 +92,69 @@ def text_without(text: Column, removed: Column) -> Column:
 def _whole_characters(content: Column, run: Column) -> Column:
     def continuation_bytes(positions: list[Column]) -> Column:
         """How many of the positions in a row lie inside a character."""
-        inside = [F.hex(_cut(content, at, at + 1)).between("80", "BF") for at in positions]
+        inside = [F.hex(Bytes.cut(content, at, at + 1)).between("80", "BF") for at in positions]
         return (F.array_position(F.array(*inside, F.lit(False)), False) - 1).cast("int")
 
     first = run.first + continuation_bytes([run.first + step for step in range(3)])
     end = run.end - continuation_bytes([run.end - step for step in range(3)])
-    return _cut(content, first, end).cast("string")
+    return Bytes.cut(content, first, end).cast("string")
 
 
 def _covered(unique: Column, size: Column, length: int) -> Column:
-    """The bytes under each run of windows that are not ``unique``."""
-    repeated = _gaps(unique, size - length + 1)
-    return F.transform(repeated, lambda run: _range(run.first, run.end + length - 1))
+    """The units under each run of windows that are not ``unique``."""
+    repeated = gaps(unique, size - length + 1)
+    return F.transform(repeated, lambda run: span(run.first, run.end + length - 1))
 
 
 def _covered_words(min_words: int) -> Column:
-    """The ranges of words under repeated windows of whole codes."""
-
-    def whole_codes(run: Column) -> Column:
-        first, end = F.ceil(run.first / CODE_BYTES), F.floor(run.end / CODE_BYTES)
-        return _range(first.cast("int"), end.cast("int"))
-
-    size = CODE_BYTES * word_count("row.text")
-    runs = F.transform(_covered(F.col("unique_codes"), size, CODE_BYTES * min_words), whole_codes)
-    return F.filter(runs, lambda run: run.end - run.first >= min_words)
+    return _covered(F.col("unique_words"), word_count("row.text"), min_words)
 
 
 def _findings(docs: DataFrame, min_bytes: int, min_words: int | None, limit: int) -> DataFrame:
-    """Each ``doc``'s ``unique`` windows of bytes and, if words are asked for, ``unique_codes``."""
+    """Each ``doc``'s ``unique`` windows of bytes and, if words are asked for, ``unique_words``."""
+    content = or_empty("text").cast("binary").alias("content")
+    texts = in_small_batches(docs.select(doc_key(), content))
 
-    def search(content: Column, length: int) -> DataFrame:
-        texts = docs.select(doc_key(), content.alias("content"))
-        texts = in_small_batches(texts.where(F.length("content") >= length))
+    def search(unit: Unit, length: int) -> DataFrame:
+        long_enough = texts.where(F.length("content") >= length)
         with working_tables(docs.sparkSession) as keep:
-            return keep(_unique_windows(texts, length, limit), "unique-windows")
+            return keep(_unique_windows(long_enough, unit, length, limit), "unique-windows")
 
-    content = or_empty("text").cast("binary")
     if not min_words:
-        return search(content, min_bytes)
+        return search(Bytes, min_bytes)
     with working_tables(docs.sparkSession) as keep:
-        codes = search(word_codes("text"), CODE_BYTES * min_words).toDF("doc", "unique_codes")
-        both = search(content, min_bytes).join(codes.hint("merge"), "doc", "full")
+        words = search(Words, min_words).toDF("doc", "unique_words")
+        both = search(Bytes, min_bytes).join(words.hint("merge"), "doc", "full")
         return keep(both, "unique-windows")
 
 
-def _unique_windows(texts: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
+def _unique_windows(texts: DataFrame, unit: Unit, length: int, limit: int) -> DataFrame:
     """For each ``doc`` that has any, the ascending ranges of windows that occur only once."""
-    lone = stash(_ranges_by_doc(_around_lone_anchors(texts, length)), "lone-anchors")
-    pieces = _shared_pieces(texts.join(lone.hint("merge"), "doc", "left"), length)
-    found = _sort_suffixes(_split_crowds(pieces, length, bucket_pieces), length, bucket_pieces)
+    lone = stash(_ranges_by_doc(_around_lone_anchors(texts, unit, length)), "lone-anchors")
+    pieces = _shared_pieces(texts.join(lone.hint("merge"), "doc", "left"), unit, length)
+    found = _sort_suffixes(_split_crowds(pieces, unit, length, limit), unit, length, limit)
     ranges = F.sort_array(F.flatten(F.collect_list("unique")))
     return lone.union(_ranges_by_doc(found)).groupBy("doc").agg(ranges.alias("unique"))
 
 
-def _around_lone_anchors(texts: DataFrame, length: int) -> DataFrame:
+def _around_lone_anchors(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
     """The runs of windows whose anchor occurs nowhere else."""
-    everything = F.array(_range(F.lit(0), F.length("content") - length + 1))
-    stretches = _stretches(texts, everything, length)
+    stretches = unit.outside(texts, F.lit(None).cast(RANGES), length)
     layout = stretches.select(*_PLACE).schema.toDDL() + ", end int, key bigint"
-    runs = stretches.mapInArrow(partial(_list_runs, length), layout)
+    runs = stretches.mapInArrow(partial(_list_runs, unit, length), layout)
     counted = runs.groupBy("key").agg(F.count("*").alias("runs"), *_any_of(*_PLACE, "end"))
     return counted.where("runs = 1")
 
 
-def _shared_pieces(texts: DataFrame, length: int) -> DataFrame:
+def _shared_pieces(texts: DataFrame, unit: Unit, length: int) -> DataFrame:
     """The distinct pieces under all windows that are not yet known to be ``unique``."""
-    stretches = _stretches(texts, _gaps(F.col("unique"), F.length("content") - length + 1), length)
+    stretches = unit.outside(texts, F.col("unique"), length)
     layout = stretches.select(*_PLACE).schema.toDDL()
     layout += ", key bigint, anchor int, piece binary, copies bigint"
-    return _distinct(stretches.mapInArrow(partial(_list_pieces, length), layout))
+    return _distinct(stretches.mapInArrow(partial(_list_pieces, unit, length), layout))
 
 
-def _split_crowds(pieces: DataFrame, length: int, limit: int) -> DataFrame:
+def _split_crowds(pieces: DataFrame, unit: Unit, length: int, limit: int) -> DataFrame:
     """The same windows, in pieces of which no more than ``limit`` share a key."""
     settled = []
     for windows in _NARROWER_PIECES:
@@ -177,13 +165,13 @@ def _split_crowds(pieces: DataFrame, length: int, limit: int) -> DataFrame:
         (crowded,) = measure(crowded)
         settled.append(lookup_join(pieces, crowded, ["key"], "left_anti"))
         pieces = lookup_join(pieces, crowded, ["key"], "left_semi")
-        pieces = _distinct(_narrowed(pieces, length, windows))
+        pieces = _distinct(_narrowed(pieces, unit, length, windows))
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
-def _narrowed(pieces: DataFrame, length: int, windows: int) -> DataFrame:
+def _narrowed(pieces: DataFrame, unit: Unit, length: int, windows: int) -> DataFrame:
     """Cut pieces at fixed distances from their anchors, and key each by all its windows share."""
-    anchor, count = F.col("anchor"), F.length("piece") - length + 1
+    anchor, count = F.col("anchor"), unit.size("piece") - length + 1
     nearest = anchor - count + 1
     distances = F.sequence(nearest - nearest % windows, anchor, F.lit(windows))
     latest = anchor - F.col("distance")
@@ -191,37 +179,26 @@ def _narrowed(pieces: DataFrame, length: int, windows: int) -> DataFrame:
     first, last = F.greatest(earliest, F.lit(0)), F.least(latest, count - 1)
     return pieces.withColumn("distance", F.explode(distances)).withColumns(
         {
-            "key": F.xxhash64(_cut("piece", latest, F.greatest(earliest + length, anchor + 1))),
-            "piece": _cut("piece", first, last + length),
+            "key": F.xxhash64(unit.cut("piece", latest, F.greatest(earliest + length, anchor + 1))),
+            "piece": unit.cut("piece", first, last + length),
             "anchor": anchor - first,
             "first": F.col("first") + first,
         }
     )
 
 
-def _sort_suffixes(pieces: DataFrame, length: int, bucket_pieces: int) -> DataFrame:
+def _sort_suffixes(pieces: DataFrame, unit: Unit, length: int, bucket_pieces: int) -> DataFrame:
     """The runs of windows that the suffix arrays show to be unique."""
     buckets = max(pieces.count() // bucket_pieces, 4 * shuffle_partitions(pieces.sparkSession))
     layout = pieces.select(*_PLACE).schema.toDDL() + ", end int"
 
     def unique_runs(bucket: pa.Table) -> pa.Table:
-        return _unique_runs(bucket, length)
-
-    dealt = pieces.withColumn("bucket", F.pmod(F.xxhash64("key"), buckets)).groupBy("bucket")
-    return dealt.applyInArrow(unique_runs, layout)
-
+        return _unique_runs(bucket, unit, length)
 
-def _stretches(texts: DataFrame, ranges: Column, length: int) -> DataFrame:
-    """The bytes under each range of windows. Long ranges come as several overlapping rows."""
-
-    def split(run: Column) -> Column:
-        def stretch(first: Column) -> Column:
-            end = F.least(first + _STRETCH_BYTES, run.end) + length - 1
-            return F.struct(first.alias("first"), _cut("content", first, end).alias("content"))
-
-        return F.transform(F.sequence(run.first, run.end - 1, F.lit(_STRETCH_BYTES)), stretch)
-
-    return texts.select("doc.*", F.inline(F.flatten(F.transform(ranges, split))))
+    dealt = pieces.withColumns(
+        {"bucket": F.pmod(F.xxhash64("key"), buckets), "windows": unit.size("piece") - length + 1}
+    )
+    return dealt.groupBy("bucket").applyInArrow(unique_runs, layout)
 
 
 def _distinct(pieces: DataFrame) -> DataFrame:
@@ -241,37 +218,10 @@ def _ranges_by_doc(runs: DataFrame) -> DataFrame:
     )
 
 
-def _gaps(ranges: Column, total: Column) -> Column:
-    """What ascending ranges, or a null for none, leave free between 0 and ``total``."""
-    firsts = F.array_prepend(F.coalesce(ranges["end"], F.array()), 0)
-    ends = F.array_append(F.coalesce(ranges["first"], F.array()), total)
-    return F.filter(F.zip_with(firsts, ends, _range), lambda gap: gap.first < gap.end)
-
-
-def _merged(ranges: Column) -> Column:
-    """Ascending ranges, with those that overlap or touch made one."""
-    beyond_all = F.lit(2**31 - 1)
-    between = F.transform(F.array(ranges), lambda once: _gaps(once, beyond_all))
-    return F.transform(between, lambda gaps: _gaps(gaps, beyond_all))[0]
-
-
-def _ascending(ranges: Column) -> Column:
-    """Ranges that cover the same bytes, in order and with none inside another."""
-    return F.zip_with(F.sort_array(ranges["first"]), F.sort_array(ranges["end"]), _range)
-
-
-def _range(first: Column, end: Column) -> Column:
-    return F.struct(first.alias("first"), end.alias("end"))
-
-
-def _cut(content: Column | str, first: Column, end: Column) -> Column:
-    return F.substring(content, first + 1, end - first)
-
-
 class _Runs(NamedTuple):
-    """Runs of windows that share an anchor, as positions in ``content``."""
+    """Runs of windows that share an anchor, as positions between which ``pieces`` can cut."""
 
-    content: bytes
+    pieces: Callable[[np.ndarray, np.ndarray], Iterator[bytes]]
     places: pa.RecordBatch
     first: np.ndarray
     end: np.ndarray
@@ -279,31 +229,26 @@ class _Runs(NamedTuple):
     key: np.ndarray
 
 
-def _anchored_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[_Runs]:
-    anchor_bytes = max(2 * length // 5, 1)
-    gram_bytes = min(anchor_bytes, 8)
+def _anchored_runs(batches: Iterator[pa.RecordBatch], unit: Unit, length: int) -> Iterator[_Runs]:
+    anchor_units = max(2 * length // 5, 1)
+    gram = min(anchor_units, unit.longest_gram)
     for batch in batches:
-        done = 0
-        for stretches in slices(batch["content"], 2 * _STRETCH_BYTES):
-            content, bounds = joined(stretches)
-            grams = np.ndarray(len(content), "<u8", content + bytes(7), strides=(1,))
-            grams = grams & np.uint64(256**gram_bytes - 1)
-            anchors = _least_ahead(grams * SPREAD, length - anchor_bytes + 1)
+        for rows, shifts, bounds, grams, pieces in unit.stretches(batch, length, gram):
+            anchors = _least_ahead(grams * SPREAD, length - anchor_units + 1)
 
             limits = bounds[1:] - length + 1
             is_edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
             is_edge[bounds[:-1]] = is_edge[limits] = True
             edges = np.flatnonzero(is_edge)
-            row = np.searchsorted(bounds, edges[:-1], "right") - 1
-            inside = edges[:-1] < limits[row]
-            row, first, end = row[inside], edges[:-1][inside], edges[1:][inside]
+            stretch = np.searchsorted(bounds, edges[:-1], "right") - 1
+            inside = edges[:-1] < limits[stretch]
+            stretch, first, end = stretch[inside], edges[:-1][inside], edges[1:][inside]
 
             anchor, key = anchors[first], np.zeros(len(first), np.uint64)
-            for offset in range(0, anchor_bytes - gram_bytes + 1, gram_bytes):
+            for offset in range(0, anchor_units - gram + 1, gram):
                 key = (key ^ (key >> 32) ^ grams[anchor + offset]) * SPREAD
-            places = _moved(batch, done + row, first - bounds[row])
-            yield _Runs(content, places, first, end, anchor, key.view(np.int64))
-            done += len(stretches)
+            places = _moved(batch, rows[stretch], shifts[stretch] + first - bounds[stretch])
+            yield _Runs(pieces, places, first, end, anchor, key.view(np.int64))
 
 
 def _least_ahead(hashes: np.ndarray, reach: int) -> np.ndarray:
@@ -317,17 +262,21 @@ def _least_ahead(hashes: np.ndarray, reach: int) -> np.ndarray:
     return least & 0xFFFFFFFF
 
 
-def _list_runs(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for runs in _anchored_runs(batches, length):
+def _list_runs(
+    unit: Unit, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for runs in _anchored_runs(batches, unit, length):
         yield _with_end(runs.places, runs.end - runs.first).append_column("key", pa.array(runs.key))
 
 
-def _list_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for runs in _anchored_runs(batches, length):
+def _list_pieces(
+    unit: Unit, length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for runs in _anchored_runs(batches, unit, length):
         # Periodic text has one piece per period, so equal pieces are merged before they leave.
         holders = {}
-        for run, (first, end) in enumerate(zip(runs.first.tolist(), runs.end.tolist())):
-            holders.setdefault(runs.content[first : end + length - 1], []).append(run)
+        for run, piece in enumerate(runs.pieces(runs.first, runs.end + length - 1)):
+            holders.setdefault(piece, []).append(run)
         chosen = np.array([found[0] for found in holders.values()])
         yield (
             runs.places.take(chosen)
@@ -338,17 +287,17 @@ def _list_pieces(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
-def _unique_runs(bucket: pa.Table, length: int) -> pa.Table:
-    pieces, copies = bucket["piece"].to_pylist(), bucket["copies"].to_numpy()
+def _unique_runs(bucket: pa.Table, unit: Unit, length: int) -> pa.Table:
+    copies = bucket["copies"].to_numpy()
     _, group, sizes = np.unique(bucket["key"].to_numpy(), return_inverse=True, return_counts=True)
     # A key whose pieces all have copies has no unique window, and a single piece has no other.
     is_open = np.bincount(group, copies == 1)[group] > 0
     alone = np.flatnonzero(is_open & (sizes[group] == 1))
     rivals = np.flatnonzero(is_open & (sizes[group] > 1))
 
-    anchors = bucket["anchor"].to_numpy()[rivals]
-    found, first, end = unique_windows([pieces[n] for n in rivals], anchors, copies[rivals], length)
-    windows = np.array([len(pieces[n]) - length + 1 for n in alone], np.int64)
+    pieces, anchors = bucket["piece"].take(rivals).to_pylist(), bucket["anchor"].to_numpy()[rivals]
+    found, first, end = unit.unique_windows(pieces, anchors, copies[rivals], length)
+    windows = bucket["windows"].to_numpy()[alone]
     return pa.concat_tables(
         [
             _with_end(_moved(bucket, rivals[found], first), end - first),

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from demandlens.llm import queries
 from demandlens.llm.repeats import remove_repeats, text_without
 from demandlens.llm.suffix_array import suffix_array
+from demandlens.llm.tokens import fingerprint
 from tests.llm.corpus import assert_clashes_survive, documents, edited, prose
 
 
@@ -132,8 +135,24 @@ def test_word_windows_over_a_tiny_vocabulary(spark):
     assert_exact(spark, rows, 23, min_words=7, bucket_pieces=8)
 
 
+def test_words_whose_hashes_agree_in_32_bits_stay_apart(spark):
+    words = [f"x{number}" for number in range(400_000)]
+    hashes = fingerprint(pa.array(words, pa.binary())).astype(np.uint32)
+    order = np.argsort(hashes)
+    twin = np.flatnonzero(np.diff(hashes[order]) == 0)[0]
+    one, other = (words[number] for number in order[twin : twin + 2])
+    rows = [(n, f"{prose(1, 50, 9)} {word}") for n, word in enumerate([one, other])]
+    assert not any(row.removed for row in assert_exact(spark, rows, 400, min_words=51))
+
+
+def test_crowded_anchors_of_words_are_split_without_losing_a_window(spark):
+    base = prose(1, 150).replace("w1", "é")
+    rows = [(n, edited(base, n, 3).replace(" ", " \n"[n % 2], 70)) for n in range(60)]
+    assert_exact(spark, rows, 5000, min_words=51, bucket_pieces=4)
+
+
 def test_an_empty_table(spark):
-    assert assert_exact(spark, [], 400) == []
+    assert assert_exact(spark, [], 400, min_words=51) == assert_exact(spark, [], 400) == []
 
 
 def test_a_character_that_loses_a_byte_goes_whole(spark):
