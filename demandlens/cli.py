@@ -24,6 +24,7 @@ from demandlens.session import cluster_session, local_session
 from demandlens.settings import DEFAULTS, SCORED_MONTHS, Settings
 from demandlens.sources import database
 from demandlens.sources.csv_extracts import read_csv_lines
+from demandlens.sources.dated import write_in_time_order
 from demandlens.sources.inputs import Inputs, read_subscription_sheets
 from demandlens.sources.stores import ExtractStore, ReviewFolder, monthly_table
 from demandlens.sources.table import Table
@@ -155,11 +156,19 @@ def _cluster(spark: SparkSession, args: Namespace) -> None:
     ExtractStore(spark, args.table).cluster(args.buckets)
 
 
+@_command("sort-facts", "--tables", "--output")
+def _sort_facts(spark: SparkSession, args: Namespace) -> None:
+    """Copy the facts to a new folder in the order of time, so that reloads open few files."""
+    facts, target = Inputs(spark, args.tables).warehouse_facts, Inputs(spark, args.output)
+    write_in_time_order(facts, target.path("warehouse_facts"), "sales_date", "loaded_at")
+
+
 @_command("reload", "--tables", "--output")
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Rebuild only the months of the extract store that newly loaded facts touch."""
     inputs, store = Inputs(spark, args.tables), ExtractStore(spark, args.output)
-    rebuilt = refresh.reload_late_months(inputs.warehouse_facts, *refresh.open_star(inputs), store)
+    facts = inputs.dated("warehouse_facts")
+    rebuilt = refresh.reload_late_months(facts, *refresh.open_star(inputs), store)
     print("Dataset months rebuilt:", len(rebuilt))
 
 

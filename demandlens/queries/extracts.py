@@ -13,6 +13,7 @@ from demandlens.plans import refresh
 from demandlens.plans.loads import CsvLoad, load_csv_extracts
 from demandlens.queries.common import FIRST_PULL, RUN_DATE, read_extracts
 from demandlens.schemas import EXTRACT_COLUMNS, LEVELS, NUMBERS, STAR_KEYS
+from demandlens.sources.dated import DatedTable, write_in_time_order
 from demandlens.sources.inputs import Inputs
 from demandlens.sources.stores import ExtractStore
 from demandlens.sources.workspace import new_folder
@@ -22,7 +23,8 @@ def star_join_rows(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
     """Each fact of the standard extract range with its product and location attributes."""
     inputs = Inputs(spark, folder)
     days = warehouse.standard_range(run_date)
-    facts = inputs.warehouse_facts.where(warehouse.sold_between(*days))
+    facts = inputs.dated("warehouse_facts").around("sales_date", [days])
+    facts = facts.where(warehouse.sold_between(*days))
     star = warehouse.star_join(facts, refresh.open_dimensions(inputs))
     return star.select(*STAR_KEYS, *LEVELS, "month", *NUMBERS)
 
@@ -37,7 +39,7 @@ def star_join_audit(spark: SparkSession, folder: str) -> DataFrame:
 def demand_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each dataset's fresh extract: its facts summed by geography, product and month."""
     inputs = Inputs(spark, folder)
-    return warehouse.demand_extract(inputs.warehouse_facts, *refresh.open_star(inputs))
+    return refresh.pull_extracts(inputs.dated("warehouse_facts"), *refresh.open_star(inputs))
 
 
 def refresh_reconciliation(
@@ -45,7 +47,7 @@ def refresh_reconciliation(
 ) -> DataFrame:
     """Which stored months a refresh would add, replace, keep or drop. Nothing is written."""
     inputs = Inputs(spark, folder).check("warehouse_facts", "demand_extracts")
-    fresh = warehouse.demand_extract(inputs.warehouse_facts, *refresh.open_star(inputs))
+    fresh = refresh.pull_extracts(inputs.dated("warehouse_facts"), *refresh.open_star(inputs))
     stored = extracts.conform(inputs.demand_extracts)
     return warehouse.reconcile_refresh(stored, fresh, inputs.extract_specs, run_date)
 
@@ -77,10 +79,23 @@ def late_month_reload(
 ) -> DataFrame:
     """Each dataset and month of a store pulled at some time, before and after it catches up."""
     inputs = Inputs(spark, folder)
-    facts, star = inputs.warehouse_facts, refresh.open_star(inputs)
-    store = ExtractStore(spark, new_folder(spark, "extracts"))
+    return _caught_up(inputs, inputs.dated("warehouse_facts"), first_pull)
+
+
+def sorted_facts_reload_job(
+    spark: SparkSession, folder: str, first_pull: datetime = FIRST_PULL
+) -> DataFrame:
+    """``late_month_reload`` after sorting the facts by time, so that it opens only some files."""
+    inputs, path = Inputs(spark, folder), new_folder(spark, "facts")
+    facts = write_in_time_order(inputs.warehouse_facts, path, "sales_date", "loaded_at")
+    return _caught_up(inputs, facts, first_pull)
+
+
+def _caught_up(inputs: Inputs, facts: DatedTable, first_pull: datetime) -> DataFrame:
+    star = refresh.open_star(inputs)
+    store = ExtractStore(inputs.spark, new_folder(inputs.spark, "extracts"))
     known_then = F.col("loaded_at") < clock_time(first_pull.isoformat())
-    refresh.reload_late_months(facts.where(known_then), *star, store)
+    refresh.reload_late_months(facts.rows.where(known_then), *star, store)
     key = ["dataset", "month"]
     before = store.read().groupBy(*key).agg(total("actual").alias("actual_before"))
 

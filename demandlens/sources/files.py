@@ -1,8 +1,10 @@
 """Folders and small text files on any file system that Spark can reach."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -83,3 +85,13 @@ class Location:
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def files_of(table: DataFrame) -> list[str]:
+    """The files that a DataFrame reads, in order."""
+    return sorted(map(unquote, table.inputFiles()))
+
+
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches this path alone."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,4 +1,4 @@
-"""The columns of Parquet files, read from their footers without touching a row.
+"""The columns and time ranges of Parquet files, read from their footers without touching a row.
 
 Spark fills a column that a file lacks with nulls, and merging schemas hides the gap as well. So
 every footer is read. For a large table the executors do that in one pass, and only the distinct
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -30,6 +30,7 @@ FILES_PER_TASK = 128
 
 _URI = r"([\w+.-]+):(?://([^/]*))?(/.*)"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_MICROSECONDS_IN = {"milliseconds": 1000, "microseconds": 1}
 
 # A Parquet file ends with its footer, the footer's length in four bytes, and this mark.
 _MAGIC = b"PAR1"
@@ -37,6 +38,13 @@ _MAGIC = b"PAR1"
 # Tasks get the functions of this module along with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# For each timestamp column of a file, its least and greatest value in microseconds: one such pair,
+# or none if all values are null. A column whose values the footer does not bound is missing.
+TimeRanges = dict[str, list[tuple[int, int]]]
+
+# What is wanted of a file, given its name and footer, as a value that JSON can hold.
+_Summary = Callable[[str, pq.FileMetaData], object]
+
 
 class FileLayout(NamedTuple):
     """The files that have the same column types, which are None for files that are not Parquet."""
@@ -53,37 +61,54 @@ def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[FileLayout]:
     Executors open files through Arrow. Where only Spark has the connector or the credentials for
     a file system, the footers are fetched through Spark's connector by the calling process.
     """
-    found = _on_executors(spark, files) if len(files) > FILES_PER_TASK else None
-    found = found or _through_hadoop(spark, files)
+
+    def by_layout(footers: DataFrame) -> DataFrame:
+        return footers.groupBy("summary").agg(F.count("*"), F.sum("rows"), F.min("file"))
+
+    if not (found := _on_executors(spark, files, _column_types, by_layout)):
+        alike = defaultdict(dict)
+        for file, types, rows in _through_hadoop(spark, files, _column_types):
+            alike[types][file] = rows
+        found = [(types, len(own), sum(own.values()), min(own)) for types, own in alike.items()]
     layouts = (FileLayout(json.loads(types), *figures) for types, *figures in found)
     return sorted(layouts, key=lambda layout: layout.first_file)
 
 
-def _on_executors(spark: SparkSession, files: Sequence[str]) -> list[tuple] | None:
-    """Each layout with its figures, or None if any file was out of Arrow's reach."""
+def find_time_ranges(spark: SparkSession, files: Sequence[str]) -> dict[str, TimeRanges]:
+    """The ranges of each file's timestamps without zone: a few numbers for each name given."""
+    found = _on_executors(spark, files, _time_ranges) or _through_hadoop(spark, files, _time_ranges)
+    return {file: json.loads(ranges) or {} for file, ranges, _ in found}
+
+
+def _on_executors(
+    spark: SparkSession,
+    files: Sequence[str],
+    summary: _Summary,
+    reduce: Callable[[DataFrame], DataFrame] = lambda footers: footers,
+) -> list[tuple] | None:
+    """The reduced footers, or None if the files are few or any was out of Arrow's reach."""
+    if len(files) <= FILES_PER_TASK:
+        return None
     listed = spark.createDataFrame(pa.table({"file": files}))
     footers = listed.repartition(len(files) // FILES_PER_TASK + 1).mapInArrow(
-        _read_footers, "file string, types string, rows bigint"
+        partial(_read_footers, summary), "file string, summary string, rows bigint"
     )
-    found = footers.groupBy("types").agg(F.count("*"), F.sum("rows"), F.min("file")).collect()
-    return found if all(layout.types for layout in found) else None
+    found = reduce(footers).collect()
+    return found if all(row.summary for row in found) else None
 
 
-def _through_hadoop(spark: SparkSession, files: Sequence[str]) -> list[tuple]:
+def _through_hadoop(spark: SparkSession, files: Sequence[str], summary: _Summary) -> list[tuple]:
     def footer(file: str) -> pa.NativeFile:
         location = Location(spark, file)
         ending = location.read_tail(8)
         length = int.from_bytes(ending[:4], "little") if ending.endswith(_MAGIC) else 0
         return pa.BufferReader(_MAGIC + location.read_tail(length + 8))
 
-    steps = (partial(_describe, file, partial(footer, file)) for file in files)
-    by_layout = defaultdict(dict)
-    for file, (types, rows) in zip(files, in_parallel(spark, *steps)):
-        by_layout[types][file] = rows
-    return [(types, len(own), sum(own.values()), min(own)) for types, own in by_layout.items()]
+    steps = (partial(_describe, summary, file, partial(footer, file)) for file in files)
+    return [(file, *described) for file, described in zip(files, in_parallel(spark, *steps))]
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_footers(summary: _Summary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     systems = {}
 
     def describe(file: str) -> tuple[str, int]:
@@ -91,30 +116,50 @@ def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if (root := f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/") not in systems:
             systems[root] = FileSystem.from_uri(root)
         system, base = systems[root]
-        return _describe(file, partial(system.open_input_file, base.rstrip("/") + path))
+        return _describe(summary, file, partial(system.open_input_file, base.rstrip("/") + path))
 
     for batch in batches:
         try:
-            types, rows = zip(*map(describe, batch["file"].to_pylist()))
+            summaries, rows = zip(*map(describe, batch["file"].to_pylist()))
         except (OSError, pa.ArrowException):
-            types = rows = [None] * len(batch)
-        described = batch.append_column("types", pa.array(types, pa.string()))
+            summaries = rows = [None] * len(batch)
+        described = batch.append_column("summary", pa.array(summaries, pa.string()))
         yield described.append_column("rows", pa.array(rows, pa.int64()))
 
 
-def _describe(file: str, open_file: Callable[[], pa.NativeFile]) -> tuple[str, int]:
-    """A file's column types as JSON, and its number of rows."""
+def _describe(
+    summary: _Summary, file: str, open_file: Callable[[], pa.NativeFile]
+) -> tuple[str, int]:
+    """A file's summary as JSON, which is null if it is not Parquet, and its number of rows."""
     with open_file() as content:
         try:
             footer = pq.read_metadata(content)
         except pa.ArrowInvalid:
             return json.dumps(None), 0
+    return json.dumps(summary(file, footer), sort_keys=True), footer.num_rows
+
+
+def _column_types(file: str, footer: pq.FileMetaData) -> dict[str, str]:
     types = {field.name: _type_name(field.type) for field in footer.schema.to_arrow_schema()}
     for column in footer.schema:
         if "nanoseconds" in str(column.logical_type):
             types[column.path] = "time in nanoseconds"
-    types |= dict.fromkeys(re.findall(r"/([^/=]+)=[^/]*(?=/)", file), IN_FOLDER_NAME)
-    return json.dumps(types, sort_keys=True), footer.num_rows
+    return types | dict.fromkeys(re.findall(r"/([^/=]+)=[^/]*(?=/)", file), IN_FOLDER_NAME)
+
+
+def _time_ranges(file: str, footer: pq.FileMetaData) -> TimeRanges:
+    groups, ranges = list(map(footer.row_group, range(footer.num_row_groups))), {}
+    for number, column in enumerate(footer.schema):
+        kind = json.loads(column.logical_type.to_json())
+        scale = _MICROSECONDS_IN.get(kind.get("timeUnit"))
+        if kind["Type"] != "Timestamp" or kind["isAdjustedToUTC"] or not scale:
+            continue
+        stated = ((group.column(number).statistics, group.num_rows) for group in groups)
+        filled = [own for own, rows in stated if own is None or own.null_count != rows]
+        if all(own is not None and own.has_min_max for own in filled):
+            ends = [scale * end for own in filled for end in (own.min_raw, own.max_raw)]
+            ranges[column.path] = [(min(ends), max(ends))] if ends else []
+    return ranges
 
 
 def _type_name(kind: pa.DataType) -> str:

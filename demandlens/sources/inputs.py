@@ -3,7 +3,6 @@
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from demandlens import schemas
 from demandlens.functions.text import decoded_path
 from demandlens.parallel import in_parallel
-from demandlens.sources.files import Location
+from demandlens.sources.dated import DatedTable
+from demandlens.sources.files import Location, files_of, literal_pattern
 from demandlens.sources.footers import FileLayout, find_layouts
 
 _DATASET_IN_PATH = r"([^/]*)\.parquet(?:/|$)"
@@ -26,7 +26,7 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
     quietly wrong. The footer of every file is checked, however many there are.
     """
     table = spark.read.schema(declared).parquet(path)
-    files = _files_of(table)
+    files = files_of(table)
     if not files:
         raise FileNotFoundError(f"there is no Parquet file at {path}")
     _check_files(spark, files, declared)
@@ -42,7 +42,7 @@ def read_extract_files(spark: SparkSession, path: str, names: Mapping[str, str])
     ours = [field for field in schemas.DEMAND_EXTRACTS if field.name != "dataset"]
     theirs = StructType([StructField(names.get(f.name, f.name), f.dataType) for f in ours])
     files = spark.read.schema(theirs).parquet(path, recursiveFileLookup=True)
-    listed = _files_of(files)
+    listed = files_of(files)
     for file in listed:
         if not re.search(_DATASET_IN_PATH, file):
             raise ValueError(f"{file} is not part of a file or folder named <dataset>.parquet")
@@ -70,8 +70,9 @@ def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
     declared = schemas.SUBSCRIPTIONS
 
     def read_sheet(file: str) -> DataFrame:
-        header = spark.read.csv(_literal(file), header=True).schema
-        cells = spark.read.csv(_literal(file), header, header=True, multiLine=True, escape='"')
+        pattern = literal_pattern(file)
+        header = spark.read.csv(pattern, header=True).schema
+        cells = spark.read.csv(pattern, header, header=True, multiLine=True, escape='"')
         as_text = StructType([StructField(name, StringType()) for name in declared.names])
         cells = as_declared(cells, as_text, file)
         numbers = {
@@ -81,7 +82,7 @@ def read_subscription_sheets(spark: SparkSession, path: str) -> DataFrame:
         unreadable = (F.trim("convert_uom") != "") & numbers["convert_uom"].isNull()
         return cells.withColumns({**numbers, "problem": F.when(unreadable, "bad_convert_uom")})
 
-    files = _files_of(spark.read.text(path, recursiveFileLookup=True))
+    files = files_of(spark.read.text(path, recursiveFileLookup=True))
     if not files:
         raise FileNotFoundError(f"there is no subscription sheet at {path}")
     return reduce(DataFrame.union, in_parallel(spark, *(partial(read_sheet, f) for f in files)))
@@ -93,15 +94,6 @@ def _check_files(spark: SparkSession, files: Sequence[str], declared: StructType
         schemas.check_schema(types, declared, source)
 
 
-def _files_of(table: DataFrame) -> list[str]:
-    return sorted(map(unquote, table.inputFiles()))
-
-
-def _literal(path: str) -> str:
-    """The glob pattern that matches this path alone."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 class _Input:
     """A table of ``Inputs`` that is opened on first use."""
 
@@ -143,13 +135,20 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
         self.spark = spark
         self.folder = folder
+        self._given = set(tables)
         for name, table in tables.items():
             setattr(self, name, as_declared(table, getattr(Inputs, name).schema, name))
 
     def with_tables(self, **tables: DataFrame) -> "Inputs":
         """The same inputs with some tables replaced."""
         opened = {name: table for name, table in vars(self).items() if isinstance(table, DataFrame)}
-        return Inputs(self.spark, self.folder, **(opened | tables))
+        changed = Inputs(self.spark, self.folder, **(opened | tables))
+        changed._given = self._given | tables.keys()
+        return changed
+
+    def dated(self, name: str) -> DatedTable:
+        """A table whose files can be skipped by their timestamps, if it lies in the folder."""
+        return DatedTable(getattr(self, name), None if name in self._given else self.path(name))
 
     def check(self, *names: str) -> "Inputs":
         """Open the named tables now, so that a bad one stops a job before it writes."""
@@ -160,7 +159,7 @@ class Inputs:
         """Each table in the folder with each layout of its files, and that layout's problems."""
         for name, table in vars(Inputs).items():
             if isinstance(table, _Input) and Location(self.spark, self.path(name)).exists():
-                files = _files_of(self.spark.read.schema(table.schema).parquet(self.path(name)))
+                files = files_of(self.spark.read.schema(table.schema).parquet(self.path(name)))
                 for layout in find_layouts(self.spark, files):
                     yield name, layout, schemas.column_problems(layout.types, table.schema)
 
