@@ -1,6 +1,6 @@
 """A suffix array over one task's pieces of text, and the unique windows that it reveals."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import chain
 
@@ -31,13 +31,16 @@ def suffix_array(symbols: Sequence[int]) -> list[int]:
 
 
 def unique_windows(
-    pieces: Sequence[bytes], anchors: np.ndarray, copies: np.ndarray, length: int
+    pieces: Sequence[bytes], anchors: np.ndarray, copies: np.ndarray, length: int, step: int = 1
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The runs ``(piece, first, end)`` of starts whose ``length`` bytes occur only once.
 
     Equal windows must hold their piece's anchor at the same offset. The pieces are laid out with
     their anchors on a grid of blocks, which then cuts equal windows alike: into a head, the end of
     one block, and a rest that starts on the grid. So only the suffixes on the grid are sorted.
+
+    If the pieces consist of symbols of 2 or 4 bytes, that ``step`` spares judging the starts inside
+    a symbol. They get the verdict of its first byte.
     """
     width = min(_BLOCK_BYTES, length)
     text, begins = bytearray(), []
@@ -52,7 +55,7 @@ def unique_windows(
     for begin, piece, count in zip(begins, pieces, copies.tolist()):
         occurrences[begin : begin + len(piece) - length + 1] = min(count, 2)
 
-    is_unique = _occur_once(blocks, occurrences.reshape(blocks.shape), length).ravel()
+    is_unique = _occur_once(blocks, occurrences.reshape(blocks.shape), length, step).ravel()
     first, end = (np.flatnonzero(is_unique[1:] != is_unique[:-1]) + 1).reshape(-1, 2).T
     begins = np.array(begins, np.int64)
     piece = np.searchsorted(begins, first, "right") - 1
@@ -81,20 +84,23 @@ def _lyndon_groups(symbols: Sequence[int]) -> tuple[list[int], list[int]]:
     start = len(symbols)
     while start:
         start = start_of.pop(start)
-        followers = Counter()
+        followers = {}
         for suffix in members.pop(start):
             if group[suffix] == start:
                 before = suffix - 1
                 while before >= 0 and group[before] >= start:
                     before = previous_smaller[before]
                 previous_smaller[suffix] = before
-                followers[before] += 1
+                # A suffix that is alone in its group has no peers to move above.
+                if before >= 0 and end_of[group[before]] - group[before] > 1:
+                    followers[before] = followers.get(before, 0) + 1
+        if not followers:
+            continue
 
         # A suffix that this group's word follows moves above its peers, higher for each repeat.
-        movers = defaultdict(list)
+        movers = {}
         for suffix, repeats in followers.items():
-            if suffix >= 0:
-                movers[repeats, group[suffix]].append(suffix)
+            movers.setdefault((repeats, group[suffix]), []).append(suffix)
         for (_, old), suffixes in sorted(movers.items(), reverse=True):
             split = open_group(suffixes, end_of[old])
             if split > old:
@@ -102,24 +108,28 @@ def _lyndon_groups(symbols: Sequence[int]) -> tuple[list[int], list[int]]:
     return group, previous_smaller
 
 
-def _occur_once(blocks: np.ndarray, occurrences: np.ndarray, length: int) -> np.ndarray:
+def _occur_once(blocks: np.ndarray, occurrences: np.ndarray, length: int, step: int) -> np.ndarray:
     """Mark the window starts that no other start equals in both head and rest."""
     count, width = blocks.shape
     _, symbols = np.unique(blocks.view(f"S{width}").ravel(), return_inverse=True)
     order = np.array(suffix_array(symbols.tolist()))
     shared = _bytes_shared_with_previous(blocks, symbols, order, length)
-    used = np.flatnonzero(occurrences.any(axis=1))
-    rank_of_rest = np.argsort(order)[used + 1]
 
-    is_unique = np.zeros(blocks.shape, bool)
-    head = np.zeros(len(used), np.int64)
-    for offset in reversed(range(width)):
-        _, head = np.unique(head * 256 + blocks[used, offset], return_inverse=True)
+    # Starts whose rest is unlike those of both its neighbours need no comparison of their heads.
+    like_previous = np.append(shared >= length - width, False)
+    has_rival = like_previous[:-1] | like_previous[1:]
+    rank_of_rest = np.flatnonzero(has_rival & (order > 0) & occurrences.any(axis=1)[order - 1])
+    used = order[rank_of_rest] - 1
+
+    is_unique = occurrences[:, ::step] == 1
+    head, letters = np.zeros(len(used), np.int64), blocks.view(f"<u{step}")
+    for offset in reversed(range(0, width, step)):
+        _, head = np.unique(head * 256**step + letters[used, offset // step], return_inverse=True)
         rest = np.cumsum(shared < length - (width - offset))[rank_of_rest]
         _, window = np.unique(rest * count + head, return_inverse=True)
         own = occurrences[used, offset]
-        is_unique[used, offset] = (own == 1) & (np.bincount(window, own)[window] == 1)
-    return is_unique
+        is_unique[used, offset // step] &= np.bincount(window, own)[window] == 1
+    return is_unique.repeat(step, axis=1)
 
 
 def _bytes_shared_with_previous(

@@ -127,11 +127,10 @@ class Words:
             ends = _CODE_BYTES * np.cumsum(words.counts)
             codes = words.codes.astype(f"<u{_CODE_BYTES}").tobytes()
             pieces = list(_between(codes, ends - _CODE_BYTES * words.counts, ends))
-        found, *in_bytes = unique_windows(
-            pieces, _CODE_BYTES * anchors, copies, _CODE_BYTES * length
+        found, first, end = unique_windows(
+            pieces, _CODE_BYTES * anchors, copies, _CODE_BYTES * length, _CODE_BYTES
         )
-        first, end = (-(-bound // _CODE_BYTES) for bound in in_bytes)
-        return found[first < end], first[first < end], end[first < end]
+        return found, first // _CODE_BYTES, end // _CODE_BYTES
 
 
 Unit = type[Bytes] | type[Words]

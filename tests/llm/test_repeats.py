@@ -17,6 +17,7 @@ from demandlens.llm import queries
 from demandlens.llm.repeats import remove_repeats, text_without
 from demandlens.llm.suffix_array import suffix_array
 from demandlens.llm.tokens import fingerprint
+from demandlens.llm.units import Bytes, Words
 from tests.llm.corpus import assert_clashes_survive, documents, edited, prose
 
 
@@ -63,6 +64,28 @@ def test_the_suffix_array_sorts_all_suffixes(symbols):
     assert suffix_array(symbols) == sorted(range(len(symbols)), key=lambda at: symbols[at:])
 
 
+@settings(max_examples=300, deadline=None)
+@given(
+    st.sampled_from([Bytes, Words]),
+    st.integers(1, 70),
+    st.lists(st.tuples(st.sets(st.integers(0, 79), max_size=3), st.integers(1, 2)), max_size=6),
+)
+def test_a_bucket_of_near_copies_gives_the_windows_that_occur_once(unit, length, variants):
+    """Every position has symbols of its own, so that equal windows are equally far from anchors."""
+    texts = [[at + 128 * (at in changed) for at in range(80)] for changed, _ in variants]
+    copies = np.array([count for _, count in variants], np.int64)
+    windows = {
+        (number, at): tuple(text[at : at + length])
+        for number, text in enumerate(texts)
+        for at in range(81 - length)
+    }
+    seen = Counter(own for (number, _), own in windows.items() for _ in range(copies[number]))
+    pieces = [bytes(own) if unit is Bytes else b" ".join(b"%d" % n for n in own) for own in texts]
+    runs = zip(*unit.unique_windows(pieces, np.full(len(pieces), 5), copies, length))
+    found = [(number, at) for number, first, end in runs for at in range(first, end)]
+    assert found == [place for place, own in windows.items() if seen[own] == 1]
+
+
 def test_odd_rows_and_every_kind_of_repeat(spark):
     passage, other = prose(1, 200), prose(2, 200)
     rows = [
