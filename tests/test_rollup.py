@@ -29,3 +29,15 @@ def test_the_months_and_copies_of_an_item_travel_together(spark, cramped):
     places = base.where("item <> 'Hot'").select("level7", F.spark_partition_id())
     assert len(set(places.collect())) == 61
     assert values(base, *base.columns) == values(review(spark, ROWS, SHEET).base(), *base.columns)
+
+
+def test_scored_rows_are_shuffled_once_unless_their_description_is_hot(spark, cramped):
+    def shuffled_rows(step) -> int:
+        below = sum(shuffled_rows(step.children().apply(n)) for n in range(step.children().size()))
+        if step.nodeName() != "Exchange":
+            return below
+        return below + step.metrics().apply("shuffleRecordsWritten").value()
+
+    found, wanted = (review(s, ROWS, SHEET).item_month_metrics() for s in (cramped, spark))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert shuffled_rows(found._jdf.queryExecution().executedPlan()) < len(ROWS) * len(SHEET)
