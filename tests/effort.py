@@ -38,3 +38,16 @@ def rows_out_of(rows: DataFrame, step_name: str) -> list[int]:
 
     rows.collect()
     return list(walk(rows._jdf.queryExecution().executedPlan()))
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run a fixed plan, and return how many rows all its shuffles wrote."""
+
+    def count(step) -> int:
+        below = sum(count(step.children().apply(n)) for n in range(step.children().size()))
+        if step.nodeName() != "Exchange":
+            return below
+        return below + step.metrics().apply("shuffleRecordsWritten").value()
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
