@@ -3,8 +3,10 @@
 from functools import partial
 
 from demandlens.operators.items import item_trend
+from demandlens.operators.presentation import report_payloads
+from demandlens.operators.subscriptions import parse_subscriptions
 from demandlens.sources.stores import Served, deal_by_bucket, portfolio_table
-from tests.builders import frame, month, values
+from tests.builders import RUN_DATE, frame, inputs, month, subscription, values
 from tests.effort import shuffled_rows, with_fixed_plans
 
 COLUMNS = (
@@ -29,3 +31,21 @@ def test_points_travel_as_months_and_replace_only_their_portfolios(spark, tmp_pa
         for at, shown in enumerate([{"l2_df": 2, "l2_stat": 3}, {"fcst_df": 4, "fcst_stat": 5}])
         for series, quantity in {"actual": actual, **shown}.items()
     )
+
+
+def test_documents_travel_ordered_by_item_and_arrive_ordered_by_month(spark):
+    rows = [(1, item, month(at), at, 1, 2, 3, 4, 5) for item in "BA" for at in (1, 0)]
+    months = frame(spark, COLUMNS, rows).selectExpr("*", "'Brand' AS brand")
+    given = inputs(spark, subscriptions=map(subscription, (1, 2)))
+    sheet = parse_subscriptions(given.subscriptions)
+    levels = frame(spark, "portfolio_id long, brand_level string", [(1, "level5")])
+    payloads, shuffled = partial(report_payloads, sheet, levels, months, {}, RUN_DATE, 0), []
+
+    def deal(parts):
+        shuffled.extend(values(parts, "trend.item"))
+        return deal_by_bucket(parts, 3)
+
+    documents = payloads(deal)
+    assert shuffled == [None, list("AABB")]
+    assert values(documents, "document.trend.item") == [[], list("ABAB")]
+    assert sorted(documents.collect()) == sorted(payloads().collect())
