@@ -2,8 +2,13 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from demandlens.operators.warehouse import demand_extract
+from demandlens.plans.refresh import open_star
 from demandlens.sources.stores import ExtractStore
-from tests.builders import conformed, extract, month, values
+from tests.builders import STAR, conformed, extract, fact, inputs, month, values
+from tests.effort import with_fixed_plans
 
 
 def test_the_months_of_a_year_reach_the_store_through_one_task(spark, tmp_path):
@@ -14,3 +19,21 @@ def test_the_months_of_a_year_reach_the_store_through_one_task(spark, tmp_path):
     tasks = [re.search(r"/part-(\d+)", file)[1] for file in store.read().inputFiles()]
     assert (len(tasks), len(set(tasks))) == (12, 1)
     assert values(store.read(), "month", "actual") == [(month(at), at) for at in offsets]
+
+
+def test_shuffled_facts_are_summed_by_product_unless_it_is_hot(spark):
+    shuffling = with_fixed_plans(spark)
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    described = [None, "Hot", "Twin", "Twin", *(f"P{n}" for n in range(40))]
+    products = [{"item_key": n, "franchise": "Tools", "level7": t} for n, t in enumerate(described)]
+    facts = [fact(at, n / 3, item_key=n) for n in range(len(described)) for at in range(-6, 0)]
+    facts += [fact(-n % 12, 1 / 7, item_key=1) for n in range(200)]
+
+    def pulled(session):
+        given = inputs(session, **STAR | {"dim_product": products, "warehouse_facts": facts})
+        return demand_extract(given.warehouse_facts, *open_star(given))
+
+    rows = pulled(shuffling)
+    places = [text for text, _ in set(rows.select("level7", F.spark_partition_id()).collect())]
+    assert places.count("Hot") > 1 and len(places) - places.count("Hot") == 42
+    assert values(rows, *rows.columns) == values(pulled(spark), *rows.columns)
