@@ -4,11 +4,14 @@ import re
 
 from pyspark.sql import functions as F
 
+from demandlens.operators.series import sum_series, tally_rows
+from demandlens.operators.sizes import GROUP_LIMIT_SETTING
 from demandlens.operators.warehouse import demand_extract
-from demandlens.plans.refresh import open_star
+from demandlens.plans.cycle import MonthlyCycle
+from demandlens.plans.refresh import open_star, review_buckets
 from demandlens.sources.stores import ExtractStore
-from tests.builders import STAR, conformed, extract, fact, inputs, month, values
-from tests.effort import with_fixed_plans
+from tests.builders import RUN_DATE, STAR, conformed, extract, fact, inputs, month, values
+from tests.effort import shuffled_rows, with_fixed_plans
 
 
 def test_the_months_of_a_year_reach_the_store_through_one_task(spark, tmp_path):
@@ -37,3 +40,18 @@ def test_shuffled_facts_are_summed_by_product_unless_it_is_hot(spark):
     places = [text for text, _ in set(rows.select("level7", F.spark_partition_id()).collect())]
     assert places.count("Hot") > 1 and len(places) - places.count("Hot") == 42
     assert values(rows, *rows.columns) == values(pulled(spark), *rows.columns)
+
+
+def test_a_large_month_end_sums_its_store_to_series_without_a_shuffle(spark, tmp_path):
+    session = with_fixed_plans(spark)
+    facts = [fact(at, 1, item_key=key) for key in (1, 2) for at in (-3, -2, -1)]
+    given = inputs(session, **STAR, warehouse_facts=facts, subscriptions=[], brand_overrides=[])
+    cycle = MonthlyCycle(given, RUN_DATE, str(tmp_path))
+    assert review_buckets(given, cycle.store_path) is None
+    session.conf.set(GROUP_LIMIT_SETTING, "0")
+    cycle.run("refresh")
+    session.conf.unset(GROUP_LIMIT_SETTING)
+
+    series = sum_series(tally_rows(ExtractStore(session, cycle.store_path).read(), [RUN_DATE]))
+    assert shuffled_rows(series) == 0
+    assert values(series, "catalog_number", "rows") == [("A", 3), ("B", 3)]
