@@ -41,3 +41,19 @@ def test_subscriptions_without_an_id_of_their_own_keep_their_scopes(spark):
     rows = conformed(spark, [extract("A", -1), extract("B", -1, region="South")])
     scoped = subscribed(spark, sheet).assign(rows)
     assert values(scoped, "portfolio_id", "item") == [(None, "A"), (1, "A"), (1, "B")]
+
+
+def test_short_lists_are_broadcast_even_if_those_of_another_level_are_not(spark, monkeypatch):
+    strict = spark.newSession()
+    strict.conf.set(BROADCAST_LIMIT_SETTING, "2000")
+    names = ",".join(f"P{number}" for number in range(98, 200))
+    sheet = [subscription(1), subscription(2, product_level="catalog_number", products=names)]
+    listed = [extract(f"P{n}", -1) for n in range(100)]
+    rows = conformed(strict, [*listed, extract("Unlisted", -1, franchise="Toys")])
+    monkeypatch.setattr(joins, "salted_join", shuffled := Mock(wraps=joins.salted_join))
+    portfolios = subscribed(strict, sheet)
+    assert values(portfolios.pair(rows), "portfolio_id") == [1] * 100 + [2] * 2
+    assert shuffled.call_args.args[0].count() < 20
+
+    flagged = values(portfolios.pair(rows, keep_unmatched=True), "catalog_number", "in_scope")
+    assert ("Unlisted", False) in flagged and sum(in_scope for _, in_scope in flagged) == 102
