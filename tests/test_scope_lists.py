@@ -5,7 +5,8 @@ from unittest.mock import Mock
 from demandlens.operators import joins
 from demandlens.operators.portfolios import Portfolios
 from demandlens.operators.sizes import BROADCAST_LIMIT_SETTING
-from tests.builders import conformed, extract, inputs, subscription, values
+from demandlens.plans import scoring
+from tests.builders import conformed, extract, inputs, review, subscription, values
 
 
 def subscribed(spark, sheet) -> Portfolios:
@@ -57,3 +58,11 @@ def test_short_lists_are_broadcast_even_if_those_of_another_level_are_not(spark,
 
     flagged = values(portfolios.pair(rows, keep_unmatched=True), "catalog_number", "in_scope")
     assert ("Unlisted", False) in flagged and sum(in_scope for _, in_scope in flagged) == 102
+
+
+def test_years_are_summed_without_the_texts_of_their_series(spark_without_broadcasts, monkeypatch):
+    monkeypatch.setattr(scoring, "materialize", stored := Mock(wraps=scoring.materialize))
+    rows = [extract(item, at, actual=1) for item in "AB" for at in range(-10, 0)]
+    volumes = review(spark_without_broadcasts, rows).brand_volumes()
+    assert values(volumes, "calendar_year", "volume") == [(2023, 4), (2024, 16)]
+    assert [call.args[0].count() for call in stored.call_args_list] == [2]
