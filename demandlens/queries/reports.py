@@ -13,7 +13,7 @@ from demandlens.plans.cycle import MonthlyCycle
 from demandlens.plans.drilldown import answer_requests
 from demandlens.plans.intake import review_delivery
 from demandlens.plans.report import Publication
-from demandlens.plans.review import SharedReview
+from demandlens.plans.review import FidelityReview, SharedReview
 from demandlens.queries.common import FIRST_PULL, RUN_DATE, open_review
 from demandlens.schemas import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES
 from demandlens.sources.inputs import Inputs
@@ -48,7 +48,7 @@ def summary_chart_bars(spark: SparkSession, folder: str, run_date: date = RUN_DA
 
 def exception_month_cells(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """The monthly figures of the fidelity and error-increase tables under real month headings."""
-    review = open_review(spark, folder, run_date)
+    review = open_review(spark, folder, run_date, FidelityReview)
     tables = review.ranked_lists(["fidelity_items", "error_increase_items"]).values()
     fidelity = items.forecast_fidelity(review.forward_base())
     return presentation.exception_month_cells(*tables, fidelity, run_date, review.settings)
