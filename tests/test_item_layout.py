@@ -32,3 +32,14 @@ def test_kept_item_months_are_not_shuffled_for_windows_or_documents(spark, cramp
             assert shuffled_rows(found) <= len(SHEET) + 1
             assert sorted(found.collect()) == sorted(wanted.collect())
     assert set(spark.sql("SHOW TABLES").collect()) == entries
+
+
+def test_one_oversized_portfolio_costs_the_others_no_further_shuffle(spark, cramped):
+    coarse = {"franchise": "Toys", "actual": 1 / 3, "l2_df": 1}
+    rows = ROWS + [extract(f"T{n}", -1, **coarse) for n in range(500)]
+    sheet = [*SHEET, subscription(99, products="Toys", report_level="franchise")]
+    found, wanted = (review(session, rows, sheet) for session in (cramped, spark))
+    assert (found.item_cut().compact, wanted.item_cut().compact) == (False, True)
+    metrics = found.item_month_metrics()
+    assert shuffled_rows(metrics) < 1.2 * (len(ROWS) * len(SHEET) + 500)
+    assert sorted(metrics.collect()) == sorted(wanted.item_month_metrics().collect())
