@@ -17,7 +17,7 @@ from demandlens.functions.text import is_one_of
 from demandlens.operators.sizes import fits_task
 from demandlens.sources.files import Location
 from demandlens.sources.table import NULL_PARTITION
-from demandlens.sources.workspace import on_leaving_scratch, working_folder
+from demandlens.sources.workspace import PARQUET_OPTIONS, on_leaving_scratch, working_folder
 
 # One task reads a whole bucket, so none may be more than so many times the average.
 MAX_IMBALANCE = 3
@@ -61,7 +61,7 @@ class Clustering:
         spark, entry = rows.sparkSession, f"demandlens_kept_{uuid.uuid4().hex}"
         path = Location(spark, working_folder(spark, purpose)).qualified()
         writer = rows.write.format("parquet").bucketBy(self.buckets, *self.key)
-        writer.saveAsTable(entry, path=path)
+        writer.saveAsTable(entry, path=path, **PARQUET_OPTIONS)
         on_leaving_scratch(lambda: spark.sql(f"DROP TABLE {entry}"))
         return spark.table(entry)
 

@@ -24,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from demandlens.functions.records import JSON_OPTIONS
 from demandlens.sources.files import Location
 from demandlens.sources.folding import MERGE_AT, Fold, worth_merging
+from demandlens.sources.workspace import PARQUET_OPTIONS
 
 # A partition is the tuple of its values as text, in the order of ``partition_by``.
 Partition = tuple[str, ...]
@@ -32,7 +33,7 @@ Selector = Callable[[Partition], bool]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SORTED_FILE_OPTIONS = {"parquet.block.size": 1 << 20}
 # JSON repeats the names of the members in every record, and shrinks many times over.
-_FORMAT_OPTIONS = {"parquet": {}, "json": JSON_OPTIONS | {"compression": "gzip"}}
+_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": JSON_OPTIONS | {"compression": "gzip"}}
 
 
 def every_partition(_: Partition) -> bool:
