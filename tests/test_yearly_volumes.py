@@ -1,11 +1,23 @@
 """Yearly brand volumes come from one pass over the extracts, with little to shuffle after it."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandlens.plans import scoring
 from demandlens.plans.review import Review
 from demandlens.settings import DEFAULTS
 from demandlens.sources.workspace import materialize
 from tests.builders import RUN_DATE, conformed, extract, inputs, review, subscription, values
+from tests.effort import with_fixed_plans
+
+
+def stored_series(built: Review, monkeypatch) -> DataFrame:
+    monkeypatch.setattr(scoring, "materialize", stored := Mock(wraps=scoring.materialize))
+    built.brand_volumes()
+    return stored.call_args.args[0]
 
 
 def test_a_history_of_any_length_is_read_only_once(spark):
@@ -33,3 +45,11 @@ def test_an_override_holds_only_if_all_series_of_a_brand_lie_at_its_home(spark):
     built = review(spark, rows, sheet, overrides, replace(DEFAULTS, min_level5_brands=1))
     found = values(built.brand_volumes(), "portfolio_id", "brand", "volume")
     assert found == [(1, "Series", 1), (2, "Brand", 3)]
+
+
+def test_the_series_of_a_brand_lie_together_unless_it_is_hot(spark, monkeypatch):
+    rows = [extract(f"P{n}", -1, level5=f"Brand {n % 20}") for n in range(200)]
+    rows += [extract(f"H{n}", -1, level5="Hot") for n in range(200)]
+    series = stored_series(review(with_fixed_plans(spark), rows), monkeypatch)
+    brands = [brand for brand, _ in set(series.select("level5", F.spark_partition_id()).collect())]
+    assert len(brands) < 30 and brands.count("Hot") > 2
