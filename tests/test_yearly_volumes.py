@@ -3,6 +3,7 @@
 from dataclasses import replace
 from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,11 @@ def test_the_series_of_a_brand_lie_together_unless_it_is_hot(spark, monkeypatch)
     series = stored_series(review(with_fixed_plans(spark), rows), monkeypatch)
     brands = [brand for brand, _ in set(series.select("level5", F.spark_partition_id()).collect())]
     assert len(brands) < 30 and brands.count("Hot") > 2
+
+
+@pytest.mark.parametrize(("level", "text", "volume"), [("level5", "Brand", 3), ("level7", "x", 1)])
+def test_descriptions_travel_only_if_they_are_listed(spark, monkeypatch, level, text, volume):
+    rows = [extract("A", -1, level7="x", actual=1), extract("A", -1, level7="y", actual=2)]
+    built = review(spark, rows, [subscription(product_level=level, products=text)])
+    assert ("level7" in stored_series(built, monkeypatch).columns) == (level == "level7")
+    assert values(built.brand_volumes(), "volume") == [volume]
