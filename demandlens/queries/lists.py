@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlens.functions.months import month_start
 from demandlens.operators import backtest, exceptions, follow_up
 from demandlens.operators.usage import usage_events
-from demandlens.plans.review import SharedReview
+from demandlens.plans.review import ItemTableReview
 from demandlens.plans.scoring import ItemScoring
 from demandlens.queries.common import RUN_DATE, open_review, read_review_inputs
 from demandlens.schemas import ITEM_TABLES
@@ -93,13 +93,13 @@ def exception_churn(spark: SparkSession, folder: str, run_date: date = RUN_DATE)
 
 def multi_exception_items(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """One worklist of the items that are on several exception tables at once."""
-    review = open_review(spark, folder, run_date, SharedReview)
+    review = open_review(spark, folder, run_date, ItemTableReview)
     return follow_up.multi_exception_items(review.ranked_lists(ITEM_TABLES), review.item_leads())
 
 
 def exception_engagement(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Which listed items planners opened or copied after the report went out."""
-    review = open_review(spark, folder, run_date, SharedReview)
+    review = open_review(spark, folder, run_date, ItemTableReview)
     events = usage_events(Inputs(spark, folder).report_interactions)
     tables = review.ranked_lists(ITEM_TABLES)
     return follow_up.exception_engagement(tables, review.subscriptions, events, run_date)
@@ -110,7 +110,7 @@ def exception_list_backtest(
 ) -> DataFrame:
     """Whether the items listed a quarter ago have since had more error than the largest ones."""
     earlier_run = month_start(run_date, -len(backtest.NEXT_QUARTER.offsets()))
-    review = open_review(spark, folder, earlier_run, SharedReview)
+    review = open_review(spark, folder, earlier_run, ItemTableReview)
     tables = review.ranked_lists([name for name in ITEM_TABLES if name != "fidelity_items"])
     months = review.item_months(backtest.TESTED_MONTHS)
     return backtest.exception_list_backtest(tables, months, review.item_cut().top_items)

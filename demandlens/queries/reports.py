@@ -13,7 +13,7 @@ from demandlens.plans.cycle import MonthlyCycle
 from demandlens.plans.drilldown import answer_requests
 from demandlens.plans.intake import review_delivery
 from demandlens.plans.report import Publication
-from demandlens.plans.review import FidelityReview, SharedReview
+from demandlens.plans.review import FidelityReview, ItemTableReview, SharedReview
 from demandlens.queries.common import FIRST_PULL, RUN_DATE, open_review
 from demandlens.schemas import BRAND_SUMMARIES, ITEM_TABLES, REPORT_TABLES
 from demandlens.sources.inputs import Inputs
@@ -28,7 +28,7 @@ def formatted_scorecard(spark: SparkSession, folder: str, run_date: date = RUN_D
 
 def formatted_item_tables(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every figure of the six item tables as the text that reports show."""
-    review = open_review(spark, folder, run_date, SharedReview)
+    review = open_review(spark, folder, run_date, ItemTableReview)
     return presentation.formatted_item_tables(review.ranked_lists(ITEM_TABLES))
 
 
